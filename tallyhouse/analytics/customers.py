@@ -14,7 +14,7 @@ from tallyhouse.functions.lines import has_account, is_account_purchase
 from tallyhouse.functions.measures import MONEY, ceil_div, money_sum, ratio, whole_sum
 from tallyhouse.models import rfm
 from tallyhouse.operators.ordered import Accumulate, last_before, next_value, per_group, position
-from tallyhouse.operators.skew import HotGroups, broadcast_if_small, skewed_join
+from tallyhouse.operators.skew import HotGroups, broadcast_if_small
 from tallyhouse.sources.scratch import materialize
 
 ACTIVITY_WINDOWS = (1, 7, 30, 90)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import latest_first, month_start
 from tallyhouse.functions.lines import is_account_purchase, is_purchase, signed_amount
-from tallyhouse.functions.measures import MONEY, money_sum, ratio, whole_sum
+from tallyhouse.functions.measures import MONEY, money_sum, ratio
 from tallyhouse.functions.text import normalize_code
 from tallyhouse.models.facts import classify
 from tallyhouse.operators.graphs import connected_components

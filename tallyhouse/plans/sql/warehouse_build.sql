@@ -1,19 +1,4 @@
--- uses: model_sizes, load_stock_code_lookup
-with judged as (
-    select *,
-        not (select passed from load_stock_code_lookup where source_table = 'stock_code_type')
-            as bad_lookup,
-        exists (from raw_invoice where year(invoice_date) not between 2009 and 2012) as bad_dates
-    from model_sizes
-)
-select model,
-    case
-        when model in ('stg_invoices', 'dim_date', 'dim_customers') then 'ok'
-        when bad_lookup then if(model = 'stock_code_type', 'failed', 'skipped')
-        when bad_dates and total is not null
-            then if(model = 'fct_invoice_lines', 'failed', 'skipped')
-        else 'ok'
-    end as status,
-    if(status = 'skipped', null, n) as row_count,
-    if(status = 'skipped', null, total)::decimal(28, 2) as amount_total
-from judged
+-- uses: outcomes_per_lookup
+select model, status, row_count, amount_total
+from outcomes_per_lookup
+where lookup = 'stock_code_type'

@@ -1,16 +1,4 @@
--- uses: warehouse_build
--- For a draft that fails its tests.
-with models as (
-    select *, model in ('stg_invoices', 'dim_date', 'dim_customers') as is_unaffected
-    from warehouse_build
-)
-select 1 as attempt, model,
-    case when is_unaffected then 'ok' when model = 'stock_code_type' then 'failed' else 'skipped' end
-        as status,
-    case
-        when is_unaffected then row_count
-        when model = 'stock_code_type' then (select count(*) from stock_code_draft)
-    end as row_count
-from models
-union all
-select 2, model, if(is_unaffected, 'kept', status), row_count from models
+-- uses: outcomes_per_lookup
+select if(lookup = 'stock_code_draft', 1, 2) as attempt, model,
+    if(attempt = 2 and needs_no_lookup, 'kept', status) as status, row_count
+from outcomes_per_lookup

@@ -15,12 +15,13 @@ with early as (
         customer_id = -1 or customer_id in (select customer_id from early)
     from classified_lines
 )
-select dimension_state, column_name, count(*) as checked_rows,
+select dimension_state, column_name, count(value) as checked_rows,
     count(*) filter (not is_found) as orphan_rows,
-    count(distinct value) filter (not is_found) as orphan_keys, bool_and(is_found) as passed
+    count(distinct value) filter (not is_found) as orphan_keys, orphan_rows = 0 as passed
 from (
     select *, unnest(['current', 'stale']) as dimension_state,
         unnest([is_current, is_in_stale]) as is_found
-    from looked_up
+    from (values ('stock_code'), ('invoice_date'), ('customer_id')) checked(column_name)
+    left join looked_up using (column_name)
 )
-group by all
+group by dimension_state, column_name
