@@ -21,7 +21,7 @@ _SKETCHED = ("invoices", "customers", "products")
 
 
 def daily_sketches(staged: DataFrame) -> DataFrame:
-    """Per day and country: the line count and mergeable sketches of invoices, customers, products."""
+    """Per day and country: the line count, and sketches of invoices, customers and products."""
     # Text is hashed first, since the sketch would pass over empty text.
     members = (
         F.xxhash64("invoice_id"),
@@ -80,8 +80,8 @@ def cut_point_scores(customers: DataFrame) -> DataFrame:
         cuts_passed = [(merits[name] > cut).cast("int") for cut in cut_points[name] or ()]
         return sum(cuts_passed, F.lit(1)).alias(name)
 
-    scored = customers.select("customer_id", "recency", "frequency", "monetary", *map(score, merits))
-    return scored.withColumn("rfm_segment", rfm.segment())
+    measures = ["customer_id", "recency", "frequency", "monetary"]
+    return customers.select(*measures, *map(score, merits)).withColumn("rfm_segment", rfm.segment())
 
 
 def best_sellers(lines: DataFrame, min_share: float = 0.005, error: float = 0.001) -> DataFrame:
@@ -99,7 +99,7 @@ def best_sellers(lines: DataFrame, min_share: float = 0.005, error: float = 0.00
             F.expr(f"approx_top_k(stock_code, {longest_list}, {counters})").alias("top"),
             F.count("*").alias("quarter_lines"),
         )
-        .select("quarter_start", F.inline("top").alias("stock_code", "approx_lines"), "quarter_lines")
+        .selectExpr("quarter_start", "inline(top) as (stock_code, approx_lines)", "quarter_lines")
         .where(F.col("approx_lines") >= cut * F.col("quarter_lines"))
     )
 
@@ -118,9 +118,11 @@ def audit_sample(raw: DataFrame, one_in: int = 50, seed: int = 0) -> DataFrame:
     )
     lottery = [F.xxhash64(F.lit(seed), "invoice_id"), "invoice_id"]
     draws = ceil_div(F.col("stratum_size"), one_in)
+    ranked = accumulate_in_slices(
+        stratum, invoices, lottery, place=position(), stratum_size=group_size()
+    )
     return (
-        accumulate_in_slices(stratum, invoices, lottery, place=position(), stratum_size=group_size())
-        .where(F.col("place") <= draws)
+        ranked.where(F.col("place") <= draws)
         .withColumn("weight", ratio("stratum_size", draws))
         .drop("place")
     )

@@ -1,4 +1,4 @@
-"""What is bought together, and who buys alike. A basket is the products purchased on one invoice."""
+"""What is bought together, and who buys alike. A basket is one invoice's purchased products."""
 
 import math
 from fractions import Fraction
@@ -17,8 +17,8 @@ from tallyhouse.sources.scratch import materialize
 
 def basket_entries(lines: DataFrame) -> DataFrame:
     """One materialized row per invoice, as `basket`, and product purchased on it, as `item`."""
-    purchases = lines.where(is_purchase())
-    return materialize(purchases.selectExpr("invoice_id as basket", "stock_code as item").distinct())
+    purchases = lines.where(is_purchase()).selectExpr("invoice_id as basket", "stock_code as item")
+    return materialize(purchases.distinct())
 
 
 def _basket_count(entries: DataFrame) -> int:
@@ -104,8 +104,8 @@ def look_alikes(
 
     Every pair returned is exact; about one in a hundred of those on the threshold is missed.
     """
-    purchases = lines.where(is_account_purchase())
-    sets = materialize(purchases.selectExpr("customer_id as owner", "stock_code as member").distinct())
+    bought = lines.where(is_account_purchase()).select("customer_id", "stock_code")
+    sets = materialize(bought.distinct().toDF("owner", "member"))
     eligible = sets.groupBy("owner").count().where(F.col("count") >= min_products)
     sets = materialize(skewed_join(sets, eligible, ["owner"], "left_semi"))
     return similar_sets(sets, min_similarity).toDF(

@@ -14,7 +14,7 @@ from tallyhouse.functions.lines import has_account, is_account_purchase
 from tallyhouse.functions.measures import MONEY, ceil_div, money_sum, ratio, whole_sum
 from tallyhouse.models import rfm
 from tallyhouse.operators.ordered import Accumulate, last_before, next_value, per_group, position
-from tallyhouse.operators.skew import HotGroups, broadcast_if_small
+from tallyhouse.operators.skew import HotGroups, skewed_join
 from tallyhouse.sources.scratch import materialize
 
 ACTIVITY_WINDOWS = (1, 7, 30, 90)
@@ -137,9 +137,9 @@ def lifecycle(lines: DataFrame) -> DataFrame:
 
 def _order_days(lines: DataFrame) -> DataFrame:
     """Each customer's distinct purchase days, with the `gap` to the next (null for the last)."""
-    following = F.lead("invoice_date").over(Window.partitionBy("customer_id").orderBy("invoice_date"))
+    in_order = Window.partitionBy("customer_id").orderBy("invoice_date")
     days = lines.where(is_account_purchase()).select("customer_id", "invoice_date").distinct()
-    return days.withColumn("gap", F.datediff(following, "invoice_date"))
+    return days.withColumn("gap", F.datediff(F.lead("invoice_date").over(in_order), "invoice_date"))
 
 
 def reorder_gaps(lines: DataFrame) -> DataFrame:
@@ -188,18 +188,21 @@ def rolling_active(lines: DataFrame, windows: Sequence[int] = ACTIVITY_WINDOWS)
 def segment_product_mix(lines: DataFrame, scored_customers: DataFrame) -> DataFrame:
     """What each segment buys, and how much more often than customers at large."""
     segments = materialize(scored_customers.select("customer_id", "rfm_segment"))
-    sizes = segments.groupBy("rfm_segment").agg(F.count("*").alias("segment_customers"))
+    counted = dict(segments.groupBy("rfm_segment").count().collect())
+    sizes = [counted.get(segment, 0) for segment in rfm.SEGMENTS]
+    size_of = F.map_from_arrays(F.lit(list(rfm.SEGMENTS)), F.lit(sizes).cast("array<bigint>"))
     purchases = lines.where(is_account_purchase())
-    bought = purchases.groupBy("customer_id", "stock_code").agg(F.sum("line_amount").alias("spend"))
     all_buyers = F.sum("buyers").over(Window.partitionBy("stock_code"))
     return (
-        HotGroups.find(purchases, ["customer_id"])
-        .join(bought, segments)
+        skewed_join(purchases, segments, ["customer_id"])
         .groupBy("rfm_segment", "stock_code")
-        .agg(F.count("*").alias("buyers"), money_sum("spend").alias("revenue"))
-        .join(broadcast_if_small(sizes), "rfm_segment")
+        .agg(
+            F.count_distinct("customer_id").alias("buyers"),
+            money_sum("line_amount").alias("revenue"),
+        )
+        .withColumn("segment_customers", size_of[F.col("rfm_segment")])
         .withColumn("penetration", ratio("buyers", "segment_customers"))
-        .withColumn("lift", ratio("penetration", ratio(all_buyers, F.lit(segments.count()))))
+        .withColumn("lift", ratio("penetration", ratio(all_buyers, F.lit(sum(sizes)))))
     )
 
 

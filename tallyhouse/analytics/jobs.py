@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import approximate, baskets, customers, products, returns, revenue
-from tallyhouse.models.catalog import LINES, LOOKUP, RAW, STAGING, StarSchema, read_lines
+from tallyhouse.models.catalog import CALENDAR, LINES, LOOKUP, RAW, STAGING, StarSchema, read_lines
 from tallyhouse.models.rfm import rfm_base
+from tallyhouse.models.star import with_dimensions
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -24,6 +25,16 @@ def fact_date_range_report(
     return revenue.date_range_report(warehouse.table(LINES), first_day, last_day)
 
 
+def revenue_by_dimensions(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Revenue sliced by attributes of all three stored dimensions, which are built if missing."""
+    models, warehouse = StarSchema.over(spark, data_dir), Warehouse(spark, warehouse_dir)
+    dimensions = (CALENDAR, "dim_products", "dim_customers")
+    warehouse.store_missing(models, *dimensions)
+    return revenue.by_dimensions(with_dimensions(models.lines, *map(warehouse.read, dimensions)))
+
+
 def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late loads changed the net revenue of months that had already closed."""
     return revenue.restatements(read_input(spark, data_dir, RAW))

@@ -156,4 +156,4 @@ def recoded_groups(staged: DataFrame, lookup: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"),
         money_sum("revenue").alias("group_revenue"),
     )
-    return skewed_join(members.select("stock_code", "article"), articles, ["article"]).drop("article")
+    return skewed_join(members, articles, ["article"]).drop("article", "last_sold", "revenue")

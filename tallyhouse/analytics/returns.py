@@ -28,6 +28,7 @@ from tallyhouse.operators.ordered import (
     running_sum,
 )
 from tallyhouse.operators.skew import HotGroups
+from tallyhouse.sources.scratch import materialize
 
 TIMELINE_KEY = ("customer_id", "stock_code")
 # At the same moment a purchase comes before a return.
@@ -53,11 +54,13 @@ def return_rates(lines: DataFrame) -> DataFrame:
 
 
 def _timelines(lines: DataFrame, is_event: Column) -> tuple[DataFrame, HotGroups]:
-    """The numbered lines that are events, and the timelines among them that are very long."""
+    """The numbered events of timelines with a return, and those timelines that are very long."""
     hot = HotGroups.find(lines.where(is_event), TIMELINE_KEY)
+    with_a_return = lines.where(is_event & is_return()).select(*TIMELINE_KEY).distinct()
     numbered = lines if "line_number" in lines.columns else number_lines(lines)
     events = numbered.where(is_event).withColumn("is_return", is_return())
-    return events.select(*TIMELINE_KEY, *_TIMELINE_ORDER, "quantity", "unit_price"), hot
+    events = events.select(*TIMELINE_KEY, *_TIMELINE_ORDER, "quantity", "unit_price")
+    return hot.join(events, materialize(with_a_return), "left_semi"), hot
 
 
 def match_returns(lines: DataFrame) -> DataFrame:

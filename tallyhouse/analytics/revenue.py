@@ -42,6 +42,15 @@ def date_range_report(fact: Table, first_day: date, last_day: date) -> DataFrame
     )
 
 
+def by_dimensions(wide_lines: DataFrame) -> DataFrame:
+    """Trade per quarter, weekend flag, product type and home country, from `with_dimensions`."""
+    return wide_lines.groupBy("year", "quarter", "is_weekend", "product_type", "home_country").agg(
+        F.count("*").alias("line_count"),
+        whole_sum("quantity").alias("total_quantity"),
+        money_sum("line_amount").alias("net_revenue"),
+    )
+
+
 def restatements(raw: DataFrame) -> DataFrame:
     """Each load that changed a month after it closed, on the second day of the next month."""
     so_far = Window.partitionBy("invoice_month").orderBy("_loaded_at")
@@ -89,13 +98,14 @@ def anomalous_days(raw: DataFrame, weeks: int = 8, deviations: int = 5) -> DataF
     known = F.collect_list(F.when(weeks_on > 0, revenue))
     history = F.concat(known, F.array_repeat(F.lit(0).cast(MONEY), weeks - F.size(known)))
     expected, usual = F.col("expected_revenue"), F.col("usual_deviation")
+    distances = F.transform("history", lambda value: F.abs(value - expected))
     return (
         days.withColumn("weeks_on", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
         .groupBy("country", F.date_add("date_day", weeks_on * 7).alias("invoice_day"))
         .agg(money_sum(revenue, weeks_on == 0).alias("net_revenue"), history.alias("history"))
         .where(F.col("invoice_day").between(F.date_add(first_day, weeks * 7), last_day))
         .withColumn("expected_revenue", median(F.col("history")))
-        .withColumn("usual_deviation", median(F.transform("history", lambda v: F.abs(v - expected))))
+        .withColumn("usual_deviation", median(distances))
         .where((usual > 0) & (F.abs(revenue - expected) > usual * deviations))
         .withColumn("direction", F.when(revenue > expected, "high").otherwise("low"))
         .drop("history")
@@ -174,7 +184,10 @@ def cube(lines: DataFrame, lookup: DataFrame) -> DataFrame:
         with_product_type(lines, lookup)
         .withColumn("invoice_month", month_start("invoice_date"))
         .groupBy(*axes, "invoice_id", "customer_id")
-        .agg(money_sum("line_amount").alias("net"), money_sum("line_amount", is_return()).alias("back"))
+        .agg(
+            money_sum("line_amount").alias("net"),
+            money_sum("line_amount", is_return()).alias("back"),
+        )
     )
     level = F.grouping_id().cast("int").alias("rollup_level")
 
@@ -217,8 +230,9 @@ def price_volume_bridge(lines: DataFrame) -> DataFrame:
         )
     )
     prior, current = F.col("prior"), F.col("current")
-    is_new, is_lost = F.col("prior_units") == 0, F.col("units") == 0
-    at_prior_prices = F.when(~is_new & ~is_lost, prorate(prior, F.col("units"), F.col("prior_units")))
+    prior_units, units = F.col("prior_units"), F.col("units")
+    is_new, is_lost = prior_units == 0, units == 0
+    at_prior_prices = F.when(~is_new & ~is_lost, prorate(prior, units, prior_units))
     return (
         compared.withColumn("at_prior_prices", at_prior_prices)
         .groupBy("invoice_month")

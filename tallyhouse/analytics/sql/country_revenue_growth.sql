@@ -6,7 +6,8 @@ with months as (
 )
 select now.*,
     rank() over (market order by now.net_revenue desc)::int as revenue_rank,
-    if(sum(now.net_revenue) over market > 0, now.net_revenue / sum(now.net_revenue) over market, null)
+    if(sum(now.net_revenue) over market > 0,
+        now.net_revenue / sum(now.net_revenue) over market, null)
         ::double as revenue_share,
     if(m.net_revenue > 0, now.net_revenue::double / m.net_revenue - 1, null) as month_growth,
     if(y.net_revenue > 0, now.net_revenue::double / y.net_revenue - 1, null) as year_growth

@@ -5,7 +5,8 @@ select customer_id, count(*) as order_days, avg(gap) as mean_gap,
     days_since_last > 2 * median_gap as is_overdue
 from (
     select *, (select max(invoice_date) from classified_lines) as today,
-        invoice_date - lag(invoice_date) over (partition by customer_id order by invoice_date) as gap
+        invoice_date - lag(invoice_date) over (partition by customer_id order by invoice_date)
+            as gap
     from (select distinct customer_id, invoice_date from purchases where customer_id <> -1)
 )
 group by customer_id

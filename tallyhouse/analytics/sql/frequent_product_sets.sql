@@ -1,6 +1,7 @@
 -- uses: basket_items
 with recursive total as (
-    select count(distinct invoice_id) as n, greatest(20, (n + 499) // 500) as needed from basket_items
+    select count(distinct invoice_id) as n, greatest(20, (n + 499) // 500) as needed
+    from basket_items
 ), held(codes, invoice_id, basket_count) as (
     select [stock_code], invoice_id, baskets
     from basket_items

@@ -8,4 +8,8 @@ with orders as (
 select country, invoice_year, n as order_count, v[(n * 25 + 99) // 100] as p25,
     v[(n * 50 + 99) // 100] as p50, v[(n * 75 + 99) // 100] as p75, v[(n * 90 + 99) // 100] as p90,
     v[(n * 99 + 99) // 100] as p99, v[n] as max_value, list_sum(v)::double / n as mean_value
-from (select country, invoice_year, count(*) as n, list_sort(list(value)) as v from orders group by all)
+from (
+    select country, invoice_year, count(*) as n, list_sort(list(value)) as v
+    from orders
+    group by all
+)

@@ -15,6 +15,7 @@ with daily as (
     )
     group by stock_code, unit_price, run
 )
-select *, lead(valid_from) over in_order as valid_to, lag(unit_price) over in_order as previous_price
+select *, lead(valid_from) over in_order as valid_to,
+    lag(unit_price) over in_order as previous_price
 from periods
 window in_order as (partition by stock_code order by valid_from)

@@ -1,7 +1,8 @@
 -- uses: classified_lines
 with recursive sold as (
     select stock_code, max(invoice_ts) as last_sold, sum(line_amount) as revenue,
-        translate(trim(description, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+        translate(trim(description, ' '),
+            'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
             as name
     from classified_lines
     where transaction_type = 'sale' and quantity > 0 and unit_price > 0

@@ -5,7 +5,8 @@ select r.invoice_id, r.line_number, r.customer_id, r.stock_code,
     (r.unit_price - p.unit_price)::decimal(18, 2) as price_difference
 from (from fct_invoice_lines where transaction_type = 'return' and is_merchandise) r
 left join (from purchases where customer_id <> -1) p
-    on p.customer_id = r.customer_id and p.stock_code = r.stock_code and p.invoice_ts <= r.invoice_ts
+    on p.customer_id = r.customer_id and p.stock_code = r.stock_code
+    and p.invoice_ts <= r.invoice_ts
 qualify row_number() over (
     partition by r.invoice_id, r.line_number
     order by p.invoice_ts desc, p.invoice_id desc, p.line_number desc

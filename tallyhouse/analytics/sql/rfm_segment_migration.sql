@@ -3,7 +3,10 @@ with snapshots as (
     select quarter_start, customer_id, max(invoice_date) as last_day,
         count(distinct invoice_id) filter (transaction_type <> 'return') as frequency,
         sum(if(is_merchandise, line_amount, 0)) as spend
-    from (select distinct date_trunc('quarter', invoice_date)::date as quarter_start from classified_lines)
+    from (
+        select distinct date_trunc('quarter', invoice_date)::date as quarter_start
+        from classified_lines
+    )
     join classified_lines on invoice_date < quarter_start + interval 3 months
     where customer_id <> -1
     group by all

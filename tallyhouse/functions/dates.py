@@ -2,9 +2,8 @@
 
 import re
 from collections.abc import Iterable
-from datetime import date, datetime, time, timedelta
-from functools import reduce
-from operator import or_
+from datetime import date, datetime, timedelta
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ def parse_day(day: str | date) -> date:
 
 def local_time(moment: datetime) -> Column:
     """A zoneless timestamp literal; `F.lit` would read `moment` in the machine's zone."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"timestamp_ntz '{moment.isoformat()}'")
 
 
 def duration(length: timedelta) -> Column:
@@ -33,7 +32,7 @@ def latest_first(moment: str) -> Column:
 
 
 def day_of(moment: str) -> Column:
-    return F.col(moment).cast("date")
+    return F.expr(f"cast({moment} as date)")
 
 
 def month_start(moment: str) -> Column:
@@ -46,12 +45,12 @@ def quarter_start(moment: str) -> Column:
 
 def year_month(moment: str) -> Column:
     """The month as a number such as 201012."""
-    return F.year(day_of(moment)) * 100 + F.month(day_of(moment))
+    return F.expr(f"year({moment}) * 100 + month({moment})")
 
 
 def month_number(day: str) -> Column:
     """A count of months, so that successive months differ by one across a year's end too."""
-    return F.year(day) * 12 + F.month(day)
+    return F.expr(f"year({day}) * 12 + month({day})")
 
 
 def year_month_of(day: date) -> int:
@@ -59,6 +58,16 @@ def year_month_of(day: date) -> int:
     return day.year * 100 + day.month
 
 
+def days_from(first: date, last: date) -> list[date]:
+    """Every day from `first` to `last`, both included."""
+    return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+
+
+def months_from(first: date, last: date) -> set[int]:
+    """The `year_month` of every day from `first` to `last`."""
+    return set(map(year_month_of, days_from(first, last)))
+
+
 def iso_weekday(day: Column | str) -> Column:
     """Monday is 1 and Sunday is 7."""
     return F.weekday(day) + 1
@@ -78,11 +87,13 @@ def each_day(first: Column, last: Column) -> Column:
 
 
 def falls_on(moment: str, days: Iterable[date]) -> Column:
-    """Whether a timestamp lies on one of `days`, as ranges that a Parquet scan can skip by."""
-    ranges = (
-        F.col(moment).between(
-            local_time(datetime.combine(day, time.min)), local_time(datetime.combine(day, time.max))
-        )
-        for day in days
-    )
-    return reduce(or_, ranges, F.lit(False))
+    """Whether a date or timestamp lies on one of `days`.
+
+    A Parquet scan cannot skip by the list of days, so each month's span is given as a range too.
+    """
+    months = []
+    for _, same_month in groupby(sorted(days), year_month_of):
+        listed = [f"date '{day}'" for day in same_month]
+        span = f"{moment} >= {listed[0]} and {moment} < {listed[-1]} + 1"
+        months.append(f"({span} and cast({moment} as date) in ({', '.join(listed)}))")
+    return F.expr(" or ".join(months) or "false")

@@ -13,33 +13,33 @@ RETURN_PREFIX = "C"
 
 def signed_amount() -> Column:
     """Quantity times unit price. Returns carry negative quantities, so no sign is flipped."""
-    return F.col("quantity") * F.col("unit_price")
+    return F.expr("quantity * unit_price")
 
 
 def is_cancelled_invoice() -> Column:
-    return F.col("invoice_id").startswith(RETURN_PREFIX)
+    return F.expr(f"startswith(invoice_id, '{RETURN_PREFIX}')")
 
 
 def has_account() -> Column:
     """Filters out guests, both as the raw table has them (null) and as the facts do."""
-    return F.col("customer_id") != GUEST_ID
+    return F.expr(f"customer_id != {GUEST_ID}")
 
 
 def is_return() -> Column:
-    return F.col("transaction_type") == "return"
+    return F.expr("transaction_type = 'return'")
 
 
 def is_sale() -> Column:
-    return F.col("transaction_type") == "sale"
+    return F.expr("transaction_type = 'sale'")
 
 
 def is_adjustment() -> Column:
-    return F.col("transaction_type") == "adjustment"
+    return F.expr("transaction_type = 'adjustment'")
 
 
 def is_purchase() -> Column:
     """A sale in which goods went out and money came in."""
-    return is_sale() & (F.col("quantity") > 0) & (F.col("unit_price") > 0)
+    return F.expr("transaction_type = 'sale' and quantity > 0 and unit_price > 0")
 
 
 def is_account_purchase() -> Column:
@@ -48,7 +48,7 @@ def is_account_purchase() -> Column:
 
 def is_goods_return() -> Column:
     """A return that brings units of merchandise back."""
-    return is_return() & F.col("is_merchandise") & (F.col("quantity") < 0)
+    return F.expr("transaction_type = 'return' and is_merchandise and quantity < 0")
 
 
 def loaded_before(moment: datetime | None) -> Column:

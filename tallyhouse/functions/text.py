@@ -20,5 +20,5 @@ def normalize_code(text: Column | str) -> Column:
 
 
 def is_product_number(code: str) -> Column:
-    """Whether a normalized code is five or more digits, then at most two letters for the variant."""
+    """Whether a normalized code is five or more digits, then at most two variant letters."""
     return F.col(code).rlike(r"\A[0-9]{5,}[A-Z]{0,2}\z")

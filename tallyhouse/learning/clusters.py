@@ -11,7 +11,7 @@ _MEASURES = ("customer_id", "recency", "frequency", "monetary")
 
 
 def _standard_coordinates(customers: DataFrame) -> list[Column]:
-    """The measures in standard deviations. Logarithms keep wholesalers from taking every cluster."""
+    """The measures in standard deviations. Logarithms keep wholesalers from dominating."""
     spend = F.greatest(F.col("monetary").cast("double"), F.lit(0.0))
     axes = [F.col("recency").cast("double"), F.log1p("frequency"), F.log1p(spend)]
     moments = customers.agg(*(F.array(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()

@@ -86,7 +86,7 @@ def _code_profiles(staged: DataFrame) -> DataFrame:
 
 
 def _terms() -> Column:
-    """The words of code and description, and their letter triples, which match `FEE` in `LATEFEE`."""
+    """The words of code and description, and letter triples, which match `FEE` in `LATEFEE`."""
     text = F.upper(F.concat_ws(" ", "stock_code", "description"))
     words, triples = r"(\p{L}+)", r"(?=(\p{L}{3}))"
     return F.concat(*(F.regexp_extract_all(text, F.lit(pattern)) for pattern in (words, triples)))

@@ -73,7 +73,10 @@ def repurchase(lines: DataFrame, cutoff: date, horizon: int = REPURCHASE_DAYS) -
         penalty=0.01,
     )
     predictions = current.select(
-        "customer_id", "recency", bought_again.alias("bought_again"), probability.alias("probability")
+        "customer_id",
+        "recency",
+        bought_again.alias("bought_again"),
+        probability.alias("probability"),
     )
     quality = areas_under_roc(predictions, "bought_again", F.col("probability"), -F.col("recency"))
     return Backtest(predictions, quality)

@@ -36,9 +36,10 @@ def fit_blend(examples: DataFrame, signals: Sequence[str], target: str) -> Colum
 
     weights = np.full(len(signals), 1 / len(signals))
     moments = [f"sum(trust * {a} * {b})" for a in signals for b in (*signals, target)]
+    least_error = F.lit(_ERROR_FLOOR * mean_target)
     for _ in range(_REWEIGHTINGS):
         error = F.expr(f"abs({target} - ({_weighted_sum(signals, weights)}))")
-        trusted = examples.withColumn("trust", 1 / F.greatest(error, F.lit(_ERROR_FLOOR * mean_target)))
+        trusted = examples.withColumn("trust", 1 / F.greatest(error, least_error))
         system = np.array(trusted.selectExpr(*moments).first()).reshape(len(signals), -1)
         weights = _solve_non_negative(system[:, :-1], system[:, -1])
     weights[0] += max(0.0, MIN_COVERAGE * mean_target - weights @ means) / means[0]
@@ -72,8 +73,6 @@ def fit_probability(
     if not 0 < (training.agg(F.avg("label")).first()[0] or 0) < 1:
         return untrained
     model = LogisticRegression(regParam=penalty, maxIter=50).fit(training)
-    log_odds = sum(
-        (feature * float(weight) for feature, weight in zip(features, model.coefficients.toArray())),
-        F.lit(model.intercept),
-    )
+    weights = model.coefficients.toArray().tolist()
+    log_odds = sum(feature * weight for feature, weight in zip(features, weights)) + model.intercept
     return 1 / (1 + F.exp(-log_odds))

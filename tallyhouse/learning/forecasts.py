@@ -73,7 +73,9 @@ def daily_revenue(lines: DataFrame, cutoff: date) -> Backtest:
         F.col("naive").cast(MONEY).alias("naive_revenue"),
         F.col("forecast").alias("forecast_revenue"),
     )
-    quality = mean_absolute_errors(predictions, "actual_revenue", "forecast_revenue", "naive_revenue")
+    quality = mean_absolute_errors(
+        predictions, "actual_revenue", "forecast_revenue", "naive_revenue"
+    )
     return Backtest(predictions, quality)
 
 
@@ -92,7 +94,7 @@ def _seasonal_change(activity: Mapping[int, int], origin: int, ahead: int) -> fl
 
 
 def _forecast(weeks: DataFrame, series: Sequence[str]) -> DataFrame:
-    """From each series' `value` and `lines` per `week`: `actual`, `naive`, `forecast` by `ahead`."""
+    """Turn a series' `value` and `lines` by `week` into `actual`, `naive` and `forecast`."""
     activity = dict(weeks.where("week >= 0").groupBy("week").agg(F.sum("lines")).collect())
     origins = [0, *_TRAINING_ORIGINS]
     seasons = [
@@ -121,6 +123,7 @@ def _forecast(weeks: DataFrame, series: Sequence[str]) -> DataFrame:
         "naive": value_in(origin),
     }
     recent = F.transform(F.sequence(origin, origin + _LEVEL_WEEKS - 1), value_in)
+    seasons_by_origin = F.map_from_arrays(F.lit(origins), F.lit(seasons))
     examples = materialize(
         weeks.repartition(shuffle_width(weeks.sparkSession), *series)
         .groupBy(*series)
@@ -128,7 +131,7 @@ def _forecast(weeks: DataFrame, series: Sequence[str]) -> DataFrame:
             F.map_from_entries(F.collect_list(F.struct("week", "value"))).alias("history"),
             F.max("week").alias("first_week"),
         )
-        .select("*", F.explode(F.map_from_arrays(F.lit(origins), F.lit(seasons))).alias("origin", "seasons"))
+        .select("*", F.explode(seasons_by_origin).alias("origin", "seasons"))
         .where(origin <= F.col("first_week"))
         .withColumn("recent", recent.cast("array<double>"))
         .withColumns(levels)

@@ -30,12 +30,12 @@ def return_risk(lines: DataFrame, cutoff: date) -> Backtest:
     is_settled, is_scored = age >= RETURN_DAYS, age.between(-SCORED_DAYS, -1)
     fold = F.when(is_settled, F.pmod(F.xxhash64("customer_id", "stock_code"), F.lit(_FOLDS)))
     cases = materialize(_cases(lines).where(is_settled | is_scored).withColumn("fold", fold))
-    returned, settled = cases.where(is_settled).agg(F.count_if("was_returned"), F.count("*")).first()
-    overall_rate = (returned + 1) / (settled + 2)
+    settled = cases.where(is_settled)
+    (overall_rate,) = settled.agg((F.count_if("was_returned") + 1) / (F.count("*") + 2)).first()
 
     rated = cases
     for key in ("stock_code", "customer_id"):
-        rated = _with_track_record(rated, cases.where(is_settled), HotGroups.find(cases, [key]))
+        rated = _with_track_record(rated, settled, HotGroups.find(cases, [key]))
     rated = materialize(rated)
 
     def smoothed_rate(key: str) -> Column:

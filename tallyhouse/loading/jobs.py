@@ -82,7 +82,7 @@ def load_csv_exports(
 def load_stock_code_lookup(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Load the current lookup and then its draft as CSV files, and return what their tests found."""
+    """Load the current lookup and then its draft as CSV files, and return the test findings."""
     warehouse = Warehouse(spark, warehouse_dir)
     findings = []
     for version in LOOKUP_VERSIONS:

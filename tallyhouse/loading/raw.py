@@ -71,11 +71,12 @@ def reload_days(
     """
     lines, rejected = _sort_out(sheets.where(falls_on("invoicedate", days)), run_time, strict)
     raw, rejects = warehouse.table(RAW), warehouse.table(REJECTED_SHEET_ROWS)
+    months = {year_month_of(day) for day in days}
     side_by_side(
         warehouse.spark,
         [
-            lambda: _replace_days(raw, "invoice_date", days, lines),
-            lambda: _replace_days(rejects, "invoicedate", days, rejected),
+            lambda: raw.replace_where(falls_on("invoice_date", days), months, lines),
+            lambda: rejects.replace_where(falls_on("invoicedate", days), months, rejected),
         ],
     )
 
@@ -91,10 +92,3 @@ def _sort_out(sheets: DataFrame, run_time: datetime, strict: bool) -> tuple[Data
         raise RejectedRowsError(f"the sheets hold rows that cannot be loaded, such as {example}")
     stamped = accepted_lines(sheets).withColumn("_loaded_at", local_time(run_time))
     return stamped.select(*RAW_COLUMNS), rejected
-
-
-def _replace_days(table: Table, moment: str, days: Sequence[date], rows: DataFrame) -> None:
-    table.create_if_missing(rows.schema)
-    months = {year_month_of(day) for day in days} if table.month_of else table.folders()
-    other_days = table.read(months).where(~falls_on(moment, days).eqNullSafe(True))
-    table.replace_months(months, other_days.unionByName(rows))

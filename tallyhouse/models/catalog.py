@@ -26,14 +26,14 @@ class Model:
     amount_column: str | None = None
 
 
-# A layer's models and their tests only need earlier layers.
+# A model is made from earlier layers only; its tests may also read its own layer.
 LAYERS = (
     (Model(LOOKUP), Model(STAGING, (RAW,), stage), Model(CALENDAR)),
     (
         Model("dim_products", (STAGING, LOOKUP), dimensions.product_dimension),
         Model("dim_customers", (STAGING,), dimensions.customer_dimension),
+        Model(LINES, (STAGING, LOOKUP), facts.line_fact, "line_amount"),
     ),
-    (Model(LINES, (STAGING, LOOKUP), facts.line_fact, "line_amount"),),
     (
         Model("fct_invoices", (LINES,), facts.invoice_fact, "net_revenue"),
         Model("mart_revenue_daily", (LINES,), marts.daily_revenue, "net_revenue"),

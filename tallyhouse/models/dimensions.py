@@ -42,6 +42,13 @@ def date_dimension(
     )
 
 
+def calendar_covering(raw: DataFrame) -> tuple[date, date]:
+    """The standard calendar's first and last day, widened by whole years to hold every line."""
+    moments = raw.agg(F.min("invoice_date"), F.max("invoice_date")).first()
+    years = [day.year for day in (CALENDAR_START, CALENDAR_END, *moments) if day]
+    return date(min(years), 1, 1), date(max(years), 12, 31)
+
+
 def latest_known(value: str, seen_at: str) -> Column:
     """Aggregate: the non-null `value` seen last. Ties go to the greatest, so reruns agree."""
     sighting = F.when(F.col(value).isNotNull(), F.struct(seen_at, value))
@@ -67,13 +74,13 @@ def _current_members(sightings: DataFrame, key: str, attribute: str) -> DataFram
 
 def with_product_type(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """Set `product_type` and `is_merchandise` by stock code: what is not listed is merchandise."""
-    listed = lookup.select("stock_code", F.col("product_type").alias("listed_type"))
-    return (
-        rows.join(broadcast_if_small(listed), "stock_code", "left")
-        .withColumn("product_type", F.coalesce("listed_type", F.lit(MERCHANDISE)))
-        .withColumn("is_merchandise", F.isnull("listed_type"))
-        .drop("listed_type")
-    )
+    listed = lookup.selectExpr("stock_code", "product_type as listed_type")
+    classes = {
+        "product_type": F.coalesce("listed_type", F.lit(MERCHANDISE)),
+        "is_merchandise": F.isnull("listed_type"),
+    }
+    typed = rows.join(broadcast_if_small(listed), "stock_code", "left")
+    return typed.withColumns(classes).drop("listed_type")
 
 
 def classify_products(products: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of
-from tallyhouse.functions.lines import GUEST_ID, is_cancelled_invoice, signed_amount
-from tallyhouse.functions.measures import MONEY, money_sum
+from tallyhouse.functions.lines import GUEST_ID, RETURN_PREFIX, is_cancelled_invoice, signed_amount
+from tallyhouse.functions.measures import MONEY, money_sum, whole_sum
 from tallyhouse.models.dimensions import with_product_type
 from tallyhouse.operators.ordered import accumulate, position
 from tallyhouse.operators.skew import HotGroups
@@ -40,9 +40,9 @@ LINE_ORDER = (
 
 def _line_amount() -> Column:
     """The signed amount. One that does not fit fails the job, even with ANSI mode off."""
-    too_large = F.raise_error(F.concat(F.lit("line amount too large on invoice "), "invoice_id"))
-    is_known = F.col("quantity").isNotNull() & F.col("unit_price").isNotNull()
-    return F.coalesce(signed_amount().try_cast("decimal(18,2)"), F.when(is_known, too_large))
+    amount = signed_amount()
+    too_large = F.expr("raise_error('line amount too large on invoice ' || invoice_id)")
+    return F.coalesce(amount.try_cast("decimal(18,2)"), F.when(F.isnotnull(amount), too_large))
 
 
 def classify(lines: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -51,12 +51,14 @@ def classify(lines: DataFrame, lookup: DataFrame) -> DataFrame:
     Being cancelled outranks the code (refunded postage is a return), and the code outranks the
     price (free postage is postage, while free merchandise is a stock adjustment).
     """
-    transaction_type = (
-        F.when(is_cancelled_invoice(), "return")
-        .when(~F.col("is_merchandise"), F.col("product_type"))
-        .when(F.col("unit_price") == 0, "adjustment")
-        .otherwise("sale")
-    )
+    transaction_type = F.expr(f"""
+        case
+            when startswith(invoice_id, '{RETURN_PREFIX}') then 'return'
+            when not is_merchandise then product_type
+            when unit_price = 0 then 'adjustment'
+            else 'sale'
+        end
+    """)
     typed = with_product_type(lines, lookup)
     return typed.withColumn("transaction_type", transaction_type).drop("product_type")
 
@@ -95,18 +97,31 @@ def invoice_fact(lines: DataFrame) -> DataFrame:
     Should its lines disagree on the buyer, customer and country come together from the line with
     the greatest pair, so an account wins over a guest and reruns agree.
     """
-    buyer = F.max(F.struct("customer_id", "country"))
-    net = money_sum("line_amount")
-    merchandise = money_sum("line_amount", F.col("is_merchandise"))
-    return lines.groupBy("invoice_id").agg(
-        buyer["customer_id"].alias("customer_id"),
-        buyer["country"].alias("country"),
+    # Comparing text needs a sort and counting products a shuffle of nearly every line. Done apart,
+    # the sort sees about one row per invoice, and the shuffle carries two columns.
+    sums = lines.groupBy("invoice_id", "customer_id", "country").agg(
         F.min("invoice_date").alias("invoice_date"),
-        is_cancelled_invoice().alias("is_cancelled"),
-        F.count("*").alias("line_count"),
-        F.count_distinct("stock_code").alias("distinct_product_count"),
-        F.sum("quantity").alias("total_quantity"),
-        merchandise.alias("merchandise_revenue"),
-        (net - merchandise).cast(MONEY).alias("non_merchandise_revenue"),
-        net.alias("net_revenue"),
+        F.count("*").alias("lines"),
+        F.sum("quantity").alias("units"),
+        F.sum("line_amount").alias("net"),
+        money_sum("line_amount", F.col("is_merchandise")).alias("merchandise"),
+    )
+    products = lines.groupBy("invoice_id").agg(F.count_distinct("stock_code").alias("products"))
+    buyer = F.max(F.struct("customer_id", "country"))
+    net, merchandise = money_sum("net"), money_sum("merchandise")
+    return (
+        sums.unionByName(products, allowMissingColumns=True)
+        .groupBy("invoice_id")
+        .agg(
+            buyer["customer_id"].alias("customer_id"),
+            buyer["country"].alias("country"),
+            F.min("invoice_date").alias("invoice_date"),
+            is_cancelled_invoice().alias("is_cancelled"),
+            whole_sum("lines").alias("line_count"),
+            whole_sum("products").alias("distinct_product_count"),
+            whole_sum("units").alias("total_quantity"),
+            merchandise.alias("merchandise_revenue"),
+            (net - merchandise).cast(MONEY).alias("non_merchandise_revenue"),
+            net.alias("net_revenue"),
+        )
     )

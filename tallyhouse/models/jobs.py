@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.models.catalog import LINES, STAGING, StarSchema
+from tallyhouse.models.catalog import CALENDAR, LINES, RAW, STAGING, StarSchema
+from tallyhouse.models.dimensions import calendar_covering, date_dimension
+from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -16,6 +18,12 @@ def stg_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(STAGING)
 
 
+def dim_date(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Each day of 2009 to 2012, and of any further year that the lines reach, with its parts."""
+    calendar = calendar_covering(read_input(spark, data_dir, RAW))
+    return Warehouse(spark, warehouse_dir).store(CALENDAR, date_dimension(spark, *calendar))
+
+
 def dim_products(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each stock code with its latest known description, its type, and its first and last use."""
     return _store("dim_products", spark, data_dir, warehouse_dir)

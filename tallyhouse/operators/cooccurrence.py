@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import ceil_div
 from tallyhouse.operators.ranking import top_per_group
-from tallyhouse.operators.skew import MAX_BROADCAST_ROWS, HotGroups, skewed_join
+from tallyhouse.operators.skew import skewed_join
 from tallyhouse.session import shuffle_width
 from tallyhouse.sources.scratch import materialize
 
@@ -26,8 +26,8 @@ def split_by_width(entries: DataFrame, width: int) -> tuple[DataFrame, DataFrame
     wide = materialize(sizes.where(F.col("size") > width))
     if wide.isEmpty():
         return entries, None
-    hot = HotGroups.find(entries, ["basket"])
-    return hot.join(entries, wide, "left_anti"), materialize(hot.join(entries, wide))
+    narrow = skewed_join(entries, wide, ["basket"], "left_anti")
+    return narrow, materialize(skewed_join(entries, wide, ["basket"]))
 
 
 def _spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -102,7 +102,8 @@ def _count_pairs(pairs: DataFrame) -> DataFrame:
 def _add_held_back(counts: DataFrame, wide: DataFrame, held: DataFrame, at_least: int) -> DataFrame:
     held_by_item = materialize(held.groupBy("item").agg(F.collect_list("basket").alias("held")))
     for side in "ab":
-        counts = counts.join(held_by_item.toDF(f"item_{side}", f"held_{side}"), f"item_{side}", "left")
+        item = f"item_{side}"
+        counts = counts.join(held_by_item.toDF(item, f"held_{side}"), item, "left")
     # The uncounted baskets of a pair all stand on one of its two lists, and are wide for both.
     may_gain = F.least(*(F.coalesce(F.array_size(f"held_{side}"), F.lit(0)) for side in "ab"))
     hopeful = materialize(
@@ -133,7 +134,7 @@ def frequent_sets(entries: DataFrame, at_least: int) -> DataFrame:
     """
     frequent = entries.groupBy("item").count().where(F.col("count") >= at_least)
     baskets = _item_lists(skewed_join(entries, materialize(frequent), ["item"], "left_semi"))
-    remainders = baskets.select(F.slice("items", 1, 0).alias("prefix"), "items", F.lit(1).alias("n"))
+    remainders = baskets.selectExpr("slice(items, 1, 0) as prefix", "items", "1 as n")
     found = []
     while True:
         merged = materialize(remainders.groupBy("prefix", "items").agg(F.sum("n").alias("n")))
@@ -147,13 +148,11 @@ def frequent_sets(entries: DataFrame, at_least: int) -> DataFrame:
             .where(F.col("shared") >= at_least)
         )
         found.append(level.select(F.array_append("prefix", F.col("item")).alias("items"), "shared"))
-        sets = level.count()
-        if sets <= 1:
+        if len(level.take(2)) < 2:
             return reduce(DataFrame.union, found)
         extensions = level.groupBy("prefix").agg(F.collect_list("item").alias("extensions"))
-        if sets <= MAX_BROADCAST_ROWS:
-            extended = grown.join(F.broadcast(extensions), "prefix")
-        else:
-            extended = skewed_join(grown, extensions, ["prefix"])
-        remainders = extended.withColumn("items", F.array_intersect("items", "extensions"))
-        remainders = remainders.where(F.size("items") > 1)
+        remainders = (
+            skewed_join(grown, extensions, ["prefix"])
+            .withColumn("items", F.array_intersect("items", "extensions"))
+            .where(F.size("items") > 1)
+        )

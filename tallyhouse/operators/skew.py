@@ -10,8 +10,8 @@ HOT_GROUP_SETTING = "spark.tallyhouse.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 100_000
 # Any group beyond the largest 10,000 holds under a 10,000th of the rows: a fair share for a task.
 MAX_HOT_GROUPS = 10_000
-MAX_BROADCAST_ROWS = 100_000
 _SAMPLES_PER_HOT_GROUP = 100
+MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
 
 def hot_group_rows(spark: SparkSession) -> int:
@@ -70,14 +70,23 @@ class HotGroups:
         )
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """Spark's size estimate, from the files that `rows` read. It does not allow for `explode`."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark `rows` for broadcast if their size allows; larger ones join by shuffle."""
+    return F.broadcast(rows) if _estimated_bytes(rows) <= max_bytes else rows
+
+
 def skewed_join(
     rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """`HotGroups.join`, for callers that have not looked for hot groups yet."""
-    return HotGroups.find(rows, keys).join(rows, per_group, how)
-
+    """Join `rows` to a frame with at most one row per key, without gathering a hot key.
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark narrow rows for broadcast after counting them; more of them join by shuffle."""
-    beyond_limit = rows.select(F.lit(1)).offset(max_rows).take(1)
-    return rows if beyond_limit else F.broadcast(rows)
+    Hot keys are only looked for if `per_group` is too large for Spark to broadcast whole.
+    """
+    if _estimated_bytes(per_group) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return rows.join(per_group, list(keys), how)
+    return HotGroups.find(rows, keys).join(rows, per_group, how)

@@ -60,19 +60,17 @@ def build_warehouse(
     tables[CALENDAR] = date_dimension(spark, *calendar)
     tables[STAGING].createOrReplaceTempView(STAGING)
     for layer in LAYERS:
-        due = [model for model in layer if model.name not in outcomes]
-        ready = [
-            model
-            for model in due
-            if all(outcomes[name].is_usable for name in model.made_from if name in MODELS)
-        ]
-        built = side_by_side(spark, [partial(_build, warehouse, m, tables) for m in ready])
-        outcomes |= {model.name: Outcome(model.name, SKIPPED) for model in due}
-        outcomes |= {outcome.model: outcome for outcome in built}
-        record.write(outcomes)
         for model in layer:
-            if model.name != STAGING and outcomes[model.name].status != SKIPPED:
+            if not all(outcomes[name].is_usable for name in model.made_from if name in MODELS):
+                outcomes[model.name] = Outcome(model.name, SKIPPED)
+            elif model.name in outcomes and model.name != STAGING:
                 tables[model.name] = warehouse.read(model.name)
+        due = [model for model in layer if model.name not in outcomes]
+        stored = side_by_side(spark, [partial(_store, warehouse, model, tables) for model in due])
+        tables |= {model.name: rows for model, rows in zip(due, stored)}
+        tested = side_by_side(spark, [partial(_test, model, tables) for model in due])
+        outcomes |= {outcome.model: outcome for outcome in tested}
+        record.write(outcomes)
     return [outcomes[name] for name in MODELS]
 
 
@@ -116,20 +114,20 @@ def _still_valid(earlier: Mapping[str, Outcome], rebuild: Collection[str]) -> di
     return kept
 
 
-def _build(warehouse: Warehouse, model: Model, tables: Tables) -> Outcome:
+def _store(warehouse: Warehouse, model: Model, tables: Tables) -> DataFrame:
     if model.name == STAGING:
-        rows, checks = tables[STAGING], checks_on(RAW, STAGING)
-    else:
-        inputs = [tables[name] for name in model.made_from]
-        rows = warehouse.store(model.name, model.derive(*inputs) if inputs else tables[model.name])
-        checks = checks_on(model.name)
+        return tables[STAGING]
+    inputs = [tables[name] for name in model.made_from]
+    return warehouse.store(model.name, model.derive(*inputs) if inputs else tables[model.name])
+
+
+def _test(model: Model, tables: Tables) -> Outcome:
+    rows = tables[model.name]
+    checks = checks_on(RAW, STAGING) if model.name == STAGING else checks_on(model.name)
     amount = money_sum(model.amount_column) if model.amount_column else F.lit(None)
     failed, size = side_by_side(
-        warehouse.spark,
-        [
-            partial(failed_checks, checks, {**tables, model.name: rows}),
-            rows.agg(F.count("*"), amount).first,
-        ],
+        rows.sparkSession,
+        [partial(failed_checks, checks, tables), rows.agg(F.count("*"), amount).first],
     )
     for check in failed:
         logger.error("test failed: %s", check)

@@ -4,16 +4,17 @@ What is new is decided by load time, not by invoice date, so a line that arrives
 sale is picked up like any other.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import falls_on, year_month_of
+from tallyhouse.functions.dates import falls_on, year_month, year_month_of
 from tallyhouse.functions.lines import loaded_after
 from tallyhouse.models.dimensions import customer_dimension
-from tallyhouse.models.facts import LINE_KEY, number_lines
+from tallyhouse.models.facts import LINE_KEY, LINE_ORDER, fact_lines, number_lines
+from tallyhouse.models.staging import stage
 from tallyhouse.operators.skew import HotGroups
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Table
@@ -28,14 +29,36 @@ def high_water_mark(fact: Table) -> datetime | None:
     return latest_load(fact.read()) if fact.folders() else None
 
 
-def update_fact(fact: Table, lines: DataFrame, reloaded_days: Sequence[date] = ()) -> None:
-    """Bring the stored line fact level with `lines`, the classified lines of the whole raw table.
+def update_fact(fact: Table, lines: DataFrame) -> None:
+    """Add to the stored fact those of the classified `lines` that were loaded since its last."""
+    merge_lines(fact, lines.where(loaded_after(high_water_mark(fact))))
 
-    Load times cannot show that a row is gone, so days that were reloaded must be named. Those are
-    taken over whole, whatever their load time.
+
+def sync_fact(fact: Table, raw: Table, lookup: DataFrame) -> None:
+    """Bring the stored fact level with a stored raw table in which days may have been replaced.
+
+    Load times cannot show that a row is gone. So the raw months written since the last run are
+    compared with the fact day by day, and the days that differ are taken over whole.
     """
-    is_new = loaded_after(high_water_mark(fact)) | falls_on("invoice_ts", reloaded_days)
-    merge_lines(fact, lines.where(is_new), reloaded_days)
+    made_from, notes = fact.notes().get("raw_version"), {"raw_version": raw.version()}
+    months = None if made_from is None else raw.months_changed_since(made_from)
+    lines = fact_lines(stage(raw.read(months)), lookup)
+    if not fact.folders():
+        merge_lines(fact, lines, notes=notes)
+    elif days := _days_that_differ(lines, fact.read(months)):
+        merge_lines(fact, lines.where(falls_on("invoice_ts", days)), days, notes)
+
+
+def _days_that_differ(wanted: DataFrame, stored: DataFrame) -> list[date]:
+    """Compare sums of line hashes, which shuffles one row per day instead of every line."""
+    line_hash = F.xxhash64("invoice_id", *LINE_ORDER).cast("decimal(19,0)")
+    balances = (
+        wanted.select("invoice_date", line_hash.alias("balance"))
+        .union(stored.select("invoice_date", -line_hash))
+        .groupBy("invoice_date")
+        .agg(F.sum("balance").alias("balance"))
+    )
+    return [day.invoice_date for day in balances.where("balance != 0").collect()]
 
 
 def merge_lines(
@@ -80,6 +103,21 @@ def replace_by_key(fact: Table, lines: DataFrame) -> None:
     fact.upsert(materialize(batch) if fact.exists() else batch, LINE_KEY)
 
 
+def update_dated_mart(
+    mart: Table, period: str, derive: Callable[[DataFrame], DataFrame], fact: Table
+) -> None:
+    """Derive anew only those months of a mart in which the fact changed since the last update.
+
+    Each row of the mart must come from the lines of one month: that of its `period` column.
+    """
+    made_from, notes = mart.notes().get("fact_version"), {"fact_version": fact.version()}
+    if made_from is None:
+        mart.overwrite(derive(fact.read()), notes)
+    elif months := fact.months_changed_since(made_from):
+        is_outdated = year_month(period).isin(months)
+        mart.replace_where(is_outdated, months, derive(fact.read(months)), notes)
+
+
 def merge_customers(dimension: Table, staged: DataFrame) -> None:
     """Merge the lines loaded since the last run into the stored customer dimension."""
     reached = dimension.notes().get("loaded_through")

@@ -81,10 +81,20 @@ def warehouse_daily_refresh(
     warehouse, inputs = Warehouse(spark, warehouse_dir), StarSchema.over(spark, data_dir)
     warehouse.store_missing(inputs, RAW, LINES)
     reload_days(warehouse, read_sheets(spark, data_dir), days, refresh.next_run_time(inputs[RAW]))
-    refresh.refresh_models(warehouse, inputs[LOOKUP], days)
+    refresh.refresh_models(warehouse, inputs[LOOKUP])
     return warehouse.read("mart_revenue_daily")
 
 
+def source_drift_repair(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Reload just the days that no longer mirror the sheets, and return the repaired raw table."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse.store_missing(StarSchema.over(spark, data_dir), RAW)
+    refresh.repair_drift(warehouse, read_sheets(spark, data_dir))
+    return warehouse.read(RAW)
+
+
 def lookup_change_refresh(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The nightly refresh, and the refresh after an edit of the lookup."""
+"""The nightly refresh, the repair of drifted days, and the refresh after a lookup edit."""
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
@@ -7,20 +7,30 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import month_start
+from tallyhouse.functions.dates import falls_on, month_start
 from tallyhouse.functions.measures import money_sum
 from tallyhouse.loading.lookup import clean_draft
+from tallyhouse.loading.raw import read_days, reload_days
+from tallyhouse.loading.validation import accepted_lines
 from tallyhouse.models.catalog import CALENDAR, LINES, LOOKUP, MODELS, RAW, STAGING, StarSchema
 from tallyhouse.models.dimensions import classify_products
 from tallyhouse.models.facts import classify
-from tallyhouse.plans.incremental import latest_load, update_fact
-from tallyhouse.quality.checks import TotalsAgree, require
+from tallyhouse.plans.incremental import latest_load, sync_fact, update_dated_mart
+from tallyhouse.quality.audits import drift_by_day
+from tallyhouse.quality.checks import DataQualityError, TotalsAgree, require
 from tallyhouse.quality.suite import LINES_MATCH_RAW
 from tallyhouse.session import side_by_side
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
 DROPPED_LOOKUP_ROWS = "dropped_lookup_rows"
 LOOKUP_CHANGES = "lookup_changes"
+# Marts whose rows each come from one month of the fact, with the column that tells the month.
+DATED_MARTS = {
+    "mart_revenue_daily": "invoice_date",
+    "mart_revenue_monthly": "invoice_month",
+    "mart_daily_transaction_detail": "report_date",
+}
 
 
 def next_run_time(raw: DataFrame) -> datetime:
@@ -28,24 +38,25 @@ def next_run_time(raw: DataFrame) -> datetime:
     return (latest_load(raw) or datetime(1970, 1, 1)) + timedelta(hours=1)
 
 
-def refresh_models(
-    warehouse: Warehouse, lookup: DataFrame, reloaded_days: Sequence[date] = ()
-) -> None:
-    """Carry new loads and `reloaded_days` from the stored raw table through to the marts.
+def refresh_models(warehouse: Warehouse, lookup: DataFrame) -> None:
+    """Carry whatever was loaded or reloaded into the stored raw table through to the marts.
 
     The line fact is updated in place and must reconcile with the raw table before anything is made
     from it; if not, this raises and the marts stay as they were. Every step can be repeated, so a
-    stopped refresh is simply run again with the same days.
+    stopped refresh is simply run again.
     """
     spark, fact = warehouse.spark, warehouse.table(LINES)
     models = StarSchema(warehouse.read(RAW), lookup)
-    update_fact(fact, models.lines, reloaded_days)
+    sync_fact(fact, warehouse.table(RAW), lookup)
     lines = fact.read()
     require([LINES_MATCH_RAW], {RAW: models[RAW], LINES: lines})
 
     def refresh(name: str) -> None:
-        model = MODELS[name]
-        warehouse.store(name, model.derive(lines) if LINES in model.made_from else models[name])
+        model, table = MODELS[name], warehouse.table(name)
+        if name in DATED_MARTS:
+            update_dated_mart(table, DATED_MARTS[name], model.derive, fact)
+        else:
+            table.overwrite(model.derive(lines) if LINES in model.made_from else models[name])
 
     settled = {LOOKUP, STAGING, LINES}
     if warehouse.table(CALENDAR).exists():
@@ -53,6 +64,21 @@ def refresh_models(
     side_by_side(spark, [partial(refresh, name) for name in MODELS if name not in settled])
 
 
+def repair_drift(warehouse: Warehouse, sheets: DataFrame) -> DataFrame:
+    """Reload the days on which the raw table differs from the sheets, and return how they differed.
+
+    A day that still differs afterwards raises. `refresh_models` carries the repair to the marts.
+    """
+    raw, source = warehouse.table(RAW), accepted_lines(sheets)
+    drift = materialize(drift_by_day(source, raw.read()))
+    if days := [day for (day,) in drift.select("invoice_day").collect()]:
+        reload_days(warehouse, sheets, days, next_run_time(raw.read()))
+        left = drift_by_day(source.where(falls_on("invoice_date", days)), read_days(raw, days))
+        if example := left.first():
+            raise DataQualityError(f"{example.invoice_day} still differs from the sheets")
+    return drift
+
+
 def apply_lookup_draft(warehouse: Warehouse, draft: DataFrame) -> DataFrame:
     """Make the usable part of `draft` the lookup, and reclassify the stored fact and products.
 

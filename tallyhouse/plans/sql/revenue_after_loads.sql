@@ -1,8 +1,9 @@
 -- uses: accepted_sheet_lines
 -- Revenue per month after a backfill, and per day after reloading four days.
 with source as (
-    select *, invoice_date::date::varchar in ('2011-03-15', '2011-05-10', '2011-08-16', '2011-12-09')
-        as is_reloaded
+    select *,
+        invoice_date::date::varchar in ('2011-03-15', '2011-05-10', '2011-08-16', '2011-12-09')
+            as is_reloaded
     from (from raw_invoice union all by name from accepted_sheet_lines)
 ), loaded as (
     select *, 'backfill' as load, date_trunc('month', invoice_date)::date as period
@@ -10,7 +11,8 @@ with source as (
     union all
     select *, 'days', invoice_date::date from source where is_reloaded = (sheet_name is not null)
 ), lines as (
-    select loaded.*, product_type, quantity * unit_price as amount, invoice_id like 'C%' as is_return
+    select loaded.*, product_type, quantity * unit_price as amount,
+        invoice_id like 'C%' as is_return
     from loaded left join stock_code_type listed on listed.stock_code = translate(
         trim(loaded.stock_code, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ'
     )

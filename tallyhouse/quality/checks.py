@@ -1,11 +1,12 @@
-"""Kinds of data test. Each gives a small report, and on request the rows at fault."""
+"""Kinds of data test. Each finds the rows at fault, and passes if there are none."""
 
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import MONEY, money_sum, whole_sum, within_a_cent
@@ -25,106 +26,145 @@ class Check(ABC):
 
     @property
     @abstractmethod
-    def name(self) -> str:
-        """What the test demands, for logs and build outcomes."""
+    def demand(self) -> str:
+        """What the test demands of its table, in a few words."""
 
     @abstractmethod
-    def report(self, tables: Tables) -> DataFrame:
-        """The findings; the test passes if `passed` is true on every row."""
-
     def failing_rows(self, tables: Tables) -> DataFrame:
         """What to look at when the test fails; no rows if it passes."""
-        return self.report(tables).where(~F.col("passed"))
 
+    @abstractmethod
+    def report(self, tables: Tables) -> DataFrame:
+        """The figures behind the verdict, in columns that depend on the kind of test."""
 
-@dataclass(frozen=True)
-class NotNull(Check):
-    """The columns hold no nulls. All are counted in one scan."""
 
-    columns: tuple[str, ...]
+class RowCheck(Check):
+    """A test that each row passes or fails alone, so that all on one table share a scan."""
 
-    @property
-    def name(self) -> str:
-        return f"{self.table}: not null ({', '.join(self.columns)})"
-
-    def report(self, tables: Tables) -> DataFrame:
-        counts = [
-            F.struct(
-                F.lit(self.table).alias("table_name"),
-                F.lit(column).alias("column_name"),
-                F.count("*").alias("checked_rows"),
-                F.count_if(F.isnull(column)).alias("null_rows"),
-            )
-            for column in self.columns
-        ]
-        return (
-            tables[self.table]
-            .agg(F.array(*counts).alias("counts"))
-            .select(F.inline("counts"))
-            .withColumn("passed", F.col("null_rows") == 0)
-        )
+    @abstractmethod
+    def is_faulty(self) -> Column:
+        """Whether a row fails."""
 
     def failing_rows(self, tables: Tables) -> DataFrame:
-        nulls = F.array(*map(F.isnull, self.columns))
-        return tables[self.table].where(F.array_contains(nulls, True))
+        return tables[self.table].where(self.is_faulty())
 
 
 @dataclass(frozen=True)
-class Unique(Check):
-    """No two rows share `key`. Rows with a null in it are left to `NotNull`."""
+class NotNull(RowCheck):
+    """The columns hold no nulls."""
 
-    key: tuple[str, ...]
+    columns: tuple[str, ...]
 
     @property
-    def name(self) -> str:
-        return f"{self.table}: unique ({', '.join(self.key)})"
+    def demand(self) -> str:
+        return f"not null ({', '.join(self.columns)})"
 
-    def _key_counts(self, tables: Tables) -> DataFrame:
-        keys = tables[self.table].select(*self.key).dropna()
-        return keys.groupBy(*self.key).agg(F.count("*").alias("row_count"))
+    def is_faulty(self) -> Column:
+        return F.expr(" or ".join(f"`{column}` is null" for column in self.columns))
 
     def report(self, tables: Tables) -> DataFrame:
-        is_repeated = F.col("row_count") > 1
-        return self._key_counts(tables).agg(
-            F.lit(self.table).alias("table_name"),
-            F.lit(",".join(self.key)).alias("key_columns"),
-            whole_sum("row_count").alias("checked_rows"),
-            F.count_if(is_repeated).alias("repeated_keys"),
-            whole_sum("row_count", is_repeated).alias("repeated_rows"),
-            (F.count_if(is_repeated) == 0).alias("passed"),
+        nulls = [f"count_if(`{column}` is null) as `{column}`" for column in self.columns]
+        return (
+            tables[self.table]
+            .selectExpr("count(*) as checked_rows", *nulls)
+            .unpivot("checked_rows", None, "column_name", "null_rows")
+            .select(
+                F.lit(self.table).alias("table_name"),
+                "column_name",
+                "checked_rows",
+                "null_rows",
+                F.expr("null_rows = 0 as passed"),
+            )
         )
 
-    def failing_rows(self, tables: Tables) -> DataFrame:
-        return self._key_counts(tables).where(F.col("row_count") > 1)
-
 
 @dataclass(frozen=True)
-class AcceptedValues(Check):
+class AcceptedValues(RowCheck):
     """Every non-null value of `column` is exactly one of `allowed`."""
 
     column: str
     allowed: tuple[str, ...]
 
     @property
-    def name(self) -> str:
-        return f"{self.table}: accepted values ({self.column})"
+    def demand(self) -> str:
+        return f"accepted values ({self.column})"
+
+    def is_faulty(self) -> Column:
+        return ~F.col(self.column).isin(*self.allowed)
 
     def report(self, tables: Tables) -> DataFrame:
-        values = tables[self.table].select(F.col(self.column).alias("found_value")).dropna()
         return (
-            values.groupBy("found_value")
+            tables[self.table]
+            .dropna(subset=self.column)
+            .groupBy(self.column)
             .count()
             .select(
                 F.lit(self.table).alias("table_name"),
                 F.lit(self.column).alias("column_name"),
-                "found_value",
+                F.col(self.column).alias("found_value"),
                 F.col("count").alias("row_count"),
-                F.col("found_value").isin(*self.allowed).alias("passed"),
+                (~self.is_faulty()).alias("accepted"),
             )
         )
 
+
+@dataclass(frozen=True)
+class RevenueSplit(RowCheck):
+    """On each row of a revenue mart, merchandise and the rest add up to net revenue."""
+
+    grain: str
+    period_column: str
+
+    @property
+    def demand(self) -> str:
+        return "revenue split adds up"
+
+    def _split_total(self) -> Column:
+        return F.expr("merchandise_revenue + non_merchandise_revenue").cast(MONEY)
+
+    def _difference(self) -> Column:
+        return (F.col("net_revenue") - self._split_total()).cast(MONEY)
+
+    def is_faulty(self) -> Column:
+        return ~within_a_cent(self._difference())
+
+    def report(self, tables: Tables) -> DataFrame:
+        return tables[self.table].select(
+            F.lit(self.grain).alias("grain"),
+            F.col(self.period_column).alias("period_start"),
+            "net_revenue",
+            self._split_total().alias("split_total"),
+            self._difference().alias("difference"),
+            (~self.is_faulty()).alias("passed"),
+        )
+
+
+@dataclass(frozen=True)
+class Unique(Check):
+    """No two rows share `key`. Rows with a null in it are left to `NotNull`."""
+
+    key: tuple[str, ...]
+
+    @property
+    def demand(self) -> str:
+        return f"unique ({', '.join(self.key)})"
+
+    def _key_counts(self, tables: Tables) -> DataFrame:
+        keyed = tables[self.table].dropna(subset=self.key)
+        return keyed.groupBy(*self.key).count().withColumnRenamed("count", "row_count")
+
     def failing_rows(self, tables: Tables) -> DataFrame:
-        return tables[self.table].where(~F.col(self.column).isin(*self.allowed))
+        return self._key_counts(tables).where("row_count > 1")
+
+    def report(self, tables: Tables) -> DataFrame:
+        return self._key_counts(tables).agg(
+            F.lit(self.table).alias("table_name"),
+            F.lit(",".join(self.key)).alias("key_columns"),
+            whole_sum("row_count").alias("checked_rows"),
+            F.expr("count_if(row_count > 1) as repeated_keys"),
+            whole_sum("row_count", F.expr("row_count > 1")).alias("repeated_rows"),
+            F.expr("count_if(row_count > 1) = 0 as passed"),
+        )
 
 
 @dataclass(frozen=True)
@@ -139,11 +179,11 @@ class Relationship(Check):
     parent_column: str
 
     @property
-    def name(self) -> str:
-        return f"{self.table}: {self.column} found in {self.parent}"
+    def demand(self) -> str:
+        return f"{self.column} found in {self.parent}"
 
     def _values(self, tables: Tables) -> DataFrame:
-        known = tables[self.parent].select(F.col(self.parent_column).alias("known")).distinct()
+        known = tables[self.parent].select(self.parent_column).distinct().toDF("known")
         value = F.col(self.column)
         return (
             tables[self.table]
@@ -153,18 +193,18 @@ class Relationship(Check):
             .select(value, "row_count", (value.isNotNull() & F.isnull("known")).alias("is_orphan"))
         )
 
+    def failing_rows(self, tables: Tables) -> DataFrame:
+        return self._values(tables).where("is_orphan").drop("is_orphan")
+
     def report(self, tables: Tables) -> DataFrame:
         return self._values(tables).agg(
             F.lit(self.column).alias("column_name"),
             whole_sum("row_count").alias("checked_rows"),
             whole_sum("row_count", F.col("is_orphan")).alias("orphan_rows"),
-            F.count_if("is_orphan").alias("orphan_keys"),
-            (F.count_if("is_orphan") == 0).alias("passed"),
+            F.expr("count_if(is_orphan) as orphan_keys"),
+            F.expr("count_if(is_orphan) = 0 as passed"),
         )
 
-    def failing_rows(self, tables: Tables) -> DataFrame:
-        return self._values(tables).where("is_orphan").drop("is_orphan")
-
 
 @dataclass(frozen=True)
 class TotalsAgree(Check):
@@ -179,66 +219,63 @@ class TotalsAgree(Check):
     label: str
 
     @property
-    def name(self) -> str:
-        return f"{self.table}: total equals that of {self.source}"
+    def demand(self) -> str:
+        return f"total equals that of {self.source}"
+
+    def failing_rows(self, tables: Tables) -> DataFrame:
+        return self.report(tables).where("not passed")
 
     def report(self, tables: Tables) -> DataFrame:
         def side(table: str, amount: str, name: str) -> DataFrame:
-            total = F.when(F.count("*") > 0, money_sum(F.expr(amount)))
-            return tables[table].agg(total.alias(name))
+            total = f"if(count(*) > 0, coalesce(sum({amount}), 0), null) as {name}"
+            return tables[table].selectExpr(total)
 
         sides = side(self.table, self.amount, "actual").unionByName(
             side(self.source, self.source_amount, "expected"), allowMissingColumns=True
         )
-        difference = (money_sum("actual") - money_sum("expected")).cast(MONEY)
+        actual, expected = money_sum("actual"), money_sum("expected")
+        difference = (actual - expected).cast(MONEY)
         both_or_neither = F.count("actual") == F.count("expected")
         return sides.agg(
             F.lit(self.label).alias("check_name"),
-            money_sum("actual").alias("actual_total"),
-            money_sum("expected").alias("expected_total"),
+            actual.alias("actual_total"),
+            expected.alias("expected_total"),
             difference.alias("difference"),
             (within_a_cent(difference) & both_or_neither).alias("passed"),
         )
 
 
-@dataclass(frozen=True)
-class RevenueSplit(Check):
-    """On each row of a revenue mart, merchandise and the rest add up to net revenue."""
-
-    grain: str
-    period_column: str
-
-    @property
-    def name(self) -> str:
-        return f"{self.table}: revenue split adds up"
-
-    def report(self, tables: Tables) -> DataFrame:
-        split = (F.col("merchandise_revenue") + F.col("non_merchandise_revenue")).cast(MONEY)
-        difference = (F.col("net_revenue") - split).cast(MONEY)
-        return tables[self.table].select(
-            F.lit(self.grain).alias("grain"),
-            F.col(self.period_column).alias("period_start"),
-            "net_revenue",
-            split.alias("split_total"),
-            difference.alias("difference"),
-            within_a_cent(difference).alias("passed"),
-        )
-
-
 def combined_report(checks: Iterable[Check], tables: Tables) -> DataFrame:
     """The reports of several tests of one kind, stacked."""
     return reduce(DataFrame.unionByName, (check.report(tables) for check in checks))
 
 
-def failed_checks(checks: Sequence[Check], tables: Tables) -> list[str]:
-    """Run tests of any kinds as one Spark query, and name those that fail."""
-    if not checks:
-        return []
-    failures = (
-        check.report(tables).where(~F.col("passed")).select(F.lit(check.name).alias("name"))
-        for check in checks
+def run_checks(checks: Iterable[Check], tables: Tables) -> DataFrame:
+    """One row per test of any kind: `table_name`, `demand`, `failing_rows` and `passed`."""
+
+    def verdicts(rows: DataFrame, counts: Mapping[Check, Column]) -> DataFrame:
+        found = [F.struct(F.lit(c.table), F.lit(c.demand), count) for c, count in counts.items()]
+        return rows.agg(F.inline(F.array(*found)))
+
+    found = []
+    row_counts: dict[str, dict[Check, Column]] = defaultdict(dict)
+    for check in checks:
+        if isinstance(check, RowCheck):
+            row_counts[check.table][check] = F.count_if(check.is_faulty())
+        else:
+            found.append(verdicts(check.failing_rows(tables), {check: F.count("*")}))
+    found += [verdicts(tables[table], counts) for table, counts in row_counts.items()]
+    return (
+        reduce(DataFrame.union, found)
+        .toDF("table_name", "demand", "failing_rows")
+        .withColumn("passed", F.expr("failing_rows = 0"))
     )
-    return sorted(row.name for row in reduce(DataFrame.union, failures).distinct().collect())
+
+
+def failed_checks(checks: Sequence[Check], tables: Tables) -> list[str]:
+    """Run tests as one Spark query, and name those that fail."""
+    failures = run_checks(checks, tables).where("not passed").collect() if checks else []
+    return sorted(f"{failure.table_name}: {failure.demand}" for failure in failures)
 
 
 def require(checks: Sequence[Check], tables: Tables) -> None:

@@ -1,7 +1,6 @@
 """Test and audit reports over a folder of input tables.
 
-The `dq_` jobs derive the models that they test from the inputs. To test a built warehouse instead,
-hand `plans.build.stored_models` to the functions of `quality.checks`.
+Jobs that take a `warehouse_dir` test stored models; the others derive them from the inputs.
 """
 
 from collections.abc import Sequence
@@ -13,7 +12,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.lines import loaded_before
 from tallyhouse.loading.validation import accepted_lines
-from tallyhouse.models.catalog import CALENDAR, LINES, LOOKUP, RAW, StarSchema, read_lines
+from tallyhouse.models.catalog import (
+    CALENDAR,
+    LINES,
+    LOOKUP,
+    MODELS,
+    RAW,
+    STAGING,
+    StarSchema,
+    read_lines,
+)
 from tallyhouse.models.dimensions import date_dimension
 from tallyhouse.quality import audits, baseline
 from tallyhouse.quality.checks import (
@@ -24,9 +32,10 @@ from tallyhouse.quality.checks import (
     TotalsAgree,
     Unique,
     combined_report,
+    run_checks,
 )
 from tallyhouse.quality.freshness import freshness
-from tallyhouse.quality.suite import LINES_MATCH_RAW, checks_of_kind
+from tallyhouse.quality.suite import LINES_MATCH_RAW, STANDARD_CHECKS, checks_of_kind
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.sheets import SHEET_NAMES, read_sheets
@@ -60,8 +69,7 @@ def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product type and customer segment in use, and whether it is an allowed one."""
-    report = combined_report(checks_of_kind(AcceptedValues), _models_and_inputs(spark, data_dir))
-    return report.withColumnRenamed("passed", "accepted")
+    return combined_report(checks_of_kind(AcceptedValues), _models_and_inputs(spark, data_dir))
 
 
 def dq_relationships(
@@ -104,6 +112,19 @@ def dq_revenue_split(
     return combined_report(checks, {check.table: warehouse.read(check.table) for check in checks})
 
 
+def dq_suite(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Every standard test against the stored models, with its number of failing rows.
+
+    Nothing is rebuilt, so this shows what has gone stale or been tampered with since the build.
+    Only models that the warehouse lacks are stored first.
+    """
+    models, warehouse = StarSchema.over(spark, data_dir), Warehouse(spark, warehouse_dir)
+    stored = [name for name in MODELS if name != STAGING]
+    warehouse.store_missing(models, *stored)
+    models.update({name: warehouse.read(name) for name in stored})
+    return run_checks(STANDARD_CHECKS, models)
+
+
 def source_freshness(
     spark: SparkSession, data_dir: str, check_times: Sequence[datetime] = DEFAULT_CHECK_TIMES
 ) -> DataFrame:

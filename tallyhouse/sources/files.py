@@ -79,10 +79,17 @@ class Record:
             return 0, {}
         return int(names[-1].removesuffix(".json")), json.loads(self._folder.read_text(names[-1]))
 
-    def read(self) -> dict:
-        return self.latest()[1]
+    def read(self, version: int | None = None) -> dict:
+        """The content now, or as it was at an earlier `version`."""
+        if version is None:
+            return self.latest()[1]
+        return json.loads(self._folder.read_text(_file_name(version)))
 
     def write(self, content: dict, after_version: int | None = None) -> None:
         """Publish `content`. With `after_version`, fail if that is no longer the current one."""
         version = self.latest()[0] if after_version is None else after_version
-        self._folder.publish_text(f"{version + 1:012d}.json", json.dumps(content, default=str))
+        self._folder.publish_text(_file_name(version + 1), json.dumps(content, default=str))
+
+
+def _file_name(version: int) -> str:
+    return f"{version:012d}.json"

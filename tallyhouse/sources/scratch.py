@@ -30,7 +30,7 @@ def _application_folder(context: SparkContext, root: str) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in shared scratch space. What is put there lasts as long as the application."""
+    """An unused path in shared scratch space, whose content lasts as long as the application."""
     folder = _application_folder(spark.sparkContext, shared_root(spark))
     return f"{folder}/{label}-{uuid.uuid4().hex}"
 

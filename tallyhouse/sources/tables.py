@@ -58,6 +58,15 @@ class Table:
         """The Parquet folders of each stored month, relative to the table's path."""
         return _folders_in(self._record.read())
 
+    def version(self) -> int:
+        """A number that rises with every change."""
+        return self._record.latest()[0]
+
+    def months_changed_since(self, version: int) -> list[int]:
+        """The months that were written or emptied after `version`."""
+        then, now = _folders_in(self._record.read(version)), self.folders()
+        return sorted(month for month in then | now if then.get(month) != now.get(month))
+
     def months_between(self, first_day: date, last_day: date) -> list[int]:
         """The stored months that a range of days touches."""
         first, last = year_month_of(first_day), year_month_of(last_day)
@@ -94,11 +103,10 @@ class Table:
         if state:
             self._record.write({}, after_version=version)
 
-    def overwrite(self, rows: DataFrame, notes: Mapping | None = None) -> DataFrame:
-        """Replace all rows and columns, and return the stored table."""
+    def overwrite(self, rows: DataFrame, notes: Mapping | None = None) -> None:
+        """Replace all rows and columns."""
         version, state = self._record.latest()
         self._publish(version, rows.schema, self._write(rows), _notes_after(state, notes))
-        return self.read()
 
     def replace_months(
         self, months: Iterable[int], rows: DataFrame, notes: Mapping | None = None
@@ -116,6 +124,15 @@ class Table:
             folders[month] = folders.get(month, []) + written
         self._publish(version, schema, folders, _notes_after(state, notes))
 
+    def replace_where(
+        self, is_old: Column, months: Iterable[int], rows: DataFrame, notes: Mapping | None = None
+    ) -> None:
+        """Delete the rows that meet `is_old`, all of which lie in `months`, then add `rows`."""
+        months = list(months) if self.month_of else [NO_MONTH]
+        if self.exists():
+            rows = self.read(months).where(~is_old.eqNullSafe(True)).unionByName(rows)
+        self.replace_months(months, rows, notes)
+
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         self.replace_months((), rows, notes)
 

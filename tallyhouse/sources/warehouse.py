@@ -21,6 +21,7 @@ LAYOUTS = {
         "order_by": ("invoice_date", "invoice_id", "line_number"),
     },
     "fct_invoices": {"month_of": "invoice_date", "order_by": ("invoice_id",)},
+    "mart_daily_transaction_detail": {"month_of": "report_date", "order_by": ("report_date",)},
 }
 
 
@@ -39,7 +40,9 @@ class Warehouse:
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return what it now holds."""
-        return self.table(name).overwrite(rows)
+        table = self.table(name)
+        table.overwrite(rows)
+        return table.read()
 
     def store_missing(self, tables: Mapping[str, DataFrame], *names: str) -> None:
         """Store those of the named `tables` that the warehouse does not hold yet."""

@@ -1,4 +1,4 @@
-"""The warehouse's own tables, kept current from streams: raw lines, the fact, products and marts."""
+"""The warehouse's own tables, kept current from streams: raw lines, fact, products and marts."""
 
 from functools import partial
 
@@ -118,5 +118,5 @@ def apply_to_customer_totals(warehouse: Warehouse, batch: Batch) -> None:
 
 
 def current_rfm_base(warehouse: Warehouse) -> DataFrame:
-    """The streamed totals with recency, which is not stored since each new day changes all of it."""
+    """The streamed totals with recency, which is not stored since each new day changes it."""
     return rfm.with_recency(warehouse.read(CUSTOMER_TOTALS))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.dates import duration
+from tallyhouse.functions.dates import day_of, duration, months_from, year_month_of
 from tallyhouse.functions.lines import has_account, is_goods_return, is_purchase, is_return
 from tallyhouse.functions.measures import whole_sum
 from tallyhouse.operators.ordered import accumulate, running_sum
@@ -45,16 +45,15 @@ def apply_to_return_cover(warehouse: Warehouse, batch: Batch) -> None:
 
     returns = events.where("is_return").select(*_RETURN_KEY, "invoice_ts", "units").toDF(*_RETURN)
     if verdicts.exists():
-        returns = returns.unionByName(_reopened(verdicts.read(), returns, purchases))
-    returns = materialize(
-        returns.groupBy(*_RETURN_KEY).agg(
-            F.min("return_ts").alias("return_ts"),
-            F.sum("returned_quantity").alias("returned_quantity"),
-        )
-    )
-    first, last = returns.agg(F.min("return_ts"), F.max("return_ts")).first()
-    months = bought.months_between(first - COVER_PERIOD, last) if first else []
-    verdicts.upsert(materialize(_judge(returns, bought.read(months))), _RETURN_KEY, batch.receipt)
+        returns = materialize(returns.unionByName(_reopened(verdicts.read(), returns, purchases)))
+    days = [day for (day,) in returns.select(day_of("return_ts")).distinct().collect()]
+    covering = {month for day in days for month in months_from(day - COVER_PERIOD, day)}
+    judged = _judge(returns, bought.read(covering))
+
+    months = {year_month_of(day) for day in days}
+    if verdicts.exists():
+        judged = judged.unionByName(verdicts.read(months).join(returns, _RETURN_KEY, "left_anti"))
+    verdicts.replace_months(months, judged, batch.receipt)
 
 
 def _reopened(stored: DataFrame, returns: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -72,7 +71,7 @@ def _reopened(stored: DataFrame, returns: DataFrame, purchases: DataFrame) -> Da
     )
 
 
-def _judge(returns: DataFrame, purchases: DataFrame) -> DataFrame:
+def _judge(return_lines: DataFrame, purchases: DataFrame) -> DataFrame:
     """Units bought in a period are the running total at its end less that at its start.
 
     So each return adds two rows to its timeline instead of being paired with every purchase. At
@@ -80,16 +79,22 @@ def _judge(returns: DataFrame, purchases: DataFrame) -> DataFrame:
     """
     return_ts = F.col("return_ts")
     ends = F.create_map(F.lit(-1), return_ts - duration(COVER_PERIOD), F.lit(1), return_ts)
-    readings = returns.select("*", F.explode(ends).alias("sign", "invoice_ts"))
-    timelines = readings.withColumn("units", F.lit(0)).unionByName(
-        purchases.withColumn("sign", F.lit(0)), allowMissingColumns=True
+    readings = (
+        return_lines.groupBy(*_RETURN_KEY)
+        .agg(
+            F.min(return_ts).alias("return_ts"),
+            F.sum("returned_quantity").alias("returned_quantity"),
+        )
+        .select("*", F.explode(ends).alias("sign", "invoice_ts"), F.lit(0).alias("units"))
     )
-    hot = HotGroups.find(timelines, _TIMELINE)
-    timelines = hot.join(timelines, returns.select(*_TIMELINE).distinct(), "left_semi")
+    with_a_return = return_lines.select(*_TIMELINE)
+    hot = HotGroups.find(purchases.select(*_TIMELINE).union(with_a_return), _TIMELINE)
+    purchases = hot.join(purchases, with_a_return.distinct(), "left_semi")
+    events = readings.unionByName(purchases.withColumn("sign", F.lit(0)), allowMissingColumns=True)
     return (
-        accumulate(timelines, hot, ["invoice_ts", "sign"], so_far=running_sum(F.col("units")))
-        .where(F.col("sign") != 0)
+        accumulate(events, hot, ["invoice_ts", "sign"], so_far=running_sum(F.col("units")))
+        .where("sign != 0")
         .groupBy(*_RETURN)
-        .agg(whole_sum(F.col("sign") * F.col("so_far")).alias("bought_quantity"))
-        .withColumn("is_covered", F.col("bought_quantity") >= F.col("returned_quantity"))
+        .agg(whole_sum(F.expr("sign * so_far")).alias("bought_quantity"))
+        .withColumn("is_covered", F.expr("bought_quantity >= returned_quantity"))
     )

@@ -40,7 +40,8 @@ def apply_to_sessions(warehouse: Warehouse, batch: Batch) -> None:
         _merge_batch(parts, batch)
     if batch.is_new_to(sessions):
         months = parts.notes()["changed_months"]
-        totals = parts.read(months).groupBy(*_SESSION).agg(F.count("*").alias("invoice_count"), *_sums())
+        invoices = F.count("*").alias("invoice_count")
+        totals = parts.read(months).groupBy(*_SESSION).agg(invoices, *_sums())
         sessions.replace_months(months, totals, batch.receipt)
 
 

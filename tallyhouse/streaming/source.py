@@ -8,7 +8,9 @@ from tallyhouse.sources.files import Folder
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def landing_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
+def landing_stream(
+    spark: SparkSession, folder: str, schema: str, files_per_batch: int
+) -> DataFrame:
     """The rows of the Parquet files that are in `folder` or land there later, oldest file first."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

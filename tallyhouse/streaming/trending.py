@@ -1,14 +1,15 @@
 """A live top ten of products by units sold over a sliding week."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.dates import each_day
+from tallyhouse.functions.dates import days_from, falls_on, months_from
 from tallyhouse.functions.lines import is_purchase
 from tallyhouse.functions.measures import money_sum, whole_sum
 from tallyhouse.operators.ranking import top_per_group
-from tallyhouse.operators.skew import broadcast_if_small
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.sink import Batch, into_warehouse
@@ -40,22 +41,20 @@ def apply_to_trending(warehouse: Warehouse, batch: Batch) -> None:
     if batch.is_new_to(sales):
         sales.append(arrivals, batch.receipt)
 
-    start = F.col("window_start")
-    changed = _in_windows(arrivals.select("invoice_date").distinct()).select(start).distinct()
-    their_days = changed.select(each_day(start, start + (WINDOW_DAYS - 1)).alias("invoice_date"))
+    reach = timedelta(days=WINDOW_DAYS - 1)
+    days = [day for (day,) in arrivals.select("invoice_date").distinct().collect()]
+    months = {month for day in days for month in months_from(day - reach, day + reach)}
+    changed = {start for day in days for start in days_from(day - reach, day)}
+    is_changed = falls_on("window_start", changed)
+    starts = F.array(*(F.date_sub("invoice_date", back) for back in range(WINDOW_DAYS)))
     totals = (
-        _in_windows(sales.read(sales.months_of(their_days)))
-        .join(broadcast_if_small(changed), "window_start", "left_semi")
+        sales.read(months)
+        .withColumn("window_start", F.explode(starts))
+        .where(is_changed)
         .groupBy("window_start", "stock_code")
         .agg(*sums)
     )
     best_first = [F.desc("units"), "stock_code"]
     top = top_per_group(totals, ["window_start"], best_first, LIST_LENGTH, "units_rank")
     top = top.select("window_start", "units_rank", "stock_code", "units", "revenue")
-    lists.upsert(materialize(top), ["window_start"], batch.receipt)
-
-
-def _in_windows(days: DataFrame) -> DataFrame:
-    """Each row once for every window that holds its `invoice_date`."""
-    starts = [F.date_sub("invoice_date", back) for back in range(WINDOW_DAYS)]
-    return days.withColumn("window_start", F.explode(F.array(*starts)))
+    lists.replace_where(is_changed, months, top, batch.receipt)
