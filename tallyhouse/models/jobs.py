@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.models.catalog import CALENDAR, LINES, RAW, STAGING, StarSchema
 from tallyhouse.models.dimensions import calendar_covering, date_dimension
+from tallyhouse.models.staging import stage
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -14,8 +15,9 @@ def _store(name: str, spark: SparkSession, data_dir: str, warehouse_dir: str | N
 
 def stg_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines with normalized stock codes, as a view that SQL can use too."""
-    StarSchema.over(spark, data_dir)[STAGING].createOrReplaceTempView(STAGING)
-    return spark.table(STAGING)
+    staged = stage(read_input(spark, data_dir, RAW))
+    staged.createOrReplaceTempView(STAGING)
+    return staged
 
 
 def dim_date(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

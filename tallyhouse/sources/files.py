@@ -70,6 +70,7 @@ class Record:
     """A small JSON document. Each change is a new numbered file, and the highest number counts."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._folder = Folder(spark, path)
 
     def latest(self) -> tuple[int, dict]:
