@@ -8,37 +8,23 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.lines import is_account_purchase, is_purchase
 from tallyhouse.functions.measures import ratio
-from tallyhouse.operators.cooccurrence import PAIR, frequent_sets, shared_baskets
+from tallyhouse.operators.cooccurrence import PAIR, Baskets
 from tallyhouse.operators.graphs import connected_components, pagerank
+from tallyhouse.operators.itemsets import frequent_sets
 from tallyhouse.operators.similarity import similar_sets
 from tallyhouse.operators.skew import skewed_join
 from tallyhouse.sources.scratch import materialize
 
 
-def basket_entries(lines: DataFrame) -> DataFrame:
-    """One materialized row per invoice, as `basket`, and product purchased on it, as `item`."""
-    purchases = lines.where(is_purchase()).selectExpr("invoice_id as basket", "stock_code as item")
-    return materialize(purchases.distinct())
-
-
-def _basket_count(entries: DataFrame) -> int:
-    return entries.select("basket").distinct().count()
-
-
-def pairs_with_support(entries: DataFrame, min_shared: int) -> DataFrame:
-    """Pairs in at least `min_shared` baskets, with `baskets_a` and `baskets_b` for each alone."""
-    support = materialize(entries.groupBy("item").count())
-    pairs = shared_baskets(entries, min_shared)
-    for side in "ab":
-        pairs = pairs.join(support.toDF(f"item_{side}", f"baskets_{side}"), f"item_{side}")
-    return pairs
+def invoice_baskets(lines: DataFrame) -> Baskets:
+    return Baskets.of(lines.where(is_purchase()).select("invoice_id", "stock_code"))
 
 
 def pair_rules(lines: DataFrame, min_shared: int = 5) -> DataFrame:
     """Products that are bought together, with the confidence in each direction and the lift."""
-    entries = basket_entries(lines)
+    baskets = invoice_baskets(lines)
     a_to_b = ratio("shared", "baskets_a")
-    return pairs_with_support(entries, min_shared).select(
+    return baskets.pairs(min_shared).select(
         F.col("item_a").alias("stock_code_a"),
         F.col("item_b").alias("stock_code_b"),
         F.col("shared").alias("pair_baskets"),
@@ -46,7 +32,7 @@ def pair_rules(lines: DataFrame, min_shared: int = 5) -> DataFrame:
         "baskets_b",
         a_to_b.alias("confidence_a_to_b"),
         ratio("shared", "baskets_b").alias("confidence_b_to_a"),
-        (a_to_b * _basket_count(entries) / F.col("baskets_b")).alias("lift"),
+        (a_to_b * baskets.count() / F.col("baskets_b")).alias("lift"),
     )
 
 
@@ -54,13 +40,13 @@ def bundles(
     lines: DataFrame, min_share: Fraction = Fraction(1, 500), min_baskets: int = 20
 ) -> DataFrame:
     """All sets of two or more products in at least `min_share` and `min_baskets` of the baskets."""
-    entries = basket_entries(lines)
-    baskets = _basket_count(entries)
-    return frequent_sets(entries, max(min_baskets, math.ceil(baskets * min_share))).select(
+    baskets = invoice_baskets(lines)
+    basket_count = baskets.count()
+    return frequent_sets(baskets, max(min_baskets, math.ceil(basket_count * min_share))).select(
         F.array_join("items", "|").alias("stock_codes"),
         F.size("items").alias("set_size"),
         F.col("shared").alias("basket_count"),
-        ratio("shared", F.lit(baskets)).alias("support"),
+        ratio("shared", F.lit(basket_count)).alias("support"),
     )
 
 
@@ -71,13 +57,11 @@ def families(
 
     A link is strong if the shared baskets are at least `min_overlap` of those with either product.
     """
-    entries = basket_entries(lines)
-    either = F.col("baskets_a") + F.col("baskets_b") - F.col("shared")
-    is_strong = F.col("shared") * min_overlap.denominator >= either * min_overlap.numerator
-    links = materialize(pairs_with_support(entries, min_shared).where(is_strong).select(*PAIR))
+    baskets = invoice_baskets(lines)
+    links = materialize(baskets.pairs(min_shared, min_overlap).select(*PAIR))
     link_ends = links.select(F.explode(F.array(*PAIR)).alias("stock_code"), F.lit(1).alias("links"))
     members = materialize(
-        link_ends.union(entries.select("item", F.lit(0)))
+        link_ends.union(baskets.items.select("item", F.lit(0)))
         .groupBy("stock_code")
         .agg(F.sum("links").alias("link_count"))
         .join(connected_components(links).toDF("stock_code", "family_id"), "stock_code", "left")
@@ -93,8 +77,10 @@ def centrality(
     lines: DataFrame, min_shared: int = 3, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """Each linked product's PageRank in the network of products that share baskets."""
-    links = shared_baskets(basket_entries(lines), min_shared).select(*PAIR, "shared")
-    return pagerank(links, iterations, damping).withColumnRenamed("node", "stock_code")
+    baskets = invoice_baskets(lines)
+    scores = pagerank(baskets.coded_pairs(F.lit(min_shared)), iterations, damping)
+    names = baskets.items.selectExpr("code as node", "item as stock_code")
+    return names.join(scores, "node").drop("node")
 
 
 def look_alikes(

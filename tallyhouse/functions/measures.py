@@ -1,6 +1,7 @@
 """Sums and ratios. Money stays decimal throughout, and a sum over nothing is 0, not null."""
 
 from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +31,11 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
     return F.when(whole > 0, part.cast("double") / whole.cast("double"))
 
 
+def reaches_share(part: Column, whole: Column, share: Fraction) -> Column:
+    """Whether the count `part` is at least `share` of `whole`, free of rounding."""
+    return part * share.denominator >= whole * share.numerator
+
+
 def floor_div(dividend: Column, divisor: Column | int) -> Column:
     """Exact division of non-negative integers, without going through a double."""
     return F.call_function("div", dividend, F.lit(divisor))

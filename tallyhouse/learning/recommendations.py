@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.baskets import basket_entries, pairs_with_support
+from tallyhouse.analytics.baskets import invoice_baskets
 from tallyhouse.functions.lines import is_account_purchase
 from tallyhouse.learning.holdout import Backtest, days_before
 from tallyhouse.operators.ordered import accumulate, accumulate_in_slices, next_value, position
@@ -82,7 +82,8 @@ def _rules(purchases: DataFrame) -> DataFrame:
     ]
     rule = F.struct(F.col("target").alias("stock_code"), "confidence")
     return (
-        pairs_with_support(basket_entries(purchases), _MIN_RULE_BASKETS)
+        invoice_baskets(purchases)
+        .pairs(_MIN_RULE_BASKETS)
         .select(F.inline(F.array(*directions)))
         .where(F.col("confidence") >= _MIN_CONFIDENCE)
         .groupBy("stock_code")

@@ -1,158 +1,190 @@
-"""Exact counts of items that occur in the same baskets, however wide a basket is.
+"""Exact counts of items that share baskets, without making a row of each pair in a basket.
 
-The input is always `entries`: distinct rows of `basket` and `item`, materialized, since it is read
-several times.
+A pair is counted at its rarer item, the anchor. A basket sends each of its items one list of the
+commoner ones. Spark brings an anchor's lists together, and only partners that can still reach the
+threshold leave the task. A best seller has few commoner partners, so its lists are short.
 """
 
-from functools import reduce
+from collections.abc import Iterator
+from dataclasses import dataclass
+from fractions import Fraction
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import ceil_div
-from tallyhouse.operators.ranking import top_per_group
-from tallyhouse.operators.skew import skewed_join
+from tallyhouse.functions.measures import ceil_div, reaches_share
+from tallyhouse.operators.ordered import accumulate, position
+from tallyhouse.operators.skew import HotGroups, hot_group_rows, skewed_join
 from tallyhouse.session import shuffle_width
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_all
 
 # No row ever holds more than about this many of a basket's items.
-TILE_WIDTH = 256
+LIST_WIDTH = 1024
 PAIR = ["item_a", "item_b"]
 
 
-def split_by_width(entries: DataFrame, width: int) -> tuple[DataFrame, DataFrame | None]:
-    """The entries of baskets up to `width` items, and those of wider ones with their `size`."""
-    sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
-    wide = materialize(sizes.where(F.col("size") > width))
-    if wide.isEmpty():
-        return entries, None
-    narrow = skewed_join(entries, wide, ["basket"], "left_anti")
-    return narrow, materialize(skewed_join(entries, wide, ["basket"]))
-
-
-def _spread(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.repartition(shuffle_width(rows.sparkSession), *keys)
-
-
-def _item_lists(entries: DataFrame) -> DataFrame:
-    items = F.sort_array(F.collect_list("item")).alias("items")
-    return _spread(entries, "basket").groupBy("basket").agg(items).where(F.size("items") > 1)
-
+@dataclass(frozen=True)
+class Baskets:
+    """Baskets of distinct items, in a form that is cheap to read several times."""
+
+    items: DataFrame
+    """Each `item`, its number of `baskets`, and an integer `code` that rises with popularity."""
+    narrow: DataFrame
+    """Each `basket` of up to `width` rows, with its sorted `codes`."""
+    wide: DataFrame
+    """The other baskets, as one row per `basket` and `code`."""
+    width: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, width: int = LIST_WIDTH) -> "Baskets":
+        """From rows of two columns, a basket and an item in it. Repeats do not matter."""
+        rows = rows.toDF("basket", "item")
+        rarest_first = rows.groupBy("item").count().orderBy("count", "item")
+        codes, oversized = materialize_all(
+            rarest_first.select("item", F.monotonically_increasing_id().alias("code")),
+            rows.groupBy("basket").count().where(F.col("count") > width),
+        )
+        contents = materialize(
+            skewed_join(skewed_join(rows, codes, ["item"]), oversized, ["basket"], "left")
+            .groupBy("basket", F.when(F.isnotnull("count"), F.col("code")).alias("lone_code"))
+            .agg(F.sort_array(F.collect_set("code")).alias("codes"))
+        )
+        support = contents.select(F.explode("codes").alias("code")).groupBy("code").count()
+        return cls(
+            items=materialize(codes.join(support.toDF("code", "baskets"), "code")),
+            narrow=contents.where("lone_code is null").select("basket", "codes"),
+            wide=contents.where("lone_code is not null").selectExpr("basket", "lone_code as code"),
+            width=width,
+        )
 
-def _each_with_the_rest(rows: DataFrame) -> DataFrame:
-    """One row per element of `items`, as `item`, with `items` cut down to those after it."""
-    return (
-        rows.select("*", F.posexplode("items").alias("place", "item"))
-        .withColumn("items", F.slice("items", F.col("place") + 2, F.size("items")))
-        .drop("place")
-    )
+    def count(self) -> int:
+        return self.narrow.select("basket").union(self.wide.select("basket").distinct()).count()
+
+    def pairs(self, at_least: int, min_overlap: Fraction = Fraction(0)) -> DataFrame:
+        """Every pair `item_a` < `item_b` that is `shared` by `at_least` baskets.
+
+        Those must also make up `min_overlap` of the baskets that hold either item. `baskets_a` and
+        `baskets_b` count the baskets of each.
+        """
+        own_share = ceil_div(F.col("baskets") * min_overlap.numerator, min_overlap.denominator)
+        pairs = self.coded_pairs(F.greatest(F.lit(at_least), own_share))
+        for end in ("anchor", "partner"):
+            named = self.items.select("code", F.struct("item", "baskets"))
+            pairs = skewed_join(pairs, named.toDF(end, f"{end}_item"), [end])
+        a, b = F.least("anchor_item", "partner_item"), F.greatest("anchor_item", "partner_item")
+        either = a["baskets"] + b["baskets"] - F.col("shared")
+        return (
+            pairs.where(reaches_share(F.col("shared"), either, min_overlap))
+            .select(a["item"], b["item"], "shared", a["baskets"], b["baskets"])
+            .toDF(*PAIR, "shared", "baskets_a", "baskets_b")
+        )
 
+    def coded_pairs(self, needed: Column) -> DataFrame:
+        """The codes `anchor` < `partner` that are `shared` by `needed` baskets, materialized.
 
-def narrow_pairs(entries: DataFrame) -> DataFrame:
-    """The pairs in baskets of bounded width: a bounded number for each entry."""
-    rests = _each_with_the_rest(_item_lists(entries))
-    return rests.select(F.col("item").alias("item_a"), F.explode("items").alias("item_b"))
+        `needed` is at least 1, and may depend on the anchor's number of `baskets`.
+        """
+        anchors = self.items.select(
+            F.col("code").alias("anchor"), "baskets", needed.cast("bigint").alias("needed")
+        )
+        lists = each_with_the_rest(self.narrow, "codes", "anchor")
+        lists = lists.withColumn("is_whole", F.lit(True))
+        if self.wide.isEmpty():
+            counts = _count_partners(lists, anchors)
+        else:
+            held_back, wide_lists = self._split_wide(anchors)
+            counts = _count_partners(lists.unionByName(wide_lists), anchors)
+            counts = self._add_held_back(counts, held_back)
+        return materialize(counts.where("shared >= needed").drop("needed"))
+
+    def _split_wide(self, anchors: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The wide baskets that each anchor holds back, and its lists from the other wide ones.
+
+        A huge basket must not cost the square of its size. An anchor can do without its widest
+        `needed - 1` baskets, since a partner that qualifies still meets it in some other one.
+        """
+        sizes = materialize(self.wide.groupBy("basket").agg(F.count("*").alias("size")))
+        entries = skewed_join(self.wide.toDF("basket", "anchor"), sizes, ["basket"])
+        ranked = materialize(
+            accumulate(
+                skewed_join(entries, anchors, ["anchor"]),
+                HotGroups.find(entries, ["anchor"]),
+                [-F.col("size"), "basket"],
+                rank=position(),
+            )
+        )
+        strip_count = ceil_div(F.col("size"), self.width)
+        strip = F.pmod(F.xxhash64("anchor"), strip_count).alias("strip")
+        strips = entries.groupBy("basket", strip).agg(F.collect_list("anchor").alias("codes"))
+        commoner = F.filter("codes", lambda code: code > F.col("anchor")).alias("codes")
+        lists = (
+            ranked.where("rank >= needed")
+            .repartition(shuffle_width(ranked.sparkSession), "basket", "anchor")
+            .withColumn("strip", F.explode(F.sequence(F.lit(0), strip_count - 1)))
+            .join(strips, ["basket", "strip"])
+            .select("basket", "anchor", commoner, F.lit(False).alias("is_whole"))
+        )
+        return ranked.where("rank < needed").select("anchor", "basket"), lists
+
+    def _add_held_back(self, counts: DataFrame, held_back: DataFrame) -> DataFrame:
+        """Look each partner up in the baskets that its anchor held back."""
+        lookups = materialize(counts.join(held_back, "anchor", "left"))
+        members = self.wide.selectExpr("basket", "code as partner", "true as is_there")
+        return (
+            skewed_join(lookups, members, ["basket", "partner"], "left")
+            .groupBy("anchor", "partner", "needed")
+            .agg((F.max("shared") + F.count("is_there")).alias("shared"))
+        )
 
 
-def tiled_pairs(entries: DataFrame, width: int) -> DataFrame:
-    """The pairs in wide baskets, in tiles of about `width` by `width` that any task can take."""
-    strips = (
-        entries.withColumn("strips", ceil_div(F.col("size"), width))
-        .groupBy("basket", "strips", F.pmod(F.xxhash64("item"), F.col("strips")).alias("strip"))
-        .agg(F.collect_list("item").alias("items"))
-    )
-    later_strips = F.explode(F.sequence("strip", F.col("strips") - 1)).alias("other_strip")
-    others = strips.selectExpr("basket", "strip as other_strip", "items as other_items")
-    tiles = (
-        _spread(strips, "basket", "strip")
-        .select("*", later_strips)
-        .join(others, ["basket", "other_strip"])
-    )
+def each_with_the_rest(rows: DataFrame, array: str, element: str) -> DataFrame:
+    """One row per `element` of the column `array`, which is cut down to those that follow it."""
     return (
-        _spread(tiles, "basket", "strip", "other_strip")
-        .withColumn("item", F.explode("items"))
-        .withColumn("other", F.explode("other_items"))
-        .where("strip != other_strip or item < other")
-        .selectExpr("least(item, other) as item_a", "greatest(item, other) as item_b")
+        rows.select("*", F.posexplode(array).alias("_place", element))
+        .withColumn(array, F.slice(array, F.col("_place") + 2, F.size(array)))
+        .drop("_place")
     )
 
 
-def shared_baskets(entries: DataFrame, at_least: int, width: int = TILE_WIDTH) -> DataFrame:
-    """Every pair `item_a` < `item_b` in `at_least` baskets, with the exact number as `shared`.
+def _count_partners(lists: DataFrame, anchors: DataFrame) -> DataFrame:
+    """In how many `lists` of an anchor a partner stands; exact for each that can reach `needed`.
 
-    A huge basket must not cost the square of its size. Each item therefore holds back its
-    `at_least - 1` widest baskets beyond `width`: a pair that qualifies still meets in some other
-    basket, and only pairs that do meet are then looked up in the baskets held back.
+    One Arrow batch is tallied at a time. It rules a partner out only if that would fall short even
+    with all of the anchor's baskets that the batch has not seen whole. So an anchor may be cut
+    anywhere, and one in very many baskets is spread over several tasks.
     """
-    narrow, wide = split_by_width(entries, width)
-    pairs = narrow_pairs(narrow)
-    if wide is None:
-        return _count_pairs(pairs).where(F.col("shared") >= at_least)
-
-    widest_first = [F.desc("size"), "basket"]
-    held = materialize(top_per_group(wide, ["item"], widest_first, at_least - 1, "rank"))
-    pairs = pairs.union(tiled_pairs(wide.join(held, ["basket", "item"], "left_anti"), width))
-    return _add_held_back(_count_pairs(pairs), wide, held, at_least)
-
-
-def _count_pairs(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy(*PAIR).agg(F.count("*").alias("shared"))
-
-
-def _add_held_back(counts: DataFrame, wide: DataFrame, held: DataFrame, at_least: int) -> DataFrame:
-    held_by_item = materialize(held.groupBy("item").agg(F.collect_list("basket").alias("held")))
-    for side in "ab":
-        item = f"item_{side}"
-        counts = counts.join(held_by_item.toDF(item, f"held_{side}"), item, "left")
-    # The uncounted baskets of a pair all stand on one of its two lists, and are wide for both.
-    may_gain = F.least(*(F.coalesce(F.array_size(f"held_{side}"), F.lit(0)) for side in "ab"))
-    hopeful = materialize(
-        counts.where(F.col("shared") + may_gain >= at_least).select(
-            *PAIR, "shared", F.array_union("held_a", "held_b").alias("held")
-        )
-    )
-    gains = hopeful.select(*PAIR, F.explode("held").alias("basket"))
-    for item in PAIR:
-        holders = wide.select("basket", F.col("item").alias(item))
-        gains = gains.join(holders, ["basket", item], "left_semi")
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes, first, owner = np.unique(batch["anchor"], return_index=True, return_inverse=True)
+            needed = np.asarray(batch["needed"])[first]
+            unseen = np.asarray(batch["baskets"])[first] - np.bincount(owner, batch["is_whole"])
+            partners = batch["codes"].flatten().dictionary_encode()
+            kinds = max(len(partners.dictionary), 1)
+            cells = np.repeat(owner * kinds, batch["codes"].value_lengths()) + partners.indices
+            cells, shared = np.unique(cells, return_counts=True)
+            hopeful = shared >= (needed - unseen)[cells // kinds]
+            anchor, partner = np.divmod(cells[hopeful], kinds)
+            yield pa.record_batch(
+                {
+                    "anchor": codes[anchor],
+                    "partner": partners.dictionary.take(partner),
+                    "needed": needed[anchor],
+                    "shared": shared[hopeful],
+                }
+            )
+
+    spark = lists.sparkSession
+    lane = F.pmod(F.xxhash64("basket"), ceil_div(F.col("baskets"), hot_group_rows(spark)))
     return (
-        hopeful.select(*PAIR, "shared")
-        .union(gains.select(*PAIR, F.lit(1)))
-        .groupBy(*PAIR)
+        skewed_join(lists, anchors, ["anchor"])
+        .select("anchor", lane.alias("lane"), "baskets", "needed", "is_whole", "codes")
+        .repartition(shuffle_width(spark), "anchor", "lane")
+        .sortWithinPartitions("anchor")
+        .drop("lane")
+        .mapInArrow(tally, "anchor bigint, partner bigint, needed bigint, shared bigint")
+        .groupBy("anchor", "partner", "needed")
         .agg(F.sum("shared").alias("shared"))
-        .where(F.col("shared") >= at_least)
     )
-
-
-def frequent_sets(entries: DataFrame, at_least: int) -> DataFrame:
-    """Every set of two or more `items` in `at_least` baskets, with the exact number as `shared`.
-
-    Meant for a threshold that is a share of all baskets, which bounds the frequent items, and so
-    the length of every list here, by the mean basket size divided by that share. Sets grow by one
-    item per pass; a basket only follows extensions that proved frequent, and equal remainders of
-    baskets travel as one weighted row.
-    """
-    frequent = entries.groupBy("item").count().where(F.col("count") >= at_least)
-    baskets = _item_lists(skewed_join(entries, materialize(frequent), ["item"], "left_semi"))
-    remainders = baskets.selectExpr("slice(items, 1, 0) as prefix", "items", "1 as n")
-    found = []
-    while True:
-        merged = materialize(remainders.groupBy("prefix", "items").agg(F.sum("n").alias("n")))
-        grown = _each_with_the_rest(_spread(merged, "prefix", "items")).select(
-            F.array_append("prefix", F.col("item")).alias("prefix"), "items", "n"
-        )
-        level = materialize(
-            grown.select("prefix", F.explode("items").alias("item"), "n")
-            .groupBy("prefix", "item")
-            .agg(F.sum("n").alias("shared"))
-            .where(F.col("shared") >= at_least)
-        )
-        found.append(level.select(F.array_append("prefix", F.col("item")).alias("items"), "shared"))
-        if len(level.take(2)) < 2:
-            return reduce(DataFrame.union, found)
-        extensions = level.groupBy("prefix").agg(F.collect_list("item").alias("extensions"))
-        remainders = (
-            skewed_join(grown, extensions, ["prefix"])
-            .withColumn("items", F.array_intersect("items", "extensions"))
-            .where(F.size("items") > 1)
-        )

@@ -52,42 +52,41 @@ def _only_stars(links: DataFrame) -> bool:
 
 
 def pagerank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Weighted PageRank over undirected `links`, whose columns are two ends and a weight.
+    """Weighted PageRank over materialized, undirected `links`: two ends and a weight.
 
     Returns each `node` with its `link_count`, `link_weight` and `score`. The links are partitioned
     once, those of a hub into several lanes, and only the scores move in each iteration.
     """
-    spark = links.sparkSession
-    links = materialize(links.toDF("node", "target", "weight"))
+    spark, links = links.sparkSession, links.toDF("node", "target", "weight")
     arcs = links.union(links.select("target", "node", "weight"))
-
-    def per_node(incoming: DataFrame, *more: Column) -> DataFrame:
-        return incoming.groupBy(F.col("target").alias("node")).agg(
-            F.count("*").alias("link_count"), F.sum("weight").alias("link_weight"), *more
-        )
-
-    nodes = materialize(per_node(arcs))
-    even_share = 1 / max(nodes.count(), 1)
+    link_count = F.count("*").alias("link_count")
+    nodes = materialize(arcs.groupBy("node").agg(link_count, F.sum("weight").alias("link_weight")))
     lanes = ceil_div(F.col("link_count"), hot_group_rows(spark))
+    node_count, has_hubs = nodes.agg(F.count("*"), F.max(lanes) > 1).first()
+    even_share = 1 / max(node_count, 1)
+
+    # Without lanes, the shuffle that sums one iteration's scores also places them for the next.
+    keys = ["node", "lane"] if has_hubs else ["node"]
     arcs = (
         skewed_join(arcs, nodes, ["node"])
-        .select("node", F.pmod(F.xxhash64("target"), lanes).alias("lane"), "target", "weight")
-        .repartition(shuffle_width(spark), "node", "lane")
+        .withColumn("lane", F.pmod(F.xxhash64("target"), lanes))
+        .select(*keys, "target", (F.col("weight") / F.col("link_weight")).alias("share"))
+        .repartition(shuffle_width(spark), *keys)
         .persist()
     )
-    score = (1 - damping) * even_share + damping * F.sum(F.col("flow") * F.col("weight"))
-    outflow = [
-        "node",
-        F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"),
-        (F.col("score") / F.col("link_weight")).alias("flow"),
-    ]
-    nodes = nodes.withColumn("score", F.lit(even_share))
+    score = (1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share"))
+    scores = nodes.withColumn("score", F.lit(even_share))
     try:
         for iteration in range(1, iterations + 1):
-            flows = nodes.select(*outflow).hint("shuffle_hash")
-            nodes = per_node(arcs.join(flows, ["node", "lane"]), score.alias("score"))
+            if has_hubs:
+                scores = scores.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+            scores = (
+                arcs.join(scores.hint("shuffle_hash"), keys)
+                .groupBy(F.col("target").alias("node"))
+                .agg(link_count, score.alias("score"))
+            )
             if iteration % _ITERATIONS_BETWEEN_WRITES == 0 or iteration == iterations:
-                nodes = materialize(nodes)
+                scores = materialize(scores)
     finally:
         arcs.unpersist()
-    return nodes
+    return nodes.join(scores.select("node", "score"), "node")

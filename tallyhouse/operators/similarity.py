@@ -6,42 +6,47 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import ratio
-from tallyhouse.operators.cooccurrence import TILE_WIDTH, narrow_pairs, split_by_width, tiled_pairs
-from tallyhouse.operators.ordered import accumulate, group_size, position
-from tallyhouse.operators.skew import HotGroups, skewed_join
+from tallyhouse.functions.measures import ratio, reaches_share
+from tallyhouse.operators.cooccurrence import Baskets, each_with_the_rest
+from tallyhouse.operators.skew import skewed_join
 from tallyhouse.session import shuffle_width
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_all
 
 HASHES_PER_BAND = 3
 # The chance of missing a pair that lies exactly on the threshold; closer pairs are far safer.
 MISS_RATE = 0.01
+MAX_BUCKET_SIZE = 64
 # Enough hashes per row to be efficient, few enough for the generated code to be compiled.
 _BANDS_PER_ROW = 10
 
 
-def similar_sets(sets: DataFrame, threshold: Fraction, width: int = TILE_WIDTH) -> DataFrame:
+def similar_sets(
+    sets: DataFrame, threshold: Fraction, max_bucket_size: int = MAX_BUCKET_SIZE
+) -> DataFrame:
     """Pairs `owner_a` < `owner_b` with a Jaccard `similarity` of at least `threshold`.
 
-    `sets` holds distinct rows of `owner` and `member`, materialized. MinHash bands propose pairs,
+    `sets` holds distinct rows of `owner` and `member`, materialized. MinHash buckets propose pairs,
     equal sets always among them, and each is then counted exactly, so no false pair is returned.
-    A band crowded by over `width` owners, as when all have one popular member, proposes nothing:
-    its owners are matched by their rare members instead, which misses no pair among them.
+    A crowded bucket, as when all its owners have one popular member, proposes nothing: those owners
+    go through the exact co-occurrence count instead, which misses no pair among them.
     """
-    roomy, crowded = split_by_width(materialize(_band_buckets(sets, threshold)), width)
-    candidates = narrow_pairs(roomy)
-    if crowded is not None:
-        owners = materialize(crowded.select(F.col("item").alias("owner")).distinct())
-        crowded_sets = materialize(skewed_join(sets, owners, ["owner"], "left_semi"))
-        narrow, wide = split_by_width(materialize(_rare_members(crowded_sets, threshold)), width)
-        candidates = candidates.union(narrow_pairs(narrow))
-        if wide is not None:
-            candidates = candidates.union(tiled_pairs(wide, width))
-    return _verified(candidates.distinct().toDF("owner_a", "owner_b"), sets, threshold)
+    buckets = materialize(_band_buckets(sets, threshold))
+    sizes = materialize(buckets.groupBy("bucket").count().where("count > 1"))
+    neighbours = materialize(skewed_join(buckets, sizes, ["bucket"]))
+    is_crowded = F.col("count") > max_bucket_size
+    pairs = _overlaps(_bucket_mates(neighbours.where(~is_crowded)), sets, threshold)
+    if not sizes.where(is_crowded).isEmpty():
+        crowd = materialize(neighbours.where(is_crowded).select("owner").distinct())
+        members = skewed_join(sets, crowd, ["owner"], "left_semi").select("member", "owner")
+        pairs = pairs.union(Baskets.of(members).pairs(1, threshold)).distinct()
+    either = F.col("size_a") + F.col("size_b") - F.col("shared")
+    return pairs.where(reaches_share(F.col("shared"), either, threshold)).select(
+        "owner_a", "owner_b", "shared", ratio("shared", either).alias("similarity")
+    )
 
 
 def _band_buckets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each owner, as `item`, in one `basket` per band of its MinHash signature."""
+    """Each `owner` in one `bucket` per band of its MinHash signature."""
     agreement = min(float(threshold) ** HASHES_PER_BAND, 1 - MISS_RATE)
     blocks = math.ceil(math.log(MISS_RATE) / math.log(1 - agreement) / _BANDS_PER_ROW)
     bands = [
@@ -57,41 +62,30 @@ def _band_buckets(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .withColumn("seed", F.xxhash64("member", "block"))
         .groupBy("owner", "block")
         .agg(F.array(*(F.expr(f"xxhash64({minima})") for minima in bands)).alias("buckets"))
-        .select(F.explode("buckets").alias("basket"), F.col("owner").alias("item"))
+        .select(F.explode("buckets").alias("bucket"), "owner")
     )
 
 
-def _rare_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each owner, as `item`, in one `basket` for each of its rarest members.
-
-    The members left out are under `threshold` of the set, too few to make it similar to another.
-    """
-    popularity = sets.groupBy("member").agg(F.count("*").alias("owners"))
-    ranked = accumulate(
-        skewed_join(sets, popularity, ["member"]),
-        HotGroups.find(sets, ["owner"]),
-        ["owners", "member"],
-        place=position(),
-        size=group_size(),
-    )
-    from_here_on = F.col("size") - F.col("place") + 1
-    is_rare = from_here_on * threshold.denominator >= F.col("size") * threshold.numerator
-    return ranked.where(is_rare).selectExpr("member as basket", "owner as item")
+def _bucket_mates(buckets: DataFrame) -> DataFrame:
+    """The distinct pairs of owners that meet in one of these small buckets."""
+    groups = buckets.groupBy("bucket").agg(F.sort_array(F.collect_list("owner")).alias("owners"))
+    rests = each_with_the_rest(groups.select("owners").distinct(), "owners", "owner_a")
+    return rests.select("owner_a", F.explode("owners").alias("owner_b")).distinct()
 
 
-def _verified(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    sizes = materialize(sets.groupBy("owner").count())
+def _overlaps(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The exact `shared`, `size_a` and `size_b` of the candidates whose sizes are close enough."""
+    sizes, candidates = materialize_all(sets.groupBy("owner").count(), candidates)
     for side in "ab":
-        candidates = candidates.join(sizes.toDF(f"owner_{side}", f"size_{side}"), f"owner_{side}")
+        owner = f"owner_{side}"
+        candidates = skewed_join(candidates, sizes.toDF(owner, f"size_{side}"), [owner])
     smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
-    either = F.col("size_a") + F.col("size_b") - F.col("shared")
     return (
-        candidates.where(smaller * threshold.denominator >= larger * threshold.numerator)
+        candidates.where(reaches_share(smaller, larger, threshold))
         .repartition(shuffle_width(sets.sparkSession), "owner_a", "owner_b")
         .join(sets.selectExpr("owner as owner_a", "member"), "owner_a")
         .join(sets.selectExpr("owner as owner_b", "member"), ["owner_b", "member"], "left_semi")
         .groupBy("owner_a", "owner_b", "size_a", "size_b")
         .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") * threshold.denominator >= either * threshold.numerator)
-        .select("owner_a", "owner_b", "shared", ratio("shared", either).alias("similarity"))
+        .select("owner_a", "owner_b", "shared", "size_a", "size_b")
     )

@@ -58,12 +58,18 @@ class Folder:
         for index, name in enumerate(self.names()):
             self._fs.setTimes(self._child(name), now_millis + index, -1)
 
-    def new_temporary_child(self, label: str) -> str:
-        """Make a uniquely named folder inside this one; it goes away when the application ends."""
-        name = f"{label}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._child(name))
-        self._fs.deleteOnExit(self._child(name))
-        return f"{self.path}/{name}"
+
+class TemporaryFolder(Folder):
+    """A new folder with a unique name, which goes away when the application ends if not before."""
+
+    def __init__(self, spark: SparkSession | SparkContext, parent: str):
+        super().__init__(spark, f"{parent}/tallyhouse-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._root)
+        self._fs.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        self._fs.delete(self._root, True)
+        self._fs.cancelDeleteOnExit(self._root)
 
 
 class Record:

@@ -2,15 +2,21 @@
 
 import tempfile
 import uuid
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache, partial
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.files import Folder
+from tallyhouse.session import side_by_side
+from tallyhouse.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_passing_folder: ContextVar[str | None] = ContextVar("passing_folder", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may fall back on a local one."""
@@ -26,15 +32,30 @@ def shared_root(spark: SparkSession) -> str:
 
 @cache
 def _application_folder(context: SparkContext, root: str) -> str:
-    return Folder(context, root).new_temporary_child("tallyhouse")
+    return TemporaryFolder(context, root).path
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in shared scratch space, whose content lasts as long as the application."""
-    folder = _application_folder(spark.sparkContext, shared_root(spark))
+    """An unused path in shared scratch space, kept until the application or block ends."""
+    folder = _passing_folder.get() or _application_folder(spark.sparkContext, shared_root(spark))
     return f"{folder}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give a block a scratch folder of its own, which is removed when the block ends.
+
+    For work that leaves its results in tables, such as each batch of a stream that runs for months.
+    """
+    folder = TemporaryFolder(spark, shared_root(spark))
+    token = _passing_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _passing_folder.reset(token)
+        folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into shared scratch space, and go on from the written copy.
 
@@ -44,3 +65,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(rows.sparkSession, "step")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """`materialize` independent frames side by side."""
+    return side_by_side(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
