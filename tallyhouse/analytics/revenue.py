@@ -17,7 +17,7 @@ from tallyhouse.functions.lines import (
     signed_amount,
 )
 from tallyhouse.functions.measures import MONEY, money_sum, prorate, ratio, whole_sum
-from tallyhouse.models.dimensions import CALENDAR_END, CALENDAR_START, with_product_type
+from tallyhouse.models.dimensions import STANDARD_CALENDAR, with_product_type
 from tallyhouse.operators.ranking import percentile_of, value_histogram
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Table
@@ -112,9 +112,7 @@ def anomalous_days(raw: DataFrame, weeks: int = 8, deviations: int = 5) -> DataF
     )
 
 
-def calendar_trend(
-    raw: DataFrame, calendar: tuple[date, date] = (CALENDAR_START, CALENDAR_END)
-) -> DataFrame:
+def calendar_trend(raw: DataFrame, calendar: tuple[date, date] = STANDARD_CALENDAR) -> DataFrame:
     """A gap-free daily series per country, with trailing, to-date and prior-year revenue.
 
     Lines outside the `calendar` get no row, but count in the sums that reach back to them.

@@ -6,11 +6,13 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from tallyhouse.functions.dates import parse_day
+from tallyhouse.jobs import JOBS, purpose, run_job
 from tallyhouse.loading import raw
 from tallyhouse.loading.lookup import load_lookup, starter_lookup
 from tallyhouse.models.catalog import LOOKUP, MODELS, RAW
-from tallyhouse.models.dimensions import CALENDAR_END, CALENDAR_START
-from tallyhouse.plans.build import build_warehouse, outcome_report, register_views, stored_models
+from tallyhouse.models.dimensions import STANDARD_CALENDAR
+from tallyhouse.models.stored import register_views, stored_models
+from tallyhouse.plans.build import build_warehouse, outcome_report
 from tallyhouse.plans.refresh import refresh_models
 from tallyhouse.quality.checks import run_checks
 from tallyhouse.quality.freshness import freshness
@@ -77,6 +79,13 @@ def _sql(warehouse: Warehouse, args: argparse.Namespace) -> bool:
     return True
 
 
+def _run(warehouse: Warehouse, args: argparse.Namespace) -> bool:
+    """Run a ready-made job over a folder of input tables, and store its rows as `results/JOB`."""
+    result = warehouse.store(f"results/{args.job}", run_job(args.job, args.tables, warehouse))
+    result.show(_ROWS_SHOWN)
+    return True
+
+
 def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     parser.add_argument("--warehouse", required=True, help="folder of the stored tables")
@@ -106,7 +115,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
         "--calendar",
         nargs=2,
         type=parse_day,
-        default=(CALENDAR_START, CALENDAR_END),
+        default=STANDARD_CALENDAR,
         metavar=("FIRST", "LAST"),
         help="span of the date dimension",
     )
@@ -114,6 +123,11 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     command("test", _test)
     command("freshness", _freshness)
     command("sql", _sql).add_argument("query")
+    run = command("run", _run)
+    run.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs below")
+    run.add_argument("tables", help="folder of the input tables")
+    run.formatter_class = argparse.RawDescriptionHelpFormatter
+    run.epilog = "jobs:\n" + "\n".join(f"  {name}: {purpose(name)}" for name in JOBS)
     return parser.parse_args(argv)
 
 

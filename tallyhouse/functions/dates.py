@@ -3,11 +3,14 @@
 import re
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta
-from itertools import groupby
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# More ranges would skip little more, and make the generated code too long to be compiled.
+_MAX_DAY_RANGES = 4
+
 
 def parse_day(day: str | date) -> date:
     """A real date written exactly YYYY-MM-DD in ASCII digits; anything else is a ValueError."""
@@ -89,11 +92,16 @@ def each_day(first: Column, last: Column) -> Column:
 def falls_on(moment: str, days: Iterable[date]) -> Column:
     """Whether a date or timestamp lies on one of `days`.
 
-    A Parquet scan cannot skip by the list of days, so each month's span is given as a range too.
+    A Parquet scan cannot skip by the list of days, so a few ranges that cover them are given too.
     """
-    months = []
-    for _, same_month in groupby(sorted(days), year_month_of):
-        listed = [f"date '{day}'" for day in same_month]
-        span = f"{moment} >= {listed[0]} and {moment} < {listed[-1]} + 1"
-        months.append(f"({span} and cast({moment} as date) in ({', '.join(listed)}))")
-    return F.expr(" or ".join(months) or "false")
+    days = sorted(set(days))
+    if not days:
+        return F.lit(False)
+    by_gap = sorted(range(1, len(days)), key=lambda i: days[i - 1] - days[i])
+    cuts = [0, *sorted(by_gap[: _MAX_DAY_RANGES - 1]), len(days)]
+    ranges = " or ".join(
+        f"({moment} >= date '{days[start]}' and {moment} < date '{days[end - 1]}' + 1)"
+        for start, end in pairwise(cuts)
+    )
+    listed = ", ".join(f"date '{day}'" for day in days)
+    return F.expr(f"({ranges}) and cast({moment} as date) in ({listed})")

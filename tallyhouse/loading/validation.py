@@ -1,23 +1,20 @@
 """Which sheet rows may enter the raw table, and what they look like there."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import whole_seconds
 from tallyhouse.sources.sheets import REQUIRED_CELLS
 
 ACCEPTED = "accepted"
-
-
-def _price_in_cents() -> Column:
-    """The only place where a float becomes money. Null if it is not finite or does not fit."""
-    return F.col("price").try_cast("decimal(10,2)")
+# The least price that no longer fits decimal(10,2) once rounded. Spark sorts NaN above it too.
+_PRICE_LIMIT = 99_999_999.995
 
 
 def with_verdict(sheets: DataFrame) -> DataFrame:
     """Add `verdict`: the first reason why a row cannot be loaded, or 'accepted'."""
     empty_cells = [F.when(F.isnull(cell), f"null_{cell}") for cell in REQUIRED_CELLS]
-    bad_price = F.when(_price_in_cents().isNull(), "bad_price")
+    bad_price = F.when(F.abs("price") >= _PRICE_LIMIT, "bad_price")
     return sheets.withColumn("verdict", F.coalesce(*empty_cells, bad_price, F.lit(ACCEPTED)))
 
 
@@ -27,7 +24,10 @@ def rejected_rows(sheets: DataFrame) -> DataFrame:
 
 
 def accepted_lines(sheets: DataFrame) -> DataFrame:
-    """The loadable rows under the raw table's names and types. Text is left exactly as typed."""
+    """The loadable rows under the raw table's names and types. Text is left exactly as typed.
+
+    This is the only place where a float becomes money: its shortest decimal form, rounded to cents.
+    """
     return (
         with_verdict(sheets)
         .where(F.col("verdict") == ACCEPTED)
@@ -37,7 +37,7 @@ def accepted_lines(sheets: DataFrame) -> DataFrame:
             "description",
             "quantity",
             whole_seconds("invoicedate").alias("invoice_date"),
-            _price_in_cents().alias("unit_price"),
+            F.col("price").try_cast("decimal(10,2)").alias("unit_price"),
             "customer_id",
             "country",
             "sheet_name",

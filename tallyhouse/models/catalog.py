@@ -2,7 +2,9 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,30 +46,58 @@ LAYERS = (
     ),
 )
 MODELS = {model.name: model for layer in LAYERS for model in layer}
+# These give the same rows from `facts.invoice_parts` as from the lines themselves.
+_BLIND_TO_PRODUCTS = {
+    "mart_revenue_daily",
+    "mart_revenue_monthly",
+    "mart_revenue_by_country",
+    "mart_customer_rfm",
+}
 
 
 class StarSchema(dict[str, DataFrame]):
-    """The models as unstored DataFrames over one raw table, each derived when first asked for."""
+    """The models as unstored DataFrames over one raw table.
 
-    def __init__(self, raw: DataFrame, lookup: DataFrame):
+    Each is made when first asked for, and only once however many threads ask.
+    """
+
+    def __init__(
+        self,
+        raw: DataFrame,
+        lookup: DataFrame,
+        calendar: tuple[date, date] = dimensions.STANDARD_CALENDAR,
+    ):
         super().__init__({RAW: raw, LOOKUP: lookup})
+        self._calendar = calendar
+        self._locks: dict[str, Lock] = {}
 
-    @classmethod
-    def over(cls, spark: SparkSession, data_dir: str) -> "StarSchema":
-        return cls(read_input(spark, data_dir, RAW), read_input(spark, data_dir, LOOKUP))
+    @staticmethod
+    def over(spark: SparkSession, data_dir: str) -> "StarSchema":
+        return StarSchema(read_input(spark, data_dir, RAW), read_input(spark, data_dir, LOOKUP))
 
     @cached_property
     def lines(self) -> DataFrame:
         """The line fact without line numbers, and so without the sort that they cost."""
         return facts.fact_lines(self[STAGING], self[LOOKUP])
 
+    @property
+    def lines_without_products(self) -> DataFrame:
+        """The cheapest source for a mart that does not tell products apart."""
+        return self.lines
+
     def __missing__(self, name: str) -> DataFrame:
+        with self._locks.setdefault(name, Lock()):
+            if name not in self:
+                self[name] = self._make(name)
+        return self[name]
+
+    def _make(self, name: str) -> DataFrame:
         if name == CALENDAR:
-            rows = dimensions.date_dimension(self[RAW].sparkSession)
-        else:
-            model = MODELS[name]
-            rows = model.derive(*(self.lines if t == LINES else self[t] for t in model.made_from))
-        return self.setdefault(name, rows)
+            return dimensions.date_dimension(self[RAW].sparkSession, *self._calendar)
+        model = MODELS[name]
+        if name in _BLIND_TO_PRODUCTS:
+            return model.derive(self.lines_without_products)
+        return model.derive(*(self.lines if t == LINES else self[t] for t in model.made_from))
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:

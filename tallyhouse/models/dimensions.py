@@ -10,8 +10,7 @@ from tallyhouse.functions.lines import GUEST_ID, has_account
 from tallyhouse.operators.skew import broadcast_if_small
 from tallyhouse.sources.inputs import literal_rows
 
-CALENDAR_START = date(2009, 1, 1)
-CALENDAR_END = date(2012, 12, 31)
+CALENDAR_START, CALENDAR_END = STANDARD_CALENDAR = (date(2009, 1, 1), date(2012, 12, 31))
 MERCHANDISE = "merchandise"
 # The types that the lookup may give a code that is not merchandise.
 LISTED_TYPES = ("postage", "fee", "adjustment", "charity", "voucher", "test", "other")
@@ -45,7 +44,7 @@ def date_dimension(
 def calendar_covering(raw: DataFrame) -> tuple[date, date]:
     """The standard calendar's first and last day, widened by whole years to hold every line."""
     moments = raw.agg(F.min("invoice_date"), F.max("invoice_date")).first()
-    years = [day.year for day in (CALENDAR_START, CALENDAR_END, *moments) if day]
+    years = [day.year for day in (*STANDARD_CALENDAR, *moments) if day]
     return date(min(years), 1, 1), date(max(years), 12, 31)
 
 

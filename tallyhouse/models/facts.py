@@ -91,6 +91,13 @@ def line_fact(staged: DataFrame, lookup: DataFrame) -> DataFrame:
     return number_lines(fact_lines(staged, lookup), HotGroups.find(staged, ["invoice_id"]))
 
 
+def invoice_parts(lines: DataFrame) -> DataFrame:
+    """The lines with their products summed away, which leaves one or two rows per invoice."""
+    return lines.groupBy(
+        "invoice_id", "invoice_date", "customer_id", "country", "transaction_type", "is_merchandise"
+    ).agg(F.sum("quantity").alias("quantity"), F.sum("line_amount").alias("line_amount"))
+
+
 def invoice_fact(lines: DataFrame) -> DataFrame:
     """One row per invoice.
 

@@ -12,15 +12,17 @@ def invoice_subtotals(lines: DataFrame, grain: str) -> DataFrame:
     """One row per value of `grain` and invoice, from which `revenue_measures` follow.
 
     An invoice's lines lie together, so this shrinks them before the shuffle and spreads a busy day
-    or country over all tasks. Counting these rows then replaces two distinct counts.
+    or country over all tasks. Counting these rows then replaces two distinct counts. An invoice's
+    lines are either all returns or none is.
     """
+    net, is_cancelled = F.sum("line_amount"), F.bool_or(is_return())
     return lines.groupBy(grain, "invoice_id").agg(
-        F.sum("line_amount").alias("net"),
-        F.sum(F.when(is_return(), F.col("line_amount"))).alias("returned"),
+        net.alias("net"),
+        F.when(is_cancelled, net).alias("returned"),
         F.sum(F.when(F.col("is_merchandise"), F.col("line_amount"))).alias("merchandise"),
         F.sum(F.when(is_adjustment(), F.col("quantity"))).alias("adjusted_units"),
         F.lit(1).alias("invoices"),
-        F.max(is_return().cast("int")).alias("cancelled_invoices"),
+        is_cancelled.cast("int").alias("cancelled_invoices"),
     )
 
 

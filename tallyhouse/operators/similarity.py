@@ -15,7 +15,7 @@ from tallyhouse.sources.scratch import materialize, materialize_all
 HASHES_PER_BAND = 3
 # The chance of missing a pair that lies exactly on the threshold; closer pairs are far safer.
 MISS_RATE = 0.01
-MAX_BUCKET_SIZE = 64
+MAX_BUCKET_SIZE = 256
 # Enough hashes per row to be efficient, few enough for the generated code to be compiled.
 _BANDS_PER_ROW = 10
 

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import MONEY, money_sum
-from tallyhouse.models.catalog import CALENDAR, LAYERS, LOOKUP, MODELS, RAW, STAGING, Model
-from tallyhouse.models.dimensions import CALENDAR_END, CALENDAR_START, date_dimension
-from tallyhouse.models.staging import stage
-from tallyhouse.quality.checks import Tables, failed_checks
-from tallyhouse.quality.suite import checks_on
+from tallyhouse.models.catalog import LAYERS, LOOKUP, MODELS, RAW, STAGING, Model
+from tallyhouse.models.dimensions import STANDARD_CALENDAR
+from tallyhouse.models.stored import StoredSchema
+from tallyhouse.quality.checks import RowCheck, Tables, failed_checks
+from tallyhouse.quality.suite import checks_of_kind, checks_on
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.inputs import literal_rows
+from tallyhouse.sources.scratch import passing_scratch
 from tallyhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -45,7 +46,7 @@ def build_warehouse(
     lookup: DataFrame,
     *,
     rebuild: Collection[str] = tuple(MODELS),
-    calendar: tuple[date, date] = (CALENDAR_START, CALENDAR_END),
+    calendar: tuple[date, date] = STANDARD_CALENDAR,
 ) -> list[Outcome]:
     """Store and test each model, skipping whatever is made from one that failed its tests.
 
@@ -56,21 +57,17 @@ def build_warehouse(
     outcomes = _still_valid(last_outcomes(warehouse), rebuild)
     record.write(outcomes)
 
-    tables = {RAW: raw, STAGING: stage(raw), LOOKUP: lookup}
-    tables[CALENDAR] = date_dimension(spark, *calendar)
+    lookup = warehouse.read(LOOKUP) if LOOKUP in outcomes else warehouse.store(LOOKUP, lookup)
+    tables = StoredSchema(warehouse, raw, lookup, kept=outcomes, calendar=calendar)
     tables[STAGING].createOrReplaceTempView(STAGING)
-    for layer in LAYERS:
-        for model in layer:
-            if not all(outcomes[name].is_usable for name in model.made_from if name in MODELS):
-                outcomes[model.name] = Outcome(model.name, SKIPPED)
-            elif model.name in outcomes and model.name != STAGING:
-                tables[model.name] = warehouse.read(model.name)
-        due = [model for model in layer if model.name not in outcomes]
-        stored = side_by_side(spark, [partial(_store, warehouse, model, tables) for model in due])
-        tables |= {model.name: rows for model, rows in zip(due, stored)}
-        tested = side_by_side(spark, [partial(_test, model, tables) for model in due])
-        outcomes |= {outcome.model: outcome for outcome in tested}
-        record.write(outcomes)
+    with passing_scratch(spark):
+        for layer in LAYERS:
+            for model in layer:
+                if not all(outcomes[name].is_usable for name in model.made_from if name in MODELS):
+                    outcomes[model.name] = Outcome(model.name, SKIPPED)
+            due = [partial(_store_and_test, m, tables) for m in layer if m.name not in outcomes]
+            outcomes |= {outcome.model: outcome for outcome in side_by_side(spark, due)}
+            record.write(outcomes)
     return [outcomes[name] for name in MODELS]
 
 
@@ -88,21 +85,6 @@ def outcome_report(spark: SparkSession, outcomes: Iterable[Outcome]) -> DataFram
     return literal_rows(spark, rows, schema)
 
 
-def stored_models(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The raw table and the models that the warehouse holds, with staging as a view."""
-    names = [name for name in (RAW, *MODELS) if warehouse.table(name).exists()]
-    tables = {name: warehouse.read(name) for name in names}
-    if RAW in tables:
-        tables[STAGING] = stage(tables[RAW])
-    return tables
-
-
-def register_views(warehouse: Warehouse) -> None:
-    """Let `spark.sql` query the stored models, as they are now, by name."""
-    for name, rows in stored_models(warehouse).items():
-        rows.createOrReplaceTempView(name)
-
-
 def _still_valid(earlier: Mapping[str, Outcome], rebuild: Collection[str]) -> dict[str, Outcome]:
     if unknown := set(rebuild) - MODELS.keys():
         raise ValueError(f"no such models: {', '.join(sorted(unknown))}")
@@ -114,21 +96,18 @@ def _still_valid(earlier: Mapping[str, Outcome], rebuild: Collection[str]) -> di
     return kept
 
 
-def _store(warehouse: Warehouse, model: Model, tables: Tables) -> DataFrame:
-    if model.name == STAGING:
-        return tables[STAGING]
-    inputs = [tables[name] for name in model.made_from]
-    return warehouse.store(model.name, model.derive(*inputs) if inputs else tables[model.name])
-
-
-def _test(model: Model, tables: Tables) -> Outcome:
+def _store_and_test(model: Model, tables: Tables) -> Outcome:
+    """The tests that look at one row at a time share the scan that measures the model."""
     rows = tables[model.name]
     checks = checks_on(RAW, STAGING) if model.name == STAGING else checks_on(model.name)
+    per_row = checks_of_kind(RowCheck, checks_on(model.name))
     amount = money_sum(model.amount_column) if model.amount_column else F.lit(None)
-    failed, size = side_by_side(
+    measures = rows.agg(F.count("*"), amount, *(F.bool_or(c.is_faulty()) for c in per_row))
+    failed, (row_count, amount_total, *faults) = side_by_side(
         rows.sparkSession,
-        [partial(failed_checks, checks, tables), rows.agg(F.count("*"), amount).first],
+        [partial(failed_checks, [c for c in checks if c not in per_row], tables), measures.first],
     )
-    for check in failed:
-        logger.error("test failed: %s", check)
-    return Outcome(model.name, FAILED if failed else OK, *size, failed)
+    failed = sorted(failed + [check.name for check, fault in zip(per_row, faults) if fault])
+    for name in failed:
+        logger.error("test failed: %s", name)
+    return Outcome(model.name, FAILED if failed else OK, row_count, amount_total, failed)

@@ -11,15 +11,16 @@ from tallyhouse.functions.measures import money_sum
 from tallyhouse.loading.lookup import clean_draft
 from tallyhouse.loading.raw import read_days, reload_days
 from tallyhouse.loading.validation import accepted_lines
-from tallyhouse.models.catalog import CALENDAR, LINES, LOOKUP, MODELS, RAW, STAGING, StarSchema
+from tallyhouse.models.catalog import CALENDAR, LINES, LOOKUP, MODELS, RAW
 from tallyhouse.models.dimensions import classify_products
 from tallyhouse.models.facts import classify
+from tallyhouse.models.stored import StoredSchema
 from tallyhouse.plans.incremental import latest_load, sync_fact, update_dated_mart
 from tallyhouse.quality.audits import drift_by_day
 from tallyhouse.quality.checks import DataQualityError, TotalsAgree, require
 from tallyhouse.quality.suite import LINES_MATCH_RAW
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, passing_scratch
 from tallyhouse.sources.warehouse import Warehouse
 
 DROPPED_LOOKUP_ROWS = "dropped_lookup_rows"
@@ -45,22 +46,17 @@ def refresh_models(warehouse: Warehouse, lookup: DataFrame) -> None:
     stopped refresh is simply run again.
     """
     spark, fact = warehouse.spark, warehouse.table(LINES)
-    models = StarSchema(warehouse.read(RAW), lookup)
-    sync_fact(fact, warehouse.table(RAW), lookup)
-    lines = fact.read()
-    require([LINES_MATCH_RAW], {RAW: models[RAW], LINES: lines})
-
-    def refresh(name: str) -> None:
-        model, table = MODELS[name], warehouse.table(name)
-        if name in DATED_MARTS:
-            update_dated_mart(table, DATED_MARTS[name], model.derive, fact)
-        else:
-            table.overwrite(model.derive(lines) if LINES in model.made_from else models[name])
-
-    settled = {LOOKUP, STAGING, LINES}
-    if warehouse.table(CALENDAR).exists():
-        settled.add(CALENDAR)
-    side_by_side(spark, [partial(refresh, name) for name in MODELS if name not in settled])
+    with passing_scratch(spark):
+        sync_fact(fact, warehouse.table(RAW), lookup)
+        kept = warehouse.held(LINES, CALENDAR)
+        models = StoredSchema(warehouse, warehouse.read(RAW), lookup, kept)
+        require([LINES_MATCH_RAW], models)
+        by_month = [
+            partial(update_dated_mart, warehouse.table(name), period, MODELS[name].derive, fact)
+            for name, period in DATED_MARTS.items()
+        ]
+        whole = partial(models.store, MODELS.keys() - DATED_MARTS.keys())
+        side_by_side(spark, [*by_month, whole])
 
 
 def repair_drift(warehouse: Warehouse, sheets: DataFrame) -> DataFrame:
@@ -68,12 +64,12 @@ def repair_drift(warehouse: Warehouse, sheets: DataFrame) -> DataFrame:
 
     A day that still differs afterwards raises. `refresh_models` carries the repair to the marts.
     """
-    raw, source = warehouse.table(RAW), accepted_lines(sheets)
-    drift = materialize(drift_by_day(source, raw.read()))
+    raw = warehouse.table(RAW)
+    drift = materialize(drift_by_day(accepted_lines(sheets), raw.read()))
     if days := [day for (day,) in drift.select("invoice_day").collect()]:
         reload_days(warehouse, sheets, days, next_run_time(raw.read()))
-        left = drift_by_day(source.where(falls_on("invoice_date", days)), read_days(raw, days))
-        if example := left.first():
+        source = accepted_lines(sheets.where(falls_on("invoicedate", days)))
+        if example := drift_by_day(source, read_days(raw, days)).first():
             raise DataQualityError(f"{example.invoice_day} still differs from the sheets")
     return drift
 

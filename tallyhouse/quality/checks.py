@@ -29,6 +29,10 @@ class Check(ABC):
     def demand(self) -> str:
         """What the test demands of its table, in a few words."""
 
+    @property
+    def name(self) -> str:
+        return f"{self.table}: {self.demand}"
+
     @abstractmethod
     def failing_rows(self, tables: Tables) -> DataFrame:
         """What to look at when the test fails; no rows if it passes."""
@@ -275,7 +279,8 @@ def run_checks(checks: Iterable[Check], tables: Tables) -> DataFrame:
 def failed_checks(checks: Sequence[Check], tables: Tables) -> list[str]:
     """Run tests as one Spark query, and name those that fail."""
     failures = run_checks(checks, tables).where("not passed").collect() if checks else []
-    return sorted(f"{failure.table_name}: {failure.demand}" for failure in failures)
+    failed = {(failure.table_name, failure.demand) for failure in failures}
+    return sorted(check.name for check in checks if (check.table, check.demand) in failed)
 
 
 def require(checks: Sequence[Check], tables: Tables) -> None:

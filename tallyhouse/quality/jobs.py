@@ -23,6 +23,7 @@ from tallyhouse.models.catalog import (
     read_lines,
 )
 from tallyhouse.models.dimensions import date_dimension
+from tallyhouse.models.stored import StoredSchema
 from tallyhouse.quality import audits, baseline
 from tallyhouse.quality.checks import (
     AcceptedValues,
@@ -118,10 +119,10 @@ def dq_suite(spark: SparkSession, data_dir: str, warehouse_dir: str | None = Non
     Nothing is rebuilt, so this shows what has gone stale or been tampered with since the build.
     Only models that the warehouse lacks are stored first.
     """
-    models, warehouse = StarSchema.over(spark, data_dir), Warehouse(spark, warehouse_dir)
-    stored = [name for name in MODELS if name != STAGING]
-    warehouse.store_missing(models, *stored)
-    models.update({name: warehouse.read(name) for name in stored})
+    inputs, warehouse = StarSchema.over(spark, data_dir), Warehouse(spark, warehouse_dir)
+    warehouse.store_missing(inputs, LOOKUP)
+    models = StoredSchema(warehouse, inputs[RAW], warehouse.read(LOOKUP), warehouse.held(*MODELS))
+    models.store(MODELS)
     return run_checks(STANDARD_CHECKS, models)
 
 

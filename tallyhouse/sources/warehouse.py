@@ -44,10 +44,18 @@ class Warehouse:
         table.overwrite(rows)
         return table.read()
 
+    def held(self, *names: str) -> list[str]:
+        """Those of the named tables that exist."""
+        return [name for name in names if self.table(name).exists()]
+
     def store_missing(self, tables: Mapping[str, DataFrame], *names: str) -> None:
         """Store those of the named `tables` that the warehouse does not hold yet."""
-        missing = [name for name in names if not self.table(name).exists()]
-        side_by_side(self.spark, [partial(self.store, name, tables[name]) for name in missing])
+
+        def store(name: str) -> None:
+            if not self.table(name).exists():
+                self.table(name).overwrite(tables[name])
+
+        side_by_side(self.spark, [partial(store, name) for name in names])
 
     def record(self, name: str) -> Record:
         """A job's own progress, kept beside the tables so that a new process can resume."""

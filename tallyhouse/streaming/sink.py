@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.sources.scratch import passing_scratch
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -35,10 +36,15 @@ def into_warehouse(
 
     Its checkpoint lies in the warehouse, as batch numbers mean nothing without those tables.
     """
+
+    def handle(rows: DataFrame, number: int) -> None:
+        with passing_scratch(warehouse.spark):
+            apply(warehouse, Batch(name, number, rows))
+
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
-        .foreachBatch(lambda rows, number: apply(warehouse, Batch(name, number, rows)))
+        .foreachBatch(handle)
     )
 
 
