@@ -1,5 +1,7 @@
 """Small input rows for tests. Every value has a default, so a test names only what matters."""
 
+import io
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -94,3 +96,9 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def values_of(frame: DataFrame, column: str) -> list:
     return [value for (value,) in rows_of(frame, column)]
+
+
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()

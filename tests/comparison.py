@@ -11,18 +11,47 @@ from tallyhouse.crosscheck import statement
 from tallyhouse.schemas import INPUT_SCHEMAS
 
 
-def run_sql(data_dir: str, sql: str) -> pa.Table:
+def run_sql(data_dir: str, sql: str, **more_tables: pa.Table) -> pa.Table:
     with duckdb.connect() as connection:
         for name in INPUT_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.read_parquet(str(files)).create_view(name)
+        for name, rows in more_tables.items():
+            connection.register(name, rows)
         return connection.sql(sql).to_arrow_table()
 
 
-def sql_rows(data_dir: str, name: str) -> list[dict]:
-    return run_sql(data_dir, statement(name)).to_pylist()
+class Findings:
+    """SQL over a job's `result` and the true `lines` and `purchases`, for inexact results."""
+
+    def __init__(self, result: DataFrame, data_dir: str):
+        self.data_dir = data_dir
+        self.tables = {
+            "result": result.toArrow(),
+            "lines": run_sql(data_dir, statement("fct_invoice_lines")),
+            "purchases": run_sql(data_dir, statement("purchases")),
+        }
+
+    def table(self, sql: str) -> pa.Table:
+        return run_sql(self.data_dir, sql, **self.tables)
+
+    def define(self, name: str, sql: str) -> None:
+        self.tables[name] = self.table(sql)
+
+    def row(self, sql: str) -> tuple:
+        return tuple(column[0].as_py() for column in self.table(sql))
+
+    def assert_none(self, sql: str) -> None:
+        found = self.table(sql)
+        assert not found.num_rows, f"{found.num_rows} rows, such as {found.slice(0, 3).to_pylist()}"
+
+    def assert_columns_are(self, sql: str) -> None:
+        """The result's columns that `sql` also has hold exactly its rows."""
+        expected = self.table(sql)
+        actual = self.tables["result"].select(expected.column_names)
+        assert_same_table(actual.cast(expected.schema), expected)
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
