@@ -16,7 +16,7 @@ from tallyhouse.functions.lines import is_purchase
 from tallyhouse.functions.measures import MONEY, money_sum
 from tallyhouse.learning.fitting import fit_blend
 from tallyhouse.learning.holdout import Backtest, days_before, latest_day, mean_absolute_errors
-from tallyhouse.session import shuffle_width
+from tallyhouse.operators.skew import spread_width
 from tallyhouse.sources.scratch import materialize
 
 WEEKS_AHEAD = 4
@@ -125,7 +125,7 @@ def _forecast(weeks: DataFrame, series: Sequence[str]) -> DataFrame:
     recent = F.transform(F.sequence(origin, origin + _LEVEL_WEEKS - 1), value_in)
     seasons_by_origin = F.map_from_arrays(F.lit(origins), F.lit(seasons))
     examples = materialize(
-        weeks.repartition(shuffle_width(weeks.sparkSession), *series)
+        weeks.repartition(spread_width(weeks), *series)
         .groupBy(*series)
         .agg(
             F.map_from_entries(F.collect_list(F.struct("week", "value"))).alias("history"),

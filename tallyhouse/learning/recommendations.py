@@ -10,8 +10,8 @@ from tallyhouse.functions.lines import is_account_purchase
 from tallyhouse.learning.holdout import Backtest, days_before
 from tallyhouse.operators.ordered import accumulate, accumulate_in_slices, next_value, position
 from tallyhouse.operators.ranking import top_per_group
-from tallyhouse.operators.skew import HotGroups, skewed_join
-from tallyhouse.session import shuffle_width, side_by_side
+from tallyhouse.operators.skew import HotGroups, skewed_join, spread_width
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import materialize
 
 HELD_OUT_DAYS = 90
@@ -40,7 +40,7 @@ def recommend(lines: DataFrame, cutoff: date, length: int = LIST_LENGTH) -> Back
             lambda: materialize(_most_popular_unowned(owned, length)),
         ],
     )
-    spread = owned.repartitionByRange(shuffle_width(lines.sparkSession), *_PAIR)
+    spread = owned.repartitionByRange(spread_width(owned), *_PAIR)
     votes = HotGroups.find(owned, ["stock_code"]).join(spread, rules)
     tie_break = _MIN_CONFIDENCE / 100 / F.col("popularity_rank")
     scores = (

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import ceil_div, reaches_share
 from tallyhouse.operators.ordered import accumulate, position
-from tallyhouse.operators.skew import HotGroups, hot_group_rows, skewed_join
-from tallyhouse.session import shuffle_width
+from tallyhouse.operators.skew import HotGroups, hot_group_rows, skewed_join, spread_width
 from tallyhouse.sources.scratch import materialize, materialize_all
 
 # No row ever holds more than about this many of a basket's items.
@@ -121,7 +120,7 @@ class Baskets:
         commoner = F.filter("codes", lambda code: code > F.col("anchor")).alias("codes")
         lists = (
             ranked.where("rank >= needed")
-            .repartition(shuffle_width(ranked.sparkSession), "basket", "anchor")
+            .repartition(spread_width(ranked), "basket", "anchor")
             .withColumn("strip", F.explode(F.sequence(F.lit(0), strip_count - 1)))
             .join(strips, ["basket", "strip"])
             .select("basket", "anchor", commoner, F.lit(False).alias("is_whole"))
@@ -176,12 +175,12 @@ def _count_partners(lists: DataFrame, anchors: DataFrame) -> DataFrame:
                 }
             )
 
-    spark = lists.sparkSession
-    lane = F.pmod(F.xxhash64("basket"), ceil_div(F.col("baskets"), hot_group_rows(spark)))
+    lanes = ceil_div(F.col("baskets"), hot_group_rows(lists.sparkSession))
+    lane = F.pmod(F.xxhash64("basket"), lanes)
     return (
         skewed_join(lists, anchors, ["anchor"])
         .select("anchor", lane.alias("lane"), "baskets", "needed", "is_whole", "codes")
-        .repartition(shuffle_width(spark), "anchor", "lane")
+        .repartition(spread_width(lists), "anchor", "lane")
         .sortWithinPartitions("anchor")
         .drop("lane")
         .mapInArrow(tally, "anchor bigint, partner bigint, needed bigint, shared bigint")

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import ceil_div
-from tallyhouse.operators.skew import hot_group_rows, skewed_join
-from tallyhouse.session import shuffle_width
+from tallyhouse.operators.skew import hot_group_rows, skewed_join, spread_width
 from tallyhouse.sources.scratch import materialize
 
 _ITERATIONS_BETWEEN_WRITES = 5
@@ -71,7 +70,7 @@ def pagerank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
         skewed_join(arcs, nodes, ["node"])
         .withColumn("lane", F.pmod(F.xxhash64("target"), lanes))
         .select(*keys, "target", (F.col("weight") / F.col("link_weight")).alias("share"))
-        .repartition(shuffle_width(spark), *keys)
+        .repartition(spread_width(links), *keys)
         .persist()
     )
     score = (1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share"))

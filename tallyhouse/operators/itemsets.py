@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cooccurrence import Baskets, each_with_the_rest
-from tallyhouse.operators.skew import skewed_join
-from tallyhouse.session import shuffle_width
+from tallyhouse.operators.skew import skewed_join, spread_width
 from tallyhouse.sources.scratch import materialize
 
 
@@ -68,7 +67,7 @@ def _paired_contents(baskets: Baskets, pairs: DataFrame) -> DataFrame:
 
 def _branches(remainders: DataFrame) -> DataFrame:
     """Each remainder once per item, which moves to the prefix while the earlier items go."""
-    spread = remainders.repartition(shuffle_width(remainders.sparkSession), "prefix", "codes")
+    spread = remainders.repartition(spread_width(remainders), "prefix", "codes")
     return each_with_the_rest(spread, "codes", "code").selectExpr(
         "array_append(prefix, code) as prefix", "codes", "copies"
     )

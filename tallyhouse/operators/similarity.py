@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import ratio, reaches_share
 from tallyhouse.operators.cooccurrence import Baskets, each_with_the_rest
-from tallyhouse.operators.skew import skewed_join
-from tallyhouse.session import shuffle_width
+from tallyhouse.operators.skew import skewed_join, spread_width
 from tallyhouse.sources.scratch import materialize, materialize_all
 
 HASHES_PER_BAND = 3
@@ -57,7 +56,7 @@ def _band_buckets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     ]
     # Ranges keep an owner's rows together for the partial minima, yet still split a huge set.
     return (
-        sets.repartitionByRange(shuffle_width(sets.sparkSession), "owner", "member")
+        sets.repartitionByRange(spread_width(sets), "owner", "member")
         .withColumn("block", F.explode(F.sequence(F.lit(1), F.lit(blocks))))
         .withColumn("seed", F.xxhash64("member", "block"))
         .groupBy("owner", "block")
@@ -82,7 +81,7 @@ def _overlaps(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> Da
     smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
     return (
         candidates.where(reaches_share(smaller, larger, threshold))
-        .repartition(shuffle_width(sets.sparkSession), "owner_a", "owner_b")
+        .repartition(spread_width(sets), "owner_a", "owner_b")
         .join(sets.selectExpr("owner as owner_a", "member"), "owner_a")
         .join(sets.selectExpr("owner as owner_b", "member"), ["owner_b", "member"], "left_semi")
         .groupBy("owner_a", "owner_b", "size_a", "size_b")

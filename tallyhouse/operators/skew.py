@@ -12,6 +12,7 @@ DEFAULT_HOT_GROUP_ROWS = 100_000
 MAX_HOT_GROUPS = 10_000
 _SAMPLES_PER_HOT_GROUP = 100
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+_BYTES_PER_SPREAD_TASK = 2 * 1024 * 1024
 
 
 def hot_group_rows(spark: SparkSession) -> int:
@@ -75,6 +76,14 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def spread_width(stored: DataFrame) -> int:
+    """Task count for a step that multiplies the `stored` rows, and that Spark would size too low."""
+    spark = stored.sparkSession
+    by_size = _estimated_bytes(stored) // _BYTES_PER_SPREAD_TASK
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(by_size, spark.sparkContext.defaultParallelism), most)
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Mark `rows` for broadcast if their size allows; larger ones join by shuffle."""
     return F.broadcast(rows) if _estimated_bytes(rows) <= max_bytes else rows

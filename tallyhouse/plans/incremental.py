@@ -7,13 +7,13 @@ sale is picked up like any other.
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import falls_on, year_month, year_month_of
 from tallyhouse.functions.lines import loaded_after
 from tallyhouse.models.dimensions import customer_dimension
-from tallyhouse.models.facts import LINE_KEY, LINE_ORDER, fact_lines, number_lines
+from tallyhouse.models.facts import LINE_KEY, LINE_ORDER, fact_lines, line_fact, number_lines
 from tallyhouse.models.staging import stage
 from tallyhouse.operators.skew import HotGroups
 from tallyhouse.sources.scratch import materialize
@@ -24,34 +24,62 @@ def latest_load(lines: DataFrame) -> datetime | None:
     return lines.agg(F.max("_loaded_at")).first()[0]
 
 
+def _noted_mark(table: Table) -> datetime | None:
+    noted = table.fresh_notes().get("loaded_through")
+    return datetime.fromisoformat(noted) if noted else None
+
+
 def high_water_mark(fact: Table) -> datetime | None:
-    """The latest load in the stored fact; None if it is missing or empty, so that all is new."""
-    return latest_load(fact.read()) if fact.folders() else None
+    """The latest load in the stored fact; None if it is missing or empty, so that all is new.
+
+    The rows are only searched for it if the last write did not publish it with them.
+    """
+    return _noted_mark(fact) or (latest_load(fact.read()) if fact.folders() else None)
+
+
+def _next_batch(rows: DataFrame, mark: datetime | None) -> tuple[DataFrame, dict]:
+    """The rows loaded after `mark`, and the note of their latest load; no note if there are none."""
+    batch = rows.where(loaded_after(mark))
+    latest = latest_load(batch)
+    return batch, {"loaded_through": latest} if latest else {}
 
 
-def update_fact(fact: Table, lines: DataFrame) -> None:
-    """Add to the stored fact those of the classified `lines` that were loaded since its last."""
-    merge_lines(fact, lines.where(loaded_after(high_water_mark(fact))))
+def update_fact(fact: Table, staged: DataFrame, lookup: DataFrame) -> None:
+    """Add to the stored fact the lines that were loaded since its last."""
+    batch, progress = _next_batch(staged, high_water_mark(fact))
+    if progress or not fact.exists():
+        merge_lines(fact, fact_lines(batch, lookup), notes=progress)
 
 
 def sync_fact(fact: Table, raw: Table, lookup: DataFrame) -> None:
     """Bring the stored fact level with a stored raw table in which days may have been replaced.
 
     Load times cannot show that a row is gone. So the raw months written since the last run are
-    compared with the fact day by day, and the days that differ are taken over whole.
+    compared with the fact day by day, and the days that differ are taken over whole. All months are
+    compared if the lookup has changed, or if another job has written the fact in between.
     """
-    made_from, notes = fact.notes().get("raw_version"), {"raw_version": raw.version()}
-    months = None if made_from is None else raw.months_changed_since(made_from)
+    (fingerprint,) = lookup.agg(F.sum(_row_hash("stock_code", "product_type"))).first()
+    then = fact.fresh_notes()
+    now = {"raw_version": raw.version(), "lookup": str(fingerprint)}
+    is_resumed = then.get("lookup") == now["lookup"]
+    months = raw.months_changed_since(then["raw_version"]) if is_resumed else None
     lines = fact_lines(stage(raw.read(months)), lookup)
     if not fact.folders():
-        merge_lines(fact, lines, notes=notes)
+        merge_lines(fact, lines, notes=now)
     elif days := _days_that_differ(lines, fact.read(months)):
-        merge_lines(fact, lines.where(falls_on("invoice_ts", days)), days, notes)
+        merge_lines(fact, lines.where(falls_on("invoice_ts", days)), days, now)
+    elif now != then:
+        fact.note(now)
+
+
+def _row_hash(*columns: str) -> Column:
+    """A hash that can be summed over any number of rows."""
+    return F.xxhash64(*columns).cast("decimal(28,0)")
 
 
 def _days_that_differ(wanted: DataFrame, stored: DataFrame) -> list[date]:
     """Compare sums of line hashes, which shuffles one row per day instead of every line."""
-    line_hash = F.xxhash64("invoice_id", *LINE_ORDER).cast("decimal(19,0)")
+    line_hash = _row_hash("invoice_id", *LINE_ORDER, "transaction_type", "is_merchandise")
     balances = (
         wanted.select("invoice_date", line_hash.alias("balance"))
         .union(stored.select("invoice_date", -line_hash))
@@ -93,14 +121,17 @@ def merge_lines(
     fact.replace_months(months, untouched.unionByName(renumbered), notes)
 
 
-def replace_by_key(fact: Table, lines: DataFrame) -> None:
+def replace_by_key(fact: Table, staged: DataFrame, lookup: DataFrame) -> None:
     """Number the new lines on their own, and let them replace stored lines with the same key.
 
     Right for sources that always send, and resend, whole invoices. A lone late line is numbered 1
     and displaces its invoice's first line, so use `update_fact` for any other source.
     """
-    batch = number_lines(lines.where(loaded_after(high_water_mark(fact))))
-    fact.upsert(materialize(batch) if fact.exists() else batch, LINE_KEY)
+    batch, progress = _next_batch(staged, high_water_mark(fact))
+    if not fact.exists():
+        fact.overwrite(line_fact(batch, lookup), progress)
+    elif progress:
+        fact.upsert(materialize(line_fact(batch, lookup)), LINE_KEY, progress)
 
 
 def update_dated_mart(
@@ -110,7 +141,7 @@ def update_dated_mart(
 
     Each row of the mart must come from the lines of one month: that of its `period` column.
     """
-    made_from, notes = mart.notes().get("fact_version"), {"fact_version": fact.version()}
+    made_from, notes = mart.fresh_notes().get("fact_version"), {"fact_version": fact.version()}
     if made_from is None:
         mart.overwrite(derive(fact.read()), notes)
     elif months := fact.months_changed_since(made_from):
@@ -120,9 +151,8 @@ def update_dated_mart(
 
 def merge_customers(dimension: Table, staged: DataFrame) -> None:
     """Merge the lines loaded since the last run into the stored customer dimension."""
-    reached = dimension.notes().get("loaded_through")
-    batch = staged.where(loaded_after(reached and datetime.fromisoformat(reached)))
-    latest = latest_load(batch)
-    earlier = dimension.read() if dimension.exists() else None
-    if latest is not None or earlier is None:
-        dimension.overwrite(customer_dimension(batch, earlier), notes={"loaded_through": latest})
+    batch, progress = _next_batch(staged, _noted_mark(dimension))
+    if not dimension.exists():
+        dimension.overwrite(customer_dimension(batch), progress)
+    elif progress:
+        dimension.overwrite(customer_dimension(batch, dimension.read()), progress)

@@ -112,8 +112,8 @@ def fct_invoice_lines_incremental(
 ) -> DataFrame:
     """Catch the line fact up by load time, check that it equals the raw table, and return it."""
     models, fact = StarSchema.over(spark, data_dir), Warehouse(spark, warehouse_dir).table(LINES)
-    for lines in _visible_per_run(models.lines, run_limits):
-        incremental.update_fact(fact, lines)
+    for staged in _visible_per_run(models[STAGING], run_limits):
+        incremental.update_fact(fact, staged, models[LOOKUP])
     require([Unique(LINES, LINE_KEY), LINES_MATCH_RAW], {RAW: models[RAW], LINES: fact.read()})
     return fact.read()
 
@@ -131,8 +131,8 @@ def fct_invoice_lines_keyed_replace(
     """
     models, warehouse = StarSchema.over(spark, data_dir), Warehouse(spark, warehouse_dir)
     fact = warehouse.table(LINES)
-    for lines in _visible_per_run(models.lines, run_limits):
-        incremental.replace_by_key(fact, lines)
+    for staged in _visible_per_run(models[STAGING], run_limits):
+        incremental.replace_by_key(fact, staged, models[LOOKUP])
     report = LINES_MATCH_RAW.report({RAW: models[RAW], LINES: fact.read()})
     totals = warehouse.store("keyed_replace_difference", report).first()
     if not totals.passed:

@@ -39,13 +39,14 @@ def next_run_time(raw: DataFrame) -> datetime:
 
 
 def refresh_models(warehouse: Warehouse, lookup: DataFrame) -> None:
-    """Carry whatever was loaded or reloaded into the stored raw table through to the marts.
+    """Carry `lookup`, and all that was loaded into the stored raw table, through to the marts.
 
     The line fact is updated in place and must reconcile with the raw table before anything is made
     from it; if not, this raises and the marts stay as they were. Every step can be repeated, so a
     stopped refresh is simply run again.
     """
     spark, fact = warehouse.spark, warehouse.table(LINES)
+    lookup = warehouse.store(LOOKUP, lookup)
     with passing_scratch(spark):
         sync_fact(fact, warehouse.table(RAW), lookup)
         kept = warehouse.held(LINES, CALENDAR)

@@ -31,11 +31,6 @@ def start_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """Task count for steps that multiply their input and so must not be sized by it."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent actions together, so that one's idle cores serve the others.
 

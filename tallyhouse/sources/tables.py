@@ -54,6 +54,10 @@ class Table:
     def notes(self) -> dict:
         return self._record.read().get("notes", {})
 
+    def fresh_notes(self) -> dict:
+        """The notes of the latest write alone, which no other job's write can have outdated."""
+        return self._record.read().get("fresh_notes", {})
+
     def folders(self) -> dict[int, list[str]]:
         """The Parquet folders of each stored month, relative to the table's path."""
         return _folders_in(self._record.read())
@@ -95,7 +99,7 @@ class Table:
         version, state = self._record.latest()
         if not state:
             schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._publish(version, schema, folders={}, notes={})
+            self._publish(version, state, schema, folders={}, notes=None)
 
     def drop_if_exists(self) -> None:
         """Make the table missing. Its files become `unused_folders`."""
@@ -103,10 +107,15 @@ class Table:
         if state:
             self._record.write({}, after_version=version)
 
+    def note(self, notes: Mapping) -> None:
+        """Publish `notes` without changing any row."""
+        version, state = self._record.latest()
+        self._publish(version, state, StructType.fromJson(state["schema"]), state["folders"], notes)
+
     def overwrite(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Replace all rows and columns."""
         version, state = self._record.latest()
-        self._publish(version, rows.schema, self._write(rows), _notes_after(state, notes))
+        self._publish(version, state, rows.schema, self._write(rows), notes)
 
     def replace_months(
         self, months: Iterable[int], rows: DataFrame, notes: Mapping | None = None
@@ -122,7 +131,7 @@ class Table:
         folders = {month: folders[month] for month in folders.keys() - emptied - crowded}
         for month, written in self._write(rows).items():
             folders[month] = folders.get(month, []) + written
-        self._publish(version, schema, folders, _notes_after(state, notes))
+        self._publish(version, state, schema, folders, notes)
 
     def replace_where(
         self, is_old: Column, months: Iterable[int], rows: DataFrame, notes: Mapping | None = None
@@ -188,8 +197,16 @@ class Table:
             return {NO_MONTH: [folder]}
         return {int(name.removeprefix(prefix)): [f"{folder}/{name}"] for name in names}
 
-    def _publish(self, version: int, schema: StructType, folders: Mapping, notes: Mapping) -> None:
-        state = {"schema": schema.jsonValue(), "folders": folders, "notes": dict(notes)}
+    def _publish(
+        self, version: int, old: Mapping, schema: StructType, folders: Mapping, notes: Mapping | None
+    ) -> None:
+        fresh_notes = dict(notes or {})
+        state = {
+            "schema": schema.jsonValue(),
+            "folders": folders,
+            "notes": old.get("notes", {}) | fresh_notes,
+            "fresh_notes": fresh_notes,
+        }
         self._record.write(state, after_version=version)
 
 
@@ -197,10 +214,6 @@ def _folders_in(state: Mapping) -> dict[int, list[str]]:
     return {int(month): folders for month, folders in state.get("folders", {}).items()}
 
 
-def _notes_after(state: Mapping, changes: Mapping | None) -> dict:
-    return {**state.get("notes", {}), **(changes or {})}
-
-
 def _in_column_order(rows: DataFrame, schema: StructType) -> DataFrame:
     """`rows` with the table's column order; other names or types would make it unreadable."""
     expected = {field.name: field.dataType.simpleString() for field in schema}

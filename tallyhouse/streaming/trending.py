@@ -21,9 +21,7 @@ LIST_LENGTH = 10
 
 def trending_writer(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the top list of every seven-day window current, however late its purchases come."""
-    purchases = lines.where(is_purchase()).selectExpr(
-        "invoice_date", "stock_code", "quantity as units", "line_amount as revenue"
-    )
+    purchases = lines.where(is_purchase())
     return into_warehouse(purchases, warehouse, TRENDING_PRODUCTS, apply_to_trending)
 
 
@@ -37,7 +35,8 @@ def apply_to_trending(warehouse: Warehouse, batch: Batch) -> None:
     if not batch.is_new_to(lists):
         return
     sums = [whole_sum("units").alias("units"), money_sum("revenue").alias("revenue")]
-    arrivals = materialize(batch.rows.groupBy("invoice_date", "stock_code").agg(*sums))
+    purchases = batch.rows.withColumnsRenamed({"quantity": "units", "line_amount": "revenue"})
+    arrivals = materialize(purchases.groupBy("invoice_date", "stock_code").agg(*sums))
     if batch.is_new_to(sales):
         sales.append(arrivals, batch.receipt)
 

@@ -31,7 +31,12 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
+            # The tests are thousands of tiny queries, so start-up costs matter more than throughput.
             "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.codegen.useIdInClassName": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.shuffle.sort.bypassMergeThreshold": "1",
+            "spark.buffer.pageSize": "1m",
         },
     )
     session.sparkContext.setLogLevel("OFF")
