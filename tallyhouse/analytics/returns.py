@@ -12,6 +12,7 @@ from tallyhouse.functions.lines import (
     has_account,
     is_account_purchase,
     is_adjustment,
+    is_cancelled_invoice,
     is_goods_return,
     is_purchase,
     is_return,
@@ -28,6 +29,7 @@ from tallyhouse.operators.ordered import (
     running_sum,
 )
 from tallyhouse.operators.skew import HotGroups
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import materialize
 
 TIMELINE_KEY = ("customer_id", "stock_code")
@@ -55,12 +57,18 @@ def return_rates(lines: DataFrame) -> DataFrame:
 
 def _timelines(lines: DataFrame, is_event: Column) -> tuple[DataFrame, HotGroups]:
     """The numbered events of timelines with a return, and those timelines that are very long."""
-    hot = HotGroups.find(lines.where(is_event), TIMELINE_KEY)
-    with_a_return = lines.where(is_event & is_return()).select(*TIMELINE_KEY).distinct()
-    numbered = lines if "line_number" in lines.columns else number_lines(lines)
+    returned = lines.where(is_event & is_cancelled_invoice()).select(*TIMELINE_KEY)
+    hot, with_a_return, numbered = side_by_side(
+        lines.sparkSession,
+        [
+            lambda: HotGroups.find(lines.where(is_event), TIMELINE_KEY),
+            lambda: materialize(returned.distinct()),
+            lambda: lines if "line_number" in lines.columns else number_lines(lines),
+        ],
+    )
     events = numbered.where(is_event).withColumn("is_return", is_return())
     events = events.select(*TIMELINE_KEY, *_TIMELINE_ORDER, "quantity", "unit_price")
-    return hot.join(events, materialize(with_a_return), "left_semi"), hot
+    return hot.join(events, with_a_return, "left_semi"), hot
 
 
 def match_returns(lines: DataFrame) -> DataFrame:

@@ -92,7 +92,7 @@ def each_day(first: Column, last: Column) -> Column:
 def falls_on(moment: str, days: Iterable[date]) -> Column:
     """Whether a date or timestamp lies on one of `days`.
 
-    A Parquet scan cannot skip by the list of days, so a few ranges that cover them are given too.
+    The list of days cannot be pushed into a scan, so a few ranges that cover them are given too.
     """
     days = sorted(set(days))
     if not days:

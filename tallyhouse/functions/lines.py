@@ -56,6 +56,5 @@ def loaded_before(moment: datetime | None) -> Column:
     return F.lit(True) if moment is None else F.col("_loaded_at") < local_time(moment)
 
 
-def loaded_after(mark: datetime | None) -> Column:
-    """Lines that arrived strictly after `mark`; all lines if there is no mark yet."""
-    return F.lit(True) if mark is None else F.col("_loaded_at") > local_time(mark)
+def loaded_after(mark: datetime) -> Column:
+    return F.col("_loaded_at") > local_time(mark)

@@ -28,7 +28,9 @@ def cluster_customers(customers: DataFrame, clusters: int = 4, seed: int = 0) ->
         return customers.withColumns({"cluster_id": F.lit(1), "distance": F.lit(0.0)})
     point = _standard_coordinates(customers)
     points = customers.withColumn("features", array_to_vector(F.array(*point)))
-    assigned = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3).fit(points).transform(points)
+    # The default solver can fail when there are fewer distinct points than clusters.
+    learner = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-3, solver="row")
+    assigned = learner.fit(points).transform(points)
 
     means = assigned.groupBy("prediction").agg(F.array(*map(F.avg, point)).alias("mean")).collect()
     means.sort(key=lambda cluster: cluster.mean[::-1])

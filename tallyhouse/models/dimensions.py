@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of, each_day, iso_weekday, month_start
 from tallyhouse.functions.lines import GUEST_ID, has_account
-from tallyhouse.operators.skew import broadcast_if_small
+from tallyhouse.operators.skew import lookup_side
 from tallyhouse.sources.inputs import literal_rows
 
 CALENDAR_START, CALENDAR_END = STANDARD_CALENDAR = (date(2009, 1, 1), date(2012, 12, 31))
@@ -73,12 +73,12 @@ def _current_members(sightings: DataFrame, key: str, attribute: str) -> DataFram
 
 def with_product_type(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """Set `product_type` and `is_merchandise` by stock code: what is not listed is merchandise."""
-    listed = lookup.selectExpr("stock_code", "product_type as listed_type")
+    listed = lookup_side(lookup, "stock_code", F.min("product_type").alias("listed_type"))
     classes = {
         "product_type": F.coalesce("listed_type", F.lit(MERCHANDISE)),
         "is_merchandise": F.isnull("listed_type"),
     }
-    typed = rows.join(broadcast_if_small(listed), "stock_code", "left")
+    typed = rows.join(listed, "stock_code", "left")
     return typed.withColumns(classes).drop("listed_type")
 
 

@@ -88,7 +88,7 @@ def number_lines(lines: DataFrame, hot_invoices: HotGroups | None = None) -> Dat
 
 def line_fact(staged: DataFrame, lookup: DataFrame) -> DataFrame:
     """One row per physical invoice line: classified, with a signed amount and a line number."""
-    return number_lines(fact_lines(staged, lookup), HotGroups.find(staged, ["invoice_id"]))
+    return number_lines(fact_lines(staged, lookup))
 
 
 def invoice_parts(lines: DataFrame) -> DataFrame:
@@ -104,31 +104,32 @@ def invoice_fact(lines: DataFrame) -> DataFrame:
     Should its lines disagree on the buyer, customer and country come together from the line with
     the greatest pair, so an account wins over a guest and reruns agree.
     """
-    # Comparing text needs a sort and counting products a shuffle of nearly every line. Done apart,
-    # the sort sees about one row per invoice, and the shuffle carries two columns.
-    sums = lines.groupBy("invoice_id", "customer_id", "country").agg(
+    hot = HotGroups.find(lines, ["invoice_id"])
+    # A huge invoice is first summed per product, so that no set of products can grow large.
+    invoices = lines.groupBy("invoice_id", F.when(hot.is_hot(), F.col("stock_code"))).agg(
+        F.max(F.struct("customer_id", "country")).alias("buyer"),
         F.min("invoice_date").alias("invoice_date"),
         F.count("*").alias("lines"),
+        F.size(F.collect_set("stock_code")).cast("bigint").alias("products"),
         F.sum("quantity").alias("units"),
-        F.sum("line_amount").alias("net"),
+        money_sum("line_amount").alias("net"),
         money_sum("line_amount", F.col("is_merchandise")).alias("merchandise"),
     )
-    products = lines.groupBy("invoice_id").agg(F.count_distinct("stock_code").alias("products"))
-    buyer = F.max(F.struct("customer_id", "country"))
-    net, merchandise = money_sum("net"), money_sum("merchandise")
-    return (
-        sums.unionByName(products, allowMissingColumns=True)
-        .groupBy("invoice_id")
-        .agg(
-            buyer["customer_id"].alias("customer_id"),
-            buyer["country"].alias("country"),
+    if hot:
+        invoices = invoices.groupBy("invoice_id").agg(
+            F.max("buyer").alias("buyer"),
             F.min("invoice_date").alias("invoice_date"),
-            is_cancelled_invoice().alias("is_cancelled"),
-            whole_sum("lines").alias("line_count"),
-            whole_sum("products").alias("distinct_product_count"),
-            whole_sum("units").alias("total_quantity"),
-            merchandise.alias("merchandise_revenue"),
-            (net - merchandise).cast(MONEY).alias("non_merchandise_revenue"),
-            net.alias("net_revenue"),
+            *(F.sum(c).alias(c) for c in ("lines", "products", "units", "net", "merchandise")),
         )
+    return invoices.select(
+        "invoice_id",
+        "buyer.*",
+        "invoice_date",
+        is_cancelled_invoice().alias("is_cancelled"),
+        F.col("lines").alias("line_count"),
+        F.col("products").alias("distinct_product_count"),
+        F.col("units").alias("total_quantity"),
+        F.col("merchandise").cast(MONEY).alias("merchandise_revenue"),
+        F.expr("net - merchandise").cast(MONEY).alias("non_merchandise_revenue"),
+        F.col("net").cast(MONEY).alias("net_revenue"),
     )

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_GROUP_SETTING = "spark.tallyhouse.hotGroupRows"
@@ -49,11 +49,15 @@ class HotGroups:
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
+    def is_hot(self) -> Column:
+        if not self:
+            return F.lit(False)
+        keys = ", ".join(f"`{key}`" for key in self.keys)
+        return F.expr(f"xxhash64({keys}) in ({', '.join(map(str, self.hashes))})")
+
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary groups, and the rows of hot groups."""
-        keys = ", ".join(f"`{key}`" for key in self.keys)
-        is_hot = F.expr(f"xxhash64({keys}) in ({', '.join(map(str, self.hashes))})")
-        return rows.where(~is_hot), rows.where(is_hot)
+        return rows.where(~self.is_hot()), rows.where(self.is_hot())
 
     def join(self, rows: DataFrame, per_group: DataFrame, how: str = "inner") -> DataFrame:
         """Join `rows` to a frame with at most one row per key, leaving hot rows where they are.
@@ -84,9 +88,14 @@ def spread_width(stored: DataFrame) -> int:
     return min(max(by_size, spark.sparkContext.defaultParallelism), most)
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark `rows` for broadcast if their size allows; larger ones join by shuffle."""
-    return F.broadcast(rows) if _estimated_bytes(rows) <= max_bytes else rows
+def lookup_side(rows: DataFrame, key: str, *values: Column) -> DataFrame:
+    """One row per `key` with the aggregates `values`, marked for broadcast if the size allows.
+
+    Since the key is known to be unique, Spark leaves out a left join whose values go unused.
+    """
+    if _estimated_bytes(rows) > MAX_BROADCAST_BYTES:
+        return rows.groupBy(key).agg(*values)
+    return F.broadcast(rows.coalesce(1).groupBy(key).agg(*values))
 
 
 def skewed_join(

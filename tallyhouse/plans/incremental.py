@@ -7,14 +7,15 @@ sale is picked up like any other.
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import falls_on, year_month, year_month_of
 from tallyhouse.functions.lines import loaded_after
 from tallyhouse.models.dimensions import customer_dimension
-from tallyhouse.models.facts import LINE_KEY, LINE_ORDER, fact_lines, line_fact, number_lines
+from tallyhouse.models.facts import LINE_KEY, fact_lines, number_lines
 from tallyhouse.models.staging import stage
+from tallyhouse.operators.fingerprints import days_that_differ, row_hash
 from tallyhouse.operators.skew import HotGroups
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Table
@@ -38,17 +39,17 @@ def high_water_mark(fact: Table) -> datetime | None:
 
 
 def _next_batch(rows: DataFrame, mark: datetime | None) -> tuple[DataFrame, dict]:
-    """The rows loaded after `mark`, and the note of their latest load; no note if there are none."""
-    batch = rows.where(loaded_after(mark))
+    """The rows loaded after `mark`, sifted out once, and the note of their latest load, if any."""
+    batch = materialize(rows.where(loaded_after(mark))) if mark else rows
     latest = latest_load(batch)
     return batch, {"loaded_through": latest} if latest else {}
 
 
 def update_fact(fact: Table, staged: DataFrame, lookup: DataFrame) -> None:
     """Add to the stored fact the lines that were loaded since its last."""
-    batch, progress = _next_batch(staged, high_water_mark(fact))
+    batch, progress = _next_batch(fact_lines(staged, lookup), high_water_mark(fact))
     if progress or not fact.exists():
-        merge_lines(fact, fact_lines(batch, lookup), notes=progress)
+        merge_lines(fact, batch, notes=progress)
 
 
 def sync_fact(fact: Table, raw: Table, lookup: DataFrame) -> None:
@@ -58,7 +59,7 @@ def sync_fact(fact: Table, raw: Table, lookup: DataFrame) -> None:
     compared with the fact day by day, and the days that differ are taken over whole. All months are
     compared if the lookup has changed, or if another job has written the fact in between.
     """
-    (fingerprint,) = lookup.agg(F.sum(_row_hash("stock_code", "product_type"))).first()
+    (fingerprint,) = lookup.agg(F.sum(row_hash(lookup.columns))).first()
     then = fact.fresh_notes()
     now = {"raw_version": raw.version(), "lookup": str(fingerprint)}
     is_resumed = then.get("lookup") == now["lookup"]
@@ -66,29 +67,12 @@ def sync_fact(fact: Table, raw: Table, lookup: DataFrame) -> None:
     lines = fact_lines(stage(raw.read(months)), lookup)
     if not fact.folders():
         merge_lines(fact, lines, notes=now)
-    elif days := _days_that_differ(lines, fact.read(months)):
-        merge_lines(fact, lines.where(falls_on("invoice_ts", days)), days, now)
+    elif days := days_that_differ(lines, fact.read(months), "invoice_date", lines.columns):
+        merge_lines(fact, materialize(lines.where(falls_on("invoice_ts", days))), days, now)
     elif now != then:
         fact.note(now)
 
 
-def _row_hash(*columns: str) -> Column:
-    """A hash that can be summed over any number of rows."""
-    return F.xxhash64(*columns).cast("decimal(28,0)")
-
-
-def _days_that_differ(wanted: DataFrame, stored: DataFrame) -> list[date]:
-    """Compare sums of line hashes, which shuffles one row per day instead of every line."""
-    line_hash = _row_hash("invoice_id", *LINE_ORDER, "transaction_type", "is_merchandise")
-    balances = (
-        wanted.select("invoice_date", line_hash.alias("balance"))
-        .union(stored.select("invoice_date", -line_hash))
-        .groupBy("invoice_date")
-        .agg(F.sum("balance").alias("balance"))
-    )
-    return [day.invoice_date for day in balances.where("balance != 0").collect()]
-
-
 def merge_lines(
     fact: Table,
     new_lines: DataFrame,
@@ -98,23 +82,22 @@ def merge_lines(
     """Remove the stored lines of `cleared_days` and add `new_lines`, in one step.
 
     Each invoice that gains or loses a line is renumbered over all its lines, in whichever months
-    they lie. Only months that already hold such an invoice are rewritten.
+    they lie. Only months that already hold such an invoice are rewritten. `new_lines` is read three
+    times, so materialize it if it was filtered out of a large table.
     """
     if not fact.folders():
         fact.overwrite(number_lines(new_lines), notes)
         return
 
-    is_cleared = falls_on("invoice_ts", cleared_days)
+    is_cleared = falls_on("invoice_date", cleared_days)
     cleared = fact.read(map(year_month_of, cleared_days)).where(is_cleared)
     touched = materialize(
         new_lines.select("invoice_id").union(cleared.select("invoice_id")).distinct()
     )
-    whereabouts = fact.read().select("invoice_id", "invoice_date").distinct()
-    months = fact.months_of(whereabouts.join(touched, "invoice_id", "left_semi"))
+    months = fact.months_holding(touched)
 
     stored = fact.read(months).where(~is_cleared)
-    invoice_ids = stored.select("invoice_id").union(new_lines.select("invoice_id"))
-    hot_invoices = HotGroups.find(invoice_ids, ["invoice_id"])
+    hot_invoices = _hot_invoices(stored, new_lines)
     untouched = hot_invoices.join(stored, touched, "left_anti")
     reopened = hot_invoices.join(stored, touched, "left_semi").drop("line_number")
     renumbered = number_lines(reopened.unionByName(new_lines), hot_invoices)
@@ -127,11 +110,23 @@ def replace_by_key(fact: Table, staged: DataFrame, lookup: DataFrame) -> None:
     Right for sources that always send, and resend, whole invoices. A lone late line is numbered 1
     and displaces its invoice's first line, so use `update_fact` for any other source.
     """
-    batch, progress = _next_batch(staged, high_water_mark(fact))
+    batch, progress = _next_batch(fact_lines(staged, lookup), high_water_mark(fact))
     if not fact.exists():
-        fact.overwrite(line_fact(batch, lookup), progress)
+        fact.overwrite(number_lines(batch), progress)
     elif progress:
-        fact.upsert(materialize(line_fact(batch, lookup)), LINE_KEY, progress)
+        # The batch's keys are the numbers 1 to n of each invoice, so n stands for all of them.
+        sizes = materialize(batch.groupBy("invoice_id").agg(F.count("*").alias("new_lines")))
+        months = fact.months_holding(sizes.select("invoice_id"))
+        stored = fact.read(months)
+        hot_invoices = _hot_invoices(stored, batch)
+        kept = hot_invoices.join(stored, sizes, "left").where("line_number > nvl(new_lines, 0)")
+        lines = kept.drop("new_lines").unionByName(number_lines(batch, hot_invoices))
+        fact.replace_months(months, lines, progress)
+
+
+def _hot_invoices(stored: DataFrame, new_lines: DataFrame) -> HotGroups:
+    invoice_ids = stored.select("invoice_id").union(new_lines.select("invoice_id"))
+    return HotGroups.find(invoice_ids, ["invoice_id"])
 
 
 def update_dated_mart(
@@ -151,7 +146,8 @@ def update_dated_mart(
 
 def merge_customers(dimension: Table, staged: DataFrame) -> None:
     """Merge the lines loaded since the last run into the stored customer dimension."""
-    batch, progress = _next_batch(staged, _noted_mark(dimension))
+    sightings = staged.select("customer_id", "country", "invoice_ts", "_loaded_at")
+    batch, progress = _next_batch(sightings, _noted_mark(dimension))
     if not dimension.exists():
         dimension.overwrite(customer_dimension(batch), progress)
     elif progress:

@@ -10,7 +10,6 @@ from tallyhouse.functions.dates import falls_on, month_start
 from tallyhouse.functions.measures import money_sum
 from tallyhouse.loading.lookup import clean_draft
 from tallyhouse.loading.raw import read_days, reload_days
-from tallyhouse.loading.validation import accepted_lines
 from tallyhouse.models.catalog import CALENDAR, LINES, LOOKUP, MODELS, RAW
 from tallyhouse.models.dimensions import classify_products
 from tallyhouse.models.facts import classify
@@ -66,11 +65,11 @@ def repair_drift(warehouse: Warehouse, sheets: DataFrame) -> DataFrame:
     A day that still differs afterwards raises. `refresh_models` carries the repair to the marts.
     """
     raw = warehouse.table(RAW)
-    drift = materialize(drift_by_day(accepted_lines(sheets), raw.read()))
+    drift = materialize(drift_by_day(sheets, raw.read()))
     if days := [day for (day,) in drift.select("invoice_day").collect()]:
         reload_days(warehouse, sheets, days, next_run_time(raw.read()))
-        source = accepted_lines(sheets.where(falls_on("invoicedate", days)))
-        if example := drift_by_day(source, read_days(raw, days)).first():
+        reloaded = sheets.where(falls_on("invoicedate", days))
+        if example := drift_by_day(reloaded, read_days(raw, days)).first():
             raise DataQualityError(f"{example.invoice_day} still differs from the sheets")
     return drift
 

@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import day_of
+from tallyhouse.functions.dates import day_of, falls_on
 from tallyhouse.functions.lines import is_purchase, is_return, is_sale, signed_amount
 from tallyhouse.functions.measures import MONEY, money_sum, whole_sum
 from tallyhouse.functions.text import is_product_number
+from tallyhouse.loading.validation import accepted_lines
 from tallyhouse.models.facts import number_lines
+from tallyhouse.operators.fingerprints import days_that_differ
 from tallyhouse.operators.ranking import percentile_of, value_histogram
 from tallyhouse.operators.skew import HotGroups
 from tallyhouse.schemas import SOURCE_COLUMNS
@@ -31,11 +33,16 @@ def _copies_on_each_side(left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
-def drift_by_day(source: DataFrame, raw: DataFrame) -> DataFrame:
-    """The days on which the raw table and its source differ, line by line and copy by copy."""
+def drift_by_day(sheets: DataFrame, raw: DataFrame) -> DataFrame:
+    """The days on which the raw table and the sheets differ, line by line and copy by copy.
+
+    Only the lines of days whose fingerprints differ are shuffled for the exact comparison.
+    """
+    days = days_that_differ(accepted_lines(sheets), raw, "invoice_date", SOURCE_COLUMNS)
+    source = accepted_lines(sheets.where(falls_on("invoicedate", days)))
     shortfall = F.col("left") - F.col("right")
     return (
-        _copies_on_each_side(source, raw)
+        _copies_on_each_side(source, raw.where(falls_on("invoice_date", days)))
         .groupBy("invoice_day")
         .agg(
             whole_sum("left").alias("source_rows"),

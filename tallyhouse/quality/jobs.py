@@ -150,8 +150,7 @@ def baseline_monthly_compare(
 
 def source_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which the raw table no longer mirrors the sheets and needs a reload."""
-    source = accepted_lines(read_sheets(spark, data_dir))
-    return audits.drift_by_day(source, read_input(spark, data_dir, RAW))
+    return audits.drift_by_day(read_sheets(spark, data_dir), read_input(spark, data_dir, RAW))
 
 
 def repeated_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ small record then says which folders make up the table. Readers see the table wh
 new, months that a change does not touch are not written, and nothing is ever deleted.
 """
 
+import math
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
@@ -22,6 +23,7 @@ MONTH_COLUMN = "year_month"
 NO_MONTH = 0
 # A month that appends have split into this many folders is merged by the next write.
 MAX_FOLDERS_PER_MONTH = 16
+_CORES_FOR_DAILY_FILES = 128
 
 
 class MissingTableError(LookupError):
@@ -82,6 +84,13 @@ class Table:
             return [NO_MONTH]
         return [month for (month,) in rows.select(self._month()).distinct().collect()]
 
+    def months_holding(self, keys: DataFrame) -> list[int]:
+        """The months of the stored rows that match a row of `keys` on all of its columns."""
+        if not self.month_of:
+            return [NO_MONTH]
+        stored = self.read().select(*dict.fromkeys([*keys.columns, self.month_of])).distinct()
+        return self.months_of(stored.join(keys, keys.columns, "left_semi"))
+
     def read(self, months: Iterable[int] | None = None) -> DataFrame:
         """The table as it is now, or only `months` of it; other months are not even listed."""
         state = self._record.read()
@@ -148,7 +157,7 @@ class Table:
     def upsert(self, rows: DataFrame, keys: Sequence[str], notes: Mapping | None = None) -> None:
         """Delete the stored rows whose key occurs in `rows`, then insert `rows`.
 
-        Only months that can hold such a key are rewritten. `rows` is evaluated more than once, so
+        Only months that hold such a key are rewritten. `rows` is evaluated more than once, so
         pass a materialized frame unless it is cheap.
         """
         if not self.exists():
@@ -156,10 +165,7 @@ class Table:
             return
         keys = list(keys)
         incoming = rows.select(*keys)
-        key_fixes_month = self.month_of in keys
-        months = self.months_of(
-            incoming if key_fixes_month else self.read().join(incoming, keys, "left_semi")
-        )
+        months = self.months_holding(incoming)
         kept = self.read(months).join(incoming, keys, "left_anti")
         self.replace_months(months, kept.unionByName(rows), notes)
 
@@ -178,15 +184,21 @@ class Table:
     def _month(self) -> Column:
         return F.coalesce(year_month(self.month_of), F.lit(NO_MONTH)).alias(MONTH_COLUMN)
 
+    def _stretch(self) -> Column:
+        """The days of a month that share files: single days on a cluster, more on a few cores."""
+        days = math.ceil(_CORES_FOR_DAILY_FILES / self.spark.sparkContext.defaultParallelism)
+        return F.expr(f"(day({self.month_of}) - 1) div {days}")
+
     def _write(self, rows: DataFrame) -> dict[int, list[str]]:
         folder = f"data/{uuid.uuid4().hex}"
-        partitions = []
+        order = {f"_order_{index}": F.expr(key) for index, key in enumerate(self.order_by)}
+        partitions = [MONTH_COLUMN] if self.month_of else []
         if self.month_of:
-            # Unlike repartition, rebalance splits a busy month over as many tasks as it needs.
-            partitions = [MONTH_COLUMN]
-            rows = rows.select("*", self._month()).hint("rebalance", MONTH_COLUMN)
-        if self.order_by:
-            rows = rows.sortWithinPartitions(*partitions, *map(F.expr, self.order_by))
+            # Unlike repartition, rebalance splits a busy stretch over as many tasks as it needs.
+            rows = rows.withColumns({MONTH_COLUMN: self._month(), "_stretch": self._stretch()})
+            rows = rows.hint("rebalance", MONTH_COLUMN, "_stretch").drop("_stretch")
+        if order:
+            rows = rows.withColumns(order).sortWithinPartitions(*partitions, *order).drop(*order)
         rows.write.partitionBy(*partitions).parquet(f"{self.path}/{folder}")
         return self._folders_under(folder)
 

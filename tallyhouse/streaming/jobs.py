@@ -18,13 +18,13 @@ from tallyhouse.streaming.source import backlog_stream
 CATCH_UP_BATCHES = 3
 
 
-def _input_stream(warehouse: Warehouse, data_dir: str, name: str, arrival: str) -> DataFrame:
+def _input_stream(warehouse: Warehouse, data_dir: str, name: str) -> DataFrame:
     path, schema = input_path(data_dir, name), INPUT_SCHEMAS[name]
-    return backlog_stream(warehouse, path, schema, arrival, CATCH_UP_BATCHES)
+    return backlog_stream(warehouse, path, schema, CATCH_UP_BATCHES)
 
 
 def _arriving(warehouse: Warehouse, data_dir: str) -> StarSchema:
-    raw = _input_stream(warehouse, data_dir, RAW, "_loaded_at")
+    raw = _input_stream(warehouse, data_dir, RAW)
     return StarSchema(raw, read_input(warehouse.spark, data_dir, LOOKUP))
 
 
@@ -33,7 +33,7 @@ def stream_load_exports(
 ) -> DataFrame:
     """Load exports as they arrive, each line once; return what became of each file's lines."""
     warehouse = Warehouse(spark, warehouse_dir)
-    deliveries = _input_stream(warehouse, data_dir, "export_lines", "exported_at")
+    deliveries = _input_stream(warehouse, data_dir, "export_lines")
     drain(models.export_loader(deliveries, warehouse))
     return file_outcomes(warehouse)
 

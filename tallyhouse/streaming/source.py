@@ -1,6 +1,7 @@
 """Parquet tables as streams."""
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,31 +17,26 @@ def landing_stream(
     return reader.parquet(folder)
 
 
-def backlog_stream(
-    warehouse: Warehouse, path: str, schema: str, arrival: str, batches: int
-) -> DataFrame:
+def backlog_stream(warehouse: Warehouse, path: str, schema: str, batches: int) -> DataFrame:
     """An existing table as a stream that catches up in about `batches` steps.
 
     A folder is streamed where it lies. Spark cannot stream a single file, or stop halfway through
-    one, so such a table is first split by its `arrival` time into the warehouse, once.
+    one, so such a table is first cut into consecutive files in the warehouse, once.
     """
     spark = warehouse.spark
     if not Folder(spark, path).is_folder():
-        path = _split_once(warehouse, path, schema, arrival, batches)
+        path = _split_once(warehouse, path, schema, batches)
     files = len(spark.read.schema(schema).parquet(path).inputFiles())
     return landing_stream(spark, path, schema, max(1, math.ceil(files / batches)))
 
 
-def _split_once(warehouse: Warehouse, path: str, schema: str, arrival: str, batches: int) -> str:
-    spark = warehouse.spark
-    landed = warehouse.table(f"landing/{path.rsplit('/', 1)[-1]}")
-    is_new = not landed.exists()
-    if is_new:
-        rows = spark.read.schema(schema).parquet(path)
-        files = batches * rows.rdd.getNumPartitions()
-        landed.overwrite(rows.repartitionByRange(files, arrival, *rows.columns))
-    ((name,),) = landed.folders().values()
-    folder = Folder(spark, f"{landed.path}/{name}")
-    if is_new:
-        folder.date_in_name_order()
-    return folder.path
+def _split_once(warehouse: Warehouse, path: str, schema: str, batches: int) -> str:
+    spark, name = warehouse.spark, f"landing/{path.rsplit('/', 1)[-1]}"
+    record = warehouse.record(name)
+    if not record.read():
+        rows, folder = spark.read.schema(schema).parquet(path), f"{name}/{uuid.uuid4().hex}"
+        rows_per_file = math.ceil(rows.count() / (batches * rows.rdd.getNumPartitions()))
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{warehouse.root}/{folder}")
+        Folder(spark, f"{warehouse.root}/{folder}").date_in_name_order()
+        record.write({"folder": folder})
+    return f"{warehouse.root}/{record.read()['folder']}"

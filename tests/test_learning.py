@@ -200,9 +200,10 @@ def test_clusters_are_settled_and_tighter_than_the_segments(spark, largest_sampl
     assert sum(own**2) <= sum(own_and_least_distances(rows.rfm_segment)[0] ** 2)
 
 
-def test_equal_customers_form_one_cluster(spark):
-    base = rfm_base(models_of(spark, [line(customer=number) for number in range(3)]).lines)
-    assert rows_of(cluster_customers(base), "cluster_id", "distance") == [(1, 0)] * 3
+@pytest.mark.parametrize("count", [0, 1, 3])
+def test_equal_customers_form_one_cluster(spark, count):
+    base = rfm_base(models_of(spark, [line(customer=number) for number in range(count)]).lines)
+    assert rows_of(cluster_customers(base), "cluster_id", "distance") == [(1, 0)] * count
 
 
 def test_codes_withheld_from_the_lookup_are_suggested_back(spark, larger_sample_dir):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import ordered
 from tallyhouse.operators.intervals import merge_intervals
 from tallyhouse.operators.ranking import percentile_of, value_histogram, with_tiles
-from tallyhouse.operators.skew import HotGroups, broadcast_if_small, skewed_join
+from tallyhouse.operators.skew import HotGroups, lookup_side, skewed_join
 from tallyhouse.sources.inputs import literal_rows
 from tests.builders import plan_of, rows_of
 from tests.comparison import assert_same_rows
@@ -79,7 +79,7 @@ def test_a_skewed_join_equals_the_plain_one(spark_at_scale, lopsided, how):
 
 def test_only_a_side_of_checked_size_is_broadcast(spark_at_scale):
     def plan(rows):
-        side = broadcast_if_small(spark_at_scale.range(rows))
+        side = lookup_side(spark_at_scale.range(rows), "id", F.count("*"))
         return plan_of(spark_at_scale.range(10**12).join(side, "id"))
 
     assert "Broadcast" in plan(100)

@@ -33,6 +33,10 @@ def test_a_revenue_mart_neither_sorts_nor_copies_lines_nor_reads_descriptions(mo
     assert not re.search("Sort|Expand|Window|description|customer_id", plan)
 
 
+def test_a_question_that_needs_no_class_skips_the_lookup(models):
+    assert not re.search("Join|stock_code", plan_of(models.lines.select("line_amount")))
+
+
 def test_the_high_water_mark_reaches_the_scan(models):
     new_lines = models.lines.where(loaded_after(datetime(2011, 11, 1)))
     assert "GreaterThan(_loaded_at,2011-11-01" in plan_of(new_lines)
