@@ -72,6 +72,14 @@ def _freshness(warehouse: Warehouse, _: argparse.Namespace) -> bool:
     return True
 
 
+def _drop(warehouse: Warehouse, args: argparse.Namespace) -> bool:
+    """Drop a table if it exists, and list the folders that it no longer needs."""
+    table = warehouse.table(args.table)
+    table.drop_if_exists()
+    print(*table.unused_folders(), sep="\n")
+    return True
+
+
 def _sql(warehouse: Warehouse, args: argparse.Namespace) -> bool:
     """Show the first rows of a Spark SQL query over the stored models."""
     register_views(warehouse)
@@ -122,6 +130,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     command("refresh", _refresh)
     command("test", _test)
     command("freshness", _freshness)
+    command("drop", _drop).add_argument("table")
     command("sql", _sql).add_argument("query")
     run = command("run", _run)
     run.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs below")

@@ -122,6 +122,9 @@ def _forecast(weeks: DataFrame, series: Sequence[str]) -> DataFrame:
         "short_median": median(5),
         "naive": value_in(origin),
     }
+    season = F.element_at("seasons", F.col("ahead"))
+    seasonal = {f"seasonal_{name}": F.col(name) * season for name in ("long_mean", "long_median")}
+    signals = [*seasonal, *levels]
     recent = F.transform(F.sequence(origin, origin + _LEVEL_WEEKS - 1), value_in)
     seasons_by_origin = F.map_from_arrays(F.lit(origins), F.lit(seasons))
     examples = materialize(
@@ -136,14 +139,8 @@ def _forecast(weeks: DataFrame, series: Sequence[str]) -> DataFrame:
         .withColumn("recent", recent.cast("array<double>"))
         .withColumns(levels)
         .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(WEEKS_AHEAD))))
-        .select(
-            *series,
-            "origin",
-            "ahead",
-            *levels,
-            (F.col("long_median") * F.element_at("seasons", F.col("ahead"))).alias("seasonal"),
-            value_in(origin - F.col("ahead")).alias("actual"),
-        )
+        .withColumns({**seasonal, "actual": value_in(origin - F.col("ahead"))})
+        .select(*series, "origin", "ahead", *signals, "actual")
     )
-    forecast = fit_blend(examples.where(origin > 0), [*levels, "seasonal"], "actual")
+    forecast = fit_blend(examples.where(origin > 0), signals, "actual")
     return examples.where(origin == 0).withColumn("forecast", forecast)

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.lines import signed_amount
 from tallyhouse.functions.measures import money_sum
 from tallyhouse.models.catalog import RAW
+from tallyhouse.operators.skew import skewed_join
 from tallyhouse.schemas import RAW_COLUMNS
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.export_format import LOADED, REJECTED, SKIPPED, parse_export_lines
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -58,11 +60,14 @@ def file_outcomes(warehouse: Warehouse) -> DataFrame:
 
 def _enter_new_lines(ledger: Table, deliveries: DataFrame) -> None:
     lines = deliveries.withColumnRenamed("exported_at", "_loaded_at")
-    # A file keeps its export time when it is delivered again, so one month holds all its lines.
-    months = ledger.months_of(lines)
+    # A line keeps its export time when it is delivered again, so only that month can know it.
+    files = materialize(lines.select("file_name", "_loaded_at").distinct())
+    months = ledger.months_of(files)
     lines = lines.dropDuplicates(LINE_KEY)
     if ledger.exists():
-        lines = lines.join(ledger.read(months), LINE_KEY, "left_anti")
+        names = files.select("file_name").distinct()
+        known = skewed_join(ledger.read(months), names, ["file_name"], "left_semi")
+        lines = lines.join(known, LINE_KEY, "left_anti")
     number = ledger.notes().get("export_load", 0) + 1
     entries = parse_export_lines(lines).withColumns(
         {

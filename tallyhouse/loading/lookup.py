@@ -12,32 +12,38 @@ from tallyhouse.sources.csv_files import read_csv
 from tallyhouse.sources.inputs import literal_rows
 from tallyhouse.sources.warehouse import Warehouse
 
-# Booking codes common in giftware invoices, by type: a first lookup for those who have none.
+# Booking codes of giftware invoices and their types: a first lookup for those who have none.
 STARTER_CODES = {
-    "postage": ("POST", "DOT", "C2", "C3"),
-    "fee": ("BANK CHARGES", "AMAZONFEE"),
-    "adjustment": ("D", "ADJUST", "ADJUST2", "B"),
-    "charity": ("CRUK",),
-    "voucher": (
-        "GIFT",
-        "GIFT_0001_10",
-        "GIFT_0001_20",
-        "GIFT_0001_30",
-        "GIFT_0001_40",
-        "GIFT_0001_50",
-        "GIFT_0001_60",
-        "GIFT_0001_70",
-        "GIFT_0001_80",
-        "GIFT_0001_90",
-    ),
-    "test": ("TEST001", "TEST002"),
-    "other": ("M", "S"),
+    "POST": "postage",
+    "DOT": "postage",
+    "C2": "postage",
+    "C3": "postage",
+    "M": "other",
+    "D": "adjustment",
+    "S": "other",
+    "BANK CHARGES": "fee",
+    "AMAZONFEE": "fee",
+    "ADJUST": "adjustment",
+    "ADJUST2": "adjustment",
+    "B": "adjustment",
+    "CRUK": "charity",
+    "GIFT": "voucher",
+    "GIFT_0001_10": "voucher",
+    "GIFT_0001_20": "voucher",
+    "GIFT_0001_30": "voucher",
+    "GIFT_0001_40": "voucher",
+    "GIFT_0001_50": "voucher",
+    "GIFT_0001_60": "voucher",
+    "GIFT_0001_70": "voucher",
+    "GIFT_0001_80": "voucher",
+    "GIFT_0001_90": "voucher",
+    "TEST001": "test",
+    "TEST002": "test",
 }
 
 
 def starter_lookup(spark: SparkSession) -> DataFrame:
-    rows = [(code, kind) for kind, codes in STARTER_CODES.items() for code in codes]
-    return literal_rows(spark, rows, INPUT_SCHEMAS[LOOKUP])
+    return literal_rows(spark, STARTER_CODES.items(), INPUT_SCHEMAS[LOOKUP])
 
 
 def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:

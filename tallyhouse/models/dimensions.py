@@ -73,12 +73,13 @@ def _current_members(sightings: DataFrame, key: str, attribute: str) -> DataFram
 
 def with_product_type(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """Set `product_type` and `is_merchandise` by stock code: what is not listed is merchandise."""
-    listed = lookup_side(lookup, "stock_code", F.min("product_type").alias("listed_type"))
+    # A tested lookup has one type per code. Unlike `min`, this picks it without a sort.
+    listed_type = F.array_min(F.collect_set("product_type")).alias("listed_type")
     classes = {
         "product_type": F.coalesce("listed_type", F.lit(MERCHANDISE)),
         "is_merchandise": F.isnull("listed_type"),
     }
-    typed = rows.join(listed, "stock_code", "left")
+    typed = rows.join(lookup_side(lookup, "stock_code", listed_type), "stock_code", "left")
     return typed.withColumns(classes).drop("listed_type")
 
 

@@ -81,7 +81,7 @@ def _estimated_bytes(rows: DataFrame) -> int:
 
 
 def spread_width(stored: DataFrame) -> int:
-    """Task count for a step that multiplies the `stored` rows, and that Spark would size too low."""
+    """Task count for a step that multiplies the `stored` rows, which Spark would set too low."""
     spark = stored.sparkSession
     by_size = _estimated_bytes(stored) // _BYTES_PER_SPREAD_TASK
     most = int(spark.conf.get("spark.sql.shuffle.partitions"))

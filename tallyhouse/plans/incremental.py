@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import falls_on, year_month, year_month_of
 from tallyhouse.functions.lines import loaded_after
 from tallyhouse.models.dimensions import customer_dimension
-from tallyhouse.models.facts import LINE_KEY, fact_lines, number_lines
+from tallyhouse.models.facts import fact_lines, number_lines
 from tallyhouse.models.staging import stage
 from tallyhouse.operators.fingerprints import days_that_differ, row_hash
 from tallyhouse.operators.skew import HotGroups

@@ -1,32 +1,25 @@
 """Test and audit reports over a folder of input tables.
 
-Jobs that take a `warehouse_dir` test stored models; the others derive them from the inputs.
+Given a `warehouse_dir`, a test reads the models stored there, and derives only the others.
 """
 
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.lines import loaded_before
 from tallyhouse.loading.validation import accepted_lines
-from tallyhouse.models.catalog import (
-    CALENDAR,
-    LINES,
-    LOOKUP,
-    MODELS,
-    RAW,
-    STAGING,
-    StarSchema,
-    read_lines,
-)
-from tallyhouse.models.dimensions import date_dimension
-from tallyhouse.models.stored import StoredSchema
+from tallyhouse.models.catalog import LINES, LOOKUP, MODELS, RAW, StarSchema, read_lines
+from tallyhouse.models.dimensions import CALENDAR_START
+from tallyhouse.models.stored import StoredSchema, stored_models
 from tallyhouse.quality import audits, baseline
 from tallyhouse.quality.checks import (
     AcceptedValues,
+    Check,
     NotNull,
     Relationship,
     RevenueSplit,
@@ -37,6 +30,7 @@ from tallyhouse.quality.checks import (
 )
 from tallyhouse.quality.freshness import freshness
 from tallyhouse.quality.suite import LINES_MATCH_RAW, STANDARD_CHECKS, checks_of_kind
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.sheets import SHEET_NAMES, read_sheets
@@ -47,40 +41,55 @@ DEFAULT_DIMENSIONS_BUILT_AT = datetime(2011, 7, 1)
 DEFAULT_FACT_BUILT_AT = datetime(2011, 11, 1)
 
 
-def _models_and_inputs(spark: SparkSession, data_dir: str) -> StarSchema:
+def _tables_to_test(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> StarSchema:
     tables = StarSchema.over(spark, data_dir)
-    for name in (*SHEET_NAMES, "stock_code_draft"):
-        tables[name] = read_input(spark, data_dir, name)
+    if warehouse_dir:
+        tables.update(stored_models(Warehouse(spark, warehouse_dir)))
     return tables
 
 
+def _report_on_all_layers(
+    kind: type[Check], spark: SparkSession, data_dir: str, warehouse_dir: str | None
+) -> DataFrame:
+    checks, tables = checks_of_kind(kind), _tables_to_test(spark, data_dir, warehouse_dir)
+    for name in {check.table for check in checks} - {RAW, *MODELS}:
+        tables[name] = read_input(spark, data_dir, name)
+    reports = side_by_side(spark, [partial(check.report, tables) for check in checks])
+    return reduce(DataFrame.unionByName, reports)
+
+
 def _as_built_at(current: StarSchema, built_at: datetime) -> StarSchema:
-    return StarSchema(current[RAW].where(loaded_before(built_at)), current[LOOKUP])
+    calendar = CALENDAR_START, built_at.date() - timedelta(days=1)
+    return StarSchema(current[RAW].where(loaded_before(built_at)), current[LOOKUP], calendar)
 
 
-def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_not_null(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Nulls in the required columns of every layer, the sheets and the draft lookup."""
-    return combined_report(checks_of_kind(NotNull), _models_and_inputs(spark, data_dir))
+    return _report_on_all_layers(NotNull, spark, data_dir, warehouse_dir)
 
 
-def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_unique(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Whether every table keeps its grain, for single keys and column combinations."""
-    return combined_report(checks_of_kind(Unique), _models_and_inputs(spark, data_dir))
+    return _report_on_all_layers(Unique, spark, data_dir, warehouse_dir)
 
 
-def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_accepted_values(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Each product type and customer segment in use, and whether it is an allowed one."""
-    return combined_report(checks_of_kind(AcceptedValues), _models_and_inputs(spark, data_dir))
+    return _report_on_all_layers(AcceptedValues, spark, data_dir, warehouse_dir)
 
 
 def dq_relationships(
-    spark: SparkSession, data_dir: str, stale_since: datetime = DEFAULT_DIMENSIONS_BUILT_AT
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    stale_since: datetime = DEFAULT_DIMENSIONS_BUILT_AT,
 ) -> DataFrame:
     """Fact lines missing from the current dimensions, and from those built at `stale_since`."""
-    current = StarSchema.over(spark, data_dir)
+    current = _tables_to_test(spark, data_dir, warehouse_dir)
     stale = _as_built_at(current, stale_since)
-    stale[CALENDAR] = date_dimension(spark, last_day=stale_since.date() - timedelta(days=1))
-    stale[LINES] = current[LINES] = current.lines
+    stale[LINES] = current.setdefault(LINES, current.lines)
 
     def report(state: str, tables: StarSchema) -> DataFrame:
         findings = combined_report(checks_of_kind(Relationship), tables)
@@ -90,11 +99,14 @@ def dq_relationships(
 
 
 def dq_reconcile_totals(
-    spark: SparkSession, data_dir: str, stale_since: datetime = DEFAULT_FACT_BUILT_AT
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    stale_since: datetime = DEFAULT_FACT_BUILT_AT,
 ) -> DataFrame:
     """Revenue tied out from layer to layer, and how far a fact built at `stale_since` lags."""
-    current = StarSchema.over(spark, data_dir)
-    current[LINES] = current.lines
+    current = _tables_to_test(spark, data_dir, warehouse_dir)
+    current.setdefault(LINES, current.lines)
     lagging = {RAW: current[RAW], LINES: _as_built_at(current, stale_since).lines}
     lag = replace(LINES_MATCH_RAW, label="stale_lines_vs_raw").report(lagging)
     return combined_report(checks_of_kind(TotalsAgree), current).unionByName(lag)
@@ -134,7 +146,10 @@ def source_freshness(
 
 
 def baseline_monthly_compare(
-    spark: SparkSession, data_dir: str, baseline_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    baseline_path: str | None = None,
 ) -> DataFrame:
     """Monthly net revenue against a baseline file, by default one taken now from the sheets."""
     months = None
@@ -143,7 +158,7 @@ def baseline_monthly_compare(
         source = accepted_lines(read_sheets(spark, data_dir))
         months = baseline.write_baseline(source, baseline_path)
     return baseline.compare_with_baseline(
-        StarSchema.over(spark, data_dir)["mart_revenue_monthly"],
+        _tables_to_test(spark, data_dir, warehouse_dir)["mart_revenue_monthly"],
         baseline.read_baseline(spark, baseline_path, months),
     )
 

@@ -27,6 +27,9 @@ class Folder:
     def is_folder(self) -> bool:
         return self._fs.getFileStatus(self._root).isDirectory()
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
     def names(self) -> list[str]:
         """The visible entries, sorted; none if the folder is missing."""
         if not self._fs.exists(self._root):
@@ -81,10 +84,14 @@ class Record:
 
     def latest(self) -> tuple[int, dict]:
         """The current version and content; (0, {}) if nothing was ever written."""
-        names = self._folder.names()
-        if not names:
-            return 0, {}
-        return int(names[-1].removesuffix(".json")), json.loads(self._folder.read_text(names[-1]))
+        # The numbers have no gaps, so a search spares a long-lived table the listing of them all.
+        version, step = 0, 1
+        while step:
+            if self._folder.has(_file_name(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        return version, self.read(version) if version else {}
 
     def read(self, version: int | None = None) -> dict:
         """The content now, or as it was at an earlier `version`."""

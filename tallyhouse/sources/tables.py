@@ -10,6 +10,7 @@ import math
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,23 @@ class MissingTableError(LookupError):
     """The table was never written, or was dropped."""
 
 
+class _Version(NamedTuple):
+    number: int
+    schema: StructType | None
+    """None while the table is missing."""
+    folders: dict[int, list[str]]
+    notes: dict
+    fresh_notes: dict
+
+    @classmethod
+    def parse(cls, number: int, content: Mapping) -> "_Version":
+        if not content:
+            return cls(number, None, {}, {}, {})
+        schema = StructType.fromJson(content["schema"])
+        folders = {int(month): names for month, names in content["folders"].items()}
+        return cls(number, schema, folders, content["notes"], content["fresh_notes"])
+
+
 class Table:
     """A stored table, optionally split by the month of `month_of` and sorted by `order_by`.
 
@@ -51,26 +69,26 @@ class Table:
         self._record = Record(spark, f"{path}/versions")
 
     def exists(self) -> bool:
-        return bool(self._record.read())
+        return self._current().schema is not None
+
+    def version(self) -> int:
+        """A number that rises with every change."""
+        return self._current().number
 
     def notes(self) -> dict:
-        return self._record.read().get("notes", {})
+        return self._current().notes
 
     def fresh_notes(self) -> dict:
         """The notes of the latest write alone, which no other job's write can have outdated."""
-        return self._record.read().get("fresh_notes", {})
+        return self._current().fresh_notes
 
     def folders(self) -> dict[int, list[str]]:
         """The Parquet folders of each stored month, relative to the table's path."""
-        return _folders_in(self._record.read())
-
-    def version(self) -> int:
-        """A number that rises with every change."""
-        return self._record.latest()[0]
+        return self._current().folders
 
     def months_changed_since(self, version: int) -> list[int]:
         """The months that were written or emptied after `version`."""
-        then, now = _folders_in(self._record.read(version)), self.folders()
+        then, now = _Version.parse(version, self._record.read(version)).folders, self.folders()
         return sorted(month for month in then | now if then.get(month) != now.get(month))
 
     def months_between(self, first_day: date, last_day: date) -> list[int]:
@@ -93,54 +111,50 @@ class Table:
 
     def read(self, months: Iterable[int] | None = None) -> DataFrame:
         """The table as it is now, or only `months` of it; other months are not even listed."""
-        state = self._record.read()
-        if not state:
+        now = self._current()
+        if now.schema is None:
             raise MissingTableError(self.path)
-        schema, folders = StructType.fromJson(state["schema"]), _folders_in(state)
-        wanted = sorted(folders if months is None else folders.keys() & set(months))
-        paths = [f"{self.path}/{folder}" for month in wanted for folder in folders[month]]
+        wanted = sorted(now.folders if months is None else now.folders.keys() & set(months))
+        paths = [f"{self.path}/{folder}" for month in wanted for folder in now.folders[month]]
         if not paths:
-            blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in now.schema]
             return self.spark.range(0).select(*blanks).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(now.schema).parquet(*paths)
 
     def create_if_missing(self, schema: StructType | str) -> None:
-        version, state = self._record.latest()
-        if not state:
+        old = self._current()
+        if old.schema is None:
             schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._publish(version, state, schema, folders={}, notes=None)
+            self._publish(old, schema, folders={}, notes=None)
 
     def drop_if_exists(self) -> None:
         """Make the table missing. Its files become `unused_folders`."""
-        version, state = self._record.latest()
-        if state:
-            self._record.write({}, after_version=version)
+        old = self._current()
+        if old.schema is not None:
+            self._record.write({}, after_version=old.number)
 
     def note(self, notes: Mapping) -> None:
         """Publish `notes` without changing any row."""
-        version, state = self._record.latest()
-        self._publish(version, state, StructType.fromJson(state["schema"]), state["folders"], notes)
+        old = self._current()
+        self._publish(old, old.schema, old.folders, notes)
 
     def overwrite(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Replace all rows and columns."""
-        version, state = self._record.latest()
-        self._publish(version, state, rows.schema, self._write(rows), notes)
+        self._publish(self._current(), rows.schema, self._write(rows), notes)
 
     def replace_months(
         self, months: Iterable[int], rows: DataFrame, notes: Mapping | None = None
     ) -> None:
         """Empty `months`, then add `rows`, which may also lie in other months."""
-        version, state = self._record.latest()
-        folders, emptied = _folders_in(state), set(months)
-        schema = StructType.fromJson(state["schema"]) if state else rows.schema
+        old = self._current()
+        schema, kept = old.schema or rows.schema, old.folders.keys() - set(months)
         rows = _in_column_order(rows, schema)
-        crowded = {m for m in folders.keys() - emptied if len(folders[m]) >= MAX_FOLDERS_PER_MONTH}
-        if crowded:
+        if crowded := {month for month in kept if len(old.folders[month]) >= MAX_FOLDERS_PER_MONTH}:
             rows = rows.unionByName(self.read(crowded))
-        folders = {month: folders[month] for month in folders.keys() - emptied - crowded}
+        folders = {month: old.folders[month] for month in kept - crowded}
         for month, written in self._write(rows).items():
             folders[month] = folders.get(month, []) + written
-        self._publish(version, state, schema, folders, notes)
+        self._publish(old, schema, folders, notes)
 
     def replace_where(
         self, is_old: Column, months: Iterable[int], rows: DataFrame, notes: Mapping | None = None
@@ -157,22 +171,21 @@ class Table:
     def upsert(self, rows: DataFrame, keys: Sequence[str], notes: Mapping | None = None) -> None:
         """Delete the stored rows whose key occurs in `rows`, then insert `rows`.
 
-        Only months that hold such a key are rewritten. `rows` is evaluated more than once, so
-        pass a materialized frame unless it is cheap.
+        Only months that hold such a key are rewritten. `rows` is evaluated more than once, so pass
+        a materialized frame unless it is cheap.
         """
         if not self.exists():
             self.append(rows, notes)
             return
-        keys = list(keys)
         incoming = rows.select(*keys)
         months = self.months_holding(incoming)
-        kept = self.read(months).join(incoming, keys, "left_anti")
+        kept = self.read(months).join(incoming, list(keys), "left_anti")
         self.replace_months(months, kept.unionByName(rows), notes)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped writes, for a retention job to remove.
 
-        They are safe to remove once no job that started before the last change is still running.
+        Ask while nothing writes to the table, and let readers of earlier versions finish first.
         """
         used = {folder for folders in self.folders().values() for folder in folders}
         unused = []
@@ -181,8 +194,11 @@ class Table:
             unused += sorted(written - used) if written & used else [f"data/{name}"]
         return [f"{self.path}/{folder}" for folder in unused]
 
+    def _current(self) -> _Version:
+        return _Version.parse(*self._record.latest())
+
     def _month(self) -> Column:
-        return F.coalesce(year_month(self.month_of), F.lit(NO_MONTH)).alias(MONTH_COLUMN)
+        return F.coalesce(year_month(self.month_of), F.lit(NO_MONTH))
 
     def _stretch(self) -> Column:
         """The days of a month that share files: single days on a cluster, more on a few cores."""
@@ -210,20 +226,16 @@ class Table:
         return {int(name.removeprefix(prefix)): [f"{folder}/{name}"] for name in names}
 
     def _publish(
-        self, version: int, old: Mapping, schema: StructType, folders: Mapping, notes: Mapping | None
+        self, old: _Version, schema: StructType, folders: Mapping, notes: Mapping | None
     ) -> None:
         fresh_notes = dict(notes or {})
-        state = {
+        content = {
             "schema": schema.jsonValue(),
             "folders": folders,
-            "notes": old.get("notes", {}) | fresh_notes,
+            "notes": old.notes | fresh_notes,
             "fresh_notes": fresh_notes,
         }
-        self._record.write(state, after_version=version)
-
-
-def _folders_in(state: Mapping) -> dict[int, list[str]]:
-    return {int(month): folders for month, folders in state.get("folders", {}).items()}
+        self._record.write(content, after_version=old.number)
 
 
 def _in_column_order(rows: DataFrame, schema: StructType) -> DataFrame:

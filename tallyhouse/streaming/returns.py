@@ -29,7 +29,7 @@ def return_cover_writer(lines: DataFrame, warehouse: Warehouse) -> DataStreamWri
 
 
 def apply_to_return_cover(warehouse: Warehouse, batch: Batch) -> None:
-    """Log the batch's purchases, then judge its returns and the earlier ones that it bears on."""
+    """Log the batch's purchases, then check its returns and the earlier ones that it bears on."""
     verdicts = warehouse.table(RETURN_COVER, month_of="return_ts")
     bought = warehouse.table("purchase_log", month_of="invoice_ts")
     if not batch.is_new_to(verdicts):
@@ -48,12 +48,13 @@ def apply_to_return_cover(warehouse: Warehouse, batch: Batch) -> None:
         returns = materialize(returns.unionByName(_reopened(verdicts.read(), returns, purchases)))
     days = [day for (day,) in returns.select(day_of("return_ts")).distinct().collect()]
     covering = {month for day in days for month in months_from(day - COVER_PERIOD, day)}
-    judged = _judge(returns, bought.read(covering))
+    checked = _with_cover(returns, bought.read(covering))
 
     months = {year_month_of(day) for day in days}
     if verdicts.exists():
-        judged = judged.unionByName(verdicts.read(months).join(returns, _RETURN_KEY, "left_anti"))
-    verdicts.replace_months(months, judged, batch.receipt)
+        settled = verdicts.read(months).join(returns, _RETURN_KEY, "left_anti")
+        checked = checked.unionByName(settled)
+    verdicts.replace_months(months, checked, batch.receipt)
 
 
 def _reopened(stored: DataFrame, returns: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def _reopened(stored: DataFrame, returns: DataFrame, purchases: DataFrame) -> Da
     )
 
 
-def _judge(return_lines: DataFrame, purchases: DataFrame) -> DataFrame:
+def _with_cover(return_lines: DataFrame, purchases: DataFrame) -> DataFrame:
     """Units bought in a period are the running total at its end less that at its start.
 
     So each return adds two rows to its timeline instead of being paired with every purchase. At

@@ -23,6 +23,13 @@ settings.register_profile(
 settings.load_profile("spark")
 
 
+def pytest_collection_modifyitems(items):
+    """Start the job comparisons first and wait for them last, so they run beside other tests."""
+    background = [item for item in items if "comparisons" in item.fixturenames]
+    others = [item for item in items if item not in background]
+    items[:] = background[:1] + others + background[1:]
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = start_session(
@@ -31,12 +38,12 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
-            # The tests are thousands of tiny queries, so start-up costs matter more than throughput.
-            "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.sql.codegen.useIdInClassName": "false",
+            # The tests are thousands of tiny queries, so start-up matters more than throughput.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.shuffle.sort.bypassMergeThreshold": "1",
             "spark.buffer.pageSize": "1m",
+            "spark.default.parallelism": "3",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -90,14 +97,14 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture
-def stop_before(monkeypatch):
+def stop_before(monkeypatch, tmp_path):
     """Arrange one stop, just before the `nth` publication of the table or record `name`."""
 
     def arrange(name, nth=1):
         write, writes = Record.write, []
 
         def write_or_stop(record, *args, **kwargs):
-            if f"/{name}/" in f"{record.path}/":
+            if record.path.startswith(str(tmp_path)) and f"/{name}/" in f"{record.path}/":
                 writes.append(record.path)
                 if len(writes) == nth:
                     raise Stopped(name)

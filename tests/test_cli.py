@@ -27,13 +27,15 @@ def test_load_build_reload_refresh_and_test(run, warehouse, tmp_path, capsys):
     warehouse.store("dim_products", warehouse.read("dim_products").where("is_merchandise"))
     assert run("test") == 1
     failures = warehouse.read("test_results").where("not passed")
-    assert rows_of(failures) == [("fct_invoice_lines", "stock_code found in dim_products", 1, False)]
+    assert rows_of(failures, "demand", "failing_rows") == [("stock_code found in dim_products", 1)]
 
 
 def test_a_job_keeps_its_tables_and_its_result_in_the_warehouse(run, warehouse, sample_dir):
     assert run("run", "dq_suite", sample_dir) == 0
     assert set(values_of(warehouse.read("results/dq_suite"), "failing_rows")) == {0}
     assert warehouse.held("mart_customer_rfm")
+    assert [run("drop", "mart_customer_rfm"), run("drop", "mart_customer_rfm")] == [0, 0]
+    assert not warehouse.held("mart_customer_rfm")
 
 
 @pytest.mark.parametrize(

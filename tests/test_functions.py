@@ -75,7 +75,8 @@ def test_sums_over_nothing_are_zero(spark):
 
 
 def test_a_ratio_needs_a_positive_whole(spark):
-    assert evaluate(spark, ratio(F.lit(1), "x"), [4, 0, -4, None], "int") == [0.25, None, None, None]
+    found = evaluate(spark, ratio(F.lit(1), "x"), [4, 0, -4, None], "int")
+    assert found == [0.25, None, None, None]
 
 
 def test_tolerance_is_one_cent_and_never_covers_null(spark):

@@ -1,115 +1,67 @@
 """Every job whose result can be stated exactly, against that statement run by DuckDB.
 
-Each runs on the sample tables, and on the odd ones with the plans that it would use at scale.
+Each runs on the sample tables, on empty ones, and on odd ones with the plans it would use at scale.
 """
 
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tallyhouse.analytics import jobs as analytics
 from tallyhouse.crosscheck import statement
-from tallyhouse.loading import jobs as loading
-from tallyhouse.models import jobs as models
-from tallyhouse.plans import jobs as plans
-from tallyhouse.quality import jobs as quality
-from tallyhouse.streaming import jobs as streaming
+from tallyhouse.jobs import JOBS
 from tests.comparison import assert_same_table, run_sql
 
-NAMED_AFTER_THE_JOB = [
-    loading.load_backfill,
-    loading.load_one_date,
-    loading.load_request_replay,
-    loading.load_validation_report,
-    loading.load_csv_exports,
-    loading.load_stock_code_lookup,
-    models.stg_invoices,
-    models.dim_products,
-    models.dim_customers,
-    models.fct_invoice_lines,
-    models.fct_invoices,
-    models.mart_revenue_daily,
-    models.mart_revenue_monthly,
-    models.mart_revenue_by_country,
-    models.mart_daily_transaction_detail,
-    models.mart_customer_rfm,
-    plans.warehouse_build,
-    plans.warehouse_build_retry,
-    plans.warehouse_from_sheets,
-    plans.warehouse_daily_refresh,
-    plans.source_drift_repair,
-    plans.lookup_change_refresh,
-    plans.fct_invoice_lines_keyed_replace,
-    quality.dq_not_null,
-    quality.dq_unique,
-    quality.dq_accepted_values,
-    quality.dq_relationships,
-    quality.dq_reconcile_totals,
-    quality.dq_revenue_split,
-    quality.source_freshness,
-    quality.baseline_monthly_compare,
-    quality.source_drift_by_day,
-    quality.repeated_lines_report,
-    quality.invoice_consistency_audit,
-    quality.unlisted_special_codes,
-    quality.price_outlier_lines,
-    analytics.fact_date_range_report,
-    analytics.revenue_by_dimensions,
-    analytics.revenue_restatements,
-    analytics.revenue_anomaly_days,
-    analytics.revenue_cube,
-    analytics.revenue_calendar_trend,
-    analytics.country_revenue_growth,
-    analytics.revenue_price_volume_bridge,
-    analytics.trading_hours_profile,
-    analytics.invoice_value_distribution,
-    analytics.top_products_by_country,
-    analytics.product_abc_classes,
-    analytics.product_price_history,
-    analytics.product_price_elasticity,
-    analytics.recoded_product_groups,
-    analytics.product_return_rates,
-    analytics.return_to_purchase_match,
-    analytics.return_fifo_allocation,
-    analytics.customer_country_history,
-    analytics.customer_cohort_retention,
-    analytics.customer_lifecycle_monthly,
-    analytics.customer_reorder_gaps,
-    analytics.rolling_active_customers,
-    analytics.rfm_segment_product_mix,
-    analytics.rfm_segment_migration,
-    analytics.basket_pair_rules,
-    analytics.frequent_product_sets,
-    analytics.product_families,
-    analytics.product_centrality,
-]
-STATEMENTS = {job: job.__name__ for job in NAMED_AFTER_THE_JOB} | {
-    models.dim_date: "covering_calendar",
-    plans.fct_invoice_lines_incremental: "fct_invoice_lines",
-    plans.dim_customers_merge: "dim_customers",
-    streaming.stream_load_exports: "export_file_outcomes",
-    streaming.stream_fact_upsert: "fct_invoice_lines",
-    streaming.stream_revenue_daily: "mart_revenue_daily",
-    streaming.stream_dim_products: "dim_products",
-    streaming.stream_customer_rfm_base: "customer_rfm_base",
-    streaming.stream_load_monitor: "load_log",
-    streaming.stream_return_cover: "return_cover",
-    streaming.stream_order_sessions: "order_sessions",
-    streaming.stream_trending_products: "trending_products",
+# These must run on all the tables; other tests hold them to their error bounds or baselines.
+WITHOUT_STATEMENT = {
+    "approx_best_sellers",
+    "approx_distinct_rollup",
+    "approx_line_amount_quantiles",
+    "approx_rfm_scores",
+    "customer_repurchase_model",
+    "customer_rfm_clusters",
+    "customer_value_forecast",
+    "daily_revenue_forecast",
+    "dq_suite",
+    "invoice_audit_sample",
+    "product_demand_forecast",
+    "product_recommendations",
+    "return_risk_model",
+    "similar_customers",
+    "stock_code_type_suggestions",
+}
+STATEMENTS = {job: job for job in JOBS if job not in WITHOUT_STATEMENT} | {
+    "dim_date": "covering_calendar",
+    "fct_invoice_lines_incremental": "fct_invoice_lines",
+    "dim_customers_merge": "dim_customers",
+    "stream_load_exports": "export_file_outcomes",
+    "stream_fact_upsert": "fct_invoice_lines",
+    "stream_revenue_daily": "mart_revenue_daily",
+    "stream_dim_products": "dim_products",
+    "stream_customer_rfm_base": "customer_rfm_base",
+    "stream_load_monitor": "load_log",
+    "stream_return_cover": "return_cover",
+    "stream_order_sessions": "order_sessions",
+    "stream_trending_products": "trending_products",
+}
+SETUPS = {
+    "sample": ("spark", "sample_dir"),
+    "empty": ("spark", "empty_dir"),
+    "odd": ("spark_at_scale", "odd_dir"),
 }
-SETUPS = {"sample": ("spark", "sample_dir"), "odd": ("spark_at_scale", "odd_dir")}
 
 
 def compare(job, session, data_dir):
-    actual = job(session, data_dir).toArrow()
-    assert_same_table(actual, run_sql(data_dir, statement(STATEMENTS[job])))
+    actual = JOBS[job](session, data_dir).toArrow()
+    if job in STATEMENTS:
+        assert_same_table(actual, run_sql(data_dir, statement(STATEMENTS[job])))
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="session")
 def comparisons(request):
     """The selected comparisons, started several at a time: small tables leave most cores idle."""
-    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
-    pool = ThreadPoolExecutor(max_workers=5)
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [item.callspec.params for item in selected]
+    pool = ThreadPoolExecutor(max_workers=3)
     yield {
         (case["job"], case["tables"]): pool.submit(
             compare, case["job"], *map(request.getfixturevalue, SETUPS[case["tables"]])
@@ -119,7 +71,7 @@ def comparisons(request):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", JOBS)
 @pytest.mark.parametrize("tables", SETUPS)
 def test_job_matches_its_statement(comparisons, tables, job):
     comparisons[job, tables].result()

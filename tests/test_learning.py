@@ -208,10 +208,11 @@ def test_equal_customers_form_one_cluster(spark, count):
 
 def test_codes_withheld_from_the_lookup_are_suggested_back(spark, larger_sample_dir):
     models = StarSchema.over(spark, larger_sample_dir)
-    listed = dict(rows_of(models["dim_products"].where("not is_merchandise"), "stock_code", "product_type"))
+    listed = dict(rows_of(models[LOOKUP].join(models[STAGING], "stock_code", "left_semi")))
     withheld = sorted(listed)[::3]
     lookup = models[LOOKUP].where(~F.col("stock_code").isin(withheld))
-    suggested = dict(rows_of(suggest_types(models[STAGING], lookup), "stock_code", "suggested_type"))
+    suggestions = suggest_types(models[STAGING], lookup)
+    suggested = dict(rows_of(suggestions, "stock_code", "suggested_type"))
 
     assert np.mean([suggested[code] != "merchandise" for code in withheld]) >= 0.7
     assert np.mean([suggested[code] == listed[code] for code in withheld]) >= 0.4

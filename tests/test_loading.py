@@ -58,7 +58,8 @@ def test_a_row_gets_the_first_verdict_that_applies(spark):
 
 def test_a_csv_sheet_may_use_the_workbook_headers(spark, tmp_path):
     path = tmp_path / "sheet.csv"
-    path.write_text(f'{HEADER_LINE}\n1, a ,"TWO\nLINES, ""Q""",2,2011-01-10 10:00:00,1.5,,Norvale\n')
+    record = '1, a ,"TWO\nLINES, ""Q""",2,2011-01-10 10:00:00,1.5,,Norvale'
+    path.write_text(f"{HEADER_LINE}\n{record}\n")
     expected = sheet_row("1", " a ", 2, 1.5, customer=None, description='TWO\nLINES, "Q"')
     assert rows_of(read_sheet(spark, str(path))) == [expected]
 
@@ -135,7 +136,7 @@ def test_export_lines_that_break_any_rule_are_rejected_whole(spark):
     faults = {
         "MUG": ['"MUG', 'M"UG', '"MUG"S', ' "MUG"', "M,UG"],
         ",2,": [",+2,", ", 2,", ",2.0,", ",٢,", ",,", f",{'1' * 19},"],
-        "2011-12-11 09:00:00": ["2011-02-29 09:00:00", "2011-12-11 24:00:00", "2011-12-11T09:00:00"],
+        "2011-12-11 09": ["2011-02-29 09", "2011-12-11 24", "2011-12-11T09", "2011-12-11 9"],
         "1.25": ["1.", ".5", "1e2", "NaN", "12345678"],
         ",7,": [",-7,", ",7.5,", ",7.00,"],
         ",Norvale": ["", ",", ',""', ",Norvale,"],
@@ -157,7 +158,8 @@ def test_export_text_survives_a_round_trip(spark, descriptions):
 
 @pytest.mark.parametrize("stop_at", [exports.LEDGER, RAW])
 def test_each_export_line_is_loaded_once(spark, warehouse, stop_before, stop_at):
-    file = [("a.csv", n, text, RUN_TIME) for n, text in enumerate([SOUND_LINE, "1,", SOUND_LINE], 1)]
+    texts = [SOUND_LINE, "1,", SOUND_LINE]
+    file = [("a.csv", number, text, RUN_TIME) for number, text in enumerate(texts, start=1)]
     stop_before(stop_at)
     with pytest.raises(Stopped):
         exports.load_exports(warehouse, literal_rows(spark, file[:2], EXPORT_LINES))

@@ -107,7 +107,8 @@ def test_the_eight_revenue_measures(spark):
         (date(2011, 1, 10), 17, 9, 8, 16, -8, 3, 1, -5),
         (date(2011, 1, 11), 1, 0, 1, 1, 0, 1, 0, 0),
     ]
-    assert rows_of(models["mart_revenue_monthly"]) == [(date(2011, 1, 1), 18, 9, 9, 17, -8, 3, 1, -5)]
+    january = (date(2011, 1, 1), 18, 9, 9, 17, -8, 3, 1, -5)
+    assert rows_of(models["mart_revenue_monthly"]) == [january]
 
 
 def test_recency_counts_returns_and_runs_to_the_last_guest_line(spark):

@@ -74,7 +74,8 @@ def test_a_large_group_of_copies_is_numbered_in_several_tasks(spark_at_scale):
 def test_a_skewed_join_equals_the_plain_one(spark_at_scale, lopsided, how):
     partners = [("hot", 1), ("k1", 2), (None, 3), ("unused", 4)]
     per_key = literal_rows(spark_at_scale, partners, "key string, extra int")
-    assert_same_rows(skewed_join(lopsided, per_key, ["key"], how), lopsided.join(per_key, "key", how))
+    plain = lopsided.join(per_key, "key", how)
+    assert_same_rows(skewed_join(lopsided, per_key, ["key"], how), plain)
 
 
 def test_only_a_side_of_checked_size_is_broadcast(spark_at_scale):
@@ -130,6 +131,7 @@ def test_intervals_merge_across_gaps_up_to_the_limit(spark_at_scale):
         else:
             runs.append((key, start, end, 1))
 
-    rows = literal_rows(spark_at_scale, spans, "key string, first timestamp_ntz, last timestamp_ntz")
+    schema = "key string, first timestamp_ntz, last timestamp_ntz"
+    rows = literal_rows(spark_at_scale, spans, schema)
     merged = merge_intervals(rows, HotGroups.find(rows, ["key"]), "first", "last", gap)
     assert rows_of(merged.groupBy(*rows.columns).count()) == runs

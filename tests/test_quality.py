@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.models.catalog import LINES, RAW
-from tallyhouse.quality import baseline
+from tallyhouse.quality import baseline, jobs
+from tallyhouse.quality.audits import drift_by_day
 from tallyhouse.quality.checks import (
     AcceptedValues,
     DataQualityError,
@@ -21,7 +22,7 @@ from tallyhouse.quality.checks import (
 from tallyhouse.quality.freshness import freshness
 from tallyhouse.quality.suite import LINES_MATCH_RAW
 from tallyhouse.sources.inputs import literal_rows
-from tests.builders import at, line, models_of, raw_of, rows_of, values_of
+from tests.builders import at, line, models_of, raw_of, rows_of, sheet_row, sheets_of, values_of
 
 NOT_NULL = NotNull("child", ("id", "kind"))
 UNIQUE = Unique("child", ("id",))
@@ -79,6 +80,25 @@ def test_revenue_split(spark, error, passed):
     assert values_of(report, "passed") == [passed]
 
 
+def test_the_jobs_find_defects_in_a_stored_warehouse(spark, warehouse, odd_dir):
+    fact = models_of(spark, [line(code="NOWHERE")])[LINES]
+    warehouse.store(LINES, fact.union(fact))
+
+    def failures(job, column):
+        return values_of(job(spark, odd_dir, warehouse.root).where("not passed"), column)
+
+    assert LINES in failures(jobs.dq_unique, "table_name")
+    assert "current" in failures(jobs.dq_relationships, "dimension_state")
+    assert "lines_vs_raw" in failures(jobs.dq_reconcile_totals, "check_name")
+
+
+def test_drift_sees_a_lost_copy_and_a_change_that_leaves_the_totals_alone(spark):
+    days = [f"2011-01-0{day}" for day in (1, 2, 2, 3)]
+    raw = [line(when=days[0]), line(when=days[1]), line(when=days[3], description=None)]
+    drift = drift_by_day(sheets_of(spark, [sheet_row(when=d) for d in days]), raw_of(spark, raw))
+    assert rows_of(drift) == [(date(2011, 1, 2), 2, 1, 1, 0, 1), (date(2011, 1, 3), 1, 1, 1, 1, 0)]
+
+
 def test_freshness_warns_only_after_36_whole_hours(spark_at_scale):
     loaded = at("2012-03-10 12:00")
     ages = [-1.5, 129_600.9, 129_601]

@@ -51,7 +51,8 @@ def test_a_date_range_reads_only_its_months_from_files_in_date_order(models, war
     warehouse.store(LINES, models[LINES])
     report = date_range_report(warehouse.table(LINES), date(2010, 12, 31), date(2011, 1, 1))
     assert "GreaterThanOrEqual(invoice_date,2010-12-31)" in plan_of(report)
-    assert {re.search(r"=(\d{6})/", name)[1] for name in report.inputFiles()} == {"201012", "201101"}
+    months = {re.search(r"=(\d{6})/", name)[1] for name in report.inputFiles()}
+    assert months == {"201012", "201101"}
     for name in report.inputFiles():
         keys = pq.read_table(name, columns=["invoice_date", "invoice_id", "line_number"])
         assert keys == keys.sort_by([(column, "ascending") for column in keys.column_names])

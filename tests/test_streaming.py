@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.models.catalog import RAW
 from tallyhouse.schemas import INPUT_SCHEMAS
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import jobs, models, returns, sessions, trending
@@ -72,8 +73,8 @@ def versions_in(warehouse: Warehouse) -> set[Path]:
     ],
 )
 def test_a_batch_replayed_after_it_was_applied_writes_nothing(spark, warehouse, apply):
-    takes_raw = apply is sessions.apply_to_sessions
-    batch = Batch("test", 0, raw_of(spark, [line()]) if takes_raw else models_of(spark, [line()]).lines)
+    arrived = models_of(spark, [line()])
+    batch = Batch("test", 0, arrived[RAW] if apply is sessions.apply_to_sessions else arrived.lines)
     apply(warehouse, batch)
     written = versions_in(warehouse)
     apply(warehouse, batch)

@@ -91,6 +91,14 @@ def test_creating_and_dropping_can_be_repeated(table):
     assert (table.read().columns, table.read().count()) == (["id", "day"], 0)
 
 
+def test_a_record_finds_its_latest_version_however_many_there_are(spark, tmp_path):
+    record = Record(spark, str(tmp_path))
+    assert record.latest() == (0, {})
+    for version in range(1, 20):
+        record.write({"n": version})
+        assert record.latest() == (version, {"n": version})
+
+
 def test_the_second_of_two_writers_fails(spark, tmp_path):
     record = Record(spark, str(tmp_path))
     record.write({"writer": 1}, after_version=0)
