@@ -18,7 +18,9 @@ from tallyhouse.functions.lines import (
 )
 from tallyhouse.functions.measures import MONEY, money_sum, prorate, ratio, whole_sum
 from tallyhouse.models.dimensions import STANDARD_CALENDAR, with_product_type
+from tallyhouse.operators.ordered import accumulate, running_sum
 from tallyhouse.operators.ranking import percentile_of, value_histogram
+from tallyhouse.operators.skew import HotGroups
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Table
 
@@ -53,12 +55,16 @@ def by_dimensions(wide_lines: DataFrame) -> DataFrame:
 
 def restatements(raw: DataFrame) -> DataFrame:
     """Each load that changed a month after it closed, on the second day of the next month."""
-    so_far = Window.partitionBy("invoice_month").orderBy("_loaded_at")
-    net_after = F.sum("net_change").over(so_far).cast(MONEY)
+    loads = materialize(
+        raw.groupBy(month_start("invoice_date").alias("invoice_month"), "_loaded_at").agg(
+            F.count("*").alias("late_lines"), money_sum(signed_amount()).alias("net_change")
+        )
+    )
+    busy_months = HotGroups.find(loads, ["invoice_month"])
+    net_after = F.col("so_far").cast(MONEY)
     closing_day = F.date_add(F.add_months("invoice_month", 1), 1)
     return (
-        raw.groupBy(month_start("invoice_date").alias("invoice_month"), "_loaded_at")
-        .agg(F.count("*").alias("late_lines"), money_sum(signed_amount()).alias("net_change"))
+        accumulate(loads, busy_months, ["_loaded_at"], so_far=running_sum(F.col("net_change")))
         .select(
             "invoice_month",
             "_loaded_at",

@@ -78,8 +78,9 @@ def iso_weekday(day: Column | str) -> Column:
 
 def whole_seconds(moment: str) -> Column:
     """Drop the fraction of a second; `date_trunc` would take a detour through the session zone."""
-    fraction = F.extract(F.lit("second"), F.col(moment)) % 1
-    return F.col(moment) - F.make_dt_interval(secs=fraction)
+    seconds = F.extract(F.lit("second"), F.col(moment))
+    cut = F.col(moment) - F.make_dt_interval(secs=seconds % 1)
+    return F.when(seconds == F.second(moment), F.col(moment)).otherwise(cut)
 
 
 def each_day(first: Column, last: Column) -> Column:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,11 +35,22 @@ def read_sheet(spark: SparkSession, path: str) -> DataFrame:
     types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(SHEET)}
     if missing := [name for name in types if name not in names]:
         raise MissingColumnsError(f"{path} lacks the columns {', '.join(missing)}")
+    if is_csv:
+        types["customer_id"] = "string"
     declared = ", ".join(
         f"`{header}` {types.get(name, 'string')}" for header, name in zip(headers, names)
     )
     rows = read_csv(spark, path, declared) if is_csv else spark.read.schema(declared).parquet(path)
-    return rows.toDF(*names).select(*types)
+    rows = rows.toDF(*names).select(*types)
+    return rows.withColumn("customer_id", _customer_number()) if is_csv else rows
+
+
+def _customer_number() -> Column:
+    """A column with empty cells is often exported as floats, so `7.0` is customer 7 too."""
+    text = F.col("customer_id")
+    number = F.regexp_replace(text, r"\.0\z", "").try_cast("bigint")
+    unreadable = F.raise_error(F.concat(F.lit("not a customer id: "), text))
+    return F.coalesce(number, F.when(text != "", unreadable))
 
 
 def stack_sheets(sheets: Mapping[str, DataFrame]) -> DataFrame:

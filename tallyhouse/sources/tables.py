@@ -24,7 +24,7 @@ MONTH_COLUMN = "year_month"
 NO_MONTH = 0
 # A month that appends have split into this many folders is merged by the next write.
 MAX_FOLDERS_PER_MONTH = 16
-_CORES_FOR_DAILY_FILES = 128
+_CORES_FOR_DAILY_FILES = 96
 
 
 class MissingTableError(LookupError):
@@ -207,14 +207,13 @@ class Table:
 
     def _write(self, rows: DataFrame) -> dict[int, list[str]]:
         folder = f"data/{uuid.uuid4().hex}"
-        order = {f"_order_{index}": F.expr(key) for index, key in enumerate(self.order_by)}
         partitions = [MONTH_COLUMN] if self.month_of else []
         if self.month_of:
             # Unlike repartition, rebalance splits a busy stretch over as many tasks as it needs.
             rows = rows.withColumns({MONTH_COLUMN: self._month(), "_stretch": self._stretch()})
             rows = rows.hint("rebalance", MONTH_COLUMN, "_stretch").drop("_stretch")
-        if order:
-            rows = rows.withColumns(order).sortWithinPartitions(*partitions, *order).drop(*order)
+        if self.order_by:
+            rows = _sorted_within_tasks(rows, [*partitions, *self.order_by])
         rows.write.partitionBy(*partitions).parquet(f"{self.path}/{folder}")
         return self._folders_under(folder)
 
@@ -238,6 +237,12 @@ class Table:
         self._record.write(content, after_version=old.number)
 
 
+def _sorted_within_tasks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A key that is an expression is computed once per row, instead of once per comparison."""
+    computed = {key: F.expr(key) for key in keys if key not in rows.columns}
+    return rows.withColumns(computed).sortWithinPartitions(*keys).drop(*computed)
+
+
 def _in_column_order(rows: DataFrame, schema: StructType) -> DataFrame:
     """`rows` with the table's column order; other names or types would make it unreadable."""
     expected = {field.name: field.dataType.simpleString() for field in schema}

@@ -64,6 +64,17 @@ def test_a_csv_sheet_may_use_the_workbook_headers(spark, tmp_path):
     assert rows_of(read_sheet(spark, str(path))) == [expected]
 
 
+def test_a_csv_sheet_may_write_customers_as_whole_floats_only(spark, tmp_path):
+    def customers(cell):
+        path = tmp_path / f"{cell}.csv"
+        path.write_text(f"{HEADER_LINE}\n{SOUND_LINE.replace(',7,', f',{cell},')}\n")
+        return values_of(read_sheet(spark, str(path)), "customer_id")
+
+    assert customers("70.0") == customers("70") == [70]
+    with pytest.raises(Exception, match="not a customer id: 7.5"):
+        customers("7.5")
+
+
 def test_a_sheet_that_lacks_a_column_is_refused(spark, tmp_path):
     path = str(tmp_path / "sheet")
     sheets_of(spark, [sheet_row()]).drop("price").write.parquet(path)
