@@ -12,7 +12,7 @@ from tallyhouse.schemas import INPUT_SCHEMAS
 from tallyhouse.sources.inputs import input_path, read_input
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import loads, models, returns, sessions, trending
-from tallyhouse.streaming.sink import drain
+from tallyhouse.streaming.sink import drain, drain_with_small_state
 from tallyhouse.streaming.source import backlog_stream
 
 CATCH_UP_BATCHES = 3
@@ -62,7 +62,8 @@ def stream_dim_products(
     """The product dimension, kept current so that late lines never undo newer descriptions."""
     warehouse = Warehouse(spark, warehouse_dir)
     arriving = _arriving(warehouse, data_dir)
-    drain(models.product_writer(arriving[STAGING], arriving[LOOKUP], warehouse))
+    writer = models.product_writer(arriving[STAGING], arriving[LOOKUP], warehouse)
+    drain_with_small_state(spark, writer)
     return warehouse.read("dim_products")
 
 
@@ -80,7 +81,8 @@ def stream_load_monitor(
 ) -> DataFrame:
     """Each load's size and lateness, and whether the source had gone stale before it."""
     warehouse = Warehouse(spark, warehouse_dir)
-    drain(loads.load_log_writer(_arriving(warehouse, data_dir)[RAW], warehouse))
+    writer = loads.load_log_writer(_arriving(warehouse, data_dir)[RAW], warehouse)
+    drain_with_small_state(spark, writer)
     return warehouse.read(loads.LOAD_LOG)
 
 

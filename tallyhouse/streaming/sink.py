@@ -2,14 +2,18 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.sources.scratch import passing_scratch
 from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -51,3 +55,18 @@ def into_warehouse(
 def drain(writer: DataStreamWriter) -> None:
     """Work off, batch by batch, everything that has arrived so far, and then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def drain_with_small_state(spark: SparkSession, writer: DataStreamWriter) -> None:
+    """`drain` with at most one state store per core, instead of one per shuffle partition.
+
+    A stream copies the session's settings when it starts, so they are changed for that moment only.
+    """
+    with _starting:
+        usual = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, min(int(usual), spark.sparkContext.defaultParallelism))
+        try:
+            query = writer.trigger(availableNow=True).start()
+        finally:
+            spark.conf.set(_PARTITIONS, usual)
+    query.awaitTermination()
