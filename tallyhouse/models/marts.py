@@ -19,7 +19,7 @@ def invoice_subtotals(lines: DataFrame, grain: str) -> DataFrame:
     return lines.groupBy(grain, "invoice_id").agg(
         net.alias("net"),
         F.when(is_cancelled, net).alias("returned"),
-        F.sum(F.when(F.col("is_merchandise"), F.col("line_amount"))).alias("merchandise"),
+        F.expr("sum(line_amount) filter (where not is_merchandise)").alias("non_merchandise"),
         F.sum(F.when(is_adjustment(), F.col("quantity"))).alias("adjusted_units"),
         F.lit(1).alias("invoices"),
         is_cancelled.cast("int").alias("cancelled_invoices"),
@@ -28,13 +28,13 @@ def invoice_subtotals(lines: DataFrame, grain: str) -> DataFrame:
 
 def revenue_measures(subtotals: DataFrame, grain: str) -> DataFrame:
     """The eight revenue measures per value of `grain`; cancelled revenue is shown as positive."""
-    net, returned, merchandise = map(money_sum, ("net", "returned", "merchandise"))
+    net, returned, non_merchandise = map(money_sum, ("net", "returned", "non_merchandise"))
     return subtotals.groupBy(grain).agg(
         (net - returned).cast(MONEY).alias("gross_revenue"),
         (-returned).alias("cancelled_revenue"),
         net.alias("net_revenue"),
-        merchandise.alias("merchandise_revenue"),
-        (net - merchandise).cast(MONEY).alias("non_merchandise_revenue"),
+        (net - non_merchandise).cast(MONEY).alias("merchandise_revenue"),
+        non_merchandise.alias("non_merchandise_revenue"),
         whole_sum("invoices").alias("total_invoice_count"),
         whole_sum("cancelled_invoices").alias("cancelled_invoice_count"),
         whole_sum("adjusted_units").alias("adjustment_quantity"),
