@@ -64,6 +64,13 @@ def _sightings(staged: DataFrame, key: str, attribute: str) -> DataFrame:
     return staged.groupBy(key, attribute).agg(*activity_span())
 
 
+def monthly_sightings(staged: DataFrame, key: str, attribute: str) -> DataFrame:
+    """Each month's first and last line per `key` and `attribute`: all that a dimension needs."""
+    months = staged.groupBy(key, attribute, month_start("invoice_ts")).agg(*activity_span())
+    ends = F.array_distinct(F.array("first_invoice_ts", "last_invoice_ts"))
+    return months.select(key, attribute, F.explode(ends).alias("invoice_ts"))
+
+
 def _current_members(sightings: DataFrame, key: str, attribute: str) -> DataFrame:
     return sightings.groupBy(key).agg(
         latest_known(attribute, "last_invoice_ts"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import falls_on, year_month, year_month_of
 from tallyhouse.functions.lines import loaded_after
 from tallyhouse.models.dimensions import customer_dimension
-from tallyhouse.models.facts import fact_lines, number_lines
+from tallyhouse.models.facts import fact_lines, invoice_fact, number_lines
 from tallyhouse.models.staging import stage
 from tallyhouse.operators.fingerprints import days_that_differ, row_hash
 from tallyhouse.operators.skew import HotGroups
@@ -129,19 +129,37 @@ def _hot_invoices(stored: DataFrame, new_lines: DataFrame) -> HotGroups:
     return HotGroups.find(invoice_ids, ["invoice_id"])
 
 
-def update_dated_mart(
-    mart: Table, period: str, derive: Callable[[DataFrame], DataFrame], fact: Table
+def update_by_month(
+    target: Table, period: str, derive: Callable[[DataFrame], DataFrame], source: Table
 ) -> None:
-    """Derive anew only those months of a mart in which the fact changed since the last update.
+    """Derive anew only those months of `target` in which `source` changed since the last update.
 
-    Each row of the mart must come from the lines of one month: that of its `period` column.
+    Each row of `target` must come from the rows of one month: that of its `period` column.
     """
-    made_from, notes = mart.fresh_notes().get("fact_version"), {"fact_version": fact.version()}
+    _follow_changes(target, period, lambda months: derive(source.read(months)), source)
+
+
+def update_invoice_fact(invoices: Table, fact: Table) -> None:
+    """`update_by_month` for invoices, whose lines may also lie in months that did not change."""
+
+    def whole_invoices(months: list[int] | None) -> DataFrame:
+        if months is not None:
+            months = fact.months_holding(fact.read(months).select("invoice_id").distinct())
+        return invoice_fact(fact.read(months))
+
+    _follow_changes(invoices, "invoice_date", whole_invoices, fact)
+
+
+def _follow_changes(
+    target: Table, period: str, rows_for: Callable[[list[int] | None], DataFrame], source: Table
+) -> None:
+    made_from = target.fresh_notes().get("source_version")
+    notes = {"source_version": source.version()}
     if made_from is None:
-        mart.overwrite(derive(fact.read()), notes)
-    elif months := fact.months_changed_since(made_from):
+        target.overwrite(rows_for(None), notes)
+    elif months := source.months_changed_since(made_from):
         is_outdated = year_month(period).isin(months)
-        mart.replace_where(is_outdated, months, derive(fact.read(months)), notes)
+        target.replace_where(is_outdated, months, rows_for(months).where(is_outdated), notes)
 
 
 def merge_customers(dimension: Table, staged: DataFrame) -> None:

@@ -10,11 +10,24 @@ from tallyhouse.functions.dates import falls_on, month_start
 from tallyhouse.functions.measures import money_sum
 from tallyhouse.loading.lookup import clean_draft
 from tallyhouse.loading.raw import read_days, reload_days
-from tallyhouse.models.catalog import CALENDAR, LINES, LOOKUP, MODELS, RAW
-from tallyhouse.models.dimensions import classify_products
-from tallyhouse.models.facts import classify
-from tallyhouse.models.stored import StoredSchema
-from tallyhouse.plans.incremental import latest_load, sync_fact, update_dated_mart
+from tallyhouse.models import marts
+from tallyhouse.models.catalog import CALENDAR, LINES, LOOKUP, RAW
+from tallyhouse.models.dimensions import (
+    classify_products,
+    customer_dimension,
+    date_dimension,
+    monthly_sightings,
+    product_dimension,
+)
+from tallyhouse.models.facts import classify, invoice_parts
+from tallyhouse.models.rfm import customer_rfm
+from tallyhouse.models.staging import stage
+from tallyhouse.plans.incremental import (
+    latest_load,
+    sync_fact,
+    update_by_month,
+    update_invoice_fact,
+)
 from tallyhouse.quality.audits import drift_by_day
 from tallyhouse.quality.checks import DataQualityError, TotalsAgree, require
 from tallyhouse.quality.suite import LINES_MATCH_RAW
@@ -24,12 +37,6 @@ from tallyhouse.sources.warehouse import Warehouse
 
 DROPPED_LOOKUP_ROWS = "dropped_lookup_rows"
 LOOKUP_CHANGES = "lookup_changes"
-# Marts whose rows each come from one month of the fact, with the column that tells the month.
-DATED_MARTS = {
-    "mart_revenue_daily": "invoice_date",
-    "mart_revenue_monthly": "invoice_month",
-    "mart_daily_transaction_detail": "report_date",
-}
 
 
 def next_run_time(raw: DataFrame) -> datetime:
@@ -41,22 +48,61 @@ def refresh_models(warehouse: Warehouse, lookup: DataFrame) -> None:
     """Carry `lookup`, and all that was loaded into the stored raw table, through to the marts.
 
     The line fact is updated in place and must reconcile with the raw table before anything is made
-    from it; if not, this raises and the marts stay as they were. Every step can be repeated, so a
-    stopped refresh is simply run again.
+    from it; if not, this raises and the marts stay as they were. Only the lines of changed months
+    are summed again: a model that spans all history is made from summaries kept by month. Every
+    step can be repeated, so a stopped refresh is simply run again.
     """
-    spark, fact = warehouse.spark, warehouse.table(LINES)
+    spark, raw, fact = warehouse.spark, warehouse.table(RAW), warehouse.table(LINES)
     lookup = warehouse.store(LOOKUP, lookup)
+    detail = warehouse.table("mart_daily_transaction_detail")
     with passing_scratch(spark):
-        sync_fact(fact, warehouse.table(RAW), lookup)
-        kept = warehouse.held(LINES, CALENDAR)
-        models = StoredSchema(warehouse, warehouse.read(RAW), lookup, kept)
-        require([LINES_MATCH_RAW], models)
-        by_month = [
-            partial(update_dated_mart, warehouse.table(name), period, MODELS[name].derive, fact)
-            for name, period in DATED_MARTS.items()
-        ]
-        whole = partial(models.store, MODELS.keys() - DATED_MARTS.keys())
-        side_by_side(spark, [*by_month, whole])
+        sync_fact(fact, raw, lookup)
+        require([LINES_MATCH_RAW], {RAW: raw.read(), LINES: fact.read()})
+        side_by_side(
+            spark,
+            [
+                partial(_refresh_invoice_marts, warehouse),
+                partial(update_invoice_fact, warehouse.table("fct_invoices"), fact),
+                partial(update_by_month, detail, "report_date", marts.transaction_detail, fact),
+                partial(_refresh_products, warehouse, lookup),
+                partial(_refresh_customers, warehouse),
+                partial(warehouse.store_missing, {CALENDAR: date_dimension(spark)}, CALENDAR),
+            ],
+        )
+
+
+def _refresh_invoice_marts(warehouse: Warehouse) -> None:
+    parts = warehouse.table("invoice_parts")
+    update_by_month(parts, "invoice_date", invoice_parts, warehouse.table(LINES))
+    daily, monthly = map(warehouse.table, ("mart_revenue_daily", "mart_revenue_monthly"))
+    side_by_side(
+        warehouse.spark,
+        [
+            lambda: warehouse.store("mart_customer_rfm", customer_rfm(parts.read())),
+            lambda: warehouse.store("mart_revenue_by_country", marts.country_revenue(parts.read())),
+            partial(update_by_month, daily, "invoice_date", marts.daily_revenue, parts),
+            partial(update_by_month, monthly, "invoice_month", marts.monthly_revenue, parts),
+        ],
+    )
+
+
+def _refresh_products(warehouse: Warehouse, lookup: DataFrame) -> None:
+    sightings = _current_sightings(warehouse, "stock_code", "description")
+    warehouse.store("dim_products", product_dimension(sightings, lookup))
+
+
+def _refresh_customers(warehouse: Warehouse) -> None:
+    sightings = _current_sightings(warehouse, "customer_id", "country")
+    warehouse.store("dim_customers", customer_dimension(sightings))
+
+
+def _current_sightings(warehouse: Warehouse, key: str, attribute: str) -> DataFrame:
+    def derive(raw: DataFrame) -> DataFrame:
+        return monthly_sightings(stage(raw), key, attribute)
+
+    sightings = warehouse.table(f"{attribute}_sightings")
+    update_by_month(sightings, "invoice_ts", derive, warehouse.table(RAW))
+    return sightings.read()
 
 
 def repair_drift(warehouse: Warehouse, sheets: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ LAYOUTS = {
         "order_by": ("invoice_date", "invoice_id", "line_number"),
     },
     "fct_invoices": {"month_of": "invoice_date", "order_by": ("invoice_id",)},
+    "invoice_parts": {"month_of": "invoice_date"},
     "mart_daily_transaction_detail": {"month_of": "report_date", "order_by": ("report_date",)},
 }
 

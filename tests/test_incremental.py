@@ -67,7 +67,11 @@ def test_a_late_line_moves_a_first_purchase_back_but_not_the_country(spark, ware
 
 def test_a_refresh_carries_removed_and_new_days_through(spark, warehouse, stop_before):
     lookup, detail = lookup_of(spark), warehouse.table("mart_daily_transaction_detail")
-    warehouse.store(RAW, raw_of(spark, [*FIRST_LOADS, LATE_LINE]))
+    # Each of these invoices has one line in a month that will change, and one in another month.
+    spanning = [line("8", when="2010-12-30"), line("8", when="2011-01-02")]
+    spanning += [line("9", when="2011-02-27"), line("9", when="2011-03-01")]
+    struck_out = line("4", when="2011-04-04", description="TYPO", country="Nowhere")
+    warehouse.store(RAW, raw_of(spark, [*FIRST_LOADS, LATE_LINE, *spanning, struck_out]))
     refresh.refresh_models(warehouse, lookup)
     version = detail.version()
 
