@@ -24,6 +24,10 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
 
+    def uri(self) -> str:
+        """The full address, with the scheme and host that Spark assumes for a bare path."""
+        return self._fs.makeQualified(self._root).toUri().toString()
+
     def is_folder(self) -> bool:
         return self._fs.getFileStatus(self._root).isDirectory()
 
@@ -44,12 +48,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Make a new file appear whole or not at all."""
         draft, target = self._child(f"_draft-{uuid.uuid4().hex}"), self._child(name)
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
@@ -102,7 +106,7 @@ class Record:
     def write(self, content: dict, after_version: int | None = None) -> None:
         """Publish `content`. With `after_version`, fail if that is no longer the current one."""
         version = self.latest()[0] if after_version is None else after_version
-        self._folder.publish_text(_file_name(version + 1), json.dumps(content, default=str))
+        self._folder.publish(_file_name(version + 1), json.dumps(content, default=str).encode())
 
 
 def _file_name(version: int) -> str:
