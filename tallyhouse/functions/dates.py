@@ -1,6 +1,7 @@
 """Calendar expressions over zoneless timestamps. None depends on the session's time zone."""
 
 import re
+from calendar import monthrange
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 from itertools import pairwise
@@ -66,6 +67,12 @@ def days_from(first: date, last: date) -> list[date]:
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
 
 
+def days_of_month(month: int) -> list[date]:
+    """Every day of a `year_month`."""
+    year, number = divmod(month, 100)
+    return days_from(date(year, number, 1), date(year, number, monthrange(year, number)[1]))
+
+
 def months_from(first: date, last: date) -> set[int]:
     """The `year_month` of every day from `first` to `last`."""
     return set(map(year_month_of, days_from(first, last)))

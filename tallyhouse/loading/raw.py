@@ -5,12 +5,11 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.dates import falls_on, local_time, parse_day, year_month_of
+from tallyhouse.functions.dates import falls_on, local_time, parse_day
 from tallyhouse.loading.validation import accepted_lines, rejected_rows
 from tallyhouse.models.catalog import RAW
 from tallyhouse.schemas import RAW_COLUMNS
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
 REJECTED_SHEET_ROWS = "rejected_sheet_rows"
@@ -67,25 +66,19 @@ def reload_days(
 ) -> None:
     """Make `days` in the raw table equal the sheets; a day that they lack ends up empty.
 
-    Deleting and inserting are one step, and only the months of `days` are written.
+    Deleting and inserting are one step, and only the rows of `days` are written.
     """
     lines, rejected = _sort_out(sheets.where(falls_on("invoicedate", days)), run_time, strict)
     raw, rejects = warehouse.table(RAW), warehouse.table(REJECTED_SHEET_ROWS)
-    months = {year_month_of(day) for day in days}
     side_by_side(
         warehouse.spark,
         [
-            lambda: raw.replace_where(falls_on("invoice_date", days), months, lines),
-            lambda: rejects.replace_where(falls_on("invoicedate", days), months, rejected),
+            lambda: raw.replace(lines, days=days),
+            lambda: rejects.replace(rejected, days=days),
         ],
     )
 
 
-def read_days(raw: Table, days: Sequence[date]) -> DataFrame:
-    """The raw lines of `days`, from their months alone."""
-    return raw.read(map(year_month_of, days)).where(falls_on("invoice_date", days))
-
-
 def _sort_out(sheets: DataFrame, run_time: datetime, strict: bool) -> tuple[DataFrame, DataFrame]:
     rejected = rejected_rows(sheets)
     if strict and (example := rejected.first()):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.lines import signed_amount
 from tallyhouse.functions.measures import money_sum
-from tallyhouse.loading.raw import days_to_load, load, read_days
+from tallyhouse.loading.raw import days_to_load, load
 from tallyhouse.models.catalog import RAW
 from tallyhouse.schemas import RAW_INVOICE
 from tallyhouse.sources.inputs import literal_rows
@@ -64,7 +64,7 @@ def _record_name(request: Row) -> str:
 
 
 def _measure(raw: Table, days: Sequence[date] | None) -> Totals:
-    lines = raw.read() if days is None else read_days(raw, days)
+    lines = raw.read() if days is None else raw.read_days(days)
     return Totals(*lines.agg(F.count("*"), money_sum(signed_amount())).first())
 
 

@@ -3,6 +3,7 @@
 import json
 import time
 import uuid
+from typing import NamedTuple
 
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
@@ -31,6 +32,10 @@ class Folder:
     def is_folder(self) -> bool:
         return self._fs.getFileStatus(self._root).isDirectory()
 
+    def size(self) -> int:
+        """The bytes in all files below."""
+        return self._fs.getContentSummary(self._root).getLength()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
@@ -109,5 +114,35 @@ class Record:
         self._folder.publish(_file_name(version + 1), json.dumps(content, default=str).encode())
 
 
+class HeldWrite(NamedTuple):
+    record: "Record | DraftRecord"
+    version: int
+    content: dict
+
+
+class DraftRecord:
+    """Stands in for a record, and keeps its changes in the list `held` instead."""
+
+    def __init__(self, record: "Record | DraftRecord", held: list[HeldWrite]):
+        self.path, self._record, self._held = record.path, record, held
+
+    def _own(self) -> dict[int, dict]:
+        return {held.version: held.content for held in self._held if held.record.path == self.path}
+
+    def latest(self) -> tuple[int, dict]:
+        return max(self._own().items(), default=None) or self._record.latest()
+
+    def read(self, version: int | None = None) -> dict:
+        if version is None:
+            return self.latest()[1]
+        own = self._own()
+        return own[version] if version in own else self._record.read(version)
+
+    def write(self, content: dict, after_version: int | None = None) -> None:
+        version = self.latest()[0] if after_version is None else after_version
+        as_read_back = json.loads(json.dumps(content, default=str))
+        self._held.append(HeldWrite(self._record, version + 1, as_read_back))
+
+
 def _file_name(version: int) -> str:
     return f"{version:012d}.json"

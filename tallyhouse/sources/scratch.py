@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, partial
@@ -62,7 +62,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and survives the loss of executors. Unlike a cached or checkpointed
     frame, the copy can be read by column and has a measured size for planning joins.
     """
-    path = scratch_path(rows.sparkSession, "step")
+    return _written(rows, scratch_path(rows.sparkSession, "step"))
+
+
+def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` the result of `compute`, and remove all else that it wrote to scratch."""
+    path = scratch_path(spark, "step")
+    with passing_scratch(spark):
+        return _written(compute(), path)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -3,20 +3,22 @@
 Overwriting Parquet in place cannot read what it replaces, cannot empty a partition, and leaves
 half a table behind when it is stopped. So Spark writes every change into a new folder, and one
 small record then says which folders make up the table. Readers see the table wholly old or wholly
-new, months that a change does not touch are not written, and nothing is ever deleted.
+new, rows that a change does not touch are not written, and nothing is ever deleted.
 """
 
 import math
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.dates import year_month, year_month_of
+from tallyhouse.functions.dates import days_of_month, falls_on, year_month, year_month_of
 from tallyhouse.sources.files import Folder, Record
 
 MONTH_COLUMN = "year_month"
@@ -35,7 +37,8 @@ class _Version(NamedTuple):
     number: int
     schema: StructType | None
     """None while the table is missing."""
-    folders: dict[int, list[str]]
+    folders: dict[int, dict[str, list[str]]]
+    """Each month's folders, oldest first, with the days that were replaced after their writing."""
     notes: dict
     fresh_notes: dict
 
@@ -51,6 +54,9 @@ class _Version(NamedTuple):
 class Table:
     """A stored table, optionally split by the month of `month_of` and sorted by `order_by`.
 
+    Single days of it can be replaced, and so can those of a small unsplit table that is `dated_by`
+    a column. In a table with a `key`, an appended row takes the place of the stored one.
+
     Every write accepts `notes`: small facts, such as the last batch applied, that are published
     in the same step as the rows and stay until they are set again. Use one writer at a time.
     """
@@ -61,12 +67,17 @@ class Table:
         path: str,
         month_of: str | None = None,
         order_by: Sequence[str] = (),
+        dated_by: str | None = None,
+        key: Sequence[str] = (),
+        record: Record | None = None,
     ):
         self.spark = spark
         self.path = path
         self.month_of = month_of
         self.order_by = order_by
-        self._record = Record(spark, f"{path}/versions")
+        self.dated_by = month_of or dated_by
+        self.key = list(key)
+        self._record = record or Record(spark, f"{path}/versions")
 
     def exists(self) -> bool:
         return self._current().schema is not None
@@ -84,11 +95,12 @@ class Table:
 
     def folders(self) -> dict[int, list[str]]:
         """The Parquet folders of each stored month, relative to the table's path."""
-        return self._current().folders
+        return {month: list(folders) for month, folders in self._current().folders.items()}
 
     def months_changed_since(self, version: int) -> list[int]:
         """The months that were written or emptied after `version`."""
-        then, now = _Version.parse(version, self._record.read(version)).folders, self.folders()
+        then = _Version.parse(version, self._record.read(version)).folders
+        now = self._current().folders
         return sorted(month for month in then | now if then.get(month) != now.get(month))
 
     def months_between(self, first_day: date, last_day: date) -> list[int]:
@@ -102,24 +114,17 @@ class Table:
             return [NO_MONTH]
         return [month for (month,) in rows.select(self._month()).distinct().collect()]
 
-    def months_holding(self, keys: DataFrame) -> list[int]:
-        """The months of the stored rows that match a row of `keys` on all of its columns."""
-        if not self.month_of:
-            return [NO_MONTH]
-        stored = self.read().select(*dict.fromkeys([*keys.columns, self.month_of])).distinct()
-        return self.months_of(stored.join(keys, keys.columns, "left_semi"))
-
     def read(self, months: Iterable[int] | None = None) -> DataFrame:
         """The table as it is now, or only `months` of it; other months are not even listed."""
         now = self._current()
         if now.schema is None:
             raise MissingTableError(self.path)
         wanted = sorted(now.folders if months is None else now.folders.keys() & set(months))
-        paths = [f"{self.path}/{folder}" for month in wanted for folder in now.folders[month]]
-        if not paths:
-            blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in now.schema]
-            return self.spark.range(0).select(*blanks).limit(0)
-        return self.spark.read.schema(now.schema).parquet(*paths)
+        return self._scan(now.schema, [now.folders[month] for month in wanted])
+
+    def read_days(self, days: Sequence[date]) -> DataFrame:
+        """The rows of `days`, from their months alone."""
+        return self.read(map(self._month_of_day, days)).where(falls_on(self.dated_by, days))
 
     def create_if_missing(self, schema: StructType | str) -> None:
         old = self._current()
@@ -142,45 +147,41 @@ class Table:
         """Replace all rows and columns."""
         self._publish(self._current(), rows.schema, self._write(rows), notes)
 
-    def replace_months(
-        self, months: Iterable[int], rows: DataFrame, notes: Mapping | None = None
+    def replace(
+        self,
+        rows: DataFrame,
+        *,
+        months: Iterable[int] = (),
+        days: Iterable[date] = (),
+        notes: Mapping | None = None,
     ) -> None:
-        """Empty `months`, then add `rows`, which may also lie in other months."""
-        old = self._current()
-        schema, kept = old.schema or rows.schema, old.folders.keys() - set(months)
+        """Empty `months` and `days`, then add `rows`, which may also lie in other ones."""
+        old, months, days = self._current(), set(months), set(days)
+        if self.dated_by and not self.month_of:
+            days = days.union(*map(days_of_month, months - {NO_MONTH}))
+        cleared = defaultdict(set)
+        for day in days:
+            cleared[self._month_of_day(day)].add(day.isoformat())
+        folders = {
+            month: {folder: sorted(cleared[month].union(gone)) for folder, gone in stored.items()}
+            for month, stored in old.folders.items()
+            if month not in months
+        }
+        schema = old.schema or rows.schema
         rows = _in_column_order(rows, schema)
-        if crowded := {month for month in kept if len(old.folders[month]) >= MAX_FOLDERS_PER_MONTH}:
-            rows = rows.unionByName(self.read(crowded))
-        folders = {month: old.folders[month] for month in kept - crowded}
+        if crowded := [month for month in folders if len(folders[month]) >= MAX_FOLDERS_PER_MONTH]:
+            rows = self._combined([self._scan(schema, map(folders.pop, crowded)), rows])
         for month, written in self._write(rows).items():
-            folders[month] = folders.get(month, []) + written
+            folders[month] = folders.get(month, {}) | written
         self._publish(old, schema, folders, notes)
 
-    def replace_where(
-        self, is_old: Column, months: Iterable[int], rows: DataFrame, notes: Mapping | None = None
+    def replace_months(
+        self, months: Iterable[int], rows: DataFrame, notes: Mapping | None = None
     ) -> None:
-        """Delete the rows that meet `is_old`, all of which lie in `months`, then add `rows`."""
-        months = list(months) if self.month_of else [NO_MONTH]
-        if self.exists():
-            rows = self.read(months).where(~is_old.eqNullSafe(True)).unionByName(rows)
-        self.replace_months(months, rows, notes)
+        self.replace(rows, months=months, notes=notes)
 
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
-        self.replace_months((), rows, notes)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], notes: Mapping | None = None) -> None:
-        """Delete the stored rows whose key occurs in `rows`, then insert `rows`.
-
-        Only months that hold such a key are rewritten. `rows` is evaluated more than once, so pass
-        a materialized frame unless it is cheap.
-        """
-        if not self.exists():
-            self.append(rows, notes)
-            return
-        incoming = rows.select(*keys)
-        months = self.months_holding(incoming)
-        kept = self.read(months).join(incoming, list(keys), "left_anti")
-        self.replace_months(months, kept.unionByName(rows), notes)
+        self.replace(rows, notes=notes)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped writes, for a retention job to remove.
@@ -200,12 +201,44 @@ class Table:
     def _month(self) -> Column:
         return F.coalesce(year_month(self.month_of), F.lit(NO_MONTH))
 
+    def _month_of_day(self, day: date) -> int:
+        return year_month_of(day) if self.month_of else NO_MONTH
+
+    def _scan(self, schema: StructType, months: Iterable[Mapping[str, list[str]]]) -> DataFrame:
+        """One scan for all folders that are current as written, and one for each other write."""
+        paths, replaced = defaultdict(list), defaultdict(list)
+        for folders in months:
+            for folder, days in folders.items():
+                write = folder.split("/")[1] if days or self.key else None
+                paths[write].append(f"{self.path}/{folder}")
+                replaced[write] += map(date.fromisoformat, days)
+        if not paths:
+            blanks = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).select(*blanks).limit(0)
+        scans = []
+        for write, days in replaced.items():
+            rows = self.spark.read.schema(schema).parquet(*paths[write])
+            is_replaced = falls_on(self.dated_by, days).eqNullSafe(True)
+            scans.append(rows.where(~is_replaced) if days else rows)
+        return self._combined(scans)
+
+    def _combined(self, writes: Sequence[DataFrame]) -> DataFrame:
+        """All rows, or the latest of each key. The first write, the large one, is only sifted."""
+        first, *later = writes
+        if not self.key or not later:
+            return reduce(DataFrame.union, writes)
+        numbered = (rows.withColumn("_write", F.lit(number)) for number, rows in enumerate(later))
+        changes = reduce(DataFrame.union, numbered)
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_write")))
+        latest = changes.withColumn("_age", age).where("_age = 1").select(*first.columns)
+        return latest.unionByName(first.join(changes, self.key, "left_anti"))
+
     def _stretch(self) -> Column:
         """The days of a month that share files: single days on a cluster, more on a few cores."""
         days = math.ceil(_CORES_FOR_DAILY_FILES / self.spark.sparkContext.defaultParallelism)
         return F.expr(f"(day({self.month_of}) - 1) div {days}")
 
-    def _write(self, rows: DataFrame) -> dict[int, list[str]]:
+    def _write(self, rows: DataFrame) -> dict[int, dict[str, list[str]]]:
         folder = f"data/{uuid.uuid4().hex}"
         partitions = [MONTH_COLUMN] if self.month_of else []
         if self.month_of:
@@ -217,12 +250,12 @@ class Table:
         rows.write.partitionBy(*partitions).parquet(f"{self.path}/{folder}")
         return self._folders_under(folder)
 
-    def _folders_under(self, folder: str) -> dict[int, list[str]]:
+    def _folders_under(self, folder: str) -> dict[int, dict[str, list[str]]]:
         names = Folder(self.spark, f"{self.path}/{folder}").names()
         prefix = f"{MONTH_COLUMN}="
         if not all(name.startswith(prefix) for name in names):
-            return {NO_MONTH: [folder]}
-        return {int(name.removeprefix(prefix)): [f"{folder}/{name}"] for name in names}
+            return {NO_MONTH: {folder: []}}
+        return {int(name.removeprefix(prefix)): {f"{folder}/{name}": []} for name in names}
 
     def _publish(
         self, old: _Version, schema: StructType, folders: Mapping, notes: Mapping | None

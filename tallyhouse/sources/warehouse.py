@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.files import Record
+from tallyhouse.sources.files import DraftRecord, HeldWrite, Record
 from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.tables import Table
 
@@ -23,18 +23,31 @@ LAYOUTS = {
     "fct_invoices": {"month_of": "invoice_date", "order_by": ("invoice_id",)},
     "invoice_parts": {"month_of": "invoice_date"},
     "mart_daily_transaction_detail": {"month_of": "report_date", "order_by": ("report_date",)},
+    "description_sightings": {"month_of": "invoice_ts"},
+    "country_sightings": {"month_of": "invoice_ts"},
+    "rejected_sheet_rows": {"dated_by": "invoicedate"},
+    "trending_products": {"dated_by": "window_start"},
+    "mart_revenue_daily": {"dated_by": "invoice_date"},
+    "mart_revenue_monthly": {"dated_by": "invoice_month"},
+    "dim_products": {"key": ("stock_code",)},
+    "dim_customers": {"key": ("customer_id",)},
+    "customer_totals": {"key": ("customer_id",)},
 }
 
 
 class Warehouse:
     """The tables under `root`. Without a root they go to scratch space, for a one-off run."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str | None = None, layouts: Mapping[str, dict] = LAYOUTS
+    ):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_path(spark, "warehouse")
+        self.layouts = layouts
 
     def table(self, name: str, **layout) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", **(layout or LAYOUTS.get(name, {})))
+        path, layout = f"{self.root}/{name}", layout or self.layouts.get(name, {})
+        return Table(self.spark, path, record=self._record_at(f"{path}/versions"), **layout)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -60,4 +73,28 @@ class Warehouse:
 
     def record(self, name: str) -> Record:
         """A job's own progress, kept beside the tables so that a new process can resume."""
-        return Record(self.spark, f"{self.root}/progress/{name}")
+        return self._record_at(f"{self.root}/progress/{name}")
+
+    def _record_at(self, path: str) -> Record:
+        return Record(self.spark, path)
+
+
+class Draft(Warehouse):
+    """A warehouse whose changes only this object sees, so that they can be tested first.
+
+    A draft that is never published changes nothing, and leaves only `Table.unused_folders`.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.spark, warehouse.root, warehouse.layouts)
+        self._warehouse = warehouse
+        self._held: list[HeldWrite] = []
+
+    def publish(self) -> None:
+        """Show the changes to readers, table by table in the order in which they were made."""
+        while self._held:
+            record, version, content = self._held.pop(0)
+            record.write(content, after_version=version - 1)
+
+    def _record_at(self, path: str) -> DraftRecord:
+        return DraftRecord(self._warehouse._record_at(path), self._held)

@@ -5,6 +5,7 @@ from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -16,6 +17,7 @@ from tallyhouse.models.catalog import StarSchema
 from tallyhouse.schemas import INPUT_SCHEMAS, LOOKUP, RAW_INVOICE, SHEET
 from tallyhouse.sources.inputs import literal_rows
 from tallyhouse.sources.sheets import stack_sheets
+from tallyhouse.sources.tables import Table
 
 LISTED_CODES = [("POST", "postage"), ("D", "adjustment"), ("BANK CHARGES", "fee")]
 
@@ -98,6 +100,16 @@ def values_of(frame: DataFrame, column: str) -> list:
     return [value for (value,) in rows_of(frame, column)]
 
 
+def files_of(table: Table) -> set[str]:
+    return {urlparse(name).path for name in table.read().inputFiles()}
+
+
+def written_since(files: set[str], table: Table, column: str) -> list:
+    """The values in those of the table's files that are not among the earlier `files`."""
+    written = (pq.ParquetFile(name).read([column]) for name in files_of(table) - files)
+    return sorted(value for rows in written for value in rows[column].to_pylist())
+
+
 def plan_of(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         frame.explain("formatted")

@@ -15,7 +15,7 @@ def run_sql(data_dir: str, sql: str, **more_tables: pa.Table) -> pa.Table:
     with duckdb.connect() as connection:
         for name in INPUT_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+            if path.exists() and name not in more_tables:
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.read_parquet(str(files)).create_view(name)
         for name, rows in more_tables.items():

@@ -12,9 +12,16 @@ from tallyhouse.session import side_by_side
 from tallyhouse.sources import tables
 from tallyhouse.sources.files import ConcurrentWriteError, Record
 from tallyhouse.sources.inputs import literal_rows
-from tallyhouse.sources.scratch import materialize, materialize_all, passing_scratch, shared_root
+from tallyhouse.sources.scratch import (
+    materialize,
+    materialize_all,
+    materialize_alone,
+    passing_scratch,
+    shared_root,
+)
 from tallyhouse.sources.tables import MissingTableError
-from tests.builders import Stopped, rows_of
+from tallyhouse.sources.warehouse import Draft
+from tests.builders import Stopped, files_of, rows_of, written_since
 
 SCHEMA = "id int, day date"
 JANUARY, FEBRUARY, MARCH = (date(2011, month, 5) for month in (1, 2, 3))
@@ -48,9 +55,54 @@ def test_replacing_months_leaves_the_others_unwritten(table, rows):
     assert table.unused_folders() == [f"{table.path}/{before[201102][0]}"]
 
 
-def test_an_upsert_moves_a_key_to_its_new_month(table, rows):
-    table.upsert(rows((1, MARCH), (5, FEBRUARY)), ["id"])
-    assert rows_of(table.read()) == [(1, MARCH), (2, FEBRUARY), (3, None), (5, FEBRUARY)]
+def test_replacing_days_writes_only_their_rows(table, rows):
+    next_day = date(2011, 1, 6)
+    table.append(rows((4, JANUARY), (5, next_day)))
+    version, files = table.version(), files_of(table)
+    table.replace(rows((6, JANUARY)), days=[JANUARY, FEBRUARY])
+    assert rows_of(table.read()) == [(3, None), (5, next_day), (6, JANUARY)]
+    assert rows_of(table.read_days([JANUARY])) == [(6, JANUARY)]
+    assert written_since(files, table, "id") == [6]
+    assert table.months_changed_since(version) == [201101, 201102]
+
+
+def test_a_month_of_an_unsplit_table_is_replaced_by_its_days(warehouse, rows):
+    table = warehouse.table("small", dated_by="day")
+    table.overwrite(rows(*START))
+    files = files_of(table)
+    table.replace_months([201102], rows((4, FEBRUARY)))
+    assert rows_of(table.read()) == [(1, JANUARY), (3, None), (4, FEBRUARY)]
+    assert written_since(files, table, "id") == [4]
+
+
+def test_the_latest_row_of_a_key_counts_also_after_a_merge(warehouse, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS_PER_MONTH", 3)
+    table, expected = warehouse.table("keyed", key=["id"]), {}
+    for change in (START, [(1, MARCH), (5, None)], [(1, None)], [(5, MARCH)], [(2, JANUARY)]):
+        table.append(rows(*change))
+        expected |= change
+        assert rows_of(table.read()) == sorted(expected.items())
+    assert len(table.folders()[tables.NO_MONTH]) == 2
+
+
+def test_readers_see_a_draft_only_once_it_is_published(warehouse, table, rows):
+    outer = Draft(warehouse)
+    inner = Draft(outer)
+    inner.store("days", rows((4, MARCH)))
+    inner.table("days").append(rows((5, MARCH)))
+    assert rows_of(outer.read("days")) == START
+    inner.publish()
+    assert (rows_of(outer.read("days"), "id"), rows_of(table.read())) == ([(4,), (5,)], START)
+    outer.publish()
+    assert rows_of(table.read(), "id") == [(4,), (5,)]
+
+
+def test_a_draft_that_another_writer_has_overtaken_fails(warehouse, table, rows):
+    draft = Draft(warehouse)
+    draft.store("days", rows((4, MARCH)))
+    table.note({"writer": 2})
+    with pytest.raises(ConcurrentWriteError):
+        draft.publish()
 
 
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(table):
@@ -118,6 +170,12 @@ def test_passing_scratch_removes_its_own_files_only(spark):
     assert not any(map(is_there, passing))
     assert is_there(earlier)
 
+    def through_a_step():
+        passing.append(materialize(earlier))
+        return passing[-1]
+
+    assert is_there(materialize_alone(spark, through_a_step)) and not is_there(passing[-1])
+
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster_session(settings):
