@@ -7,13 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import parse_day
 from tallyhouse.loading import exports, raw
-from tallyhouse.loading.lookup import load_lookup
+from tallyhouse.loading.lookup import load_lookup, lookup_file
 from tallyhouse.loading.requests import replay_requests
 from tallyhouse.loading.validation import rejected_rows, verdict_counts
 from tallyhouse.models.catalog import LOOKUP, RAW, StarSchema
-from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.sheets import read_sheets
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -84,9 +82,8 @@ def load_stock_code_lookup(
 ) -> DataFrame:
     """Load the current lookup and then its draft as CSV files, and return the test findings."""
     warehouse = Warehouse(spark, warehouse_dir)
-    findings = []
-    for version in LOOKUP_VERSIONS:
-        path = scratch_path(spark, version)
-        write_csv(read_input(spark, data_dir, version), path)
-        findings.append(load_lookup(warehouse, path, version))
+    findings = [
+        load_lookup(warehouse, lookup_file(spark, data_dir, version), version)
+        for version in LOOKUP_VERSIONS
+    ]
     return reduce(DataFrame.unionByName, findings)

@@ -1,5 +1,8 @@
 """The lookup of codes that are not merchandise: data that people edit, so it is tested on entry."""
 
+import csv
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,42 +11,27 @@ from tallyhouse.functions.text import normalize_code
 from tallyhouse.models.catalog import LOOKUP
 from tallyhouse.models.dimensions import LISTED_TYPES
 from tallyhouse.schemas import INPUT_SCHEMAS
-from tallyhouse.sources.csv_files import read_csv
-from tallyhouse.sources.inputs import literal_rows
+from tallyhouse.sources.csv_files import read_csv, write_csv
+from tallyhouse.sources.inputs import literal_rows, read_input
+from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.warehouse import Warehouse
 
 # Booking codes of giftware invoices and their types: a first lookup for those who have none.
-STARTER_CODES = {
-    "POST": "postage",
-    "DOT": "postage",
-    "C2": "postage",
-    "C3": "postage",
-    "M": "other",
-    "D": "adjustment",
-    "S": "other",
-    "BANK CHARGES": "fee",
-    "AMAZONFEE": "fee",
-    "ADJUST": "adjustment",
-    "ADJUST2": "adjustment",
-    "B": "adjustment",
-    "CRUK": "charity",
-    "GIFT": "voucher",
-    "GIFT_0001_10": "voucher",
-    "GIFT_0001_20": "voucher",
-    "GIFT_0001_30": "voucher",
-    "GIFT_0001_40": "voucher",
-    "GIFT_0001_50": "voucher",
-    "GIFT_0001_60": "voucher",
-    "GIFT_0001_70": "voucher",
-    "GIFT_0001_80": "voucher",
-    "GIFT_0001_90": "voucher",
-    "TEST001": "test",
-    "TEST002": "test",
-}
+STARTER_CODES = files(__package__) / "starter_codes.csv"
 
 
 def starter_lookup(spark: SparkSession) -> DataFrame:
-    return literal_rows(spark, STARTER_CODES.items(), INPUT_SCHEMAS[LOOKUP])
+    _, *codes = csv.reader(STARTER_CODES.read_text(encoding="utf-8").splitlines())
+    return literal_rows(spark, codes, INPUT_SCHEMAS[LOOKUP])
+
+
+def lookup_file(spark: SparkSession, data_dir: str, version: str) -> str:
+    """The path of a lookup version as CSV. One that names an input table is exported first."""
+    if version not in INPUT_SCHEMAS:
+        return version
+    path = scratch_path(spark, version)
+    write_csv(read_input(spark, data_dir, version), path)
+    return path
 
 
 def read_lookup_csv(spark: SparkSession, path: str) -> DataFrame:

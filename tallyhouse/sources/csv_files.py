@@ -17,15 +17,15 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(header=True, **DIALECT).csv(path).columns
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str, line_breaks: bool = True) -> DataFrame:
     """Read against a declared schema. A wrong header or a cell of the wrong type fails the job.
 
-    Cells may hold line breaks, so each file is one task: deliver large inputs as many files.
+    If cells may hold `line_breaks`, each file is one task. Otherwise Spark splits a large file.
     """
     return spark.read.options(
         header=True,
         enforceSchema=False,
-        multiLine=True,
+        multiLine=line_breaks,
         mode="FAILFAST",
         nullValue=_UNUSED_NULL_MARKER,
         **DIALECT,

@@ -23,11 +23,12 @@ def _column_name(header: str) -> str:
     return header.lower().replace(" ", "_")
 
 
-def read_sheet(spark: SparkSession, path: str) -> DataFrame:
+def read_sheet(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """One sheet with its declared types, from CSV if the path ends in `.csv`, else from Parquet.
 
     Headers may be spelt as in the workbook (`Customer ID`) or as column names (`customer_id`).
     They are checked first, because a declared schema would fill a missing column with nulls.
+    A CSV file is read by many tasks only if its cells are declared free of `line_breaks`.
     """
     is_csv = path.lower().endswith((".csv", ".csv.gz"))
     headers = read_header(spark, path) if is_csv else spark.read.parquet(path).columns
@@ -40,9 +41,10 @@ def read_sheet(spark: SparkSession, path: str) -> DataFrame:
     declared = ", ".join(
         f"`{header}` {types.get(name, 'string')}" for header, name in zip(headers, names)
     )
-    rows = read_csv(spark, path, declared) if is_csv else spark.read.schema(declared).parquet(path)
-    rows = rows.toDF(*names).select(*types)
-    return rows.withColumn("customer_id", _customer_number()) if is_csv else rows
+    if not is_csv:
+        return spark.read.schema(declared).parquet(path).toDF(*names).select(*types)
+    rows = read_csv(spark, path, declared, line_breaks).toDF(*names).select(*types)
+    return rows.withColumn("customer_id", _customer_number())
 
 
 def _customer_number() -> Column:

@@ -64,6 +64,14 @@ def test_a_csv_sheet_may_use_the_workbook_headers(spark, tmp_path):
     assert rows_of(read_sheet(spark, str(path))) == [expected]
 
 
+def test_a_csv_sheet_without_line_breaks_is_read_by_several_tasks(spark, tmp_path):
+    path, session = tmp_path / "sheet.csv", spark.newSession()
+    path.write_text(f"{HEADER_LINE}\n" + "1,10001,MUG,1,2011-01-10 10:00:00,1,7,Norvale\n" * 100)
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1500)
+    sheet = read_sheet(session, str(path), line_breaks=False)
+    assert sheet.rdd.getNumPartitions() > 1 and rows_of(sheet) == [sheet_row()] * 100
+
+
 def test_a_csv_sheet_may_write_customers_as_whole_floats_only(spark, tmp_path):
     def customers(cell):
         path = tmp_path / f"{cell}.csv"
