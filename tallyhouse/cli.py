@@ -5,6 +5,8 @@ import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
+from pyspark.sql import functions as F
+
 from tallyhouse.functions.dates import parse_day
 from tallyhouse.jobs import JOBS, purpose, run_job
 from tallyhouse.loading import raw
@@ -13,15 +15,17 @@ from tallyhouse.models.catalog import LOOKUP, MODELS, RAW
 from tallyhouse.models.dimensions import STANDARD_CALENDAR
 from tallyhouse.models.stored import register_views, stored_models
 from tallyhouse.plans.build import build_warehouse, outcome_report
-from tallyhouse.plans.refresh import refresh_models
-from tallyhouse.quality.checks import run_checks
+from tallyhouse.plans.refresh import release
+from tallyhouse.quality.checks import evaluate_held, failures, offender_report, verdict_report
 from tallyhouse.quality.freshness import freshness
+from tallyhouse.quality.jobs import OFFENDING_ROWS
 from tallyhouse.quality.suite import STANDARD_CHECKS
 from tallyhouse.session import start_session
 from tallyhouse.sources.sheets import read_sheet, stack_sheets
 from tallyhouse.sources.warehouse import Warehouse
 
-_ROWS_SHOWN = 100
+# The terminal shows this much of a result. All of it is stored.
+_PREVIEW_ROWS = 100
 
 
 def _now() -> datetime:
@@ -30,7 +34,8 @@ def _now() -> datetime:
 
 def _load(warehouse: Warehouse, args: argparse.Namespace) -> bool:
     """Load sheets into the raw table: all of their rows, or those of one day."""
-    sheets = stack_sheets({path: read_sheet(warehouse.spark, path) for path in args.sheets})
+    spark, line_breaks = warehouse.spark, not args.one_line_rows
+    sheets = stack_sheets({path: read_sheet(spark, path, line_breaks) for path in args.sheets})
     raw.load(warehouse, sheets, _now(), everything=args.backfill, day=args.date, strict=args.strict)
     return True
 
@@ -54,16 +59,24 @@ def _build(warehouse: Warehouse, args: argparse.Namespace) -> bool:
 
 
 def _refresh(warehouse: Warehouse, _: argparse.Namespace) -> bool:
-    """Carry the loads since the last run through to the marts, updating the fact in place."""
-    refresh_models(warehouse, warehouse.read(LOOKUP))
-    return True
+    """Carry the loads since the last run through to the marts, and publish if all tests pass."""
+    verdicts = release(warehouse, warehouse.read(LOOKUP))
+    results = warehouse.store("test_results", verdict_report(warehouse.spark, verdicts))
+    if failed := failures(verdicts):
+        results.where("not passed").show(len(failed), truncate=False)
+    return not failed
 
 
 def _test(warehouse: Warehouse, _: argparse.Namespace) -> bool:
-    """Run the standard tests on the stored models, and store the verdicts as `test_results`."""
-    results = warehouse.store("test_results", run_checks(STANDARD_CHECKS, stored_models(warehouse)))
-    results.show(_ROWS_SHOWN, truncate=False)
-    return results.where("not passed").isEmpty()
+    """Run the standard tests on the stored models; store `test_results` and `offending_rows`."""
+    spark, models = warehouse.spark, stored_models(warehouse)
+    verdicts = evaluate_held(STANDARD_CHECKS, models)
+    results = warehouse.store("test_results", verdict_report(spark, verdicts))
+    offenders = warehouse.store(OFFENDING_ROWS, offender_report(spark, verdicts, models))
+    results.show(len(verdicts), truncate=False)
+    if failed := failures(verdicts):
+        offenders.show(_PREVIEW_ROWS, truncate=False)
+    return not failed
 
 
 def _freshness(warehouse: Warehouse, _: argparse.Namespace) -> bool:
@@ -81,16 +94,18 @@ def _drop(warehouse: Warehouse, args: argparse.Namespace) -> bool:
 
 
 def _sql(warehouse: Warehouse, args: argparse.Namespace) -> bool:
-    """Show the first rows of a Spark SQL query over the stored models."""
+    """Run a Spark SQL query over the stored models, and store all its rows as `results/NAME`."""
     register_views(warehouse)
-    warehouse.spark.sql(args.query).show(_ROWS_SHOWN, truncate=False)
+    result = warehouse.store(f"results/{args.name}", warehouse.spark.sql(args.query))
+    as_written = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+    result.orderBy(*as_written).show(_PREVIEW_ROWS, truncate=False)
     return True
 
 
 def _run(warehouse: Warehouse, args: argparse.Namespace) -> bool:
     """Run a ready-made job over a folder of input tables, and store its rows as `results/JOB`."""
     result = warehouse.store(f"results/{args.job}", run_job(args.job, args.tables, warehouse))
-    result.show(_ROWS_SHOWN)
+    result.show(_PREVIEW_ROWS)
     return True
 
 
@@ -107,6 +122,11 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     load = command("load", _load)
     load.add_argument("sheets", nargs="+", help="each sheet as Parquet or as a .csv file")
     load.add_argument("--strict", action="store_true", help="load nothing if any row is bad")
+    load.add_argument(
+        "--one-line-rows",
+        action="store_true",
+        help="no CSV cell holds a line break, so that many tasks can share a large file",
+    )
     mode = load.add_mutually_exclusive_group(required=True)
     mode.add_argument("--backfill", action="store_true", help="replace the whole table")
     mode.add_argument("--date", type=parse_day, help="replace this day, written YYYY-MM-DD")
@@ -131,7 +151,9 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     command("test", _test)
     command("freshness", _freshness)
     command("drop", _drop).add_argument("table")
-    command("sql", _sql).add_argument("query")
+    sql = command("sql", _sql)
+    sql.add_argument("query")
+    sql.add_argument("--name", default="sql", help="the NAME to store the result under")
     run = command("run", _run)
     run.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs below")
     run.add_argument("tables", help="folder of the input tables")

@@ -93,9 +93,12 @@ def line_fact(staged: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def invoice_parts(lines: DataFrame) -> DataFrame:
     """The lines with their products summed away, which leaves one or two rows per invoice."""
-    return lines.groupBy(
-        "invoice_id", "invoice_date", "customer_id", "country", "transaction_type", "is_merchandise"
-    ).agg(F.sum("quantity").alias("quantity"), F.sum("line_amount").alias("line_amount"))
+    kinds = "customer_id", "country", "transaction_type", "is_merchandise"
+    return lines.groupBy("invoice_id", "invoice_date", "_loaded_at", *kinds).agg(
+        F.count("*").alias("line_count"),
+        F.sum("quantity").alias("quantity"),
+        F.sum("line_amount").alias("line_amount"),
+    )
 
 
 def invoice_fact(lines: DataFrame) -> DataFrame:

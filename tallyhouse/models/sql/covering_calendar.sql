@@ -10,5 +10,5 @@ select d::date as date_day, year(d)::int as year, quarter(d)::int as quarter,
     month(d)::int as month, date_trunc('month', d)::date as month_start_date,
     monthname(d) as month_name, weekofyear(d)::int as week_of_year,
     dayofyear(d)::int as day_of_year, day(d)::int as day_of_month, isodow(d)::int as day_of_week,
-    dayname(d) as day_name, dayname(d) like 'S%' as is_weekend
+    dayname(d) as day_name, isodow(d) >= 6 as is_weekend
 from days

@@ -1,26 +1,90 @@
-"""The models as tables of a warehouse."""
+"""The models as tables of a warehouse, and the summaries by month from which they are updated.
 
-from collections.abc import Collection, Iterable
+A table that is updated by month notes the version of the table that it was made from. Its next
+update then takes only the months that changed after that version.
+"""
+
+from collections.abc import Callable, Collection, Iterable
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyhouse.models.catalog import LINES, MODELS, RAW, STAGING, StarSchema
-from tallyhouse.models.dimensions import STANDARD_CALENDAR
+from tallyhouse.functions.measures import MONEY, money_sum
+from tallyhouse.models.catalog import LINES, LOOKUP, MODELS, RAW, STAGING, StarSchema
+from tallyhouse.models.dimensions import STANDARD_CALENDAR, monthly_sightings
 from tallyhouse.models.facts import invoice_parts
 from tallyhouse.models.staging import stage
+from tallyhouse.operators.fingerprints import fingerprint
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 
-_INVOICE_PARTS = "invoice_parts"
+# The line fact without its products. It also tells on which days an invoice has lines.
+INVOICE_PARTS = "invoice_parts"
+DATED_MARTS = ("mart_revenue_daily", "mart_revenue_monthly", "mart_daily_transaction_detail")
+# The key of each dimension that is made from the lines, and the attribute that may change.
+SIGHTED = {
+    "dim_products": ("stock_code", "description"),
+    "dim_customers": ("customer_id", "country"),
+}
+
+
+def made_from(source: Table) -> dict:
+    """The note for a table that is level with `source`."""
+    return {"source_version": source.version()}
+
+
+def outdated_months(target: Table, source: Table) -> list[int] | None:
+    """The months in which `target` lags behind `source`; None if all of it must be made anew."""
+    version = target.fresh_notes().get("source_version")
+    return None if version is None else source.months_changed_since(version)
+
+
+def update_by_month(
+    target: Table,
+    source: Table,
+    rows_of: Callable[[list[int] | None], DataFrame],
+    notes: dict | None = None,
+) -> None:
+    """Replace the outdated months of `target` with the `rows_of` just those months."""
+    months, notes = outdated_months(target, source), made_from(source) | (notes or {})
+    if months is None:
+        target.overwrite(rows_of(None), notes)
+    elif months:
+        target.replace_months(months, rows_of(months), notes)
+
+
+def current_invoice_parts(warehouse: Warehouse) -> Table:
+    """The invoice parts, after catching up with any write to the line fact that passed them by."""
+    parts, fact = warehouse.table(INVOICE_PARTS), warehouse.table(LINES)
+    update_by_month(parts, fact, lambda months: invoice_parts(fact.read(months)))
+    return parts
+
+
+def current_dimension(warehouse: Warehouse, name: str, lookup: DataFrame) -> DataFrame:
+    """A `SIGHTED` dimension of the stored raw table, of which only changed months are read."""
+    (key, attribute), raw = SIGHTED[name], warehouse.table(RAW)
+    sightings = warehouse.table(f"{attribute}_sightings")
+    update_by_month(
+        sightings, raw, lambda months: monthly_sightings(stage(raw.read(months)), key, attribute)
+    )
+    inputs = {STAGING: sightings.read(), LOOKUP: lookup}
+    return MODELS[name].derive(*(inputs[table] for table in MODELS[name].made_from))
+
+
+def fact_sources(warehouse: Warehouse, lookup: DataFrame) -> dict:
+    """The note for a line fact that is level with the stored raw table and `lookup`."""
+    return {"raw_version": warehouse.table(RAW).version(), "lookup": fingerprint(lookup)}
 
 
 class StoredSchema(StarSchema):
     """Each model is stored when first asked for, unless it is `kept`, and is read from its table.
 
     Staging stays a view. Marts that do not tell products apart share one pass over the line fact.
+    The tables get the notes and summaries that let the next refresh skip unchanged months.
     """
 
     def __init__(
@@ -33,6 +97,7 @@ class StoredSchema(StarSchema):
     ):
         super().__init__(raw, lookup, calendar)
         self._warehouse, self._kept = warehouse, frozenset(kept)
+        self.has_stored_raw = bool(warehouse.held(RAW)) and raw.sameSemantics(warehouse.read(RAW))
 
     @property
     def lines(self) -> DataFrame:
@@ -40,20 +105,49 @@ class StoredSchema(StarSchema):
 
     @property
     def lines_without_products(self) -> DataFrame:
-        return self[_INVOICE_PARTS]
+        return self[INVOICE_PARTS]
 
     def store(self, names: Iterable[str]) -> None:
         """Store several models side by side."""
         side_by_side(self._warehouse.spark, [partial(self.__getitem__, name) for name in names])
 
     def _make(self, name: str) -> DataFrame:
-        if name == _INVOICE_PARTS:
-            return materialize(invoice_parts(self.lines))
+        warehouse = self._warehouse
         if name == STAGING:
             return super()._make(name)
-        if name in self._kept:
-            return self._warehouse.read(name)
-        return self._warehouse.store(name, super()._make(name))
+        if name == INVOICE_PARTS:
+            self.store([LINES])
+            return current_invoice_parts(warehouse).read()
+        if name not in self._kept:
+            is_sighted = name in SIGHTED and self.has_stored_raw
+            derive = partial(current_dimension, warehouse, lookup=self[LOOKUP])
+            warehouse.table(name).overwrite(derive(name) if is_sighted else super()._make(name))
+            if sources := self._sources_of(name):
+                warehouse.table(name).note(sources)
+        return warehouse.read(name)
+
+    def _sources_of(self, name: str) -> dict:
+        if name == LINES and self.has_stored_raw:
+            return fact_sources(self._warehouse, self[LOOKUP])
+        if name == "fct_invoices":
+            return made_from(self._warehouse.table(LINES))
+        if name in DATED_MARTS:
+            self.store([INVOICE_PARTS])
+            return made_from(self._warehouse.table(INVOICE_PARTS))
+        return {}
+
+
+def current_inputs(warehouse: Warehouse, data_dir: str) -> StarSchema:
+    """The unstored models over the warehouse's raw table and lookup, or else the folder's.
+
+    What is stored comes first, as it holds the reloads and lookup edits that the folder lacks.
+    """
+    held = warehouse.held(RAW, LOOKUP)
+    raw, lookup = (
+        warehouse.read(name) if name in held else read_input(warehouse.spark, data_dir, name)
+        for name in (RAW, LOOKUP)
+    )
+    return StarSchema(raw, lookup)
 
 
 def stored_models(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -64,6 +158,22 @@ def stored_models(warehouse: Warehouse) -> dict[str, DataFrame]:
     return tables
 
 
+def model_sizes(warehouse: Warehouse) -> DataFrame:
+    """Each stored `model` with its `row_count`, and the `amount_total` if it has amounts."""
+    tables = stored_models(warehouse)
+    sizes = (
+        tables[name].agg(
+            F.lit(name).alias("model"),
+            F.count("*").alias("row_count"),
+            (money_sum(model.amount_column) if model.amount_column else F.lit(None))
+            .cast(MONEY)
+            .alias("amount_total"),
+        )
+        for name, model in MODELS.items()
+    )
+    return reduce(DataFrame.union, sizes)
+
+
 def register_views(warehouse: Warehouse) -> None:
     """Let `spark.sql` query the stored models, as they are now, by name."""
     for name, rows in stored_models(warehouse).items():

@@ -15,6 +15,12 @@ def row_hash(columns: Sequence[str]) -> Column:
     return F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28,0)")
 
 
+def fingerprint(rows: DataFrame) -> str:
+    """A short name for the content of a table, the same whatever the order of its rows."""
+    (total,) = rows.agg(F.sum(row_hash(rows.columns))).first()
+    return f"{int(total or 0) % 2**64:016x}"
+
+
 def days_that_differ(
     left: DataFrame, right: DataFrame, moment: str, columns: Sequence[str]
 ) -> list[date]:

@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import MONEY, money_sum
-from tallyhouse.models.catalog import LAYERS, LOOKUP, MODELS, RAW, STAGING, Model
+from tallyhouse.models.catalog import LAYERS, LINES, LOOKUP, MODELS, RAW, STAGING, Model
 from tallyhouse.models.dimensions import STANDARD_CALENDAR
-from tallyhouse.models.stored import StoredSchema
-from tallyhouse.quality.checks import RowCheck, Tables, failed_checks
+from tallyhouse.models.stored import StoredSchema, current_inputs
+from tallyhouse.quality.checks import RowCheck, Tables, failed_checks, require
 from tallyhouse.quality.suite import checks_of_kind, checks_on
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.inputs import literal_rows
 from tallyhouse.sources.scratch import passing_scratch
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Draft, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -52,12 +52,14 @@ def build_warehouse(
 
     To resume an earlier build, also from another process, name in `rebuild` only the models whose
     input changed, if any. Those that passed then and depend on nothing rebuilt now are kept.
+    A lookup that fails is not published, so no later job can build on it.
     """
     spark, record = warehouse.spark, warehouse.record("build")
     outcomes = _still_valid(last_outcomes(warehouse), rebuild)
     record.write(outcomes)
 
-    lookup = warehouse.read(LOOKUP) if LOOKUP in outcomes else warehouse.store(LOOKUP, lookup)
+    draft = Draft(warehouse)
+    lookup = warehouse.read(LOOKUP) if LOOKUP in outcomes else draft.store(LOOKUP, lookup)
     tables = StoredSchema(warehouse, raw, lookup, kept=outcomes, calendar=calendar)
     tables[STAGING].createOrReplaceTempView(STAGING)
     with passing_scratch(spark):
@@ -67,10 +69,46 @@ def build_warehouse(
                     outcomes[model.name] = Outcome(model.name, SKIPPED)
             due = [partial(_store_and_test, m, tables) for m in layer if m.name not in outcomes]
             outcomes |= {outcome.model: outcome for outcome in side_by_side(spark, due)}
+            if outcomes[LOOKUP].is_usable:
+                draft.publish()
             record.write(outcomes)
+    if tables.has_stored_raw and outcomes[STAGING].status == outcomes[LINES].status == OK:
+        note_tests_passed(warehouse)
     return [outcomes[name] for name in MODELS]
 
 
+def set_up_warehouse(warehouse: Warehouse, data_dir: str, *names: str) -> StoredSchema:
+    """Store those of the named tables, by default the raw table and all models, that are missing.
+
+    They are made from what the warehouse holds, and from the input folder otherwise. No test holds
+    a model up, but a stored lookup that fails its own is refused.
+    """
+    names, inputs = names or (RAW, *MODELS), current_inputs(warehouse, data_dir)
+    held = warehouse.held(*MODELS)
+    if LOOKUP in held and not {*held, RAW, STAGING}.issuperset(names):
+        require(checks_on(LOOKUP), inputs)
+    warehouse.store_missing(inputs, *{RAW, LOOKUP}.intersection(names))
+    inputs = current_inputs(warehouse, data_dir)
+    tables = StoredSchema(warehouse, inputs[RAW], inputs[LOOKUP], kept=held)
+    with passing_scratch(warehouse.spark):
+        tables.store(names)
+    return tables
+
+
+def note_tests_passed(warehouse: Warehouse) -> None:
+    """Record that the raw table and the line fact, as they are stored now, passed their tests."""
+    versions = {name: warehouse.table(name).version() for name in (RAW, LINES)}
+    warehouse.record("tested").write(versions)
+
+
+def untested_months(warehouse: Warehouse) -> set[int] | None:
+    """The months in which either has changed since; None if they never passed."""
+    if not (passed := warehouse.record("tested").read()):
+        return None
+    changed = (warehouse.table(name).months_changed_since(then) for name, then in passed.items())
+    return set().union(*changed)
+
+
 def last_outcomes(warehouse: Warehouse) -> dict[str, Outcome]:
     """The outcomes of the latest build, as far as it got."""
     return {

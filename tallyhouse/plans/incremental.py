@@ -1,24 +1,38 @@
 """Keeping stored models current from new loads alone.
 
 What is new is decided by load time, not by invoice date, so a line that arrives months after the
-sale is picked up like any other.
+sale is picked up like any other. New invoices are appended to the line fact, and only the days that
+already hold a touched invoice are rewritten. Those are looked up in the invoice parts, which are
+kept in step with the fact, so no other day of it is read.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import falls_on, year_month, year_month_of
+from tallyhouse.functions.dates import falls_on
 from tallyhouse.functions.lines import loaded_after
+from tallyhouse.models.catalog import LINES, RAW
 from tallyhouse.models.dimensions import customer_dimension
-from tallyhouse.models.facts import fact_lines, invoice_fact, number_lines
+from tallyhouse.models.facts import LINE_KEY, fact_lines, invoice_fact, invoice_parts, number_lines
 from tallyhouse.models.staging import stage
-from tallyhouse.operators.fingerprints import days_that_differ, row_hash
-from tallyhouse.operators.skew import HotGroups
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.models.stored import (
+    INVOICE_PARTS,
+    current_invoice_parts,
+    fact_sources,
+    made_from,
+    outdated_months,
+)
+from tallyhouse.operators.fingerprints import days_that_differ
+from tallyhouse.operators.skew import HotGroups, skewed_join
+from tallyhouse.quality.checks import Unique, require
+from tallyhouse.quality.suite import LINES_MATCH_RAW
+from tallyhouse.session import side_by_side
+from tallyhouse.sources.scratch import materialize, passing_scratch
 from tallyhouse.sources.tables import Table
+from tallyhouse.sources.warehouse import Draft, Warehouse
 
 
 def latest_load(lines: DataFrame) -> datetime | None:
@@ -45,83 +59,148 @@ def _next_batch(rows: DataFrame, mark: datetime | None) -> tuple[DataFrame, dict
     return batch, {"loaded_through": latest} if latest else {}
 
 
-def update_fact(fact: Table, staged: DataFrame, lookup: DataFrame) -> None:
-    """Add to the stored fact the lines that were loaded since its last."""
-    batch, progress = _next_batch(fact_lines(staged, lookup), high_water_mark(fact))
-    if progress or not fact.exists():
-        merge_lines(fact, batch, notes=progress)
+def update_fact(warehouse: Warehouse, staged: DataFrame, lookup: DataFrame) -> None:
+    """Add to the stored fact the lines of the whole `staged` table that were loaded since its last.
+
+    A day whose earlier loads no longer add up to what the fact has from them was reloaded, or got a
+    line stamped at or below the high-water mark, and is taken over whole. The days written must
+    have unique keys and the total of the raw lines; if not, this raises and publishes nothing.
+    """
+    draft, lines = Draft(warehouse), fact_lines(staged, lookup)
+    mark = high_water_mark(draft.table(LINES))
+    with passing_scratch(warehouse.spark):
+        if mark is None:
+            _rebuild_fact(draft, lines, {"loaded_through": latest_load(lines)})
+            written = {LINES: draft.read(LINES), RAW: staged}
+        elif changes := _changed_loads(lines, current_invoice_parts(draft).read()):
+            reloaded = [change.day for change in changes if change.first_load <= mark]
+            batch = materialize(lines.where(loaded_after(mark) | falls_on("invoice_ts", reloaded)))
+            latest = max(mark, *(change.last_load for change in changes))
+            days = merge_lines(draft, batch, reloaded, {"loaded_through": latest})
+            days += [change.day for change in changes]
+            source = staged.where(falls_on("invoice_ts", days))
+            written = {LINES: draft.table(LINES).read_days(days), RAW: source}
+        else:
+            written = {}
+    if written:
+        require([Unique(LINES, LINE_KEY), LINES_MATCH_RAW], written)
+    draft.publish()
+
+
+def _changed_loads(lines: DataFrame, parts: DataFrame) -> list[Row]:
+    """Each `day` on which a load's count or amount differs, with the first and last such load."""
+    load = F.col("invoice_date").alias("day"), "_loaded_at"
+    return (
+        lines.select(*load, F.lit(1).alias("lines"), "line_amount")
+        .union(parts.select(*load, -F.col("line_count"), -F.col("line_amount")))
+        .groupBy("day", "_loaded_at")
+        .agg(((F.sum("lines") != 0) | (F.sum("line_amount") != 0)).alias("differs"))
+        .where("differs")
+        .groupBy("day")
+        .agg(F.min("_loaded_at").alias("first_load"), F.max("_loaded_at").alias("last_load"))
+        .collect()
+    )
 
 
-def sync_fact(fact: Table, raw: Table, lookup: DataFrame) -> None:
-    """Bring the stored fact level with a stored raw table in which days may have been replaced.
+def sync_fact(warehouse: Warehouse, lookup: DataFrame) -> None:
+    """Bring the stored fact level with the stored raw table, reading only its changed months.
 
-    Load times cannot show that a row is gone. So the raw months written since the last run are
-    compared with the fact day by day, and the days that differ are taken over whole. All months are
-    compared if the lookup has changed, or if another job has written the fact in between.
+    Those are compared with the fact day by day, and the days that differ are taken over whole. All
+    months are compared if the lookup has changed, or if another job has written the fact since.
     """
-    (fingerprint,) = lookup.agg(F.sum(row_hash(lookup.columns))).first()
-    then = fact.fresh_notes()
-    now = {"raw_version": raw.version(), "lookup": str(fingerprint)}
+    fact, raw = warehouse.table(LINES), warehouse.table(RAW)
+    then, now = fact.fresh_notes(), fact_sources(warehouse, lookup)
     is_resumed = then.get("lookup") == now["lookup"]
     months = raw.months_changed_since(then["raw_version"]) if is_resumed else None
     lines = fact_lines(stage(raw.read(months)), lookup)
     if not fact.folders():
-        merge_lines(fact, lines, notes=now)
+        _rebuild_fact(warehouse, lines, now)
     elif days := days_that_differ(lines, fact.read(months), "invoice_date", lines.columns):
-        merge_lines(fact, materialize(lines.where(falls_on("invoice_ts", days))), days, now)
+        merge_lines(warehouse, materialize(lines.where(falls_on("invoice_ts", days))), days, now)
     elif now != then:
         fact.note(now)
 
 
 def merge_lines(
-    fact: Table,
+    warehouse: Warehouse,
     new_lines: DataFrame,
     cleared_days: Sequence[date] = (),
     notes: Mapping | None = None,
-) -> None:
-    """Remove the stored lines of `cleared_days` and add `new_lines`, in one step.
+) -> list[date]:
+    """Remove the stored lines of `cleared_days` and add `new_lines`; return the days rewritten.
 
-    Each invoice that gains or loses a line is renumbered over all its lines, in whichever months
-    they lie. Only months that already hold such an invoice are rewritten. `new_lines` is read three
-    times, so materialize it if it was filtered out of a large table.
+    Each invoice that gains or loses a line is renumbered over all its lines, on whichever days they
+    lie. `new_lines` is read several times, so materialize it if it was sifted out of a large table.
     """
+    fact = warehouse.table(LINES)
     if not fact.folders():
-        fact.overwrite(number_lines(new_lines), notes)
-        return
+        _rebuild_fact(warehouse, new_lines, notes)
+        return []
 
-    is_cleared = falls_on("invoice_date", cleared_days)
-    cleared = fact.read(map(year_month_of, cleared_days)).where(is_cleared)
-    touched = materialize(
-        new_lines.select("invoice_id").union(cleared.select("invoice_id")).distinct()
-    )
-    months = fact.months_holding(touched)
-
-    stored = fact.read(months).where(~is_cleared)
+    cleared = fact.read_days(cleared_days).select("invoice_id")
+    touched = new_lines.select("invoice_id").union(cleared).distinct()
+    holding = set(_days_holding(current_invoice_parts(warehouse).read(), touched))
+    stored = fact.read_days(sorted(holding.difference(cleared_days)))
     hot_invoices = _hot_invoices(stored, new_lines)
     untouched = hot_invoices.join(stored, touched, "left_anti")
     reopened = hot_invoices.join(stored, touched, "left_semi").drop("line_number")
-    renumbered = number_lines(reopened.unionByName(new_lines), hot_invoices)
-    fact.replace_months(months, untouched.unionByName(renumbered), notes)
+    lines = untouched.unionByName(number_lines(reopened.unionByName(new_lines), hot_invoices))
+
+    days, parts = sorted(holding.union(cleared_days)), warehouse.table(INVOICE_PARTS)
+    side_by_side(
+        warehouse.spark,
+        [
+            lambda: fact.replace(lines, days=days, notes=notes),
+            lambda: parts.replace(invoice_parts(new_lines), days=cleared_days),
+        ],
+    )
+    parts.note(made_from(fact))
+    return days
 
 
-def replace_by_key(fact: Table, staged: DataFrame, lookup: DataFrame) -> None:
+def replace_by_key(warehouse: Warehouse, staged: DataFrame, lookup: DataFrame) -> None:
     """Number the new lines on their own, and let them replace stored lines with the same key.
 
     Right for sources that always send, and resend, whole invoices. A lone late line is numbered 1
     and displaces its invoice's first line, so use `update_fact` for any other source.
     """
+    fact, parts = warehouse.table(LINES), warehouse.table(INVOICE_PARTS)
     batch, progress = _next_batch(fact_lines(staged, lookup), high_water_mark(fact))
     if not fact.exists():
-        fact.overwrite(number_lines(batch), progress)
+        _rebuild_fact(warehouse, batch, progress)
     elif progress:
         # The batch's keys are the numbers 1 to n of each invoice, so n stands for all of them.
         sizes = materialize(batch.groupBy("invoice_id").agg(F.count("*").alias("new_lines")))
-        months = fact.months_holding(sizes.select("invoice_id"))
-        stored = fact.read(months)
+        days = _days_holding(current_invoice_parts(warehouse).read(), sizes)
+        stored = fact.read_days(days)
         hot_invoices = _hot_invoices(stored, batch)
         kept = hot_invoices.join(stored, sizes, "left").where("line_number > nvl(new_lines, 0)")
         lines = kept.drop("new_lines").unionByName(number_lines(batch, hot_invoices))
-        fact.replace_months(months, lines, progress)
+        side_by_side(
+            warehouse.spark,
+            [
+                lambda: fact.replace(lines, days=days, notes=progress),
+                lambda: parts.replace(invoice_parts(lines), days=days),
+            ],
+        )
+        parts.note(made_from(fact))
+
+
+def _rebuild_fact(warehouse: Warehouse, lines: DataFrame, notes: Mapping | None) -> None:
+    fact, parts = warehouse.table(LINES), warehouse.table(INVOICE_PARTS)
+    side_by_side(
+        warehouse.spark,
+        [
+            lambda: fact.overwrite(number_lines(lines), notes),
+            lambda: parts.overwrite(invoice_parts(lines)),
+        ],
+    )
+    parts.note(made_from(fact))
+
+
+def _days_holding(parts: DataFrame, invoices: DataFrame) -> list[date]:
+    days = parts.join(invoices, "invoice_id", "left_semi").select("invoice_date").distinct()
+    return [day for (day,) in days.collect()]
 
 
 def _hot_invoices(stored: DataFrame, new_lines: DataFrame) -> HotGroups:
@@ -129,44 +208,31 @@ def _hot_invoices(stored: DataFrame, new_lines: DataFrame) -> HotGroups:
     return HotGroups.find(invoice_ids, ["invoice_id"])
 
 
-def update_by_month(
-    target: Table, period: str, derive: Callable[[DataFrame], DataFrame], source: Table
-) -> None:
-    """Derive anew only those months of `target` in which `source` changed since the last update.
+def update_invoice_fact(warehouse: Warehouse) -> None:
+    """Sum anew the invoices with a line in a changed month of the fact, wherever else they lie.
 
-    Each row of `target` must come from the rows of one month: that of its `period` column.
+    The invoice parts must be current.
     """
-    _follow_changes(target, period, lambda months: derive(source.read(months)), source)
-
-
-def update_invoice_fact(invoices: Table, fact: Table) -> None:
-    """`update_by_month` for invoices, whose lines may also lie in months that did not change."""
-
-    def whole_invoices(months: list[int] | None) -> DataFrame:
-        if months is not None:
-            months = fact.months_holding(fact.read(months).select("invoice_id").distinct())
-        return invoice_fact(fact.read(months))
-
-    _follow_changes(invoices, "invoice_date", whole_invoices, fact)
-
-
-def _follow_changes(
-    target: Table, period: str, rows_for: Callable[[list[int] | None], DataFrame], source: Table
-) -> None:
-    made_from = target.fresh_notes().get("source_version")
-    notes = {"source_version": source.version()}
-    if made_from is None:
-        target.overwrite(rows_for(None), notes)
-    elif months := source.months_changed_since(made_from):
-        is_outdated = year_month(period).isin(months)
-        target.replace_where(is_outdated, months, rows_for(months).where(is_outdated), notes)
+    invoices, fact, parts = map(warehouse.table, ("fct_invoices", LINES, INVOICE_PARTS))
+    months, notes = outdated_months(invoices, fact), made_from(fact)
+    if months is None:
+        invoices.overwrite(invoice_fact(fact.read()), notes)
+    elif months:
+        changed = parts.read(months).select("invoice_id").distinct()
+        days = _days_holding(parts.read(parts.folders().keys() - set(months)), changed)
+        further = skewed_join(fact.read_days(days), changed, ["invoice_id"], "left_semi")
+        summed = invoice_fact(fact.read(months).unionByName(further))
+        others = invoices.read_days(days).join(changed, "invoice_id", "left_anti")
+        invoices.replace(summed.unionByName(others), months=months, days=days, notes=notes)
 
 
 def merge_customers(dimension: Table, staged: DataFrame) -> None:
-    """Merge the lines loaded since the last run into the stored customer dimension."""
+    """Merge the lines loaded since the last run into the dimension, writing only their buyers."""
     sightings = staged.select("customer_id", "country", "invoice_ts", "_loaded_at")
     batch, progress = _next_batch(sightings, _noted_mark(dimension))
     if not dimension.exists():
         dimension.overwrite(customer_dimension(batch), progress)
     elif progress:
-        dimension.overwrite(customer_dimension(batch, dimension.read()), progress)
+        buyers = batch.select("customer_id").distinct()
+        known = dimension.read().join(buyers, "customer_id", "left_semi")
+        dimension.append(customer_dimension(batch, known), progress)

@@ -2,19 +2,22 @@
 
 import logging
 from collections.abc import Iterator, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.lines import loaded_before
 from tallyhouse.loading.jobs import DEFAULT_RUN_TIME
+from tallyhouse.loading.lookup import lookup_file, read_lookup_csv
 from tallyhouse.loading.raw import backfill, reload_days
-from tallyhouse.models.catalog import LINES, LOOKUP, RAW, STAGING, StarSchema
-from tallyhouse.models.facts import LINE_KEY
+from tallyhouse.models.catalog import CALENDAR, LINES, LOOKUP, RAW, STAGING, StarSchema
+from tallyhouse.models.dimensions import calendar_covering, date_dimension
+from tallyhouse.models.stored import current_inputs, model_sizes
 from tallyhouse.plans import incremental, refresh
-from tallyhouse.plans.build import SKIPPED, build_warehouse, outcome_report
-from tallyhouse.quality.checks import Unique, require
+from tallyhouse.plans.build import SKIPPED, build_warehouse, outcome_report, set_up_warehouse
+from tallyhouse.quality.checks import failures, verdict_report
 from tallyhouse.quality.suite import LINES_MATCH_RAW
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.sheets import read_sheets
@@ -25,10 +28,21 @@ logger = logging.getLogger(__name__)
 # A long backlog is worked off in several runs, each ending at one of these load times.
 DEFAULT_RUN_LIMITS = (datetime(2011, 1, 1), datetime(2011, 7, 1), datetime(2011, 11, 1))
 DEFAULT_CHANGED_DAYS = (date(2011, 3, 15), date(2011, 5, 10), date(2011, 8, 16), date(2011, 12, 9))
+# Each night's reloaded day, and its lookup: an input table, or the path of a CSV file.
+DEFAULT_NIGHTS = (
+    (date(2011, 3, 15), LOOKUP),
+    (date(2011, 8, 16), "stock_code_draft"),
+    (date(2011, 5, 10), LOOKUP),
+    (date(2010, 6, 17), LOOKUP),
+)
 
 
-def _visible_per_run(rows: DataFrame, run_limits: Sequence[datetime]) -> Iterator[DataFrame]:
-    return (rows.where(loaded_before(limit)) for limit in (*sorted(run_limits), None))
+def _visible_per_run(
+    rows: DataFrame, run_limits: Sequence[datetime], reached: datetime | None = None
+) -> Iterator[DataFrame]:
+    """The rows that had arrived by each limit beyond the load time `reached`, and then all."""
+    ahead = (limit for limit in sorted(run_limits) if reached is None or limit > reached)
+    return (rows.where(loaded_before(limit)) for limit in (*ahead, None))
 
 
 def warehouse_build(
@@ -78,13 +92,82 @@ def warehouse_daily_refresh(
     days: Sequence[date] = DEFAULT_CHANGED_DAYS,
 ) -> DataFrame:
     """The nightly run: reload `days`, refresh all that depends on them, return daily revenue."""
-    warehouse, inputs = Warehouse(spark, warehouse_dir), StarSchema.over(spark, data_dir)
-    warehouse.store_missing(inputs, RAW, LINES)
-    reload_days(warehouse, read_sheets(spark, data_dir), days, refresh.next_run_time(inputs[RAW]))
-    refresh.refresh_models(warehouse, inputs[LOOKUP])
+    warehouse, sheets = Warehouse(spark, warehouse_dir), read_sheets(spark, data_dir)
+    lookup = set_up_warehouse(warehouse, data_dir, RAW, LINES)[LOOKUP]
+    reload_days(warehouse, sheets, days, refresh.next_run_time(read_input(spark, data_dir, RAW)))
+    if not warehouse.held(CALENDAR):
+        warehouse.store(CALENDAR, date_dimension(spark, *calendar_covering(warehouse.read(RAW))))
+    refresh.refresh_models(warehouse, lookup)
     return warehouse.read("mart_revenue_daily")
 
 
+def warehouse_release_gate(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    nights: Sequence[tuple[date, str]] = DEFAULT_NIGHTS,
+) -> DataFrame:
+    """Run several nights, publishing those that pass every test; return what readers then see.
+
+    A night's reload stays in the raw table even if the models are held, and a later night catches
+    up. Its verdicts are stored under `releases/`, and a night that was finished is not run again.
+    """
+    warehouse, sheets = Warehouse(spark, warehouse_dir), read_sheets(spark, data_dir)
+    set_up_warehouse(warehouse, data_dir)
+    start = incremental.latest_load(read_input(spark, data_dir, RAW)) or DEFAULT_RUN_TIME
+    reports = []
+    for night, (day, lookup) in enumerate(nights, start=1):
+        run_time = start + timedelta(days=night)
+        folder = f"releases/{run_time.date()}_reloading_{day}"
+        if not warehouse.held(f"{folder}/models"):
+            reload_days(warehouse, sheets, [day], run_time)
+            edited = read_lookup_csv(spark, lookup_file(spark, data_dir, lookup))
+            verdicts = refresh.release(warehouse, edited)
+            warehouse.store(f"{folder}/test_results", verdict_report(spark, verdicts))
+            failed = len(failures(verdicts))
+            seen = model_sizes(warehouse).select(
+                F.lit(night).alias("night"),
+                "model",
+                F.lit(not failed).alias("published"),
+                F.lit(failed).alias("failed_tests"),
+                "row_count",
+                "amount_total",
+            )
+            warehouse.store(f"{folder}/models", seen)
+        reports.append(warehouse.read(f"{folder}/models"))
+    return reduce(DataFrame.union, reports)
+
+
+def mart_refresh_by_month(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_limits: Sequence[datetime] = DEFAULT_RUN_LIMITS[-1:],
+    days: Sequence[date] = DEFAULT_CHANGED_DAYS,
+) -> DataFrame:
+    """Keep the dated marts current month by month; return each month and the run that made it.
+
+    Runs are numbered from 0: one up to each of `run_limits`, one for the remaining loads, and one
+    that reloads `days`. Called again, the job goes on with the first run that it did not finish.
+    """
+    warehouse, limits = Warehouse(spark, warehouse_dir), [*sorted(run_limits), None]
+    progress = warehouse.record("dated_marts")
+    for run in range(min(progress.read().get("finished", 0), len(limits)), len(limits) + 1):
+        inputs = current_inputs(warehouse, data_dir)
+        if run == len(limits):
+            warehouse.store_missing(inputs, RAW)
+            run_time = refresh.next_run_time(read_input(spark, data_dir, RAW))
+            reload_days(warehouse, read_sheets(spark, data_dir), days, run_time)
+            incremental.sync_fact(warehouse, inputs[LOOKUP])
+        else:
+            mark = incremental.high_water_mark(warehouse.table(LINES))
+            staged = next(_visible_per_run(inputs[STAGING], limits[run:-1], mark))
+            incremental.update_fact(warehouse, staged, inputs[LOOKUP])
+        refresh.refresh_dated_marts(warehouse, run)
+        progress.write({"finished": run + 1})
+    return refresh.dated_mart_report(warehouse)
+
+
 def source_drift_repair(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -100,7 +183,7 @@ def lookup_change_refresh(
 ) -> DataFrame:
     """Apply the draft lookup to the stored fact, and return the revenue that changes class."""
     warehouse = Warehouse(spark, warehouse_dir)
-    warehouse.store_missing(StarSchema.over(spark, data_dir), LINES, "dim_products")
+    warehouse.store_missing(current_inputs(warehouse, data_dir), LINES, "dim_products")
     return refresh.apply_lookup_draft(warehouse, read_input(spark, data_dir, "stock_code_draft"))
 
 
@@ -110,11 +193,11 @@ def fct_invoice_lines_incremental(
     warehouse_dir: str | None = None,
     run_limits: Sequence[datetime] = DEFAULT_RUN_LIMITS,
 ) -> DataFrame:
-    """Catch the line fact up by load time, check that it equals the raw table, and return it."""
-    models, fact = StarSchema.over(spark, data_dir), Warehouse(spark, warehouse_dir).table(LINES)
-    for staged in _visible_per_run(models[STAGING], run_limits):
-        incremental.update_fact(fact, staged, models[LOOKUP])
-    require([Unique(LINES, LINE_KEY), LINES_MATCH_RAW], {RAW: models[RAW], LINES: fact.read()})
+    """Catch the line fact up by load time, checking each run against the raw table; return it."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    inputs, fact = current_inputs(warehouse, data_dir), warehouse.table(LINES)
+    for staged in _visible_per_run(inputs[STAGING], run_limits, incremental.high_water_mark(fact)):
+        incremental.update_fact(warehouse, staged, inputs[LOOKUP])
     return fact.read()
 
 
@@ -129,10 +212,10 @@ def fct_invoice_lines_keyed_replace(
     This loses lines if a batch holds part of an invoice, so the difference from the raw total is
     logged and stored as `keyed_replace_difference`.
     """
-    models, warehouse = StarSchema.over(spark, data_dir), Warehouse(spark, warehouse_dir)
-    fact = warehouse.table(LINES)
+    warehouse = Warehouse(spark, warehouse_dir)
+    models, fact = current_inputs(warehouse, data_dir), warehouse.table(LINES)
     for staged in _visible_per_run(models[STAGING], run_limits):
-        incremental.replace_by_key(fact, staged, models[LOOKUP])
+        incremental.replace_by_key(warehouse, staged, models[LOOKUP])
     report = LINES_MATCH_RAW.report({RAW: models[RAW], LINES: fact.read()})
     totals = warehouse.store("keyed_replace_difference", report).first()
     if not totals.passed:
@@ -147,7 +230,8 @@ def dim_customers_merge(
     run_limits: Sequence[datetime] = DEFAULT_RUN_LIMITS,
 ) -> DataFrame:
     """Catch the customer dimension up load by load, without rereading history, and return it."""
-    dimension = Warehouse(spark, warehouse_dir).table("dim_customers")
-    for staged in _visible_per_run(StarSchema.over(spark, data_dir)[STAGING], run_limits):
+    warehouse = Warehouse(spark, warehouse_dir)
+    dimension = warehouse.table("dim_customers")
+    for staged in _visible_per_run(current_inputs(warehouse, data_dir)[STAGING], run_limits):
         incremental.merge_customers(dimension, staged)
     return dimension.read()

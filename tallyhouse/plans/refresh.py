@@ -1,39 +1,49 @@
 """The nightly refresh, the repair of drifted days, and the refresh after a lookup edit."""
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import falls_on, month_start
+from tallyhouse.functions.dates import falls_on, month_start, year_month
 from tallyhouse.functions.measures import money_sum
 from tallyhouse.loading.lookup import clean_draft
-from tallyhouse.loading.raw import read_days, reload_days
-from tallyhouse.models import marts
-from tallyhouse.models.catalog import CALENDAR, LINES, LOOKUP, RAW
-from tallyhouse.models.dimensions import (
-    classify_products,
-    customer_dimension,
-    date_dimension,
-    monthly_sightings,
-    product_dimension,
-)
-from tallyhouse.models.facts import classify, invoice_parts
-from tallyhouse.models.rfm import customer_rfm
+from tallyhouse.loading.raw import reload_days
+from tallyhouse.models.catalog import CALENDAR, LINES, LOOKUP, MODELS, RAW, STAGING
+from tallyhouse.models.dimensions import classify_products, date_dimension
+from tallyhouse.models.facts import classify
 from tallyhouse.models.staging import stage
-from tallyhouse.plans.incremental import (
-    latest_load,
-    sync_fact,
+from tallyhouse.models.stored import (
+    DATED_MARTS,
+    INVOICE_PARTS,
+    SIGHTED,
+    current_dimension,
+    current_invoice_parts,
+    outdated_months,
+    stored_models,
     update_by_month,
-    update_invoice_fact,
 )
+from tallyhouse.operators.fingerprints import fingerprint
+from tallyhouse.plans.build import note_tests_passed, untested_months
+from tallyhouse.plans.incremental import latest_load, sync_fact, update_invoice_fact
 from tallyhouse.quality.audits import drift_by_day
-from tallyhouse.quality.checks import DataQualityError, TotalsAgree, require
-from tallyhouse.quality.suite import LINES_MATCH_RAW
+from tallyhouse.quality.checks import (
+    Check,
+    DataQualityError,
+    TotalsAgree,
+    Verdicts,
+    evaluate,
+    failures,
+    require,
+)
+from tallyhouse.quality.suite import INVOICES_MATCH_LINES, STANDARD_CHECKS, checks_on
 from tallyhouse.session import side_by_side
+from tallyhouse.sources.inputs import literal_rows
 from tallyhouse.sources.scratch import materialize, passing_scratch
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Draft, Warehouse
 
 DROPPED_LOOKUP_ROWS = "dropped_lookup_rows"
 LOOKUP_CHANGES = "lookup_changes"
@@ -44,65 +54,115 @@ def next_run_time(raw: DataFrame) -> datetime:
     return (latest_load(raw) or datetime(1970, 1, 1)) + timedelta(hours=1)
 
 
-def refresh_models(warehouse: Warehouse, lookup: DataFrame) -> None:
-    """Carry `lookup`, and all that was loaded into the stored raw table, through to the marts.
+def refresh_models(
+    warehouse: Warehouse, lookup: DataFrame | None = None, checks: Sequence[Check] = STANDARD_CHECKS
+) -> None:
+    """`release` with the stored lookup unless another is given, and raise if a test held it up."""
+    lookup = warehouse.read(LOOKUP) if lookup is None else lookup
+    if failed := failures(release(warehouse, lookup, checks)):
+        raise DataQualityError("; ".join(failed))
+
 
-    The line fact is updated in place and must reconcile with the raw table before anything is made
-    from it; if not, this raises and the marts stay as they were. Only the lines of changed months
-    are summed again: a model that spans all history is made from summaries kept by month. Every
-    step can be repeated, so a stopped refresh is simply run again.
+def release(
+    warehouse: Warehouse, lookup: DataFrame, checks: Sequence[Check] = STANDARD_CHECKS
+) -> Verdicts:
+    """Carry `lookup` and the stored raw table through to the marts, and publish if all tests pass.
+
+    The lookup is tested before anything is written. The other `checks` run on the updated models
+    before readers see them, and take of the lines only the months that have not passed as they are.
+    Only changed months are summed again: a model that spans all history is made from summaries
+    kept by month. What a held or stopped run left undone, the next one catches up on.
     """
-    spark, raw, fact = warehouse.spark, warehouse.table(RAW), warehouse.table(LINES)
-    lookup = warehouse.store(LOOKUP, lookup)
-    detail = warehouse.table("mart_daily_transaction_detail")
+    verdicts = evaluate(checks_on(LOOKUP), {LOOKUP: lookup})
+    if failures(verdicts):
+        return verdicts
+    spark, draft = warehouse.spark, Draft(warehouse)
     with passing_scratch(spark):
-        sync_fact(fact, raw, lookup)
-        require([LINES_MATCH_RAW], {RAW: raw.read(), LINES: fact.read()})
         side_by_side(
             spark,
             [
-                partial(_refresh_invoice_marts, warehouse),
-                partial(update_invoice_fact, warehouse.table("fct_invoices"), fact),
-                partial(update_by_month, detail, "report_date", marts.transaction_detail, fact),
-                partial(_refresh_products, warehouse, lookup),
-                partial(_refresh_customers, warehouse),
-                partial(warehouse.store_missing, {CALENDAR: date_dimension(spark)}, CALENDAR),
+                partial(_refresh_facts_and_marts, draft, lookup),
+                *(partial(_refresh_dimension, draft, name, lookup) for name in SIGHTED),
+                partial(draft.store_missing, {CALENDAR: date_dimension(spark)}, CALENDAR),
+                partial(draft.store, LOOKUP, lookup),
             ],
         )
+    verdicts |= _test_changes(draft, [check for check in checks if check not in verdicts])
+    if not failures(verdicts):
+        if verdicts.keys() >= set(STANDARD_CHECKS):
+            note_tests_passed(draft)
+        draft.publish()
+    return verdicts
+
 
+def _refresh_dimension(warehouse: Warehouse, name: str, lookup: DataFrame) -> None:
+    warehouse.store(name, current_dimension(warehouse, name, lookup))
+
+
+def _refresh_facts_and_marts(warehouse: Warehouse, lookup: DataFrame) -> None:
+    sync_fact(warehouse, lookup)
+    parts = current_invoice_parts(warehouse)
+
+    def remake(name: str) -> None:
+        warehouse.store(name, MODELS[name].derive(parts.read()))
 
-def _refresh_invoice_marts(warehouse: Warehouse) -> None:
-    parts = warehouse.table("invoice_parts")
-    update_by_month(parts, "invoice_date", invoice_parts, warehouse.table(LINES))
-    daily, monthly = map(warehouse.table, ("mart_revenue_daily", "mart_revenue_monthly"))
     side_by_side(
         warehouse.spark,
         [
-            lambda: warehouse.store("mart_customer_rfm", customer_rfm(parts.read())),
-            lambda: warehouse.store("mart_revenue_by_country", marts.country_revenue(parts.read())),
-            partial(update_by_month, daily, "invoice_date", marts.daily_revenue, parts),
-            partial(update_by_month, monthly, "invoice_month", marts.monthly_revenue, parts),
+            partial(remake, "mart_customer_rfm"),
+            partial(remake, "mart_revenue_by_country"),
+            partial(update_invoice_fact, warehouse),
+            partial(refresh_dated_marts, warehouse),
         ],
     )
 
 
-def _refresh_products(warehouse: Warehouse, lookup: DataFrame) -> None:
-    sightings = _current_sightings(warehouse, "stock_code", "description")
-    warehouse.store("dim_products", product_dimension(sightings, lookup))
-
-
-def _refresh_customers(warehouse: Warehouse) -> None:
-    sightings = _current_sightings(warehouse, "customer_id", "country")
-    warehouse.store("dim_customers", customer_dimension(sightings))
+def _test_changes(warehouse: Warehouse, checks: Sequence[Check]) -> Verdicts:
+    months, parts = untested_months(warehouse), warehouse.table(INVOICE_PARTS)
+    raw, lines = warehouse.table(RAW).read(months), warehouse.table(LINES).read(months)
+    # Invoices span months, so they are held against all lines. Their parts stand for the rest.
+    rest = parts.read([] if months is None else parts.folders().keys() - set(months))
+    all_lines = lines.select("line_amount").union(rest.select("line_amount"))
+    changed = {RAW: raw, STAGING: stage(raw), LINES: lines, "all_lines": all_lines}
+    runs = [replace(c, source="all_lines") if c == INVOICES_MATCH_LINES else c for c in checks]
+    found = evaluate(runs, stored_models(warehouse) | changed)
+    return {check: found[run] for check, run in zip(checks, runs, strict=True)}
 
 
-def _current_sightings(warehouse: Warehouse, key: str, attribute: str) -> DataFrame:
-    def derive(raw: DataFrame) -> DataFrame:
-        return monthly_sightings(stage(raw), key, attribute)
+def refresh_dated_marts(warehouse: Warehouse, run: int | None = None) -> None:
+    """Replace, in the three dated marts, the months in which a line entered or left the fact.
 
-    sightings = warehouse.table(f"{attribute}_sightings")
-    update_by_month(sightings, "invoice_ts", derive, warehouse.table(RAW))
-    return sightings.read()
+    Renumbering alone changes no month. A `run` number is noted for each month that is replaced.
+    """
+    fact, parts = warehouse.table(LINES), current_invoice_parts(warehouse)
+
+    def update(name: str) -> None:
+        mart, derive = warehouse.table(name), MODELS[name].derive
+        lines = fact if name == "mart_daily_transaction_detail" else parts
+        months = outdated_months(mart, parts)
+        runs = {str(month): run for month in (parts.folders() if months is None else months)}
+        notes = {} if run is None else {"last_runs": mart.notes().get("last_runs", {}) | runs}
+        update_by_month(mart, parts, lambda months: derive(lines.read(months)), notes)
+
+    side_by_side(warehouse.spark, [partial(update, name) for name in DATED_MARTS])
+
+
+def dated_mart_report(warehouse: Warehouse) -> DataFrame:
+    """The monthly mart, with each month's `last_run` and its rows and revenue in the other two."""
+    daily, monthly, detail = map(warehouse.table, DATED_MARTS)
+    runs = [(int(month), run) for month, run in monthly.notes().get("last_runs", {}).items()]
+    report = (
+        monthly.read()
+        .withColumn("month", year_month("invoice_month"))
+        .join(literal_rows(warehouse.spark, runs, "month int, last_run int"), "month", "left")
+        .fillna({"last_run": 0})
+        .drop("month")
+    )
+    for name, mart, amount in (("daily", daily, "net_revenue"), ("detail", detail, "line_revenue")):
+        sizes = F.count("*").alias(f"{name}_rows"), money_sum(amount).alias(f"{name}_revenue")
+        months = mart.read().groupBy(month_start(mart.dated_by).alias("invoice_month")).agg(*sizes)
+        report = report.join(months, "invoice_month", "left")
+    return report
 
 
 def repair_drift(warehouse: Warehouse, sheets: DataFrame) -> DataFrame:
@@ -115,7 +175,7 @@ def repair_drift(warehouse: Warehouse, sheets: DataFrame) -> DataFrame:
     if days := [day for (day,) in drift.select("invoice_day").collect()]:
         reload_days(warehouse, sheets, days, next_run_time(raw.read()))
         reloaded = sheets.where(falls_on("invoicedate", days))
-        if example := drift_by_day(reloaded, read_days(raw, days)).first():
+        if example := drift_by_day(reloaded, raw.read_days(days)).first():
             raise DataQualityError(f"{example.invoice_day} still differs from the sheets")
     return drift
 
@@ -124,31 +184,31 @@ def apply_lookup_draft(warehouse: Warehouse, draft: DataFrame) -> DataFrame:
     """Make the usable part of `draft` the lookup, and reclassify the stored fact and products.
 
     An edit changes no load time, so increments would never notice it. Only months in which a line
-    changes class are rewritten. Returns those changes; `refresh_models` carries them to the marts.
+    changes class are rewritten, and nothing is published unless their total stays the same. Returns
+    the changes, which are kept per version of the lookup, so a repeated call returns them again.
+    `refresh_models` carries them to the marts.
     """
-    spark, fact = warehouse.spark, warehouse.table(LINES)
-    usable, dropped = clean_draft(draft)
-    lookup, _ = side_by_side(
-        spark,
-        [
-            partial(warehouse.store, LOOKUP, usable),
-            partial(warehouse.store, DROPPED_LOOKUP_ROWS, dropped),
-        ],
-    )
-    products = classify_products(warehouse.read("dim_products"), lookup)
-    changes, _ = side_by_side(
-        spark,
+    edit, (usable, dropped) = Draft(warehouse), clean_draft(draft)
+    fact, lookup = edit.table(LINES), materialize(usable)
+    changes = materialize(class_changes(fact.read(), lookup))
+    months = fact.months_of(changes.withColumnRenamed("invoice_month", "invoice_date"))
+    report = edit.table(f"{LOOKUP_CHANGES}/{fingerprint(lookup)}")
+    if months or not report.exists():
+        report.overwrite(changes)
+    before, products = fact.read(months), classify_products(edit.read("dim_products"), lookup)
+    side_by_side(
+        warehouse.spark,
         [
-            partial(warehouse.store, LOOKUP_CHANGES, class_changes(fact.read(), lookup)),
-            partial(warehouse.store, "dim_products", products),
+            partial(edit.store, LOOKUP, lookup),
+            partial(edit.store, DROPPED_LOOKUP_ROWS, dropped),
+            partial(edit.store, "dim_products", products),
+            partial(fact.replace_months, months, classify(before, lookup)),
         ],
     )
-    months = fact.months_of(changes.withColumnRenamed("invoice_month", "invoice_date"))
-    before = fact.read(months)
-    fact.replace_months(months, classify(before, lookup))
     unchanged = TotalsAgree(LINES, "line_amount", "before", "line_amount", "after_vs_before")
     require([unchanged], {LINES: fact.read(months), "before": before})
-    return changes
+    edit.publish()
+    return report.read()
 
 
 def class_changes(lines: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -4,14 +4,22 @@ from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import MONEY, money_sum, whole_sum, within_a_cent
+from tallyhouse.operators.skew import skewed_join
+from tallyhouse.session import side_by_side
+from tallyhouse.sources.inputs import literal_rows
 
 Tables = Mapping[str, DataFrame]
+# Each test's number of failing rows; None if a table that it needs is missing, which fails it too.
+Verdicts = dict["Check", int | None]
+TEST_COLUMNS = ("test_kind", "table_name", "column_names")
+_WHOLE_ROW_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 class DataQualityError(RuntimeError):
@@ -22,8 +30,23 @@ class DataQualityError(RuntimeError):
 class Check(ABC):
     """A test of `table`. Other tables that it needs are looked up by name as well."""
 
+    kind: ClassVar[str]
     table: str
 
+    @property
+    @abstractmethod
+    def tested_columns(self) -> tuple[str, ...]:
+        """The columns of `table` whose values the test is about."""
+
+    @property
+    def tables_read(self) -> set[str]:
+        return {self.table}
+
+    @property
+    def identity(self) -> tuple[str, str, str]:
+        """The values of `TEST_COLUMNS` that name the test in a report."""
+        return self.kind, self.table, ",".join(self.tested_columns)
+
     @property
     @abstractmethod
     def demand(self) -> str:
@@ -37,6 +60,11 @@ class Check(ABC):
     def failing_rows(self, tables: Tables) -> DataFrame:
         """What to look at when the test fails; no rows if it passes."""
 
+    def offending_rows(self, tables: Tables) -> DataFrame:
+        """The rows of the table, whole, that make the test fail."""
+        found = self.failing_rows(tables)
+        return skewed_join(tables[self.table], found, self.tested_columns, "left_semi")
+
     @abstractmethod
     def report(self, tables: Tables) -> DataFrame:
         """The figures behind the verdict, in columns that depend on the kind of test."""
@@ -52,13 +80,21 @@ class RowCheck(Check):
     def failing_rows(self, tables: Tables) -> DataFrame:
         return tables[self.table].where(self.is_faulty())
 
+    def offending_rows(self, tables: Tables) -> DataFrame:
+        return self.failing_rows(tables)
+
 
 @dataclass(frozen=True)
 class NotNull(RowCheck):
     """The columns hold no nulls."""
 
+    kind = "not_null"
     columns: tuple[str, ...]
 
+    @property
+    def tested_columns(self) -> tuple[str, ...]:
+        return self.columns
+
     @property
     def demand(self) -> str:
         return f"not null ({', '.join(self.columns)})"
@@ -86,9 +122,14 @@ class NotNull(RowCheck):
 class AcceptedValues(RowCheck):
     """Every non-null value of `column` is exactly one of `allowed`."""
 
+    kind = "accepted_values"
     column: str
     allowed: tuple[str, ...]
 
+    @property
+    def tested_columns(self) -> tuple[str, ...]:
+        return (self.column,)
+
     @property
     def demand(self) -> str:
         return f"accepted values ({self.column})"
@@ -116,9 +157,14 @@ class AcceptedValues(RowCheck):
 class RevenueSplit(RowCheck):
     """On each row of a revenue mart, merchandise and the rest add up to net revenue."""
 
+    kind = "revenue_split"
     grain: str
     period_column: str
 
+    @property
+    def tested_columns(self) -> tuple[str, ...]:
+        return ("net_revenue",)
+
     @property
     def demand(self) -> str:
         return "revenue split adds up"
@@ -147,8 +193,13 @@ class RevenueSplit(RowCheck):
 class Unique(Check):
     """No two rows share `key`. Rows with a null in it are left to `NotNull`."""
 
+    kind = "unique"
     key: tuple[str, ...]
 
+    @property
+    def tested_columns(self) -> tuple[str, ...]:
+        return self.key
+
     @property
     def demand(self) -> str:
         return f"unique ({', '.join(self.key)})"
@@ -178,10 +229,19 @@ class Relationship(Check):
     Rows are counted per value before the join, so a value on a third of them costs one row.
     """
 
+    kind = "relationships"
     column: str
     parent: str
     parent_column: str
 
+    @property
+    def tested_columns(self) -> tuple[str, ...]:
+        return (self.column,)
+
+    @property
+    def tables_read(self) -> set[str]:
+        return {self.table, self.parent}
+
     @property
     def demand(self) -> str:
         return f"{self.column} found in {self.parent}"
@@ -217,11 +277,20 @@ class TotalsAgree(Check):
     One empty side fails even against a total of 0: a layer that lost all rows must not pass.
     """
 
+    kind = "reconcile_totals"
     amount: str
     source: str
     source_amount: str
     label: str
 
+    @property
+    def tested_columns(self) -> tuple[str, ...]:
+        return (self.amount,)
+
+    @property
+    def tables_read(self) -> set[str]:
+        return {self.table, self.source}
+
     @property
     def demand(self) -> str:
         return f"total equals that of {self.source}"
@@ -229,6 +298,10 @@ class TotalsAgree(Check):
     def failing_rows(self, tables: Tables) -> DataFrame:
         return self.report(tables).where("not passed")
 
+    def offending_rows(self, tables: Tables) -> DataFrame:
+        """None: no single row is at fault for a total."""
+        return tables[self.table].limit(0)
+
     def report(self, tables: Tables) -> DataFrame:
         def side(table: str, amount: str, name: str) -> DataFrame:
             total = f"if(count(*) > 0, coalesce(sum({amount}), 0), null) as {name}"
@@ -250,37 +323,85 @@ class TotalsAgree(Check):
 
 
 def combined_report(checks: Iterable[Check], tables: Tables) -> DataFrame:
-    """The reports of several tests of one kind, stacked."""
-    return reduce(DataFrame.unionByName, (check.report(tables) for check in checks))
+    """The reports of several tests of one kind, stacked. A table's null tests share one scan."""
+    others, required = [], defaultdict(tuple)
+    for check in checks:
+        if isinstance(check, NotNull):
+            required[check.table] += check.columns
+        else:
+            others.append(check)
+    merged = [*others, *(NotNull(table, columns) for table, columns in required.items())]
+    spark = tables[merged[0].table].sparkSession
+    reports = side_by_side(spark, [partial(check.report, tables) for check in merged])
+    return reduce(DataFrame.unionByName, reports)
 
 
-def run_checks(checks: Iterable[Check], tables: Tables) -> DataFrame:
-    """One row per test of any kind: `table_name`, `demand`, `failing_rows` and `passed`."""
+def evaluate(checks: Sequence[Check], tables: Tables) -> Verdicts:
+    """Run tests of any kind side by side. Those that judge single rows share a scan per table."""
 
-    def verdicts(rows: DataFrame, counts: Mapping[Check, Column]) -> DataFrame:
-        found = [F.struct(F.lit(c.table), F.lit(c.demand), count) for c, count in counts.items()]
-        return rows.agg(F.inline(F.array(*found)))
+    def count_faulty(table: str, together: Sequence[RowCheck]) -> Verdicts:
+        counts = tables[table].agg(*(F.count_if(check.is_faulty()) for check in together))
+        return dict(zip(together, counts.first(), strict=True))
 
-    found = []
-    row_counts: dict[str, dict[Check, Column]] = defaultdict(dict)
+    def count_failing(check: Check) -> Verdicts:
+        return {check: check.failing_rows(tables).count()}
+
+    actions, by_table = [], defaultdict(list)
     for check in checks:
         if isinstance(check, RowCheck):
-            row_counts[check.table][check] = F.count_if(check.is_faulty())
+            by_table[check.table].append(check)
         else:
-            found.append(verdicts(check.failing_rows(tables), {check: F.count("*")}))
-    found += [verdicts(tables[table], counts) for table, counts in row_counts.items()]
-    return (
-        reduce(DataFrame.union, found)
-        .toDF("table_name", "demand", "failing_rows")
-        .withColumn("passed", F.expr("failing_rows = 0"))
-    )
+            actions.append(partial(count_failing, check))
+    actions += [partial(count_faulty, table, together) for table, together in by_table.items()]
+    verdicts = dict.fromkeys(checks)
+    for found in side_by_side(tables[checks[0].table].sparkSession, actions) if checks else []:
+        verdicts |= found
+    return verdicts
+
+
+def evaluate_held(checks: Sequence[Check], held: Tables) -> Verdicts:
+    """`evaluate`, but fail the tests that need a table which is not among the `held`."""
+    possible = [check for check in checks if check.tables_read <= held.keys()]
+    return dict.fromkeys(checks) | evaluate(possible, held)
+
+
+def failures(verdicts: Verdicts) -> list[str]:
+    """The names of the tests that failed."""
+    return sorted(check.name for check, count in verdicts.items() if count != 0)
+
+
+def verdict_report(spark: SparkSession, verdicts: Verdicts) -> DataFrame:
+    """One row per test: `TEST_COLUMNS`, its `demand`, `failing_rows` and `passed`."""
+    rows = [(*check.identity, check.demand, count, count == 0) for check, count in verdicts.items()]
+    texts = ", ".join(f"{name} string" for name in (*TEST_COLUMNS, "demand"))
+    return literal_rows(spark, rows, f"{texts}, failing_rows bigint, passed boolean")
+
+
+def run_checks(checks: Sequence[Check], tables: Tables) -> DataFrame:
+    """The `verdict_report` of some tests."""
+    return verdict_report(tables[checks[0].table].sparkSession, evaluate(checks, tables))
+
+
+def offender_report(spark: SparkSession, verdicts: Verdicts, tables: Tables) -> DataFrame:
+    """Every row that makes a test fail: `TEST_COLUMNS`, its `failing_values`, the `row` as JSON.
+
+    Only the tables of failed tests are read again.
+    """
+
+    def offenders(check: Check) -> DataFrame:
+        values = F.array(*(F.col(column).cast("string") for column in check.tested_columns))
+        row = F.to_json(F.struct(*tables[check.table].columns), _WHOLE_ROW_JSON)
+        return check.offending_rows(tables).select(*map(F.lit, check.identity), values, row)
+
+    texts = ", ".join(f"{name} string" for name in TEST_COLUMNS)
+    none = literal_rows(spark, [], f"{texts}, failing_values array<string>, row string")
+    found = [partial(offenders, check) for check, count in verdicts.items() if count]
+    return reduce(DataFrame.union, side_by_side(spark, found), none)
 
 
 def failed_checks(checks: Sequence[Check], tables: Tables) -> list[str]:
-    """Run tests as one Spark query, and name those that fail."""
-    failures = run_checks(checks, tables).where("not passed").collect() if checks else []
-    failed = {(failure.table_name, failure.demand) for failure in failures}
-    return sorted(check.name for check in checks if (check.table, check.demand) in failed)
+    """Run tests, and name those that fail."""
+    return failures(evaluate(checks, tables))
 
 
 def require(checks: Sequence[Check], tables: Tables) -> None:

@@ -1,23 +1,26 @@
 """Test and audit reports over a folder of input tables.
 
-Given a `warehouse_dir`, a test reads the models stored there, and derives only the others.
+Tests read stored tables. Models that the warehouse lacks are stored first, each once: in
+`warehouse_dir` if one is given, and otherwise in scratch space.
 """
 
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.lines import loaded_before
 from tallyhouse.loading.validation import accepted_lines
-from tallyhouse.models.catalog import LINES, LOOKUP, MODELS, RAW, StarSchema, read_lines
+from tallyhouse.models.catalog import LINES, LOOKUP, MODELS, RAW, STAGING, StarSchema, read_lines
 from tallyhouse.models.dimensions import CALENDAR_START
-from tallyhouse.models.stored import StoredSchema, stored_models
+from tallyhouse.models.stored import current_inputs, stored_models
+from tallyhouse.plans.build import set_up_warehouse
 from tallyhouse.quality import audits, baseline
 from tallyhouse.quality.checks import (
+    TEST_COLUMNS,
     AcceptedValues,
     Check,
     NotNull,
@@ -26,36 +29,49 @@ from tallyhouse.quality.checks import (
     TotalsAgree,
     Unique,
     combined_report,
-    run_checks,
+    evaluate,
+    evaluate_held,
+    offender_report,
+    verdict_report,
 )
 from tallyhouse.quality.freshness import freshness
+from tallyhouse.quality.profile import column_profile
 from tallyhouse.quality.suite import LINES_MATCH_RAW, STANDARD_CHECKS, checks_of_kind
-from tallyhouse.session import side_by_side
+from tallyhouse.schemas import SOURCE_COLUMNS
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.sheets import SHEET_NAMES, read_sheets
 from tallyhouse.sources.warehouse import Warehouse
 
+OFFENDING_ROWS = "offending_rows"
 DEFAULT_CHECK_TIMES = tuple(datetime(2011, 12, 10, hour) for hour in (13, 14, 15))
 DEFAULT_DIMENSIONS_BUILT_AT = datetime(2011, 7, 1)
 DEFAULT_FACT_BUILT_AT = datetime(2011, 11, 1)
 
 
-def _tables_to_test(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> StarSchema:
-    tables = StarSchema.over(spark, data_dir)
-    if warehouse_dir:
-        tables.update(stored_models(Warehouse(spark, warehouse_dir)))
+def _tables_to_test(
+    checks: Sequence[Check], spark: SparkSession, data_dir: str, warehouse_dir: str | None
+) -> StarSchema:
+    """The tables that `checks` read. Scratch tables are only scanned, so they need no layout."""
+    warehouse = Warehouse(spark, warehouse_dir) if warehouse_dir else Warehouse(spark, layouts={})
+    names = set().union(*(check.tables_read for check in checks))
+    tables = set_up_warehouse(warehouse, data_dir, *names & MODELS.keys())
+    tables.update({name: read_input(spark, data_dir, name) for name in names - {RAW, *MODELS}})
     return tables
 
 
 def _report_on_all_layers(
     kind: type[Check], spark: SparkSession, data_dir: str, warehouse_dir: str | None
 ) -> DataFrame:
-    checks, tables = checks_of_kind(kind), _tables_to_test(spark, data_dir, warehouse_dir)
-    for name in {check.table for check in checks} - {RAW, *MODELS}:
-        tables[name] = read_input(spark, data_dir, name)
-    reports = side_by_side(spark, [partial(check.report, tables) for check in checks])
-    return reduce(DataFrame.unionByName, reports)
+    checks = checks_of_kind(kind)
+    return combined_report(checks, _tables_to_test(checks, spark, data_dir, warehouse_dir))
+
+
+def _dimension_states(current: StarSchema, stale_since: datetime) -> dict[str, StarSchema]:
+    """The whole line fact with the current dimensions, and with those built at `stale_since`."""
+    stale = _as_built_at(current, stale_since)
+    stale[LINES] = current[LINES]
+    return {"current": current, "stale": stale}
 
 
 def _as_built_at(current: StarSchema, built_at: datetime) -> StarSchema:
@@ -87,15 +103,43 @@ def dq_relationships(
     stale_since: datetime = DEFAULT_DIMENSIONS_BUILT_AT,
 ) -> DataFrame:
     """Fact lines missing from the current dimensions, and from those built at `stale_since`."""
-    current = _tables_to_test(spark, data_dir, warehouse_dir)
-    stale = _as_built_at(current, stale_since)
-    stale[LINES] = current.setdefault(LINES, current.lines)
+    checks = checks_of_kind(Relationship)
+    states = _dimension_states(_tables_to_test(checks, spark, data_dir, warehouse_dir), stale_since)
+    reports = (
+        combined_report(checks, tables).select(F.lit(state).alias("dimension_state"), "*")
+        for state, tables in states.items()
+    )
+    return reduce(DataFrame.unionByName, reports)
+
 
-    def report(state: str, tables: StarSchema) -> DataFrame:
-        findings = combined_report(checks_of_kind(Relationship), tables)
-        return findings.select(F.lit(state).alias("dimension_state"), "*")
+def dq_failing_rows(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    stale_since: datetime = DEFAULT_DIMENSIONS_BUILT_AT,
+) -> DataFrame:
+    """Every null, repeated key, disallowed value and orphan that makes a test fail.
 
-    return report("current", current).unionByName(report("stale", stale))
+    The rows that hold them replace the table `offending_rows`, each whole and with its test.
+    """
+    links, others = checks_of_kind(Relationship), checks_of_kind((NotNull, Unique, AcceptedValues))
+    current = _tables_to_test(links + others, spark, data_dir, warehouse_dir)
+    states = _dimension_states(current, stale_since)
+    runs = [(None, others, current), *((state, links, tables) for state, tables in states.items())]
+    offenders = (
+        offender_report(spark, evaluate(checks, tables), tables).withColumn(
+            "dimension_state", F.lit(state).cast("string")
+        )
+        for state, checks, tables in runs
+    )
+    warehouse, test = Warehouse(spark, warehouse_dir), (*TEST_COLUMNS, "dimension_state")
+    value = F.when(F.col("test_kind") != NotNull.kind, F.array_join("failing_values", "|"))
+    return (
+        warehouse.store(OFFENDING_ROWS, reduce(DataFrame.union, offenders))
+        .groupBy(*test, "failing_values")
+        .agg(F.count("*").alias("row_count"))
+        .select(*test, value.alias("failing_value"), "row_count")
+    )
 
 
 def dq_reconcile_totals(
@@ -105,37 +149,40 @@ def dq_reconcile_totals(
     stale_since: datetime = DEFAULT_FACT_BUILT_AT,
 ) -> DataFrame:
     """Revenue tied out from layer to layer, and how far a fact built at `stale_since` lags."""
-    current = _tables_to_test(spark, data_dir, warehouse_dir)
-    current.setdefault(LINES, current.lines)
-    lagging = {RAW: current[RAW], LINES: _as_built_at(current, stale_since).lines}
+    checks = checks_of_kind(TotalsAgree)
+    tables = _tables_to_test(checks, spark, data_dir, warehouse_dir)
+    lagging = {RAW: tables[RAW], LINES: tables[LINES].where(loaded_before(stale_since))}
     lag = replace(LINES_MATCH_RAW, label="stale_lines_vs_raw").report(lagging)
-    return combined_report(checks_of_kind(TotalsAgree), current).unionByName(lag)
+    return combined_report(checks, tables).unionByName(lag)
 
 
 def dq_revenue_split(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Whether each stored day and month splits exactly into merchandise and the rest.
-
-    A mart that the warehouse lacks is built first.
-    """
-    models, warehouse = StarSchema.over(spark, data_dir), Warehouse(spark, warehouse_dir)
-    checks = checks_of_kind(RevenueSplit)
-    warehouse.store_missing(models, *(check.table for check in checks))
+    """Whether each stored day and month splits exactly into merchandise and the rest."""
+    warehouse, checks = Warehouse(spark, warehouse_dir), checks_of_kind(RevenueSplit)
+    warehouse.store_missing(current_inputs(warehouse, data_dir), *(c.table for c in checks))
     return combined_report(checks, {check.table: warehouse.read(check.table) for check in checks})
 
 
 def dq_suite(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Every standard test against the stored models, with its number of failing rows.
 
-    Nothing is rebuilt, so this shows what has gone stale or been tampered with since the build.
-    Only models that the warehouse lacks are stored first.
+    Nothing is rebuilt, so this shows what has gone stale or been tampered with since the build. A
+    test of a model that was dropped or skipped fails, without a number. Only a warehouse that never
+    had a model is built first.
     """
-    inputs, warehouse = StarSchema.over(spark, data_dir), Warehouse(spark, warehouse_dir)
-    warehouse.store_missing(inputs, LOOKUP)
-    models = StoredSchema(warehouse, inputs[RAW], warehouse.read(LOOKUP), warehouse.held(*MODELS))
-    models.store(MODELS)
-    return run_checks(STANDARD_CHECKS, models)
+    warehouse = Warehouse(spark, warehouse_dir)
+    if not any(warehouse.table(name).version() for name in MODELS.keys() - {LOOKUP}):
+        set_up_warehouse(warehouse, data_dir, *MODELS)
+    inputs = current_inputs(warehouse, data_dir)
+    held = stored_models(warehouse) | {RAW: inputs[RAW], STAGING: inputs[STAGING]}
+    return verdict_report(spark, evaluate_held(STANDARD_CHECKS, held))
+
+
+def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source column's nulls, distinct, extreme and commonest values, overall and by month."""
+    return column_profile(read_input(spark, data_dir, RAW), SOURCE_COLUMNS, "invoice_date")
 
 
 def source_freshness(
@@ -157,8 +204,9 @@ def baseline_monthly_compare(
         baseline_path = scratch_path(spark, "baseline")
         source = accepted_lines(read_sheets(spark, data_dir))
         months = baseline.write_baseline(source, baseline_path)
+    warehouse, name = Warehouse(spark, warehouse_dir), "mart_revenue_monthly"
     return baseline.compare_with_baseline(
-        _tables_to_test(spark, data_dir, warehouse_dir)["mart_revenue_monthly"],
+        warehouse.read(name) if warehouse.held(name) else current_inputs(warehouse, data_dir)[name],
         baseline.read_baseline(spark, baseline_path, months),
     )
 

@@ -40,17 +40,19 @@ INVOICES_MATCH_LINES = TotalsAgree(
     "fct_invoices", "net_revenue", LINES, "line_amount", "invoices_vs_lines"
 )
 
+_REQUIRED = (
+    *GRAINS.items(),
+    (RAW, ("invoice_id", "stock_code", "quantity", "invoice_date", "unit_price", "country")),
+    (STAGING, ("invoice_id", "stock_code", "quantity", "invoice_ts", "unit_price", "country")),
+    (LOOKUP, ("product_type",)),
+    ("dim_products", ("product_type",)),
+)
+
 STANDARD_CHECKS: tuple[Check, ...] = (
-    *(NotNull(table, key) for table, key in GRAINS.items()),
+    *(NotNull(table, (column,)) for table, columns in _REQUIRED for column in columns),
     *(Unique(table, key) for table, key in GRAINS.items()),
     # The merchandise flag follows from the code, so the detail must be unique without it too.
     Unique(_DETAIL, GRAINS[_DETAIL][:-1]),
-    *(
-        NotNull(table, ("invoice_id", "stock_code", "quantity", moment, "unit_price", "country"))
-        for table, moment in ((RAW, "invoice_date"), (STAGING, "invoice_ts"))
-    ),
-    NotNull(LOOKUP, ("product_type",)),
-    NotNull("dim_products", ("product_type",)),
     AcceptedValues(LOOKUP, "product_type", LISTED_TYPES),
     AcceptedValues("dim_products", "product_type", (*LISTED_TYPES, MERCHANDISE)),
     AcceptedValues("mart_customer_rfm", "rfm_segment", SEGMENTS),
@@ -65,8 +67,8 @@ STANDARD_CHECKS: tuple[Check, ...] = (
 
 # These inform and never stop a build. The last shows why the line fact needs line numbers.
 ADVISORY_CHECKS: tuple[Check, ...] = (
-    *(NotNull(sheet, REQUIRED_CELLS) for sheet in SHEET_NAMES),
-    NotNull(_DRAFT, ("stock_code", "product_type")),
+    *(NotNull(sheet, (cell,)) for sheet in SHEET_NAMES for cell in REQUIRED_CELLS),
+    *(NotNull(_DRAFT, (column,)) for column in ("stock_code", "product_type")),
     Unique(_DRAFT, ("stock_code",)),
     AcceptedValues(_DRAFT, "product_type", LISTED_TYPES),
     Unique(STAGING, ("invoice_id", "stock_code")),
@@ -79,6 +81,7 @@ def checks_on(*tables: str) -> list[Check]:
 
 
 def checks_of_kind(
-    kind: type[Check], among: Iterable[Check] = STANDARD_CHECKS + ADVISORY_CHECKS
+    kind: type[Check] | tuple[type[Check], ...],
+    among: Iterable[Check] = STANDARD_CHECKS + ADVISORY_CHECKS,
 ) -> list[Check]:
     return [check for check in among if isinstance(check, kind)]

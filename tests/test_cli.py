@@ -23,11 +23,15 @@ def test_load_build_reload_refresh_and_test(run, warehouse, tmp_path, capsys):
     assert [run("load", "--date", "2011-02-01", sheet), run("refresh"), run("freshness")] == [0] * 3
     assert run("sql", "select sum(net_revenue) from mart_revenue_monthly") == 0
     assert "42.50" in capsys.readouterr().out
+    assert run("sql", "--name", "days", "select date_day from dim_date order by 1 desc") == 0
+    assert capsys.readouterr().out.splitlines()[3] == "|2012-12-31|"
+    assert warehouse.read("results/days").count() == 1461
 
     warehouse.store("dim_products", warehouse.read("dim_products").where("is_merchandise"))
     assert run("test") == 1
     failures = warehouse.read("test_results").where("not passed")
     assert rows_of(failures, "demand", "failing_rows") == [("stock_code found in dim_products", 1)]
+    assert values_of(warehouse.read("offending_rows"), "failing_values") == [["POST"]]
 
 
 def test_a_job_keeps_its_tables_and_its_result_in_the_warehouse(run, warehouse, sample_dir):

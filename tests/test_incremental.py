@@ -4,14 +4,21 @@ from datetime import date
 
 import pytest
 
+from tallyhouse.crosscheck import statement
+from tallyhouse.loading.jobs import load_one_date
 from tallyhouse.loading.raw import reload_days
 from tallyhouse.models.catalog import LINES, LOOKUP, MODELS, RAW, STAGING, StarSchema
 from tallyhouse.models.staging import stage
-from tallyhouse.plans import incremental, refresh
+from tallyhouse.models.stored import DATED_MARTS, INVOICE_PARTS
+from tallyhouse.plans import incremental, jobs, refresh
+from tallyhouse.plans.build import build_warehouse
 from tallyhouse.quality.checks import DataQualityError
+from tallyhouse.sources.tables import Table
 from tests.builders import (
+    LISTED_CODES,
     Stopped,
     at,
+    files_of,
     line,
     lookup_of,
     models_of,
@@ -19,7 +26,10 @@ from tests.builders import (
     rows_of,
     sheet_row,
     sheets_of,
+    write_tables,
+    written_since,
 )
+from tests.comparison import run_sql
 
 FIRST_LOADS = [
     line("1", "B", when="2011-02-01"),
@@ -33,25 +43,86 @@ def inputs_of(spark, lines):
     return stage(raw_of(spark, lines)), lookup_of(spark)
 
 
+def assert_equals_a_full_build(warehouse, names=MODELS.keys() - {STAGING}):
+    rebuilt = StarSchema(warehouse.read(RAW), warehouse.read(LOOKUP))
+    for name in names:
+        assert rows_of(warehouse.read(name)) == rows_of(rebuilt[name]), name
+
+
+def versions_of(warehouse):
+    return {name: warehouse.table(name).version() for name in MODELS}
+
+
 def test_a_late_line_renumbers_its_invoice_across_months(spark, warehouse, stop_before):
     fact, later = warehouse.table(LINES), models_of(spark, [*FIRST_LOADS, LATE_LINE])
-    incremental.update_fact(fact, *inputs_of(spark, []))
-    incremental.update_fact(fact, *inputs_of(spark, FIRST_LOADS))
+    incremental.update_fact(warehouse, *inputs_of(spark, []))
+    incremental.update_fact(warehouse, *inputs_of(spark, FIRST_LOADS))
     version = fact.version()
 
     stop_before(LINES)
     with pytest.raises(Stopped):
-        incremental.update_fact(fact, later[STAGING], later[LOOKUP])
+        incremental.update_fact(warehouse, later[STAGING], later[LOOKUP])
     for _ in range(2):
-        incremental.update_fact(fact, later[STAGING], later[LOOKUP])
+        incremental.update_fact(warehouse, later[STAGING], later[LOOKUP])
         assert rows_of(fact.read()) == rows_of(later[LINES])
     assert fact.months_changed_since(version) == [201101, 201102]
 
 
+def test_an_increment_reads_and_writes_only_the_days_of_its_invoices(spark, warehouse, monkeypatch):
+    history = [*FIRST_LOADS, *(line(f"9{day}", when=f"2011-02-{day}") for day in range(10, 28))]
+    incremental.update_fact(warehouse, *inputs_of(spark, history))
+    fact, months_read, read = warehouse.table(LINES), set(), Table.read
+    files = files_of(fact)
+
+    def watched_read(table, months=None):
+        months = list(table.folders() if months is None else months)
+        months_read.update(months if table.path == fact.path else ())
+        return read(table, months)
+
+    monkeypatch.setattr(Table, "read", watched_read)
+    arrived = [*history, LATE_LINE, line("3", when="2011-02-20", loaded="2011-06-01")]
+    incremental.update_fact(warehouse, *inputs_of(spark, arrived))
+    assert months_read == {201101, 201102}
+    assert written_since(files, fact, "invoice_id") == ["1", "1", "1", "3"]
+    assert rows_of(fact.read()) == rows_of(models_of(spark, arrived)[LINES])
+
+
+@pytest.mark.parametrize("codes", ["ABCD", "C", ""], ids=["more", "fewer", "none"])
+def test_an_increment_after_a_reloaded_day_equals_a_full_build(spark, warehouse, tmp_path, codes):
+    inputs = write_tables(
+        tmp_path / "inputs",
+        raw_invoice=[*FIRST_LOADS, line("1", "E", when="2011-02-02")],
+        sheet_year_one=[sheet_row("1", code, when="2011-02-01") for code in codes],
+    )
+    warehouse.store_missing(StarSchema.over(spark, inputs), LINES, LOOKUP)
+    load_one_date(spark, inputs, warehouse.root, day="2011-02-01")
+    jobs.fct_invoice_lines_incremental(spark, inputs, warehouse.root)
+    assert_equals_a_full_build(warehouse, [LINES])
+    versions = versions_of(warehouse)
+    jobs.fct_invoice_lines_incremental(spark, inputs, warehouse.root)
+    assert versions_of(warehouse) == versions
+
+
+def test_a_line_stamped_at_the_high_water_mark_is_taken(spark, warehouse):
+    same_second = line("1", "A", when="2011-01-31", loaded=FIRST_LOADS[-1][-1])
+    for lines in (FIRST_LOADS, [*FIRST_LOADS, same_second]):
+        incremental.update_fact(warehouse, *inputs_of(spark, lines))
+    assert rows_of(warehouse.read(LINES)) == rows_of(models_of(spark, lines)[LINES])
+
+
+def test_an_increment_that_fails_its_checks_publishes_nothing(spark, warehouse, monkeypatch):
+    incremental.update_fact(warehouse, *inputs_of(spark, FIRST_LOADS))
+    versions, number = versions_of(warehouse), incremental.number_lines
+    monkeypatch.setattr(incremental, "number_lines", lambda rows, _: number(rows.union(rows)))
+    with pytest.raises(DataQualityError, match="total equals"):
+        incremental.update_fact(warehouse, *inputs_of(spark, [*FIRST_LOADS, LATE_LINE]))
+    assert versions_of(warehouse) == versions
+
+
 def test_replacing_by_key_lets_a_lone_late_line_displace_line_one(spark, warehouse):
     fact = warehouse.table(LINES)
     for lines in (FIRST_LOADS, [*FIRST_LOADS, LATE_LINE]):
-        incremental.replace_by_key(fact, *inputs_of(spark, lines))
+        incremental.replace_by_key(warehouse, *inputs_of(spark, lines))
     expected = [("1", 1, "A"), ("1", 2, "C"), ("2", 1, "10001")]
     assert rows_of(fact.read(), "invoice_id", "line_number", "stock_code") == expected
 
@@ -65,15 +136,26 @@ def test_a_late_line_moves_a_first_purchase_back_but_not_the_country(spark, ware
     assert dimension.notes() == {"loaded_through": "2011-06-01 00:00:00"}
 
 
+def test_a_merge_writes_only_the_customers_of_its_batch(spark, warehouse):
+    dimension, lines = warehouse.table("dim_customers"), [line(customer=n) for n in range(30)]
+    incremental.merge_customers(dimension, models_of(spark, lines)[STAGING])
+    files, later = files_of(dimension), models_of(spark, [*lines, line(when="2011-05-05")])
+    incremental.merge_customers(dimension, later[STAGING])
+    assert written_since(files, dimension, "customer_id") == [-1, 7]
+    assert rows_of(dimension.read()) == rows_of(later["dim_customers"])
+
+
 def test_a_refresh_carries_removed_and_new_days_through(spark, warehouse, stop_before):
     lookup, detail = lookup_of(spark), warehouse.table("mart_daily_transaction_detail")
     # Each of these invoices has one line in a month that will change, and one in another month.
     spanning = [line("8", when="2010-12-30"), line("8", when="2011-01-02")]
     spanning += [line("9", when="2011-02-27"), line("9", when="2011-03-01")]
     struck_out = line("4", when="2011-04-04", description="TYPO", country="Nowhere")
-    warehouse.store(RAW, raw_of(spark, [*FIRST_LOADS, LATE_LINE, *spanning, struck_out]))
-    refresh.refresh_models(warehouse, lookup)
-    version = detail.version()
+    raw = warehouse.store(RAW, raw_of(spark, [*FIRST_LOADS, LATE_LINE, *spanning, struck_out]))
+    build_warehouse(warehouse, raw, lookup)
+    summaries = [detail, *map(warehouse.table, (INVOICE_PARTS, "description_sightings"))]
+    versions, daily = [table.version() for table in summaries], warehouse.table(DATED_MARTS[0])
+    daily_files = files_of(daily)
 
     sheets = sheets_of(spark, [sheet_row("3", when="2011-04-04", customer=8)])
     reload_days(warehouse, sheets, [date(2011, 1, 31), date(2011, 4, 4)], at("2011-07-01"))
@@ -82,16 +164,36 @@ def test_a_refresh_carries_removed_and_new_days_through(spark, warehouse, stop_b
         refresh.refresh_models(warehouse, lookup)
     refresh.refresh_models(warehouse, lookup)
 
-    rebuilt = StarSchema(warehouse.read(RAW), lookup)
-    for name in MODELS.keys() - {STAGING}:
-        assert rows_of(warehouse.read(name)) == rows_of(rebuilt[name]), name
-    assert detail.months_changed_since(version) == [201101, 201102, 201104]
+    assert_equals_a_full_build(warehouse)
+    for table, version in zip(summaries, versions, strict=True):
+        assert table.months_changed_since(version) == [201101, 201104]
+    assert written_since(daily_files, daily, "invoice_date") == [date(2011, 1, 2), date(2011, 4, 4)]
+
+
+def test_a_refresh_that_fails_a_standard_test_publishes_nothing(spark, warehouse):
+    warehouse.store(RAW, raw_of(spark, FIRST_LOADS))
+    refresh.refresh_models(warehouse, lookup_of(spark))
+    versions = versions_of(warehouse)
+    warehouse.table(RAW).append(raw_of(spark, [line("5", when="2024-01-06")]))
+    with pytest.raises(DataQualityError, match=f"^{LINES}: invoice_date found in dim_date$"):
+        refresh.refresh_models(warehouse)
+    assert versions_of(warehouse) == versions
+
+
+def test_a_lookup_that_failed_its_tests_reaches_no_model(spark, warehouse):
+    bogus = lookup_of(spark, [("B", "bogus")])
+    build_warehouse(warehouse, warehouse.store(RAW, raw_of(spark, FIRST_LOADS)), bogus)
+    assert not warehouse.held(LOOKUP)
+    versions = versions_of(warehouse)
+    with pytest.raises(DataQualityError, match="accepted values"):
+        refresh.refresh_models(warehouse, bogus)
+    assert versions_of(warehouse) == versions and not warehouse.table(LINES).unused_folders()
 
 
 def test_a_refresh_makes_no_mart_from_a_fact_that_does_not_reconcile(spark, warehouse):
     fact, lookup = warehouse.table(LINES), lookup_of(spark)
     warehouse.store(RAW, raw_of(spark, FIRST_LOADS))
-    incremental.sync_fact(fact, warehouse.table(RAW), lookup)
+    incremental.sync_fact(warehouse, lookup)
     fact.append(fact.read().limit(1), fact.fresh_notes())
     with pytest.raises(DataQualityError):
         refresh.refresh_models(warehouse, lookup)
@@ -102,8 +204,8 @@ def test_a_write_by_another_job_is_not_taken_on_trust(spark, warehouse):
     fact, models = warehouse.table(LINES), models_of(spark, [*FIRST_LOADS, LATE_LINE])
     warehouse.store(RAW, models[RAW])
     for catch_up in (
-        lambda: incremental.sync_fact(fact, warehouse.table(RAW), models[LOOKUP]),
-        lambda: incremental.update_fact(fact, models[STAGING], models[LOOKUP]),
+        lambda: incremental.sync_fact(warehouse, models[LOOKUP]),
+        lambda: incremental.update_fact(warehouse, models[STAGING], models[LOOKUP]),
     ):
         catch_up()
         fact.overwrite(models_of(spark, FIRST_LOADS)[LINES])
@@ -113,7 +215,7 @@ def test_a_write_by_another_job_is_not_taken_on_trust(spark, warehouse):
 
 def test_a_refresh_notices_a_lookup_that_was_replaced(spark, warehouse):
     warehouse.store(RAW, raw_of(spark, FIRST_LOADS))
-    incremental.sync_fact(warehouse.table(LINES), warehouse.table(RAW), lookup_of(spark))
+    incremental.sync_fact(warehouse, lookup_of(spark))
     rebuilt = models_of(spark, FIRST_LOADS, [("B", "fee")])
     refresh.refresh_models(warehouse, lookup_of(spark, [("B", "fee")]))
     for name in (LINES, "mart_revenue_monthly"):
@@ -128,3 +230,65 @@ def test_a_lookup_edit_rewrites_only_months_in_which_a_class_changes(spark, ware
     for name in (LINES, "dim_products"):
         assert rows_of(warehouse.read(name)) == rows_of(rebuilt[name])
     assert warehouse.table(LINES).months_changed_since(1) == [201102]
+
+
+def test_a_lookup_edit_and_its_report_outlast_a_retry_and_a_refresh(spark, warehouse, tmp_path):
+    inputs = write_tables(
+        tmp_path / "inputs",
+        raw_invoice=[*FIRST_LOADS, LATE_LINE],
+        stock_code_type=LISTED_CODES,
+        stock_code_draft=[("B", "fee")],
+    )
+    for _ in range(2):
+        jobs.warehouse_daily_refresh(spark, inputs, warehouse.root)
+        changes = jobs.lookup_change_refresh(spark, inputs, warehouse.root)
+        assert rows_of(changes, "stock_code", "old_type", "new_type") == [("B", "sale", "fee")]
+    assert rows_of(warehouse.read(LOOKUP)) == [("B", "fee")]
+    assert_equals_a_full_build(warehouse)
+
+
+def test_each_month_names_the_last_run_that_changed_it(spark, warehouse, tmp_path, stop_before):
+    # The late line only renumbers February. March is reloaded as it was, and August is struck out.
+    late = line("1", "A", when="2011-01-31", loaded="2011-11-01")
+    reloaded = [line("3", when="2011-03-15"), line("4", when="2011-08-16")]
+    inputs = write_tables(
+        tmp_path / "inputs",
+        raw_invoice=[*FIRST_LOADS, late, *reloaded],
+        sheet_year_two=[sheet_row("3", when="2011-03-15")],
+    )
+    stop_before("mart_revenue_monthly", nth=2)
+    with pytest.raises(Stopped):
+        jobs.mart_refresh_by_month(spark, inputs, warehouse.root)
+    columns = "invoice_month", "last_run", "net_revenue", "daily_rows", "detail_rows"
+    for _ in range(2):
+        assert rows_of(jobs.mart_refresh_by_month(spark, inputs, warehouse.root), *columns) == [
+            (date(2011, 1, 1), 1, 1, 1, 1),
+            (date(2011, 2, 1), 0, 2, 1, 2),
+            (date(2011, 3, 1), 2, 2, 2, 2),
+        ]
+    warehouse.store(LOOKUP, lookup_of(spark, []))
+    assert_equals_a_full_build(warehouse, DATED_MARTS)
+
+
+def test_a_held_night_is_caught_up_by_the_next(spark, warehouse, sample_dir, stop_before):
+    stop_before("models", nth=3)
+    with pytest.raises(Stopped):
+        jobs.warehouse_release_gate(spark, sample_dir, warehouse.root)
+    seen = jobs.warehouse_release_gate(spark, sample_dir, warehouse.root)
+    verdicts = rows_of(seen.select("night", "published", "failed_tests").distinct())
+    assert verdicts == [(1, True, 0), (2, False, 4), (3, True, 0), (4, True, 0)]
+
+    source = run_sql(sample_dir, statement("load_backfill"))
+
+    def full_build(nights):
+        days = [str(day) for day, _ in jobs.DEFAULT_NIGHTS[:nights]]
+        is_reloaded = f"invoice_date::date::varchar in {days}"
+        reloaded = f"from {RAW} where not {is_reloaded} union all from source where {is_reloaded}"
+        raw = run_sql(sample_dir, reloaded, source=source)
+        built = run_sql(sample_dir, statement("warehouse_build"), raw_invoice=raw).to_pylist()
+        return {row["model"]: (row["row_count"], row["amount_total"]) for row in built}
+
+    for night, published_nights in enumerate([1, 1, 3, 4], start=1):
+        sizes = {row.model: row[-2:] for row in seen.where(f"night = {night}").collect()}
+        assert sizes == full_build(published_nights) | {STAGING: full_build(night)[STAGING]}
+    assert_equals_a_full_build(warehouse)

@@ -1,5 +1,6 @@
 """Every kind of data test must fail on a planted defect, and point at it."""
 
+import json
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -16,13 +17,27 @@ from tallyhouse.quality.checks import (
     Relationship,
     RevenueSplit,
     Unique,
+    evaluate,
+    offender_report,
     require,
     run_checks,
 )
 from tallyhouse.quality.freshness import freshness
+from tallyhouse.quality.profile import column_profile
 from tallyhouse.quality.suite import LINES_MATCH_RAW
 from tallyhouse.sources.inputs import literal_rows
-from tests.builders import at, line, models_of, raw_of, rows_of, sheet_row, sheets_of, values_of
+from tests.builders import (
+    at,
+    line,
+    models_of,
+    plan_of,
+    raw_of,
+    rows_of,
+    sheet_row,
+    sheets_of,
+    values_of,
+    write_tables,
+)
 
 NOT_NULL = NotNull("child", ("id", "kind"))
 UNIQUE = Unique("child", ("id",))
@@ -54,6 +69,20 @@ def test_failing_rows_point_at_the_defects(tables):
     assert rows_of(RELATED.failing_rows(tables)) == [(3, 2)]
 
 
+def test_offending_rows_come_whole_and_with_their_test(spark, tables):
+    report = offender_report(spark, evaluate([UNIQUE, ACCEPTED, RELATED], tables), tables)
+    found = rows_of(report, "test_kind", "failing_values", "row")
+    assert [(kind, *values, *json.loads(row).values()) for kind, values, row in found] == [
+        ("accepted_values", "A", 2, "A"),
+        ("relationships", "3", 3, "a"),
+        ("relationships", "3", 3, None),
+        ("unique", "1", 1, "a"),
+        ("unique", "1", 1, "b"),
+        ("unique", "3", 3, "a"),
+        ("unique", "3", 3, None),
+    ]
+
+
 def test_tests_of_all_kinds_run_together(tables):
     checks = [NOT_NULL, UNIQUE, ACCEPTED, RELATED, Unique("child", ("id", "kind"))]
     found = dict(rows_of(run_checks(checks, tables), "demand", "failing_rows"))
@@ -92,6 +121,47 @@ def test_the_jobs_find_defects_in_a_stored_warehouse(spark, warehouse, odd_dir):
     assert "lines_vs_raw" in failures(jobs.dq_reconcile_totals, "check_name")
 
 
+def test_the_suite_reports_a_planted_defect_and_a_dropped_model(spark, warehouse, tmp_path):
+    arguments = spark, write_tables(tmp_path / "inputs", raw_invoice=[line()]), warehouse.root
+    assert values_of(jobs.dq_suite(*arguments), "passed") == [True] * 52
+    for job, raw_scans in ((jobs.dq_not_null, 2), (jobs.dq_unique, 1), (jobs.dq_relationships, 2)):
+        assert plan_of(job(*arguments)).count("/raw_invoice.parquet]") == raw_scans
+
+    customers = warehouse.read("dim_customers")
+    warehouse.store("dim_customers", customers.union(customers.where("customer_id = 7")))
+    repeated = ("unique", "dim_customers", "customer_id")
+    assert rows_of(jobs.dq_failing_rows(*arguments)) == [(*repeated, None, "7", 2)]
+    warehouse.table("mart_revenue_by_country").drop_if_exists()
+    assert rows_of(jobs.dq_suite(*arguments).where("not passed").drop("demand", "passed")) == [
+        ("not_null", "mart_revenue_by_country", "country", None),
+        (*repeated, 1),
+        ("unique", "mart_revenue_by_country", "country", None),
+    ]
+    assert not warehouse.held("mart_revenue_by_country")
+
+    warehouse.store("dim_customers", customers)
+    assert jobs.dq_failing_rows(*arguments).isEmpty()
+    assert warehouse.read(jobs.OFFENDING_ROWS).isEmpty()
+
+
+def test_a_profile_follows_each_columns_own_order(spark_at_scale):
+    lines = [
+        line(code=" a", quantity=10, price="-0.5", when="2011-03-13 02:30:00.25", customer=None),
+        line(code="A", quantity=9, price="2", when="2011-03-13 02:30:00.75", customer=None),
+        line(code="", quantity=100, price="2", when="2011-04-01"),
+    ]
+    columns = "stock_code", "quantity", "unit_price", "invoice_date", "customer_id"
+    profile = rows_of(column_profile(raw_of(spark_at_scale, lines), columns, "invoice_date"))
+    assert profile[:5] == [
+        ("2011-03", "customer_id", 2, 2, 0, None, None, None, None, 0),
+        ("2011-03", "invoice_date", 2, 0, 2, None, *["2011-03-13 02:30:00"] * 3, 1),
+        ("2011-03", "quantity", 2, 0, 2, None, "9", "10", "9", 1),
+        ("2011-03", "stock_code", 2, 0, 2, 1, " a", "A", " a", 1),
+        ("2011-03", "unit_price", 2, 0, 2, None, "-0.50", "2.00", "-0.50", 1),
+    ]
+    assert profile[14:] == [("all", "unit_price", 3, 0, 2, None, "-0.50", "2.00", "2.00", 2)]
+
+
 def test_drift_sees_a_lost_copy_and_a_change_that_leaves_the_totals_alone(spark):
     days = [f"2011-01-0{day}" for day in (1, 2, 2, 3)]
     raw = [line(when=days[0]), line(when=days[1]), line(when=days[3], description=None)]
