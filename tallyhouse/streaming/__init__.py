@@ -1,6 +1,6 @@
 """Stored tables kept current from streams.
 
-Lines arrive months late and none may be dropped, so no stream has a watermark. State with a row
-per product or load lives in Spark's state store. State that grows with the lines lives in tables
-stored by month, of which a batch rewrites only those that it reaches.
+Lines arrive months late and none may be dropped, so no stream has a watermark. State that is looked
+up by key lives in Spark's state store. State that is looked up by time lives in tables stored by
+month, of which a batch reads and rewrites only those that it reaches.
 """

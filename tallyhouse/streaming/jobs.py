@@ -1,113 +1,126 @@
 """Each stream, run over an input table until it has caught up.
 
 Called again with the same `warehouse_dir`, a job resumes where it stopped and takes in any files
-that have landed in the input folder since.
+that have landed in the input folder since. A stream's first batch replaces a table that another job
+has built, and a later batch refuses one that another job has written in between.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.loading.exports import file_outcomes
 from tallyhouse.models.catalog import LINES, LOOKUP, RAW, STAGING, StarSchema
+from tallyhouse.models.stored import current_inputs, model_sizes
+from tallyhouse.plans.build import set_up_warehouse
 from tallyhouse.schemas import INPUT_SCHEMAS
-from tallyhouse.sources.inputs import input_path, read_input
+from tallyhouse.sources.inputs import input_path
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import loads, models, returns, sessions, trending
-from tallyhouse.streaming.sink import drain, drain_with_small_state
-from tallyhouse.streaming.source import backlog_stream
+from tallyhouse.streaming.sink import drain
+from tallyhouse.streaming.source import Pace, backlog_stream
 
-CATCH_UP_BATCHES = 3
+_SIZES_AT_START = "model_sizes_before_exports"
 
 
-def _input_stream(warehouse: Warehouse, data_dir: str, name: str) -> DataFrame:
-    path, schema = input_path(data_dir, name), INPUT_SCHEMAS[name]
-    return backlog_stream(warehouse, path, schema, CATCH_UP_BATCHES)
+def _input_stream(warehouse: Warehouse, data_dir: str, name: str, pace: Pace) -> DataFrame:
+    return backlog_stream(warehouse, input_path(data_dir, name), INPUT_SCHEMAS[name], pace)
 
 
-def _arriving(warehouse: Warehouse, data_dir: str) -> StarSchema:
-    raw = _input_stream(warehouse, data_dir, RAW)
-    return StarSchema(raw, read_input(warehouse.spark, data_dir, LOOKUP))
+def _arriving(warehouse: Warehouse, data_dir: str, pace: Pace) -> StarSchema:
+    raw = _input_stream(warehouse, data_dir, RAW, pace)
+    return StarSchema(raw, current_inputs(warehouse, data_dir)[LOOKUP])
 
 
 def stream_load_exports(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Load exports as they arrive, each line once; return what became of each file's lines."""
     warehouse = Warehouse(spark, warehouse_dir)
-    deliveries = _input_stream(warehouse, data_dir, "export_lines")
+    deliveries = _input_stream(warehouse, data_dir, "export_lines", pace)
     drain(models.export_loader(deliveries, warehouse))
     return file_outcomes(warehouse)
 
 
+def stream_exports_to_marts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Carry arriving exports through to all models; return the size of each before and after."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    set_up_warehouse(warehouse, data_dir)
+    warehouse.store_missing({_SIZES_AT_START: model_sizes(warehouse)}, _SIZES_AT_START)
+    deliveries = _input_stream(warehouse, data_dir, "export_lines", pace)
+    drain(models.warehouse_writer(deliveries, warehouse))
+    before = warehouse.read(_SIZES_AT_START).toDF("model", "rows_before", "amount_before")
+    return before.join(model_sizes(warehouse).toDF("model", "rows_after", "amount_after"), "model")
+
+
 def stream_fact_upsert(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """The line fact, kept current from a stream of raw lines."""
     warehouse = Warehouse(spark, warehouse_dir)
-    drain(models.fact_writer(_arriving(warehouse, data_dir).lines, warehouse))
+    drain(models.fact_writer(_arriving(warehouse, data_dir, pace).lines, warehouse))
     return warehouse.read(LINES)
 
 
 def stream_revenue_daily(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Daily revenue, kept live and corrected when late lines and cancellations land."""
     warehouse = Warehouse(spark, warehouse_dir)
-    drain(models.daily_revenue_writer(_arriving(warehouse, data_dir).lines, warehouse))
+    drain(models.daily_revenue_writer(_arriving(warehouse, data_dir, pace).lines, warehouse))
     return warehouse.read("mart_revenue_daily")
 
 
 def stream_dim_products(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """The product dimension, kept current so that late lines never undo newer descriptions."""
     warehouse = Warehouse(spark, warehouse_dir)
-    arriving = _arriving(warehouse, data_dir)
-    writer = models.product_writer(arriving[STAGING], arriving[LOOKUP], warehouse)
-    drain_with_small_state(spark, writer)
+    arriving = _arriving(warehouse, data_dir, pace)
+    drain(models.product_writer(arriving[STAGING], arriving[LOOKUP], warehouse))
     return warehouse.read("dim_products")
 
 
 def stream_customer_rfm_base(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Each customer's recency, frequency and monetary value, kept ready for scoring."""
     warehouse = Warehouse(spark, warehouse_dir)
-    drain(models.customer_totals_writer(_arriving(warehouse, data_dir).lines, warehouse))
+    drain(models.customer_totals_writer(_arriving(warehouse, data_dir, pace).lines, warehouse))
     return models.current_rfm_base(warehouse)
 
 
 def stream_load_monitor(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Each load's size and lateness, and whether the source had gone stale before it."""
     warehouse = Warehouse(spark, warehouse_dir)
-    writer = loads.load_log_writer(_arriving(warehouse, data_dir)[RAW], warehouse)
-    drain_with_small_state(spark, writer)
+    drain(loads.load_log_writer(_arriving(warehouse, data_dir, pace)[RAW], warehouse))
     return warehouse.read(loads.LOAD_LOG)
 
 
 def stream_return_cover(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Each return against the customer's purchases of that product in the 30 days before."""
     warehouse = Warehouse(spark, warehouse_dir)
-    drain(returns.return_cover_writer(_arriving(warehouse, data_dir).lines, warehouse))
+    drain(returns.return_cover_writer(_arriving(warehouse, data_dir, pace).lines, warehouse))
     return warehouse.read(returns.RETURN_COVER)
 
 
 def stream_order_sessions(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Each customer's ordering sessions, so that an order split over invoices is one visit."""
     warehouse = Warehouse(spark, warehouse_dir)
-    drain(sessions.session_writer(_arriving(warehouse, data_dir)[RAW], warehouse))
+    drain(sessions.session_writer(_arriving(warehouse, data_dir, pace)[RAW], warehouse))
     return warehouse.read(sessions.ORDER_SESSIONS)
 
 
 def stream_trending_products(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """The ten products with the most units sold in every sliding week."""
     warehouse = Warehouse(spark, warehouse_dir)
-    drain(trending.trending_writer(_arriving(warehouse, data_dir).lines, warehouse))
+    drain(trending.trending_writer(_arriving(warehouse, data_dir, pace).lines, warehouse))
     return warehouse.read(trending.TRENDING_PRODUCTS)

@@ -33,10 +33,12 @@ def load_log_writer(raw: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 def _update_log(warehouse: Warehouse, batch: Batch) -> None:
     """Put the changed loads in, and find the gaps anew: a straggler may have closed one."""
     log, loads = warehouse.table(LOAD_LOG), materialize(batch.rows)
+    if not batch.claims(log):
+        return
     if log.exists():
         unchanged = log.read().join(loads, "_loaded_at", "left_anti")
         loads = loads.unionByName(unchanged.select(*loads.columns))
     loaded_at = F.col("_loaded_at")
     linked = accumulate_in_slices([], loads, [loaded_at], previous_loaded_at=last_before(loaded_at))
     was_stale = loaded_at > F.col("previous_loaded_at") + duration(FRESHNESS_LIMIT)
-    log.overwrite(linked.withColumn("was_stale", was_stale.eqNullSafe(True)))
+    log.overwrite(linked.withColumn("was_stale", was_stale.eqNullSafe(True)), batch.receipt)

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.measures import money_sum, whole_sum
+from tallyhouse.functions.lines import is_return
 from tallyhouse.loading.exports import load_exports
 from tallyhouse.models import marts, rfm
 from tallyhouse.models.catalog import LINES
 from tallyhouse.models.dimensions import activity_span, classify_products, latest_known
 from tallyhouse.plans.incremental import merge_lines
+from tallyhouse.plans.refresh import refresh_models
+from tallyhouse.quality.suite import LINES_MATCH_RAW
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.sink import Batch, into_warehouse
 
@@ -26,15 +29,27 @@ def export_loader(deliveries: DataFrame, warehouse: Warehouse) -> DataStreamWrit
     )
 
 
+def warehouse_writer(deliveries: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Load arriving export lines, and carry each batch through to all models of the warehouse.
+
+    Both steps go by what is stored and not by batch numbers, so other jobs may run between batches.
+    """
+
+    def load_and_refresh(target: Warehouse, batch: Batch) -> None:
+        load_exports(target, batch.rows)
+        refresh_models(target, checks=[LINES_MATCH_RAW])
+
+    return into_warehouse(deliveries, warehouse, "exports_to_marts", load_and_refresh)
+
+
 def fact_writer(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Add arriving lines to the stored fact, renumbering the invoices that they join."""
     return into_warehouse(lines, warehouse, LINES, apply_to_fact)
 
 
 def apply_to_fact(warehouse: Warehouse, batch: Batch) -> None:
-    fact = warehouse.table(LINES)
-    if batch.is_new_to(fact):
-        merge_lines(fact, batch.rows, notes=batch.receipt)
+    if batch.claims(warehouse.table(LINES)):
+        merge_lines(warehouse, batch.rows, notes=batch.receipt)
 
 
 def product_writer(staged: DataFrame, lookup: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -42,12 +57,19 @@ def product_writer(staged: DataFrame, lookup: DataFrame, warehouse: Warehouse) -
     products = staged.groupBy("stock_code").agg(
         latest_known("description", "invoice_ts"), *activity_span()
     )
-    return into_warehouse(products, warehouse, "dim_products", partial(_upsert_products, lookup))
+    return into_warehouse(products, warehouse, "dim_products", partial(apply_to_products, lookup))
+
 
+def apply_to_products(lookup: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
+    _upsert(warehouse.table("dim_products"), classify_products(batch.rows, lookup), batch)
 
-def _upsert_products(lookup: DataFrame, warehouse: Warehouse, batch: Batch) -> None:
-    changed = materialize(classify_products(batch.rows, lookup))
-    warehouse.table("dim_products").upsert(changed, ["stock_code"])
+
+def _upsert(table: Table, changed: DataFrame, batch: Batch) -> None:
+    """Write only the changed rows. A replay computes them too, so that Spark saves its state."""
+    if batch.claims(table):
+        table.append(materialize(changed), batch.receipt)
+    else:
+        changed.write.format("noop").mode("append").save()
 
 
 def daily_revenue_writer(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -62,13 +84,14 @@ def apply_to_daily_revenue(warehouse: Warehouse, batch: Batch) -> None:
     """
     mart = warehouse.table("mart_revenue_daily")
     counted = warehouse.table("counted_invoice_days", month_of="invoice_date")
-    if not batch.is_new_to(counted):
+    if not batch.claims(counted):
         return
     key = ["invoice_date", "invoice_id"]
     subtotals = materialize(marts.invoice_subtotals(batch.rows, "invoice_date"))
     counted.create_if_missing(subtotals.select(*key).schema)
-    uncounted = subtotals.join(counted.read(counted.months_of(subtotals)), key, "left_anti")
-    if batch.is_new_to(mart):
+    days = [day for (day,) in subtotals.select("invoice_date").distinct().collect()]
+    uncounted = materialize(subtotals.join(counted.read_days(days), key, "left_anti"))
+    if batch.claims(mart):
         counts = ["invoices", "cancelled_invoices"]
         additions = subtotals.drop(*counts).unionByName(
             uncounted.select(*key, *counts), allowMissingColumns=True
@@ -76,45 +99,29 @@ def apply_to_daily_revenue(warehouse: Warehouse, batch: Batch) -> None:
         change = marts.revenue_measures(additions, "invoice_date")
         mart.create_if_missing(change.schema)
         sums = [F.sum(name).cast(kind).alias(name) for name, kind in change.dtypes[1:]]
-        days = mart.read().unionByName(change).groupBy("invoice_date").agg(*sums)
-        mart.overwrite(days, batch.receipt)
+        updated = mart.read_days(days).unionByName(change).groupBy("invoice_date").agg(*sums)
+        mart.replace(updated, days=days, notes=batch.receipt)
     counted.append(uncounted.select(*key), batch.receipt)
 
 
 def customer_totals_writer(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep each customer's last purchase, number of orders and spend current."""
-    return into_warehouse(lines, warehouse, CUSTOMER_TOTALS, apply_to_customer_totals)
+    """Keep each customer's last purchase, number of orders and spend current.
+
+    Spark's state remembers which orders are counted and each customer's totals, so a batch reads no
+    history and writes only the customers that it changes.
+    """
+    orders = lines.where(~is_return()).select("customer_id", "invoice_id").dropDuplicates()
+    additions = lines.select(
+        "customer_id",
+        F.col("invoice_date").alias("last_purchase_date"),
+        F.when(F.col("is_merchandise"), F.col("line_amount")).alias("monetary"),
+    ).unionByName(orders.withColumn("is_order", F.lit(True)), allowMissingColumns=True)
+    totals = rfm.customer_totals(additions)
+    return into_warehouse(totals, warehouse, CUSTOMER_TOTALS, apply_to_customer_totals)
 
 
 def apply_to_customer_totals(warehouse: Warehouse, batch: Batch) -> None:
-    """Add the batch to its customers, counting only orders that no earlier batch has counted."""
-    totals, counted = warehouse.table(CUSTOMER_TOTALS), warehouse.table("counted_orders")
-    if not batch.is_new_to(counted):
-        return
-    key = ["customer_id", "invoice_id"]
-    invoices = materialize(rfm.customer_invoices(batch.rows))
-    orders = invoices.where("is_order").select(*key)
-    counted.create_if_missing(orders.schema)
-    # Narrowing the history to the batch first lets Spark broadcast the batch and not shuffle it.
-    uncounted = orders.join(counted.read().join(orders, key, "left_semi"), key, "left_anti")
-    if batch.is_new_to(totals):
-        additions = invoices.drop("is_order").unionByName(
-            uncounted.withColumn("is_order", F.lit(True)), allowMissingColumns=True
-        )
-        change = rfm.customer_totals(additions)
-        totals.create_if_missing(change.schema)
-        customers = invoices.select("customer_id").distinct()
-        updated = (
-            change.unionByName(totals.read().join(customers, "customer_id", "left_semi"))
-            .groupBy("customer_id")
-            .agg(
-                F.max("last_purchase_date").alias("last_purchase_date"),
-                whole_sum("frequency").alias("frequency"),
-                money_sum("monetary").alias("monetary"),
-            )
-        )
-        totals.upsert(materialize(updated), ["customer_id"], batch.receipt)
-    counted.append(uncounted, batch.receipt)
+    _upsert(warehouse.table(CUSTOMER_TOTALS), batch.rows, batch)
 
 
 def current_rfm_base(warehouse: Warehouse) -> DataFrame:

@@ -12,6 +12,7 @@ from tallyhouse.functions.measures import whole_sum
 from tallyhouse.operators.ordered import accumulate, running_sum
 from tallyhouse.operators.skew import HotGroups, skewed_join
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.tables import Table
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.sink import Batch, into_warehouse
 
@@ -32,7 +33,7 @@ def apply_to_return_cover(warehouse: Warehouse, batch: Batch) -> None:
     """Log the batch's purchases, then check its returns and the earlier ones that it bears on."""
     verdicts = warehouse.table(RETURN_COVER, month_of="return_ts")
     bought = warehouse.table("purchase_log", month_of="invoice_ts")
-    if not batch.is_new_to(verdicts):
+    if not batch.claims(verdicts):
         return
     events = materialize(
         batch.rows.groupBy(*_RETURN_KEY, "invoice_ts", is_return().alias("is_return")).agg(
@@ -40,12 +41,12 @@ def apply_to_return_cover(warehouse: Warehouse, batch: Batch) -> None:
         )
     )
     purchases = events.where(~F.col("is_return")).select(*_TIMELINE, "invoice_ts", "units")
-    if batch.is_new_to(bought):
+    if batch.claims(bought):
         bought.append(purchases, batch.receipt)
 
     returns = events.where("is_return").select(*_RETURN_KEY, "invoice_ts", "units").toDF(*_RETURN)
     if verdicts.exists():
-        returns = materialize(returns.unionByName(_reopened(verdicts.read(), returns, purchases)))
+        returns = materialize(returns.unionByName(_reopened(verdicts, returns, purchases)))
     days = [day for (day,) in returns.select(day_of("return_ts")).distinct().collect()]
     covering = {month for day in days for month in months_from(day - COVER_PERIOD, day)}
     checked = _with_cover(returns, bought.read(covering))
@@ -57,15 +58,23 @@ def apply_to_return_cover(warehouse: Warehouse, batch: Batch) -> None:
     verdicts.replace_months(months, checked, batch.receipt)
 
 
-def _reopened(stored: DataFrame, returns: DataFrame, purchases: DataFrame) -> DataFrame:
-    """The stored returns that gain lines, or whose period may hold one of the new purchases."""
+def _reopened(verdicts: Table, returns: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The stored returns that gain lines, or whose period may hold one of the new purchases.
+
+    Whole verdicts are read only from months that a purchase can reach or that hold such an invoice.
+    """
+    days = [day for (day,) in purchases.select(day_of("invoice_ts")).distinct().collect()]
+    invoices = returns.select("invoice_id").distinct()
+    dated = verdicts.read().select("invoice_id", "return_ts")
+    months = {month for day in days for month in months_from(day, day + COVER_PERIOD)}
+    months.update(verdicts.months_of(skewed_join(dated, invoices, ["invoice_id"], "left_semi")))
     reach = purchases.groupBy(*_TIMELINE).agg(
         F.min("invoice_ts").alias("reach_start"),
         (F.max("invoice_ts") + duration(COVER_PERIOD)).alias("reach_end"),
     )
     extended = returns.select(*_RETURN_KEY, F.lit(True).alias("gains_lines")).distinct()
     return (
-        skewed_join(stored, reach, _TIMELINE, "left")
+        skewed_join(verdicts.read(months), reach, _TIMELINE, "left")
         .join(extended, _RETURN_KEY, "left")
         .where("gains_lines or return_ts between reach_start and reach_end")
         .select(*_RETURN)

@@ -36,9 +36,9 @@ def apply_to_sessions(warehouse: Warehouse, batch: Batch) -> None:
     """Merge the batch into the sessions' invoices, then sum up the months that this changed."""
     parts = warehouse.table("order_session_invoices", month_of="session_end")
     sessions = warehouse.table(ORDER_SESSIONS, month_of="session_end")
-    if batch.is_new_to(parts):
+    if batch.claims(parts):
         _merge_batch(parts, batch)
-    if batch.is_new_to(sessions):
+    if batch.claims(sessions):
         months = parts.notes()["changed_months"]
         invoices = F.count("*").alias("invoice_count")
         totals = parts.read(months).groupBy(*_SESSION).agg(invoices, *_sums())

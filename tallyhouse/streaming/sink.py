@@ -2,17 +2,14 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.sources.files import ConcurrentWriteError
 from tallyhouse.sources.scratch import passing_scratch
 from tallyhouse.sources.tables import Table
-from tallyhouse.sources.warehouse import Warehouse
-
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_starting = Lock()
+from tallyhouse.sources.warehouse import Draft, Warehouse
 
 
 @dataclass(frozen=True)
@@ -22,15 +19,36 @@ class Batch:
     stream: str
     number: int
     rows: DataFrame
+    restarts: int = 0
+    """How often the stream was told to `start_over`."""
 
     @property
-    def receipt(self) -> dict[str, int]:
+    def receipt(self) -> dict[str, list[int]]:
         """The note to publish with a change, so that a table knows it has this batch."""
-        return {f"last_batch_of_{self.stream}": self.number}
+        return {f"last_batch_of_{self.stream}": [self.restarts, self.number]}
+
+    def claims(self, table: Table) -> bool:
+        """Make sure that `table` holds just the earlier batches; false if it has this one too.
+
+        A stream reads its source from the beginning, so its first batch replaces whatever another
+        job has stored. A later batch cannot know what another job has added since, and refuses.
+        """
+        ((name, place),) = self.receipt.items()
+        if table.fresh_notes().get(name, []) >= place:
+            return False
+        if self.number == 0:
+            table.drop_if_exists()
+        elif name not in table.fresh_notes():
+            raise ConcurrentWriteError(
+                f"another job has written {table.path} since the last batch of this stream;"
+                f" to take the table back, start the stream {self.stream} over"
+            )
+        return True
+
 
-    def is_new_to(self, table: Table) -> bool:
-        notes = table.notes()
-        return all(notes.get(name, -1) < number for name, number in self.receipt.items())
+def start_over(warehouse: Warehouse, name: str) -> None:
+    """Let the stream read its source from the beginning at its next start, replacing its tables."""
+    warehouse.record(f"streams/{name}").write({})
 
 
 def into_warehouse(
@@ -38,16 +56,20 @@ def into_warehouse(
 ) -> DataStreamWriter:
     """A writer that hands each batch to `apply`; give it a trigger and start it, or `drain` it.
 
-    Its checkpoint lies in the warehouse, as batch numbers mean nothing without those tables.
+    Readers see a batch's changes only when all are made. The checkpoint lies in the warehouse, as
+    batch numbers mean nothing without those tables.
     """
+    restarts, _ = warehouse.record(f"streams/{name}").latest()
 
     def handle(rows: DataFrame, number: int) -> None:
+        draft = Draft(warehouse)
         with passing_scratch(warehouse.spark):
-            apply(warehouse, Batch(name, number, rows))
+            apply(draft, Batch(name, number, rows, restarts))
+        draft.publish()
 
     return (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
+        .option("checkpointLocation", f"{warehouse.root}/streams/{name}/{restarts}")
         .foreachBatch(handle)
     )
 
@@ -55,18 +77,3 @@ def into_warehouse(
 def drain(writer: DataStreamWriter) -> None:
     """Work off, batch by batch, everything that has arrived so far, and then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
-
-
-def drain_with_small_state(spark: SparkSession, writer: DataStreamWriter) -> None:
-    """`drain` with at most one state store per core, instead of one per shuffle partition.
-
-    A stream copies the session's settings when it starts, so they are changed for that moment only.
-    """
-    with _starting:
-        usual = spark.conf.get(_PARTITIONS)
-        spark.conf.set(_PARTITIONS, min(int(usual), spark.sparkContext.defaultParallelism))
-        try:
-            query = writer.trigger(availableNow=True).start()
-        finally:
-            spark.conf.set(_PARTITIONS, usual)
-    query.awaitTermination()

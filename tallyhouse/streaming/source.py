@@ -2,6 +2,7 @@
 
 import math
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,25 +10,48 @@ from tallyhouse.sources.files import Folder
 from tallyhouse.sources.warehouse import Warehouse
 
 
+@dataclass(frozen=True)
+class Pace:
+    """How a stream divides its work. None of this changes its result."""
+
+    bytes_per_batch: int = 1 << 30
+    """A batch takes whole files up to this size in all, or one larger file."""
+    least_batches: int = 3
+    """A smaller backlog is still worked off in about so many batches."""
+    state_partitions: int | None = None
+    """How many state stores the first start makes; by default one per shuffle partition."""
+
+
 def landing_stream(
-    spark: SparkSession, folder: str, schema: str, files_per_batch: int
+    spark: SparkSession, folder: str, schema: str, bytes_per_batch: int
 ) -> DataFrame:
     """The rows of the Parquet files that are in `folder` or land there later, oldest file first."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(folder)
 
 
-def backlog_stream(warehouse: Warehouse, path: str, schema: str, batches: int) -> DataFrame:
-    """An existing table as a stream that catches up in about `batches` steps.
+def backlog_stream(warehouse: Warehouse, path: str, schema: str, pace: Pace) -> DataFrame:
+    """An existing table as a stream.
 
     A folder is streamed where it lies. Spark cannot stream a single file, or stop halfway through
     one, so such a table is first cut into consecutive files in the warehouse, once.
     """
     spark = warehouse.spark
     if not Folder(spark, path).is_folder():
-        path = _split_once(warehouse, path, schema, batches)
-    files = len(spark.read.schema(schema).parquet(path).inputFiles())
-    return landing_stream(spark, path, schema, max(1, math.ceil(files / batches)))
+        path = _split_once(warehouse, path, schema, pace.least_batches)
+    share = math.ceil(Folder(spark, path).size() / pace.least_batches) or pace.bytes_per_batch
+    if pace.state_partitions:
+        spark = _with_shuffle_partitions(spark, pace.state_partitions)
+    return landing_stream(spark, path, schema, min(share, pace.bytes_per_batch))
+
+
+def _with_shuffle_partitions(spark: SparkSession, count: int) -> SparkSession:
+    """A session for one stream, so that the caller's settings stay as they are."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", count)
+    return session
 
 
 def _split_once(warehouse: Warehouse, path: str, schema: str, batches: int) -> str:

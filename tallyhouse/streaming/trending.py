@@ -32,28 +32,27 @@ def apply_to_trending(warehouse: Warehouse, batch: Batch) -> None:
     """
     lists = warehouse.table(TRENDING_PRODUCTS)
     sales = warehouse.table("product_day_sales", month_of="invoice_date")
-    if not batch.is_new_to(lists):
+    if not batch.claims(lists):
         return
     sums = [whole_sum("units").alias("units"), money_sum("revenue").alias("revenue")]
     purchases = batch.rows.withColumnsRenamed({"quantity": "units", "line_amount": "revenue"})
     arrivals = materialize(purchases.groupBy("invoice_date", "stock_code").agg(*sums))
-    if batch.is_new_to(sales):
+    if batch.claims(sales):
         sales.append(arrivals, batch.receipt)
 
     reach = timedelta(days=WINDOW_DAYS - 1)
     days = [day for (day,) in arrivals.select("invoice_date").distinct().collect()]
     months = {month for day in days for month in months_from(day - reach, day + reach)}
     changed = {start for day in days for start in days_from(day - reach, day)}
-    is_changed = falls_on("window_start", changed)
     starts = F.array(*(F.date_sub("invoice_date", back) for back in range(WINDOW_DAYS)))
     totals = (
         sales.read(months)
         .withColumn("window_start", F.explode(starts))
-        .where(is_changed)
+        .where(falls_on("window_start", changed))
         .groupBy("window_start", "stock_code")
         .agg(*sums)
     )
     best_first = [F.desc("units"), "stock_code"]
     top = top_per_group(totals, ["window_start"], best_first, LIST_LENGTH, "units_rank")
     top = top.select("window_start", "units_rank", "stock_code", "units", "revenue")
-    lists.replace_where(is_changed, months, top, batch.receipt)
+    lists.replace(top, days=changed, notes=batch.receipt)

@@ -7,13 +7,25 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse.models.catalog import RAW
+from tallyhouse.crosscheck import statement
+from tallyhouse.jobs import JOBS
+from tallyhouse.models.catalog import MODELS, RAW, STAGING
 from tallyhouse.schemas import INPUT_SCHEMAS
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import jobs, models, returns, sessions, trending
-from tallyhouse.streaming.sink import Batch
-from tests.builders import at, line, models_of, raw_of, rows_of, write_parquet
-from tests.comparison import assert_matches_sql
+from tallyhouse.streaming.sink import Batch, start_over
+from tallyhouse.streaming.source import Pace
+from tests.builders import (
+    at,
+    files_of,
+    line,
+    models_of,
+    raw_of,
+    rows_of,
+    write_parquet,
+    written_since,
+)
+from tests.comparison import assert_matches_sql, assert_same_table, run_sql
 from tests.odd_tables import odd_tables
 
 # Each job, the statement of its result, and the table that it writes last in a batch.
@@ -22,7 +34,7 @@ STREAMS = [
     (jobs.stream_fact_upsert, "fct_invoice_lines", "fct_invoice_lines"),
     (jobs.stream_revenue_daily, "mart_revenue_daily", "counted_invoice_days"),
     (jobs.stream_dim_products, "dim_products", "dim_products"),
-    (jobs.stream_customer_rfm_base, "customer_rfm_base", "counted_orders"),
+    (jobs.stream_customer_rfm_base, "customer_rfm_base", "customer_totals"),
     (jobs.stream_load_monitor, "load_log", "load_log"),
     (jobs.stream_return_cover, "return_cover", "return_cover"),
     (jobs.stream_order_sessions, "order_sessions", "order_sessions"),
@@ -57,6 +69,71 @@ def test_shuffled_arrivals_and_a_stop_within_a_batch(
     assert_matches_sql(catch_up(), odd_dir, statement)
 
 
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [
+        (jobs.stream_fact_upsert, "fct_invoice_lines"),
+        (jobs.stream_revenue_daily, "mart_revenue_daily"),
+    ],
+)
+def test_a_stream_takes_over_a_built_table_and_notices_a_later_build(
+    spark, warehouse, odd_dir, tmp_path, job, name
+):
+    arguments = spark, str(tmp_path), warehouse.root
+    shutil.copy(Path(odd_dir, "stock_code_type.parquet"), tmp_path)
+    land(tmp_path, 0)
+    JOBS[name](*arguments)
+    assert_matches_sql(job(*arguments), str(tmp_path), name)
+
+    land(tmp_path, 1)
+    JOBS[name](*arguments)
+    with pytest.raises(StreamingQueryException, match="another job has written"):
+        job(*arguments)
+    assert_matches_sql(warehouse.read(name), odd_dir, name)
+    start_over(warehouse, name)
+    assert_matches_sql(job(*arguments), odd_dir, name)
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "key", "changed"),
+    [
+        (jobs.stream_dim_products, "dim_products", "stock_code", "10001"),
+        (jobs.stream_customer_rfm_base, "customer_totals", "customer_id", 7),
+        (jobs.stream_revenue_daily, "mart_revenue_daily", "invoice_date", at("2011-01-10").date()),
+    ],
+)
+def test_a_batch_of_one_line_writes_one_row(spark, warehouse, tmp_path, job, name, key, changed):
+    write_parquet(tmp_path / "stock_code_type.parquet", [], INPUT_SCHEMAS["stock_code_type"])
+    (folder := tmp_path / "raw_invoice.parquet").mkdir()
+    history = [line(str(n), f"1000{n}", when=f"2011-01-1{n}", customer=n) for n in range(10)]
+    table, files = warehouse.table(name), []
+    for number, lines in enumerate([history, [line()]]):
+        write_parquet(folder / f"{number}.parquet", lines, INPUT_SCHEMAS[RAW])
+        job(spark, str(tmp_path), warehouse.root, Pace(state_partitions=2))
+        files.append(files_of(table))
+    assert files[0] < files[1] and written_since(files[0], table, key) == [changed]
+    stores = {store.name for store in Path(warehouse.root).glob("streams/*/*/state/*/[0-9]*")}
+    assert stores <= {"0", "1"} and spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_exports_reach_every_model_despite_a_stop(spark, warehouse, odd_dir, stop_before):
+    stop_before("mart_revenue_by_country", nth=2)
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        jobs.stream_exports_to_marts(spark, odd_dir, warehouse.root, Pace(least_batches=2))
+    sizes = jobs.stream_exports_to_marts(spark, odd_dir, warehouse.root)
+
+    exported = run_sql(odd_dir, statement("load_csv_exports"))
+    loaded = "select * exclude (file_name, line_no, status) from exported where status = 'loaded'"
+    raw = run_sql(odd_dir, f"from {RAW} union all by name {loaded}", exported=exported)
+    for name in MODELS.keys() - {STAGING, "stock_code_type"}:
+        expected = run_sql(odd_dir, statement(name), raw_invoice=raw)
+        assert_same_table(warehouse.read(name).toArrow(), expected)
+    for moment, tables in (("before", {}), ("after", {RAW: raw})):
+        expected = run_sql(odd_dir, statement("warehouse_build"), **tables).drop_columns("status")
+        actual = sizes.select("model", f"rows_{moment}", f"amount_{moment}")
+        assert_same_table(actual.toDF(*expected.column_names).toArrow(), expected)
+
+
 def versions_in(warehouse: Warehouse) -> set[Path]:
     return set(Path(warehouse.root).glob("*/versions/*.json"))
 
