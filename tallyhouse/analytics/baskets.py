@@ -86,14 +86,11 @@ def centrality(
 def look_alikes(
     lines: DataFrame, min_products: int = 5, min_similarity: Fraction = Fraction(3, 10)
 ) -> DataFrame:
-    """Pairs of customers who bought largely the same products.
-
-    Every pair returned is exact; about one in a hundred of those on the threshold is missed.
-    """
+    """All pairs of customers who bought largely the same products."""
     bought = lines.where(is_account_purchase()).select("customer_id", "stock_code")
     sets = materialize(bought.distinct().toDF("owner", "member"))
     eligible = sets.groupBy("owner").count().where(F.col("count") >= min_products)
-    sets = materialize(skewed_join(sets, eligible, ["owner"], "left_semi"))
+    sets = skewed_join(sets, eligible, ["owner"], "left_semi")
     return similar_sets(sets, min_similarity).toDF(
         "customer_a", "customer_b", "shared_products", "similarity"
     )

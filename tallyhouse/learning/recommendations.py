@@ -1,12 +1,14 @@
 """Products to offer each customer, from what others bought along with the same things."""
 
 from datetime import date
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.baskets import invoice_baskets
 from tallyhouse.functions.lines import is_account_purchase
+from tallyhouse.functions.measures import ceil_div
 from tallyhouse.learning.holdout import Backtest, days_before
 from tallyhouse.operators.ordered import accumulate, accumulate_in_slices, next_value, position
 from tallyhouse.operators.ranking import top_per_group
@@ -18,7 +20,7 @@ HELD_OUT_DAYS = 90
 LIST_LENGTH = 10
 # A rule "who buys this buys that" needs this many baskets and this confidence to be believed.
 _MIN_RULE_BASKETS = 3
-_MIN_CONFIDENCE = 0.1
+_MIN_CONFIDENCE = Fraction(1, 10)
 # Added to a product's baskets, so that a rare product cannot make a confident rule by chance.
 _DOUBT_BASKETS = 10
 _PAIR = ["customer_id", "stock_code"]
@@ -42,7 +44,7 @@ def recommend(lines: DataFrame, cutoff: date, length: int = LIST_LENGTH) -> Back
     )
     spread = owned.repartitionByRange(spread_width(owned), *_PAIR)
     votes = HotGroups.find(owned, ["stock_code"]).join(spread, rules)
-    tie_break = _MIN_CONFIDENCE / 100 / F.col("popularity_rank")
+    tie_break = float(_MIN_CONFIDENCE) / 100 / F.col("popularity_rank")
     scores = (
         votes.select("customer_id", F.inline("leads_to"))
         .union(popular.select(*_PAIR, tie_break))
@@ -81,11 +83,14 @@ def _rules(purchases: DataFrame) -> DataFrame:
         for this, that in ("ab", "ba")
     ]
     rule = F.struct(F.col("target").alias("stock_code"), "confidence")
+    # The rule from the rarer product is the more confident one, so it decides if a pair is kept.
+    doubted = (F.col("baskets") + _DOUBT_BASKETS) * _MIN_CONFIDENCE.numerator
+    needed = F.greatest(F.lit(_MIN_RULE_BASKETS), ceil_div(doubted, _MIN_CONFIDENCE.denominator))
     return (
         invoice_baskets(purchases)
-        .pairs(_MIN_RULE_BASKETS)
+        .pairs(needed)
         .select(F.inline(F.array(*directions)))
-        .where(F.col("confidence") >= _MIN_CONFIDENCE)
+        .where(F.col("confidence") >= float(_MIN_CONFIDENCE))
         .groupBy("stock_code")
         .agg(F.collect_list(rule).alias("leads_to"))
     )

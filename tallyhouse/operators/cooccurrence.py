@@ -16,12 +16,21 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import ceil_div, reaches_share
 from tallyhouse.operators.ordered import accumulate, position
-from tallyhouse.operators.skew import HotGroups, hot_group_rows, skewed_join, spread_width
+from tallyhouse.operators.skew import (
+    HotGroups,
+    hot_group_rows,
+    join_in_lanes,
+    skewed_join,
+    spread_width,
+)
 from tallyhouse.sources.scratch import materialize, materialize_all
 
 # No row ever holds more than about this many of a basket's items.
 LIST_WIDTH = 1024
 PAIR = ["item_a", "item_b"]
+# The top bits of a code hold its item's number of baskets, or as much of that as they can.
+_SERIAL_BITS = 53
+_MOST_CODED_BASKETS = (1 << 63 - _SERIAL_BITS) - 1
 
 
 @dataclass(frozen=True)
@@ -31,7 +40,7 @@ class Baskets:
     items: DataFrame
     """Each `item`, its number of `baskets`, and an integer `code` that rises with popularity."""
     narrow: DataFrame
-    """Each `basket` of up to `width` rows, with its sorted `codes`."""
+    """Each `basket` of up to `width` items, with its sorted `codes`."""
     wide: DataFrame
     """The other baskets, as one row per `basket` and `code`."""
     width: int
@@ -39,20 +48,21 @@ class Baskets:
     @classmethod
     def of(cls, rows: DataFrame, width: int = LIST_WIDTH) -> "Baskets":
         """From rows of two columns, a basket and an item in it. Repeats do not matter."""
-        rows = rows.toDF("basket", "item")
-        rarest_first = rows.groupBy("item").count().orderBy("count", "item")
-        codes, oversized = materialize_all(
-            rarest_first.select("item", F.monotonically_increasing_id().alias("code")),
+        rows = materialize(rows.toDF("basket", "item").distinct())
+        counted = rows.groupBy("item").agg(F.count("*").alias("baskets"))
+        popularity = F.shiftleft(F.least("baskets", F.lit(_MOST_CODED_BASKETS)), _SERIAL_BITS)
+        code = popularity + F.monotonically_increasing_id()
+        items, oversized = materialize_all(
+            counted.orderBy("baskets", "item").withColumn("code", code),
             rows.groupBy("basket").count().where(F.col("count") > width),
         )
         contents = materialize(
-            skewed_join(skewed_join(rows, codes, ["item"]), oversized, ["basket"], "left")
+            skewed_join(skewed_join(rows, items, ["item"]), oversized, ["basket"], "left")
             .groupBy("basket", F.when(F.isnotnull("count"), F.col("code")).alias("lone_code"))
-            .agg(F.sort_array(F.collect_set("code")).alias("codes"))
+            .agg(F.sort_array(F.collect_list("code")).alias("codes"))
         )
-        support = contents.select(F.explode("codes").alias("code")).groupBy("code").count()
         return cls(
-            items=materialize(codes.join(support.toDF("code", "baskets"), "code")),
+            items=items,
             narrow=contents.where("lone_code is null").select("basket", "codes"),
             wide=contents.where("lone_code is not null").selectExpr("basket", "lone_code as code"),
             width=width,
@@ -61,14 +71,13 @@ class Baskets:
     def count(self) -> int:
         return self.narrow.select("basket").union(self.wide.select("basket").distinct()).count()
 
-    def pairs(self, at_least: int, min_overlap: Fraction = Fraction(0)) -> DataFrame:
+    def pairs(self, at_least: int | Column, min_overlap: Fraction = Fraction(0)) -> DataFrame:
         """Every pair `item_a` < `item_b` that is `shared` by `at_least` baskets.
 
         Those must also make up `min_overlap` of the baskets that hold either item. `baskets_a` and
-        `baskets_b` count the baskets of each.
+        `baskets_b` count the baskets of each. `at_least` may depend on the rarer item's `baskets`.
         """
-        own_share = ceil_div(F.col("baskets") * min_overlap.numerator, min_overlap.denominator)
-        pairs = self.coded_pairs(F.greatest(F.lit(at_least), own_share))
+        pairs = self.coded_pairs(F.lit(at_least), min_overlap)
         for end in ("anchor", "partner"):
             named = self.items.select("code", F.struct("item", "baskets"))
             pairs = skewed_join(pairs, named.toDF(end, f"{end}_item"), [end])
@@ -80,21 +89,24 @@ class Baskets:
             .toDF(*PAIR, "shared", "baskets_a", "baskets_b")
         )
 
-    def coded_pairs(self, needed: Column) -> DataFrame:
+    def coded_pairs(self, needed: Column, min_overlap: Fraction = Fraction(0)) -> DataFrame:
         """The codes `anchor` < `partner` that are `shared` by `needed` baskets, materialized.
 
-        `needed` is at least 1, and may depend on the anchor's number of `baskets`.
+        `needed` is at least 1, and may depend on the anchor's number of `baskets`. Pairs that their
+        codes show to fall short of `min_overlap` are left out: two items with that overlap share
+        `min_overlap / (1 + min_overlap)` of their baskets added up, and the anchor has the fewer.
         """
-        anchors = self.items.select(
-            F.col("code").alias("anchor"), "baskets", needed.cast("bigint").alias("needed")
-        )
+        share = min_overlap / (1 + min_overlap)
+        with_its_like = ceil_div(2 * F.col("baskets") * share.numerator, share.denominator)
+        needed = F.greatest(needed, with_its_like).cast("bigint").alias("needed")
+        anchors = self.items.select(F.col("code").alias("anchor"), "baskets", needed)
         lists = each_with_the_rest(self.narrow, "codes", "anchor")
         lists = lists.withColumn("is_whole", F.lit(True))
         if self.wide.isEmpty():
-            counts = _count_partners(lists, anchors)
+            counts = _count_partners(lists, anchors, share)
         else:
             held_back, wide_lists = self._split_wide(anchors)
-            counts = _count_partners(lists.unionByName(wide_lists), anchors)
+            counts = _count_partners(lists.unionByName(wide_lists), anchors, share)
             counts = self._add_held_back(counts, held_back)
         return materialize(counts.where("shared >= needed").drop("needed"))
 
@@ -129,12 +141,16 @@ class Baskets:
 
     def _add_held_back(self, counts: DataFrame, held_back: DataFrame) -> DataFrame:
         """Look each partner up in the baskets that its anchor held back."""
-        lookups = materialize(counts.join(held_back, "anchor", "left"))
-        members = self.wide.selectExpr("basket", "code as partner", "true as is_there")
+        held = held_back.groupBy("anchor").agg(F.count("*").alias("held"))
+        hopeful = skewed_join(materialize(counts), held, ["anchor"], "left")
+        counts = materialize(hopeful.where("shared + nvl(held, 0) >= needed").drop("held"))
+        lookups = materialize(join_in_lanes(counts, held_back, "anchor", spread_by="partner"))
+        members = self.wide.selectExpr("basket", "code as partner")
+        found = skewed_join(lookups, members, ["basket", "partner"], "left_semi")
         return (
-            skewed_join(lookups, members, ["basket", "partner"], "left")
+            counts.unionByName(found.withColumn("shared", F.lit(1)).drop("basket"))
             .groupBy("anchor", "partner", "needed")
-            .agg((F.max("shared") + F.count("is_there")).alias("shared"))
+            .agg(F.sum("shared").alias("shared"))
         )
 
 
@@ -147,33 +163,33 @@ def each_with_the_rest(rows: DataFrame, array: str, element: str) -> DataFrame:
     )
 
 
-def _count_partners(lists: DataFrame, anchors: DataFrame) -> DataFrame:
+def _count_partners(lists: DataFrame, anchors: DataFrame, share: Fraction) -> DataFrame:
     """In how many `lists` of an anchor a partner stands; exact for each that can reach `needed`.
 
     One Arrow batch is tallied at a time. It rules a partner out only if that would fall short even
     with all of the anchor's baskets that the batch has not seen whole. So an anchor may be cut
-    anywhere, and one in very many baskets is spread over several tasks.
+    anywhere, and one in very many baskets is spread over several tasks. A pair needs at least
+    `share` of the baskets of both its items.
     """
+    parts, whole = share.numerator, share.denominator
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes, first, owner = np.unique(batch["anchor"], return_index=True, return_inverse=True)
-            needed = np.asarray(batch["needed"])[first]
-            unseen = np.asarray(batch["baskets"])[first] - np.bincount(owner, batch["is_whole"])
+            needed, baskets = (np.asarray(batch[name])[first] for name in ("needed", "baskets"))
+            unseen = baskets - np.bincount(owner, batch["is_whole"])
             partners = batch["codes"].flatten().dictionary_encode()
             kinds = max(len(partners.dictionary), 1)
             cells = np.repeat(owner * kinds, batch["codes"].value_lengths()) + partners.indices
             cells, shared = np.unique(cells, return_counts=True)
             hopeful = shared >= (needed - unseen)[cells // kinds]
             anchor, partner = np.divmod(cells[hopeful], kinds)
+            partner, shared = np.asarray(partners.dictionary)[partner], shared[hopeful]
+            both = baskets[anchor] + (partner >> _SERIAL_BITS)
+            needed = np.maximum(needed[anchor], -(-both * parts // whole))
             yield pa.record_batch(
-                {
-                    "anchor": codes[anchor],
-                    "partner": partners.dictionary.take(partner),
-                    "needed": needed[anchor],
-                    "shared": shared[hopeful],
-                }
-            )
+                {"anchor": codes[anchor], "partner": partner, "needed": needed, "shared": shared}
+            ).filter(shared + unseen[anchor] >= needed)
 
     lanes = ceil_div(F.col("baskets"), hot_group_rows(lists.sparkSession))
     lane = F.pmod(F.xxhash64("basket"), lanes)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.cooccurrence import Baskets, each_with_the_rest
 from tallyhouse.operators.skew import skewed_join, spread_width
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_alone
 
 
 def frequent_sets(baskets: Baskets, at_least: int) -> DataFrame:
@@ -18,6 +18,10 @@ def frequent_sets(baskets: Baskets, at_least: int) -> DataFrame:
     frequent pairs and grow by one item per pass. A basket only follows extensions that proved
     frequent, and equal remainders of baskets travel as one weighted row.
     """
+    return materialize_alone(baskets.items.sparkSession, lambda: _grow(baskets, at_least))
+
+
+def _grow(baskets: Baskets, at_least: int) -> DataFrame:
     pairs = baskets.coded_pairs(F.lit(at_least))
     level = pairs.selectExpr("array(anchor) as prefix", "partner as code", "shared")
     found, branches = [level], _branches(_paired_contents(baskets, pairs))

@@ -1,90 +1,27 @@
 """Pairs of owners whose sets of members are alike, without comparing everyone with everyone."""
 
-import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import ratio, reaches_share
-from tallyhouse.operators.cooccurrence import Baskets, each_with_the_rest
-from tallyhouse.operators.skew import skewed_join, spread_width
-from tallyhouse.sources.scratch import materialize, materialize_all
+from tallyhouse.functions.measures import ratio
+from tallyhouse.operators.cooccurrence import LIST_WIDTH, Baskets
 
-HASHES_PER_BAND = 3
-# The chance of missing a pair that lies exactly on the threshold; closer pairs are far safer.
-MISS_RATE = 0.01
-MAX_BUCKET_SIZE = 256
-# Enough hashes per row to be efficient, few enough for the generated code to be compiled.
-_BANDS_PER_ROW = 10
 
+def similar_sets(sets: DataFrame, threshold: Fraction, width: int = LIST_WIDTH) -> DataFrame:
+    """Exactly the pairs `owner_a` < `owner_b` with a Jaccard `similarity` of `threshold` or more.
 
-def similar_sets(
-    sets: DataFrame, threshold: Fraction, max_bucket_size: int = MAX_BUCKET_SIZE
-) -> DataFrame:
-    """Pairs `owner_a` < `owner_b` with a Jaccard `similarity` of at least `threshold`.
-
-    `sets` holds distinct rows of `owner` and `member`, materialized. MinHash buckets propose pairs,
-    equal sets always among them, and each is then counted exactly, so no false pair is returned.
-    A crowded bucket, as when all its owners have one popular member, proposes nothing: those owners
-    go through the exact co-occurrence count instead, which misses no pair among them.
+    `sets` holds rows of `owner` and `member`. Each member is taken as a basket of its owners, which
+    makes the co-occurrence count a prefix join. Sets of sizes `a` <= `b` must have
+    `threshold * (a + b) / (1 + threshold)` members `shared`, so the smaller can do without its most
+    popular members and still meets every partner. Popular members are then only looked up for the
+    partners whose size leaves them a chance. `width` divides the work and never changes the result.
     """
-    buckets = materialize(_band_buckets(sets, threshold))
-    sizes = materialize(buckets.groupBy("bucket").count().where("count > 1"))
-    neighbours = materialize(skewed_join(buckets, sizes, ["bucket"]))
-    is_crowded = F.col("count") > max_bucket_size
-    pairs = _overlaps(_bucket_mates(neighbours.where(~is_crowded)), sets, threshold)
-    if not sizes.where(is_crowded).isEmpty():
-        crowd = materialize(neighbours.where(is_crowded).select("owner").distinct())
-        members = skewed_join(sets, crowd, ["owner"], "left_semi").select("member", "owner")
-        pairs = pairs.union(Baskets.of(members).pairs(1, threshold)).distinct()
-    either = F.col("size_a") + F.col("size_b") - F.col("shared")
-    return pairs.where(reaches_share(F.col("shared"), either, threshold)).select(
-        "owner_a", "owner_b", "shared", ratio("shared", either).alias("similarity")
-    )
-
-
-def _band_buckets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each `owner` in one `bucket` per band of its MinHash signature."""
-    agreement = min(float(threshold) ** HASHES_PER_BAND, 1 - MISS_RATE)
-    blocks = math.ceil(math.log(MISS_RATE) / math.log(1 - agreement) / _BANDS_PER_ROW)
-    bands = [
-        ", ".join(
-            f"min(xxhash64(seed, {band * HASHES_PER_BAND + row}))" for row in range(HASHES_PER_BAND)
-        )
-        for band in range(_BANDS_PER_ROW)
-    ]
-    # Ranges keep an owner's rows together for the partial minima, yet still split a huge set.
-    return (
-        sets.repartitionByRange(spread_width(sets), "owner", "member")
-        .withColumn("block", F.explode(F.sequence(F.lit(1), F.lit(blocks))))
-        .withColumn("seed", F.xxhash64("member", "block"))
-        .groupBy("owner", "block")
-        .agg(F.array(*(F.expr(f"xxhash64({minima})") for minima in bands)).alias("buckets"))
-        .select(F.explode("buckets").alias("bucket"), "owner")
-    )
-
-
-def _bucket_mates(buckets: DataFrame) -> DataFrame:
-    """The distinct pairs of owners that meet in one of these small buckets."""
-    groups = buckets.groupBy("bucket").agg(F.sort_array(F.collect_list("owner")).alias("owners"))
-    rests = each_with_the_rest(groups.select("owners").distinct(), "owners", "owner_a")
-    return rests.select("owner_a", F.explode("owners").alias("owner_b")).distinct()
-
-
-def _overlaps(candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The exact `shared`, `size_a` and `size_b` of the candidates whose sizes are close enough."""
-    sizes, candidates = materialize_all(sets.groupBy("owner").count(), candidates)
-    for side in "ab":
-        owner = f"owner_{side}"
-        candidates = skewed_join(candidates, sizes.toDF(owner, f"size_{side}"), [owner])
-    smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
+    either = F.col("baskets_a") + F.col("baskets_b") - F.col("shared")
     return (
-        candidates.where(reaches_share(smaller, larger, threshold))
-        .repartition(spread_width(sets), "owner_a", "owner_b")
-        .join(sets.selectExpr("owner as owner_a", "member"), "owner_a")
-        .join(sets.selectExpr("owner as owner_b", "member"), ["owner_b", "member"], "left_semi")
-        .groupBy("owner_a", "owner_b", "size_a", "size_b")
-        .agg(F.count("*").alias("shared"))
-        .select("owner_a", "owner_b", "shared", "size_a", "size_b")
+        Baskets.of(sets.select("member", "owner"), width)
+        .pairs(1, threshold)
+        .select("item_a", "item_b", "shared", ratio("shared", either))
+        .toDF("owner_a", "owner_b", "shared", "similarity")
     )

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.scratch import materialize
+
 HOT_GROUP_SETTING = "spark.tallyhouse.hotGroupRows"
 DEFAULT_HOT_GROUP_ROWS = 100_000
 # Any group beyond the largest 10,000 holds under a 10,000th of the rows: a fair share for a task.
@@ -108,3 +110,24 @@ def skewed_join(
     if _estimated_bytes(per_group) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
         return rows.join(per_group, list(keys), how)
     return HotGroups.find(rows, keys).join(rows, per_group, how)
+
+
+def join_in_lanes(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """An inner join of materialized frames that may both have many rows for one `key`.
+
+    A key gets as many lanes as its output needs. Its `left` rows are dealt to them by the column
+    `spread_by`, and its `right` rows are copied to each.
+    """
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    lefts, rights = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+    needed = F.least(F.ceil(lefts * rights / hot_group_rows(left.sparkSession)), lefts)
+    lanes = materialize(sides.groupBy(key).agg(needed.alias("lanes")).where("lanes > 0"))
+    dealt, copied = (
+        skewed_join(rows, lanes, [key]).withColumn("lane", lane).drop("lanes")
+        for rows, lane in (
+            (left, F.pmod(F.xxhash64(spread_by), F.col("lanes"))),
+            (right, F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))),
+        )
+    )
+    spread = dealt.repartition(spread_width(left), key, "lane")
+    return spread.join(copied, [key, "lane"]).drop("lane")

@@ -4,7 +4,10 @@ import random
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations, pairwise
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +15,9 @@ from tallyhouse.operators.cooccurrence import Baskets
 from tallyhouse.operators.graphs import connected_components, pagerank
 from tallyhouse.operators.itemsets import frequent_sets
 from tallyhouse.operators.similarity import similar_sets
+from tallyhouse.operators.skew import join_in_lanes
 from tallyhouse.sources.inputs import literal_rows
+from tallyhouse.sources.scratch import passing_scratch, scratch_path
 from tests.builders import rows_of
 
 
@@ -67,8 +72,8 @@ def test_frequent_sets_of_every_size(spark_at_scale):
     assert max(map(len, expected)) == 6
 
 
-@pytest.mark.parametrize("max_bucket_size", [256, 3])
-def test_similar_sets_are_exact_and_nearly_complete(spark_at_scale, max_bucket_size):
+@pytest.mark.parametrize("width", [1000, 12, 3])
+def test_similar_sets_are_exact_whatever_the_width(spark_at_scale, width):
     sets = [{*members} for members in random_baskets(2, 80, 40, [6, 9, 14])] + [{90, 91, 92}] * 5
     expected = {
         (a, b, len(one & other), len(one & other) / len(one | other))
@@ -76,9 +81,25 @@ def test_similar_sets_are_exact_and_nearly_complete(spark_at_scale, max_bucket_s
         if Fraction(len(one & other), len(one | other)) >= Fraction(3, 10)
     }
     rows = entries_of(spark_at_scale, sets, "owner int, member int")
-    found = rows_of(similar_sets(rows, Fraction(3, 10), max_bucket_size))
-    assert len(found) == len({*found}) >= 0.95 * len(expected)
-    assert {pair for pair in expected if pair[3] == 1} <= {*found} <= expected
+    assert rows_of(similar_sets(rows, Fraction(3, 10), width)) == sorted(expected)
+
+
+@pytest.mark.parametrize("owners", [5000, 50_000])
+def test_two_products_that_everyone_buys_cost_no_more_than_their_rows(spark, owners):
+    members = "explode(array(-1, -2, 3 * id, 3 * id + 1, 3 * id + 2)) as member"
+    sets = spark.range(owners).selectExpr("id as owner", members)
+    with passing_scratch(spark):
+        assert similar_sets(sets, Fraction(3, 10)).isEmpty()
+        steps = Path(urlparse(scratch_path(spark, "any")).path).parent.rglob("*.parquet")
+        assert 5 * owners < sum(pq.read_metadata(step).num_rows for step in steps) < 15 * owners
+
+
+def test_a_key_with_many_rows_on_both_sides_is_joined_in_several_tasks(spark_at_scale):
+    left = spark_at_scale.range(60).selectExpr("least(id, 2) as key", "id as a")
+    right = spark_at_scale.range(1, 30).selectExpr("least(id, 2) as key", "id as b")
+    joined = join_in_lanes(left, right, "key", spread_by="a")
+    assert rows_of(joined) == rows_of(left.join(right, "key"))
+    assert joined.where("key = 2").select(F.spark_partition_id()).distinct().count() == 3
 
 
 def test_components_span_long_chains_and_hubs(spark):
