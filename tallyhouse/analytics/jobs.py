@@ -5,9 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import approximate, baskets, customers, products, returns, revenue
-from tallyhouse.models.catalog import CALENDAR, LINES, LOOKUP, RAW, STAGING, StarSchema, read_lines
+from tallyhouse.models.catalog import LINES, LOOKUP, RAW, STAGING, StarSchema, read_lines
+from tallyhouse.models.dimensions import calendar_covering, date_dimension
 from tallyhouse.models.rfm import rfm_base
 from tallyhouse.models.star import with_dimensions
+from tallyhouse.models.stored import current_inputs
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -21,18 +23,23 @@ def fact_date_range_report(
 ) -> DataFrame:
     """Trade per day and type over a range of the stored line fact, which is built if missing."""
     warehouse = Warehouse(spark, warehouse_dir)
-    warehouse.store_missing(StarSchema.over(spark, data_dir), LINES)
+    warehouse.store_missing(current_inputs(warehouse, data_dir), LINES)
     return revenue.date_range_report(warehouse.table(LINES), first_day, last_day)
 
 
 def revenue_by_dimensions(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Revenue sliced by attributes of all three stored dimensions, which are built if missing."""
-    models, warehouse = StarSchema.over(spark, data_dir), Warehouse(spark, warehouse_dir)
-    dimensions = (CALENDAR, "dim_products", "dim_customers")
+    """Revenue sliced by attributes of the calendar, the products and the customers.
+
+    The calendar covers every line. The other two dimensions are the stored ones, built if missing.
+    """
+    warehouse, dimensions = Warehouse(spark, warehouse_dir), ("dim_products", "dim_customers")
+    models = current_inputs(warehouse, data_dir)
     warehouse.store_missing(models, *dimensions)
-    return revenue.by_dimensions(with_dimensions(models.lines, *map(warehouse.read, dimensions)))
+    calendar = date_dimension(spark, *calendar_covering(models[RAW]))
+    wide_lines = with_dimensions(models.lines, calendar, *map(warehouse.read, dimensions))
+    return revenue.by_dimensions(wide_lines)
 
 
 def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,16 +56,24 @@ def return_rates(lines: DataFrame) -> DataFrame:
 
 
 def _timelines(lines: DataFrame, is_event: Column) -> tuple[DataFrame, HotGroups]:
-    """The numbered events of timelines with a return, and those timelines that are very long."""
+    """The numbered events of timelines with a return, and those timelines that are very long.
+
+    Only the invoices that hold such an event are sorted for their line numbers.
+    """
     returned = lines.where(is_event & is_cancelled_invoice()).select(*TIMELINE_KEY)
-    hot, with_a_return, numbered = side_by_side(
+    hot, hot_invoices, with_a_return = side_by_side(
         lines.sparkSession,
         [
             lambda: HotGroups.find(lines.where(is_event), TIMELINE_KEY),
+            lambda: HotGroups.find(lines, ["invoice_id"]),
             lambda: materialize(returned.distinct()),
-            lambda: lines if "line_number" in lines.columns else number_lines(lines),
         ],
     )
+    numbered = lines
+    if "line_number" not in lines.columns:
+        relevant = hot.join(lines.where(is_event), with_a_return, "left_semi")
+        invoices = materialize(relevant.select("invoice_id").distinct())
+        numbered = number_lines(hot_invoices.join(lines, invoices, "left_semi"), hot_invoices)
     events = numbered.where(is_event).withColumn("is_return", is_return())
     events = events.select(*TIMELINE_KEY, *_TIMELINE_ORDER, "quantity", "unit_price")
     return hot.join(events, with_a_return, "left_semi"), hot

@@ -24,7 +24,6 @@ _LEVEL_WEEKS = 13
 _WEEKS_PER_YEAR = 52
 # Forecasts are rehearsed from these earlier weeks, whose outcome is known by the cutoff.
 _TRAINING_ORIGINS = (4, 8, 12, 16, 20, 24, _WEEKS_PER_YEAR)
-_MAX_SEASONAL_SWING = 2.0
 
 
 def last_full_weeks_cutoff(lines: DataFrame) -> date:
@@ -90,7 +89,7 @@ def _seasonal_change(activity: Mapping[int, int], origin: int, ahead: int) -> fl
     level, target = (fmean(activity.get(w, 0) for w in ws) for ws in (level_weeks, target_weeks))
     if not level or max(activity) < level_weeks[-1]:
         return 1.0
-    return min(max(target / level, 1 / _MAX_SEASONAL_SWING), _MAX_SEASONAL_SWING)
+    return target / level
 
 
 def _forecast(weeks: DataFrame, series: Sequence[str]) -> DataFrame:
