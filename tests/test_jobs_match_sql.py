@@ -11,7 +11,7 @@ from tallyhouse.crosscheck import statement
 from tallyhouse.jobs import JOBS
 from tests.comparison import assert_same_table, run_sql
 
-# These must run on all the tables; other tests hold them to their error bounds or baselines.
+# These must run on all the tables; other tests hold them to full builds, bounds or baselines.
 WITHOUT_STATEMENT = {
     "approx_best_sellers",
     "approx_distinct_rollup",
@@ -23,11 +23,13 @@ WITHOUT_STATEMENT = {
     "daily_revenue_forecast",
     "dq_suite",
     "invoice_audit_sample",
+    "mart_refresh_by_month",
     "product_demand_forecast",
     "product_recommendations",
     "return_risk_model",
-    "similar_customers",
     "stock_code_type_suggestions",
+    "stream_exports_to_marts",
+    "warehouse_release_gate",
 }
 STATEMENTS = {job: job for job in JOBS if job not in WITHOUT_STATEMENT} | {
     "dim_date": "covering_calendar",
