@@ -30,10 +30,10 @@ _FURNITURE_ROLES = frozenset(
 )
 # Words by which sites name such parts in `class` and `id`.
 _FURNITURE_NAMES = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent"
-    " cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination"
-    " popup promo related replies reply share sidebar social sponsor sponsored subscribe"
-    " widget".split()
+    "ad ads advert adverts advertisement aside banner breadcrumb breadcrumbs comment comments"
+    " consent cookie cookies copyright foot footer gdpr masthead menu modal nav navbar navigation"
+    " newsletter notice pagination popup promo related replies reply share side sidebar social"
+    " sponsor sponsored subscribe toolbar topbar widget".split()
 )
 
 _MARKUP = re.compile(
@@ -208,15 +208,21 @@ class _Parser:
             self._named_furniture.append(element)
 
     def finish(self) -> Page:
-        """Believe a furniture name, unless it is on most text and the headline or main part."""
+        """Believe a furniture name, unless its element wraps the article.
+
+        That shows in a headline within a marked article, or in holding most of the page's text as
+        well as its headline or main part.
+        """
         self.close("")
         blocks = self._page.blocks
         chars = [0, *accumulate(len(block.text) for block in blocks)]
         central = [0, *accumulate(block.is_headline or block.mark == Mark.MAIN for block in blocks)]
+        titles = [0, *accumulate(block.is_headline and block.mark >= Mark.MAIN for block in blocks)]
         nesting = [0] * (len(blocks) + 1)
         for element in self._named_furniture:
             first, stop = element.first, element.stop
-            if central[stop] == central[first] or 2 * (chars[stop] - chars[first]) <= chars[-1]:
+            is_most = 2 * (chars[stop] - chars[first]) > chars[-1]
+            if not (titles[stop] > titles[first] or (is_most and central[stop] > central[first])):
                 nesting[first] += 1
                 nesting[stop] -= 1
         for number, depth in enumerate(accumulate(nesting)):

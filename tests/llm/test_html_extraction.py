@@ -69,11 +69,12 @@ def assert_extracts(spark, pages, **rules):
         ("<title>t</title><script>x='</p><p>y'</SCRIPT ><!-- <p>z --><style>p{}</style>a", ["a"]),
         ("<p title='1 > 0' hidden>a<p data-x=\"<p>\">1 < 2</i></div>b", ["1 < 2", "b"]),
         ("<ul><li class=ad>a<li>b</ul><span class=share><span>c</span>d</span>e", ["b", "e"]),
+        ("<nav>a long menu</nav><article class=has-comments><h1>a</h1>b</article>", ["a", "b"]),
         ("<svg/>a<button>b</button><div role=navigation>c</div><p>d<script>e", ["a", "d"]),
         ("<div>" * 50_000 + "a" + "<a b='" * 50_000, ["a"]),
         ("&#" + "9" * 5000 + ";", ["\ufffd"]),
     ],
-    ids=["spaces", "invisible", "attributes", "names", "furniture", "deep", "overlong"],
+    ids=["spaces", "invisible", "attributes", "names", "wrapper", "furniture", "deep", "overlong"],
 )
 def test_visible_blocks(content, blocks):
     parsed = parse_page(content).blocks
