@@ -93,7 +93,8 @@ def chunk_offsets(texts: Texts, min_bytes: int) -> np.ndarray:
     """Where chunks start and end: at the ends of texts, and where the gear hash has a local peak.
 
     Peaks keep cuts `min_bytes` apart without looking at the previous cut, so an insertion moves
-    only the cuts right beside it. The start of a word outranks any place within one.
+    only the cuts right beside it. The start of a word outranks any place within one. Equal peaks
+    at the starts of words all count, so that a word said over and over is not one long chunk.
     """
     if min_bytes < 2:
         raise ValueError("a chunk must have at least 2 bytes")
@@ -106,7 +107,8 @@ def chunk_offsets(texts: Texts, min_bytes: int) -> np.ndarray:
     warmed_up = np.minimum(texts.offsets + max(_GEAR_BITS, reach), size + 1)
     heights[covered(texts.offsets, warmed_up, size + 1)] = 0
     around = sliding(np.maximum, padded, reach)
-    is_cut = (heights > around[: size + 1]) & (heights >= around[reach + 1 :])
+    starts_word = heights >> _GEAR_BITS
+    is_cut = (heights + starts_word > around[: size + 1]) & (heights >= around[reach + 1 :])
     is_cut[texts.offsets] = True
     return np.flatnonzero(is_cut)
 

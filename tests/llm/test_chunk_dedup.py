@@ -82,6 +82,12 @@ def test_against_brute_force_with_a_passage_in_most_documents(spark_at_scale, bl
     )
 
 
+def test_a_word_said_over_and_over_is_a_passage_whatever_its_count(spark):
+    rows = [(1, "spam " * 60), (2, f"{prose(2, 30)} {'spam ' * 90}")]
+    (_, first), (_, second) = cut(documents(spark, rows))
+    assert first == rows[0][1] and second.startswith(prose(2, 30)) and second.count("spam") < 10
+
+
 def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     assert cut(docs, block_bytes=20_000) == in_order(brute_force(odd_rows()))
