@@ -51,7 +51,7 @@ _LOW_HALF = (1 << 32) - 1
 
 _ANCHORS = "bucket long, anchors array<int>, counts array<int>, places array<int>, sender long"
 _HOMES = "block long, anchors array<long>, homes array<int>"
-_STRETCHES = "home int, block long, start long, end long, precedence long, content binary"
+_STRETCHES = "home int, start long, end long, precedence long, content binary, sender long"
 _REMOVALS = "block long, starts array<long>, ends array<long>"
 
 
@@ -172,7 +172,10 @@ class _Search:
         return bundled("block", blocks[repeated], anchors=keys, homes=homes)
 
     def stretches(self, block: pa.Table, housed: pa.Table) -> pa.Table:
-        """The stretches of the block. One that the block itself holds earlier needs no content."""
+        """The stretches of the block, each from the earliest of its documents that has it.
+
+        Later copies go whatever a shard finds, so they travel as merged spans without content.
+        """
         block, texts = _in_order(block)
         starts, ends, homes = self._housed_spans(texts, *unbundled(housed, "anchors", "homes"))
         precedence = block["precedence"].to_numpy()[row_at(texts.offsets, starts)]
@@ -183,17 +186,14 @@ class _Search:
         content = whole(pa.chunked_array(excerpts, pa.binary()))
         codes = content.dictionary_encode().indices.to_numpy()
         is_copy = Groups(codes).least(precedence) < precedence
-        number = block["block"][0].as_py()
-        return pa.table(
-            {
-                "home": np.where(is_copy, number, homes),
-                "block": np.full(len(starts), number),
-                "start": starts,
-                "end": ends,
-                "precedence": precedence,
-                "content": pc.if_else(is_copy, None, content),
-            }
-        )
+        spans = {"home": homes, "start": starts, "end": ends}
+        sent = pa.table(spans | {"precedence": precedence, "content": content}).filter(~is_copy)
+
+        copied = covered(starts[is_copy], ends[is_copy], len(texts.data))
+        starts, ends = true_runs(copied, texts.offsets)
+        homes = np.full(len(starts), block["block"][0].as_py(), np.int32)
+        settled = pa.table({"home": homes, "start": starts, "end": ends})
+        return signed(pa.concat_tables([sent, settled], promote_options="default"), block)
 
     def _housed_spans(
         self, texts: Texts, anchors: np.ndarray, homes: np.ndarray
@@ -219,7 +219,7 @@ class _Search:
         """The spans to remove. Equal stretches are indexed once, for their earliest document."""
         shard = shard.sort_by("home")
         blocks, starts, ends, precedence = (
-            shard[name].to_numpy() for name in ("block", "start", "end", "precedence")
+            shard[name].to_numpy() for name in ("sender", "start", "end", "precedence")
         )
         sent = np.flatnonzero(shard["content"].is_valid().to_numpy())
         coded = whole(shard["content"]).drop_null().dictionary_encode()
