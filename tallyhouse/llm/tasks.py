@@ -50,18 +50,25 @@ def row_bytes(texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_BYTES
 
 
+def portions(texts: pa.Array) -> Iterator[slice]:
+    """Slices of whole texts, of about `BATCH_BYTES` each.
+
+    Arrow and numpy allocate apart, and a worker serves many stages. So what either has freed is
+    first given back to the system, or the worker would hold the peaks of both at once.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+    return bounded_slices(row_bytes(texts), BATCH_BYTES)
+
+
 def text_function(
-    spark: SparkSession,
-    compute: Callable[[pa.Array], pa.Array],
-    returns: str,
-    batch_bytes: int = BATCH_BYTES,
+    spark: SparkSession, compute: Callable[[pa.Array], pa.Array], returns: str
 ) -> Callable[[Column], Column]:
-    """A column function that gives `compute` whole texts, `batch_bytes` of them at a time."""
+    """A column function that gives `compute` the texts in `portions`."""
     ship_package(spark)
 
     def in_portions(texts: pa.Array) -> pa.Array:
-        portions = bounded_slices(row_bytes(texts), batch_bytes)
-        return pa.concat_arrays([compute(texts[portion]) for portion in portions])
+        return pa.concat_arrays([compute(texts[portion]) for portion in portions(texts)])
 
     return F.arrow_udf(in_portions, returns)
 

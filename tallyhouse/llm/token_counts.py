@@ -13,12 +13,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from tallyhouse.llm.arrays import offsets_of, row_sums
 from tallyhouse.llm.tasks import readable, text_function
 from tallyhouse.llm.texts import Texts
-from tallyhouse.llm.tokenizing import (
-    TOKENIZING_BATCH_BYTES,
-    WordMemory,
-    encodes_word_by_word,
-    split_words,
-)
+from tallyhouse.llm.tokenizing import WordMemory, encodes_word_by_word, split_words
 
 _NO_MERGE = np.iinfo(np.int32).max
 _UNSUPPORTED_OPTIONS = ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
@@ -35,9 +30,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     spark = docs.sparkSession
     counter = spark.sparkContext.broadcast(TokenCounter(tokenizer_path))
-    count = text_function(
-        spark, lambda texts: counter.value.count(texts), "long", TOKENIZING_BATCH_BYTES
-    )
+    count = text_function(spark, lambda texts: counter.value.count(texts), "long")
     return docs.withColumn("n_tokens", count(readable("text")))
 
 

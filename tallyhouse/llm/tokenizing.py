@@ -1,4 +1,4 @@
-"""Token ids from a `tokenizers` file, with each distinct word encoded only once per worker."""
+"""Token ids from a `tokenizers` file, with each frequent word encoded only once per worker."""
 
 import json
 import os
@@ -8,17 +8,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import bounded_slices, to_lists
-from tallyhouse.llm.tasks import row_bytes
+from tallyhouse.llm.tasks import portions, row_bytes
 from tallyhouse.llm.texts import Texts
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# Each batch hashes the remembered words anew, which only pays for batches about as large.
-TOKENIZING_BATCH_BYTES = 6 << 20
-_REMEMBERED_BYTES = 24 << 20
-_NEW_WORD_BYTES = 1 << 20
+_REMEMBERED_BYTES = 16 << 20
+_SLOT_BITS = 22
+_NEW_WORD_BYTES = 1 << 18
 
 
 def tokenizer_file(folder: str | None = None, name: str = DEFAULT_TOKENIZER) -> str:
@@ -60,27 +60,35 @@ def encodes_word_by_word(spec: dict) -> bool:
 
 
 class WordMemory:
-    """Computes a value once per distinct word, and remembers a bounded amount of them.
+    """Computes a value once per distinct word of a batch, and remembers a bounded amount of them.
 
-    Frequent words turn up early, so the words seen last are those forgotten.
+    A word's hash names one slot, and the word in that slot is compared in full. Frequent words turn
+    up early, so a slot goes to the first that comes, and a full memory takes no more.
     """
 
     def __init__(self, compute: Callable[[list[str]], Iterable], kind: pa.DataType):
         self._compute = compute
-        self._words, self._values = pa.array([], pa.string()), pa.array([], kind)
+        # Free slots point to place 0, which holds the empty word.
+        self._places = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._words, self._values = pa.array([""]), pa.array(compute([""]), kind)
 
     def look_up(self, words: pa.StringArray) -> pa.Array:
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new = coded.dictionary[known:]
-        computed = (
-            pa.array(self._compute(new[portion].to_pylist()), self._values.type)
-            for portion in bounded_slices(row_bytes(new), _NEW_WORD_BYTES)
-        )
-        values = pa.concat_arrays([self._values, *computed])
-        kept = len(values) * _REMEMBERED_BYTES // max(coded.dictionary.nbytes + values.nbytes, 1)
-        self._words, self._values = coded.dictionary[:kept], values[:kept]
-        return values.take(coded.indices[known:])
+        coded = words.dictionary_encode()
+        distinct = Texts.of(coded.dictionary)
+        slots = distinct.hashes(distinct.offsets[:-1], distinct.offsets[1:]) >> 64 - _SLOT_BITS
+        places = self._places[slots]
+        is_known = np.asarray(pc.equal(self._words.take(places), coded.dictionary))
+        new, values = coded.dictionary.filter(~is_known), [self._values.take(places[is_known])]
+        for portion in bounded_slices(row_bytes(new), _NEW_WORD_BYTES):
+            values.append(pa.array(self._compute(new[portion].to_pylist()), self._values.type))
+
+        if self._words.nbytes + self._values.nbytes + new.nbytes < _REMEMBERED_BYTES:
+            free = np.flatnonzero(places[~is_known] == 0)
+            self._places[slots[~is_known][free]] = len(self._words) + free
+            self._words = pa.concat_arrays([self._words, new])
+            self._values = pa.concat_arrays([self._values, *values[1:]])
+        rows = np.where(is_known, np.cumsum(is_known), len(values[0]) + np.cumsum(~is_known)) - 1
+        return pa.concat_arrays(values).take(rows[coded.indices.to_numpy()])
 
 
 class Encoder:
@@ -127,6 +135,6 @@ class Encoder:
     ) -> Iterator[pa.RecordBatch]:
         """Turn batches of `doc_id` and `text` into bounded batches of `doc_id` and `ids`."""
         for batch in batches:
-            for portion in bounded_slices(row_bytes(batch["text"]), TOKENIZING_BATCH_BYTES):
+            for portion in portions(batch["text"]):
                 ids = self.encode(batch["text"][portion], end_id)
                 yield pa.record_batch({"doc_id": batch["doc_id"][portion], "ids": ids})
