@@ -8,19 +8,21 @@
 
 Pairs are never rows. They exist inside tasks, which report link counts and a spanning forest. A
 bucket or family that is too large for one task is cut into slices, and every two slices meet in a
-*tile* of their own.
+*tile* of their own. The nodes of a crowded bucket, as a passage in very many texts makes, are put
+into buckets by their rarest shingles instead. So only a family costs the square of its size.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.measures import reaches_share
 from tallyhouse.llm.arrays import (
     bounded_slices,
     mix,
@@ -28,6 +30,7 @@ from tallyhouse.llm.arrays import (
     ranges,
     row_sums,
     run_offsets,
+    to_lists,
     to_structs,
 )
 from tallyhouse.llm.minhash import BayesianPruner, shingle_sets, signatures
@@ -35,7 +38,7 @@ from tallyhouse.llm.tasks import BATCH_BYTES, precedence, row_bytes, text_functi
 from tallyhouse.llm.texts import Texts
 from tallyhouse.operators.graphs import connected_components
 from tallyhouse.operators.skew import skewed_join
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_alone
 
 _PAIRS_AT_ONCE = 1 << 16
 
@@ -47,7 +50,7 @@ class Similarity:
     A link is never false. A pair right at the threshold is missed with a chance of about
     `(1 - threshold ** band_values) ** bands` for want of a common band, and of a few times
     `tolerance` by pruning: together about one in 100,000 with the defaults, and far less above it.
-    A lower threshold needs shorter bands. The slice sizes only divide the work.
+    A lower threshold needs shorter bands. The remaining sizes only divide the work.
     """
 
     threshold: float = 0.8
@@ -57,6 +60,7 @@ class Similarity:
     tolerance: float = 1e-6
     slice_nodes: int = 500
     slice_shingles: int = 400_000
+    crowd_nodes: int = 4000
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1:
@@ -66,6 +70,10 @@ class Similarity:
     def signature_length(self) -> int:
         return self.bands * self.band_values
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(1_000_000)
+
     @cached_property
     def pruner(self) -> BayesianPruner:
         return BayesianPruner.of(self.signature_length, self.threshold, self.tolerance)
@@ -82,9 +90,8 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     rows are copies of each other. Rows with a null id are linked like any other; a class of only
     such rows has a null `class_id`. Other columns are ignored.
     """
-    return _classified(docs, similarity).select(
-        "doc_id", F.col("leader.doc_id").alias("class_id"), "n_links"
-    )
+    classified = materialize_alone(docs.sparkSession, partial(_classified, docs, similarity))
+    return classified.select("identity.doc_id", F.col("leader.doc_id").alias("class_id"), "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -92,8 +99,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Ties between rows with one id go by a hash of the text, then by the other columns.
     """
-    leaders = _classified(docs, similarity).where("identity = leader")
-    leaders = leaders.select("identity.precedence", "identity.text_hash")
+    classified = materialize_alone(docs.sparkSession, partial(_classified, docs, similarity))
+    leaders = classified.where("identity = leader").select("leader.precedence", "leader.text_hash")
     others = docs.drop("text")
     rows = docs.select(
         F.struct("*").alias("row"),
@@ -120,7 +127,7 @@ def _identity() -> Column:
 
 
 def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's `doc_id`, `identity` and `n_links`, and the identity of its class's `leader`."""
+    """Each row's `identity` and `n_links`, and the identity of its class's `leader`."""
     sketch = text_function(
         docs.sparkSession,
         partial(_sketch, similarity=similarity),
@@ -134,7 +141,8 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.count("*").alias("copies"), F.min("identity").alias("identity"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    linked = materialize(_verified_links(docs, nodes, _families(nodes, similarity), similarity))
+    families = _families(docs, nodes, similarity)
+    linked = materialize(_verified_links(docs, nodes, families, similarity))
 
     members = materialize(
         linked.groupBy("node")
@@ -151,14 +159,13 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
     leaders = members.groupBy("component").agg(F.min("identity").alias("leader"))
     classes = skewed_join(members, leaders, ["component"]).select("digest", "leader", "n_links")
     return skewed_join(sketches, classes, ["digest"], "left").select(
-        "identity.doc_id",
         "identity",
         F.coalesce("leader", "identity").alias("leader"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
 
 
-def _families(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _families(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Each `node` that has a candidate which survives pruning, and its `family`."""
     width = similarity.band_values
     buckets = (
@@ -166,20 +173,56 @@ def _families(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         for band in range(similarity.bands)
     )
     banded = nodes.select("node", F.explode(F.array(*buckets)).alias("group"))
-    shared = (
-        banded.groupBy("group")
-        .count()
-        .where("count > 1")
-        .select("group", F.ceil(F.col("count") / similarity.slice_nodes).alias("slices"))
-    )
-    candidates = skewed_join(banded, shared, ["group"]).join(
-        nodes.select("node", "signature"), "node"
+    sizes = materialize(banded.groupBy("group").count().where("count > 1"))
+    entries, edges = skewed_join(banded, sizes, ["group"]), []
+    is_crowded = F.col("count") > similarity.crowd_nodes
+    if not sizes.where(is_crowded).isEmpty():
+        crowd = nodes.join(entries.where(is_crowded), "node", "left_semi")
+        by_shingle = _rarest_shingles(docs, crowd, similarity)
+        entries = entries.where(~is_crowded).unionByName(by_shingle.drop("root"))
+        # Texts whose rarest shingles are still this common are one family without more ado.
+        edges.append(by_shingle.where(is_crowded).select("node", "root"))
+
+    candidates = (
+        entries.where(~is_crowded)
+        .select("node", "group", F.ceil(F.col("count") / similarity.slice_nodes).alias("slices"))
+        .join(nodes.select("node", "signature"), "node")
     )
     forest = _by_tile(candidates, partial(_connect, similarity=similarity), "node long, root long")
-    joined = connected_components(forest).toDF("node", "family")
+    joined = connected_components(reduce(DataFrame.union, edges, forest)).toDF("node", "family")
     return joined.union(joined.select("family", "family").distinct())
 
 
+def _rarest_shingles(docs: DataFrame, crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `node` in a `group` per rare shingle, with its `count` of holders and the least, `root`.
+
+    Two linked texts share `threshold` of the shingles of each, so the rarest that they share is
+    followed by at least that many, less one, in both. No link within the crowd is lost.
+    """
+
+    def shingles_of(column: pa.Array) -> pa.Array:
+        shingles, offsets = shingle_sets(Texts.of(column), similarity.shingle_words)
+        return to_lists(shingles.view(np.int64), offsets)
+
+    shingles = text_function(docs.sparkSession, shingles_of, "array<long>")(F.col("text"))
+    texts = _with_text(materialize(crowd.select("identity", "node", "size")), docs)
+    entries = materialize(texts.select("node", "size", F.explode(shingles).alias("group")))
+    holders = entries.groupBy("group").agg(F.count("*").alias("count"), F.min("node").alias("root"))
+    rarer = F.row_number().over(Window.partitionBy("node").orderBy("count", "group")) - 1
+    is_rare = reaches_share(F.col("size") - rarer, F.col("size"), similarity.exact_threshold)
+    return materialize(
+        skewed_join(entries, materialize(holders), ["group"])
+        .withColumn("is_rare", is_rare)
+        .where("is_rare and count > 1")
+        .select("group", "node", "count", "root")
+    )
+
+
+def _with_text(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The nodes with the `text` of their `identity` instead, once even if its row is repeated."""
+    return nodes.join(docs.select(_identity(), "text"), "identity").drop("identity").distinct()
+
+
 def _verified_links(
     docs: DataFrame, nodes: DataFrame, families: DataFrame, similarity: Similarity
 ) -> DataFrame:
@@ -190,12 +233,7 @@ def _verified_links(
         F.least(F.ceil(F.sum("size") / similarity.slice_shingles), F.count("*")),
     )
     sizes = members.groupBy("group").agg(slices.alias("slices"))
-    with_text = (
-        skewed_join(members, sizes, ["group"])
-        .join(docs.select(_identity(), "text"), "identity")
-        .select("group", "slices", "node", "copies", "signature", "text")
-        .distinct()
-    )
+    with_text = _with_text(skewed_join(members.drop("digest", "size"), sizes, ["group"]), docs)
     verify = partial(_verify, similarity=similarity)
     return _by_tile(with_text, verify, "node long, root long, links long")
 
@@ -306,7 +344,7 @@ class _ShingleSets:
         shingles, self._offsets = shingle_sets(Texts.of(tiles["text"]), similarity.shingle_words)
         distinct, self._codes = np.unique(shingles, return_inverse=True)
         self._sizes, self._marks = np.diff(self._offsets), np.zeros(len(distinct), bool)
-        self._threshold = Fraction(similarity.threshold).limit_denominator(1_000_000)
+        self._threshold = similarity.exact_threshold
 
     def similar(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs, sorted by `left`, that reach the threshold."""

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyhouse.llm import jobs
+from tallyhouse.llm import jaccard_join, jobs
 from tallyhouse.llm.jaccard_join import Similarity, drop_near_duplicates, similarity_classes
 from tallyhouse.llm.minhash import least_agreements, shingle_sets, signatures
 from tallyhouse.llm.texts import Texts
@@ -80,7 +80,10 @@ def test_the_threshold_is_exact_and_classes_follow_chains(spark):
     assert in_order(result.collect()) == [(0, 0, 1), (1, 0, 2), (2, 0, 1), (3, 3, 0), (4, 4, 0)]
 
 
-@pytest.mark.parametrize("slices", [{}, {"slice_nodes": 25, "slice_shingles": 1500}])
+@pytest.mark.parametrize(
+    "slices",
+    [{}, {"slice_nodes": 25, "slice_shingles": 1500}, {"crowd_nodes": 12}, {"crowd_nodes": 1}],
+)
 def test_large_groups_of_exact_and_near_copies(spark_at_scale, slices):
     original, passage = prose("original", 150), prose("passage", 60)
     texts = [original] * 70 + [edited(original, seed, 1 + seed % 3) for seed in range(90)]
@@ -91,6 +94,22 @@ def test_large_groups_of_exact_and_near_copies(spark_at_scale, slices):
     assert in_order(result.collect()) == brute_force(rows)[0]
 
 
+def test_a_passage_in_every_text_makes_no_candidates_of_a_crowd(spark, monkeypatch):
+    by_tile, members = jaccard_join._by_tile, []
+
+    def counted(rows, *more):
+        members.append(rows.groupBy("group").count().agg({"count": "max"}).first()[0])
+        return by_tile(rows, *more)
+
+    monkeypatch.setattr(jaccard_join, "_by_tile", counted)
+    rows = [(row, f"{words(0, 74)} {words(0, 30, f'{row}-')}") for row in range(1500)]
+    rows.append((1500, f"{rows[0][1]} more"))
+    result = similarity_classes(documents(spark, rows), Similarity(crowd_nodes=20))
+    assert in_order(result.where("n_links > 0").collect()) == [(0, 0, 1), (1500, 0, 1)]
+    largest_bucket, largest_family = members
+    assert largest_bucket <= 20 and largest_family < len(rows) / 20
+
+
 def test_odd_rows(spark):
     rows = [*odd_rows(), (30, " x\n"), (31, "x y"), (32, edited(odd_rows()[-1][1], 0, 50))]
     docs, (expected, classes) = with_clashing_columns(documents(spark, rows)), brute_force(rows)
