@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import ceil_div
 from tallyhouse.operators.skew import hot_group_rows, skewed_join, spread_width
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_alone
 
 _ITERATIONS_BETWEEN_WRITES = 5
 
@@ -18,6 +18,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     That smallest node, the `component`, has no row of its own. Alternating large-star and
     small-star steps (Kiveris et al., 2014) never add links, and even a long chain takes few steps.
     """
+    return materialize_alone(links.sparkSession, lambda: _stars(links))
+
+
+def _stars(links: DataFrame) -> DataFrame:
     ends = F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")
     links = materialize(links.select(*ends).where("high != low").distinct())
     steps = cycle((_large_star, _small_star))
@@ -27,7 +31,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _with_lowest_neighbour(links: DataFrame, end: str) -> DataFrame:
-    lowest = links.groupBy("high").agg(F.min("low")).toDF(end, "lowest")
+    # Spark splits a hub's partition only in a join that reads no aggregate directly.
+    lowest = materialize(links.groupBy("high").agg(F.min("low")).toDF(end, "lowest"))
     return skewed_join(links, lowest, [end], "left")
 
 
@@ -56,6 +61,10 @@ def pagerank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     Returns each `node` with its `link_count`, `link_weight` and `score`. The links are partitioned
     once, those of a hub into several lanes, and only the scores move in each iteration.
     """
+    return materialize_alone(links.sparkSession, lambda: _iterate(links, iterations, damping))
+
+
+def _iterate(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     spark, links = links.sparkSession, links.toDF("node", "target", "weight")
     arcs = links.union(links.select("target", "node", "weight"))
     link_count = F.count("*").alias("link_count")
