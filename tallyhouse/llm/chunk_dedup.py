@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tallyhouse.llm.arrays import Groups, covered, find, mix, row_numbers, sliding, true_runs, whole
-from tallyhouse.llm.tasks import BLOCK_BYTES, bundled, in_blocks, signed, unbundled
+from tallyhouse.llm.tasks import BLOCK_BYTES, bundled, in_blocks, portions, signed, unbundled
 from tallyhouse.llm.texts import SPANS, Texts
 
 _GEAR_BITS = 16
@@ -115,10 +115,16 @@ def chunk_offsets(texts: Texts, min_bytes: int) -> np.ndarray:
 
 def _chunks(block: pa.Table, min_bytes: int) -> tuple[Texts, np.ndarray, np.ndarray, np.ndarray]:
     """A block's texts, its chunk offsets, and each chunk's digest and precedence."""
-    texts = Texts.of(block["text"])
-    cuts = chunk_offsets(texts, min_bytes)
+    column = whole(block["text"])
+    texts, cuts, digests = Texts.of(column), [[0]], []
+    for portion in portions(column):
+        some = Texts.of(column[portion])
+        offsets = chunk_offsets(some, min_bytes)
+        cuts.append(texts.offsets[portion.start] + offsets[1:])
+        digests.append(some.hashes(offsets[:-1], offsets[1:]).view(np.int64))
+    cuts = np.concatenate(cuts)
     precedence = block["precedence"].to_numpy()[row_numbers(texts.by_text(cuts))]
-    return texts, cuts, texts.hashes(cuts[:-1], cuts[1:]).view(np.int64), precedence
+    return texts, cuts, np.concatenate(digests), precedence
 
 
 def _held_by_earlier(bucket: pa.Table) -> pa.Table:

@@ -208,8 +208,7 @@ class _Search:
         firsts, homes = ranges(firsts, pieces), np.repeat(homes, pieces)
         lasts = firsts + np.repeat(counts // pieces, pieces) - 1
         alone = np.flatnonzero(homes == _BY_CONTENT)
-        for portion in np.array_split(alone, len(alone) // _SCAN_BYTES + 1):
-            homes[portion] = _as_home(texts.hashes(firsts[portion], firsts[portion] + self.width))
+        homes[alone] = _as_home(texts.hashes(firsts[alone], firsts[alone] + self.width))
 
         is_edge = np.ones(len(homes) + 1, bool)
         is_edge[1:-1] = (homes[1:] != homes[:-1]) | (firsts[1:] != lasts[:-1] + 1)

@@ -8,6 +8,7 @@ import pyarrow as pa
 
 from tallyhouse.llm.arrays import (
     GOLDEN,
+    bounded_slices,
     mix,
     offsets_of,
     ranges,
@@ -18,6 +19,7 @@ from tallyhouse.llm.arrays import (
 )
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_BYTES_HASHED_AT_ONCE = 1 << 19
 
 SPANS = "array<struct<start: long, end: long>>"
 
@@ -75,12 +77,13 @@ class Texts:
         """A 64-bit hash of all the bytes of each span."""
         lengths = ends - starts
         hashes = mix(self.leading_bytes(starts, lengths)) + lengths.astype(np.uint64) * GOLDEN
-        long = np.flatnonzero(lengths > 8)
-        further = (lengths[long] - 1) // 8
-        skipped = 8 * ranges(np.ones_like(further), further)
-        spans = np.repeat(long, further)
-        values = self.leading_bytes(starts[spans] + skipped, lengths[spans] - skipped)
-        hashes[long] += np.add.reduceat(mix(values ^ mix(skipped)), offsets_of(further)[:-1])
+        all_long = np.flatnonzero(lengths > 8)
+        for portion in bounded_slices(lengths[all_long], _BYTES_HASHED_AT_ONCE):
+            long = all_long[portion]
+            further = (lengths[long] - 1) // 8
+            skipped, spans = 8 * ranges(np.ones_like(further), further), np.repeat(long, further)
+            values = self.leading_bytes(starts[spans] + skipped, lengths[spans] - skipped)
+            hashes[long] += np.add.reduceat(mix(values ^ mix(skipped)), offsets_of(further)[:-1])
         return mix(hashes)
 
     def excerpts(self, starts: np.ndarray, ends: np.ndarray) -> "Texts":
