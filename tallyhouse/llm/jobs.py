@@ -76,7 +76,8 @@ def packed_pieces(
 ) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and say where every piece lies."""
     docs = read_table(spark, data_dir, "documents")
-    return piece_manifest(pack_sequences(docs, tokenizer_file(tokenizer_dir), PACKING_END_ID))
+    sequences = pack_sequences(docs, tokenizer_file(tokenizer_dir), PACKING_END_ID)
+    return piece_manifest(sequences).drop("ids")
 
 
 def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

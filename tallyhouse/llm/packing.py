@@ -69,7 +69,7 @@ def pack_sequences(
 
 
 def piece_manifest(sequences: DataFrame) -> DataFrame:
-    """Where every piece of every document lies, with a checksum of the ids that stand there."""
+    """Where every piece of every document lies, with the `ids` there and their checksum."""
     ids = F.expr("substring(ids, int(4 * offset + 1), int(4 * length))")
     return sequences.select("sequence_id", "size_class", "ids", F.inline("pieces")).select(
         "doc_id",
@@ -80,6 +80,7 @@ def piece_manifest(sequences: DataFrame) -> DataFrame:
         "sequence_id",
         "offset",
         "size_class",
+        ids.alias("ids"),
     )
 
 
