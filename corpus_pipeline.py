@@ -43,7 +43,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2,048 tokens, and say where every piece lies."""
+    """Pack the documents into sequences of 2,048 tokens: each piece with its place and ids."""
     return piece_manifest(pack_sequences(docs, tokenizer_file(), PACKING_END_ID))
 
 
