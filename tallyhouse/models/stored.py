@@ -19,7 +19,8 @@ from tallyhouse.models.staging import stage
 from tallyhouse.operators.fingerprints import fingerprint
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.inputs import read_input
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.scratch import passing_scratch
+from tallyhouse.sources.tables import NO_MONTH, Table
 from tallyhouse.sources.warehouse import Warehouse
 
 # The line fact without its products. It also tells on which days an invoice has lines.
@@ -40,7 +41,8 @@ def made_from(source: Table) -> dict:
 def outdated_months(target: Table, source: Table) -> list[int] | None:
     """The months in which `target` lags behind `source`; None if all of it must be made anew."""
     version = target.fresh_notes().get("source_version")
-    return None if version is None else source.months_changed_since(version)
+    months = [NO_MONTH] if version is None else source.months_changed_since(version)
+    return None if NO_MONTH in months else months
 
 
 def update_by_month(
@@ -150,6 +152,16 @@ def current_inputs(warehouse: Warehouse, data_dir: str) -> StarSchema:
     return StarSchema(raw, lookup)
 
 
+def store_missing_models(warehouse: Warehouse, data_dir: str, names: Collection[str]) -> StarSchema:
+    """Store those of the named tables that are missing, from the `current_inputs`, untested."""
+    warehouse.store_missing(current_inputs(warehouse, data_dir), *{RAW, LOOKUP}.intersection(names))
+    inputs = current_inputs(warehouse, data_dir)
+    tables = StoredSchema(warehouse, inputs[RAW], inputs[LOOKUP], kept=warehouse.held(*MODELS))
+    with passing_scratch(warehouse.spark):
+        tables.store(names)
+    return tables
+
+
 def stored_models(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The raw table and the models that the warehouse holds, with staging as a view."""
     tables = {name: warehouse.read(name) for name in warehouse.held(RAW, *MODELS)}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import MONEY, money_sum
 from tallyhouse.models.catalog import LAYERS, LINES, LOOKUP, MODELS, RAW, STAGING, Model
 from tallyhouse.models.dimensions import STANDARD_CALENDAR
-from tallyhouse.models.stored import StoredSchema, current_inputs
+from tallyhouse.models.stored import StoredSchema, current_inputs, store_missing_models
 from tallyhouse.quality.checks import RowCheck, Tables, failed_checks, require
 from tallyhouse.quality.suite import checks_of_kind, checks_on
 from tallyhouse.session import side_by_side
@@ -77,22 +77,12 @@ def build_warehouse(
     return [outcomes[name] for name in MODELS]
 
 
-def set_up_warehouse(warehouse: Warehouse, data_dir: str, *names: str) -> StoredSchema:
-    """Store those of the named tables, by default the raw table and all models, that are missing.
-
-    They are made from what the warehouse holds, and from the input folder otherwise. No test holds
-    a model up, but a stored lookup that fails its own is refused.
-    """
-    names, inputs = names or (RAW, *MODELS), current_inputs(warehouse, data_dir)
-    held = warehouse.held(*MODELS)
-    if LOOKUP in held and not {*held, RAW, STAGING}.issuperset(names):
-        require(checks_on(LOOKUP), inputs)
-    warehouse.store_missing(inputs, *{RAW, LOOKUP}.intersection(names))
-    inputs = current_inputs(warehouse, data_dir)
-    tables = StoredSchema(warehouse, inputs[RAW], inputs[LOOKUP], kept=held)
-    with passing_scratch(warehouse.spark):
-        tables.store(names)
-    return tables
+def set_up_warehouse(
+    warehouse: Warehouse, data_dir: str, names: Collection[str] = (RAW, *MODELS)
+) -> Tables:
+    """Store the tables that an update starts from, if missing. Only a faulty lookup stops that."""
+    require(checks_on(LOOKUP), current_inputs(warehouse, data_dir))
+    return store_missing_models(warehouse, data_dir, names)
 
 
 def note_tests_passed(warehouse: Warehouse) -> None:

@@ -44,12 +44,15 @@ def _noted_mark(table: Table) -> datetime | None:
     return datetime.fromisoformat(noted) if noted else None
 
 
-def high_water_mark(fact: Table) -> datetime | None:
+def high_water_mark(warehouse: Warehouse) -> datetime | None:
     """The latest load in the stored fact; None if it is missing or empty, so that all is new.
 
-    The rows are only searched for it if the last write did not publish it with them.
+    The invoice parts are only searched for it if the fact's last write did not publish it.
     """
-    return _noted_mark(fact) or (latest_load(fact.read()) if fact.folders() else None)
+    fact = warehouse.table(LINES)
+    if not fact.folders():
+        return None
+    return _noted_mark(fact) or latest_load(current_invoice_parts(warehouse).read())
 
 
 def _next_batch(rows: DataFrame, mark: datetime | None) -> tuple[DataFrame, dict]:
@@ -66,27 +69,36 @@ def update_fact(warehouse: Warehouse, staged: DataFrame, lookup: DataFrame) -> N
     line stamped at or below the high-water mark, and is taken over whole. The days written must
     have unique keys and the total of the raw lines; if not, this raises and publishes nothing.
     """
-    draft, lines = Draft(warehouse), fact_lines(staged, lookup)
-    mark = high_water_mark(draft.table(LINES))
-    with passing_scratch(warehouse.spark):
+    spark, draft, lines = warehouse.spark, Draft(warehouse), fact_lines(staged, lookup)
+    checks, mark = [Unique(LINES, LINE_KEY), LINES_MATCH_RAW], high_water_mark(draft)
+    with passing_scratch(spark):
         if mark is None:
             _rebuild_fact(draft, lines, {"loaded_through": latest_load(lines)})
-            written = {LINES: draft.read(LINES), RAW: staged}
-        elif changes := _changed_loads(lines, current_invoice_parts(draft).read()):
-            reloaded = [change.day for change in changes if change.first_load <= mark]
-            batch = materialize(lines.where(loaded_after(mark) | falls_on("invoice_ts", reloaded)))
-            latest = max(mark, *(change.last_load for change in changes))
-            days = merge_lines(draft, batch, reloaded, {"loaded_through": latest})
-            days += [change.day for change in changes]
+            require(checks, {LINES: draft.read(LINES), RAW: staged})
+        elif days := _take_new_loads(draft, lines, mark):
             source = staged.where(falls_on("invoice_ts", days))
-            written = {LINES: draft.table(LINES).read_days(days), RAW: source}
-        else:
-            written = {}
-    if written:
-        require([Unique(LINES, LINE_KEY), LINES_MATCH_RAW], written)
+            require(checks, {LINES: draft.table(LINES).read_days(days), RAW: source})
     draft.publish()
 
 
+def _take_new_loads(warehouse: Warehouse, lines: DataFrame, mark: datetime) -> list[date]:
+    """Merge the lines loaded after `mark` and those of reloaded days; return the days written."""
+    changes, batch = side_by_side(
+        warehouse.spark,
+        [
+            lambda: _changed_loads(lines, current_invoice_parts(warehouse).read()),
+            lambda: materialize(lines.where(loaded_after(mark))),
+        ],
+    )
+    if not changes:
+        return []
+    if reloaded := [change.day for change in changes if change.first_load <= mark]:
+        earlier = lines.where(falls_on("invoice_ts", reloaded) & ~loaded_after(mark))
+        batch = batch.union(materialize(earlier))
+    progress = {"loaded_through": max(mark, *(change.last_load for change in changes))}
+    return merge_lines(warehouse, batch, reloaded, progress) + [change.day for change in changes]
+
+
 def _changed_loads(lines: DataFrame, parts: DataFrame) -> list[Row]:
     """Each `day` on which a load's count or amount differs, with the first and last such load."""
     load = F.col("invoice_date").alias("day"), "_loaded_at"
@@ -165,7 +177,7 @@ def replace_by_key(warehouse: Warehouse, staged: DataFrame, lookup: DataFrame) -
     and displaces its invoice's first line, so use `update_fact` for any other source.
     """
     fact, parts = warehouse.table(LINES), warehouse.table(INVOICE_PARTS)
-    batch, progress = _next_batch(fact_lines(staged, lookup), high_water_mark(fact))
+    batch, progress = _next_batch(fact_lines(staged, lookup), high_water_mark(warehouse))
     if not fact.exists():
         _rebuild_fact(warehouse, batch, progress)
     elif progress:

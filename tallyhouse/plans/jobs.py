@@ -93,7 +93,9 @@ def warehouse_daily_refresh(
 ) -> DataFrame:
     """The nightly run: reload `days`, refresh all that depends on them, return daily revenue."""
     warehouse, sheets = Warehouse(spark, warehouse_dir), read_sheets(spark, data_dir)
-    lookup = set_up_warehouse(warehouse, data_dir, RAW, LINES)[LOOKUP]
+    lookup = set_up_warehouse(warehouse, data_dir, [RAW])[LOOKUP]
+    if not warehouse.held(LINES):
+        incremental.sync_fact(warehouse, lookup)
     reload_days(warehouse, sheets, days, refresh.next_run_time(read_input(spark, data_dir, RAW)))
     if not warehouse.held(CALENDAR):
         warehouse.store(CALENDAR, date_dimension(spark, *calendar_covering(warehouse.read(RAW))))
@@ -153,16 +155,14 @@ def mart_refresh_by_month(
     warehouse, limits = Warehouse(spark, warehouse_dir), [*sorted(run_limits), None]
     progress = warehouse.record("dated_marts")
     for run in range(min(progress.read().get("finished", 0), len(limits)), len(limits) + 1):
-        inputs = current_inputs(warehouse, data_dir)
         if run == len(limits):
-            warehouse.store_missing(inputs, RAW)
-            run_time = refresh.next_run_time(read_input(spark, data_dir, RAW))
+            source = StarSchema.over(spark, data_dir)
+            warehouse.store_missing(source, RAW)
+            run_time = refresh.next_run_time(source[RAW])
             reload_days(warehouse, read_sheets(spark, data_dir), days, run_time)
-            incremental.sync_fact(warehouse, inputs[LOOKUP])
-        else:
-            mark = incremental.high_water_mark(warehouse.table(LINES))
-            staged = next(_visible_per_run(inputs[STAGING], limits[run:-1], mark))
-            incremental.update_fact(warehouse, staged, inputs[LOOKUP])
+        inputs, mark = current_inputs(warehouse, data_dir), incremental.high_water_mark(warehouse)
+        staged = next(_visible_per_run(inputs[STAGING], limits[run:-1], mark))
+        incremental.update_fact(warehouse, staged, inputs[LOOKUP])
         refresh.refresh_dated_marts(warehouse, run)
         progress.write({"finished": run + 1})
     return refresh.dated_mart_report(warehouse)
@@ -195,10 +195,10 @@ def fct_invoice_lines_incremental(
 ) -> DataFrame:
     """Catch the line fact up by load time, checking each run against the raw table; return it."""
     warehouse = Warehouse(spark, warehouse_dir)
-    inputs, fact = current_inputs(warehouse, data_dir), warehouse.table(LINES)
-    for staged in _visible_per_run(inputs[STAGING], run_limits, incremental.high_water_mark(fact)):
+    inputs, mark = current_inputs(warehouse, data_dir), incremental.high_water_mark(warehouse)
+    for staged in _visible_per_run(inputs[STAGING], run_limits, mark):
         incremental.update_fact(warehouse, staged, inputs[LOOKUP])
-    return fact.read()
+    return warehouse.read(LINES)
 
 
 def fct_invoice_lines_keyed_replace(

@@ -4,10 +4,10 @@ Tests read stored tables. Models that the warehouse lacks are stored first, each
 `warehouse_dir` if one is given, and otherwise in scratch space.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +16,7 @@ from tallyhouse.functions.lines import loaded_before
 from tallyhouse.loading.validation import accepted_lines
 from tallyhouse.models.catalog import LINES, LOOKUP, MODELS, RAW, STAGING, StarSchema, read_lines
 from tallyhouse.models.dimensions import CALENDAR_START
-from tallyhouse.models.stored import current_inputs, stored_models
-from tallyhouse.plans.build import set_up_warehouse
+from tallyhouse.models.stored import current_inputs, store_missing_models, stored_models
 from tallyhouse.quality import audits, baseline
 from tallyhouse.quality.checks import (
     TEST_COLUMNS,
@@ -31,17 +30,19 @@ from tallyhouse.quality.checks import (
     combined_report,
     evaluate,
     evaluate_held,
+    failed_checks,
     offender_report,
     verdict_report,
 )
 from tallyhouse.quality.freshness import freshness
 from tallyhouse.quality.profile import column_profile
-from tallyhouse.quality.suite import LINES_MATCH_RAW, STANDARD_CHECKS, checks_of_kind
+from tallyhouse.quality.suite import LINES_MATCH_RAW, STANDARD_CHECKS, checks_of_kind, checks_on
 from tallyhouse.schemas import SOURCE_COLUMNS
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.scratch import scratch_path
 from tallyhouse.sources.sheets import SHEET_NAMES, read_sheets
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.warehouse import Draft, Warehouse
 
 OFFENDING_ROWS = "offending_rows"
 DEFAULT_CHECK_TIMES = tuple(datetime(2011, 12, 10, hour) for hour in (13, 14, 15))
@@ -49,13 +50,28 @@ DEFAULT_DIMENSIONS_BUILT_AT = datetime(2011, 7, 1)
 DEFAULT_FACT_BUILT_AT = datetime(2011, 11, 1)
 
 
+def _with_missing(warehouse: Warehouse, data_dir: str, names: Collection[str]) -> StarSchema:
+    """Store the missing models. Those of a faulty lookup can be tested, but are not published."""
+    draft = Draft(warehouse)
+    tables, failed = side_by_side(
+        warehouse.spark,
+        [
+            partial(store_missing_models, draft, data_dir, names),
+            partial(failed_checks, checks_on(LOOKUP), current_inputs(warehouse, data_dir)),
+        ],
+    )
+    if not failed:
+        draft.publish()
+    return tables
+
+
 def _tables_to_test(
     checks: Sequence[Check], spark: SparkSession, data_dir: str, warehouse_dir: str | None
 ) -> StarSchema:
     """The tables that `checks` read. Scratch tables are only scanned, so they need no layout."""
     warehouse = Warehouse(spark, warehouse_dir) if warehouse_dir else Warehouse(spark, layouts={})
     names = set().union(*(check.tables_read for check in checks))
-    tables = set_up_warehouse(warehouse, data_dir, *names & MODELS.keys())
+    tables = _with_missing(warehouse, data_dir, names & MODELS.keys())
     tables.update({name: read_input(spark, data_dir, name) for name in names - {RAW, *MODELS}})
     return tables
 
@@ -174,7 +190,7 @@ def dq_suite(spark: SparkSession, data_dir: str, warehouse_dir: str | None = Non
     """
     warehouse = Warehouse(spark, warehouse_dir)
     if not any(warehouse.table(name).version() for name in MODELS.keys() - {LOOKUP}):
-        set_up_warehouse(warehouse, data_dir, *MODELS)
+        _with_missing(warehouse, data_dir, MODELS)
     inputs = current_inputs(warehouse, data_dir)
     held = stored_models(warehouse) | {RAW: inputs[RAW], STAGING: inputs[STAGING]}
     return verdict_report(spark, evaluate_held(STANDARD_CHECKS, held))

@@ -13,6 +13,7 @@ from tallyhouse.models.stored import DATED_MARTS, INVOICE_PARTS
 from tallyhouse.plans import incremental, jobs, refresh
 from tallyhouse.plans.build import build_warehouse
 from tallyhouse.quality.checks import DataQualityError
+from tallyhouse.quality.jobs import dq_accepted_values
 from tallyhouse.sources.tables import Table
 from tests.builders import (
     LISTED_CODES,
@@ -190,6 +191,15 @@ def test_a_lookup_that_failed_its_tests_reaches_no_model(spark, warehouse):
     assert versions_of(warehouse) == versions and not warehouse.table(LINES).unused_folders()
 
 
+def test_no_job_stores_models_of_a_faulty_input_lookup(spark, warehouse, tmp_path):
+    inputs = write_tables(tmp_path, raw_invoice=[line()], stock_code_type=[("B", "bogus")])
+    with pytest.raises(DataQualityError, match="accepted values"):
+        jobs.warehouse_daily_refresh(spark, inputs, warehouse.root)
+    found = dq_accepted_values(spark, inputs, warehouse.root).where("not accepted")
+    assert rows_of(found, "table_name", "found_value") == [(LOOKUP, "bogus")]
+    assert not warehouse.held(RAW, *MODELS)
+
+
 def test_a_refresh_makes_no_mart_from_a_fact_that_does_not_reconcile(spark, warehouse):
     fact, lookup = warehouse.table(LINES), lookup_of(spark)
     warehouse.store(RAW, raw_of(spark, FIRST_LOADS))
