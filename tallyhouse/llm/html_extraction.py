@@ -93,21 +93,20 @@ def extract_main_text(pages: DataFrame, rules: BoilerplateRules = BoilerplateRul
     fill = F.greatest(
         F.count("*") / rules.lane_pages, F.sum(F.octet_length("html")) / rules.lane_bytes
     )
-    hosts = materialize(pages.groupBy("host").agg(F.ceil(fill).alias("lanes")))
+    hosts = pages.groupBy("host").agg(F.ceil(fill).alias("lanes"))
     parse = text_function(pages.sparkSession, _parse, from_arrow_type(_PAGE).simpleString())
-    lane = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("lanes", F.lit(1)))
-    parsed = skewed_join(pages, hosts.where("lanes > 1"), ["host"], "left").select(
-        "host", lane.alias("lane"), "page_id", "url", parse(readable("html")).alias("page")
+    parsed = pages.withColumns({"page": parse(readable("html")), "lane": F.xxhash64("*")})
+    parsed = (
+        skewed_join(parsed.drop("html"), materialize(hosts.where("lanes > 1")), ["host"], "left")
+        .fillna({"lanes": 1})
+        .withColumn("lane", F.pmod("lane", "lanes"))
     )
 
     counts = parsed.groupBy("host", "lane").applyInArrow(
-        lambda lane: _count_runs(lane, rules.run_tokens), "host string, run long, pages long"
-    )
-    boilerplate = (
-        _boilerplate(counts, rules)
-        .join(hosts, "host")
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+        lambda lane: _count_runs(lane, rules.run_tokens),
+        "host string, lanes long, run long, pages long, share double",
     )
+    boilerplate = _to_every_lane(_boilerplate(counts, rules))
     return (
         parsed.groupBy("host", "lane")
         .cogroup(boilerplate.groupBy("host", "lane"))
@@ -124,15 +123,13 @@ def _parse(column: pa.Array) -> pa.Array:
 
 def _boilerplate(counts: DataFrame, rules: BoilerplateRules) -> DataFrame:
     """Each host's `shared` and `fixed` runs: at most its mean page length over `shared_from`."""
-    counts = counts.groupBy("host", "run").agg(F.sum("pages").alias("pages"))
-    # No run is on more pages than the host has, which is the count without a run.
-    totals = counts.groupBy("host").agg(F.max("pages").alias("total"))
-    pages, share = F.col("pages"), F.col("pages") / F.col("total")
+    pages, share = F.col("pages"), F.round(F.col("shares") / F.col("lanes"), 9)
     is_fixed = (pages >= rules.fixed_pages) & (share >= rules.fixed_from)
     return (
-        counts.join(totals, "host")
+        counts.groupBy("host", "lanes", "run")
+        .agg(F.sum("pages").alias("pages"), F.sum("share").alias("shares"))
         .where((share >= rules.shared_from) & (F.col("host") != ""))
-        .groupBy("host")
+        .groupBy("host", "lanes")
         .agg(
             F.collect_list("run").alias("shared"),
             F.collect_list(F.when(is_fixed, F.col("run"))).alias("fixed"),
@@ -140,6 +137,16 @@ def _boilerplate(counts: DataFrame, rules: BoilerplateRules) -> DataFrame:
     )
 
 
+def _to_every_lane(hosts: DataFrame) -> DataFrame:
+    """A copy of each host's row per `lane`, made in two steps so that no task makes them all."""
+    last, step = F.col("lanes") - 1, F.ceil(F.sqrt("lanes"))
+    return (
+        hosts.withColumn("first", F.explode(F.sequence(F.lit(0), step - 1)))
+        .repartition("host", "first")
+        .withColumn("lane", F.explode(F.sequence("first", last, step)))
+    )
+
+
 class _Streams:
     """The token streams of a lane's pages, joined."""
 
@@ -180,7 +187,7 @@ class _Streams:
 
 
 def _count_runs(lane: pa.Table, width: int) -> pa.Table:
-    """The runs on several distinct pages, with their number; and without a run, that of all."""
+    """The runs on several of the lane's distinct pages, with the number and share of those."""
     tokens, by_page = _Streams(lane).of_distinct_pages()
     suffixes = suffix_array(tokens, 1, width)
     suffixes = suffixes[window_fits(by_page, width)[suffixes]]
@@ -196,9 +203,11 @@ def _count_runs(lane: pa.Table, width: int) -> pa.Table:
     runs = window_hashes(tokens, width)[suffixes[intervals[shared]]].view(np.int64)
     return pa.table(
         {
-            "host": pa.repeat(lane["host"][0], len(runs) + 1),
-            "run": pa.concat_arrays([pa.array(runs), pa.nulls(1, pa.int64())]),
-            "pages": np.append(counts[shared], page_count),
+            "host": pa.repeat(lane["host"][0], len(runs)),
+            "lanes": pa.repeat(lane["lanes"][0], len(runs)),
+            "run": runs,
+            "pages": counts[shared],
+            "share": counts[shared] / page_count,
         }
     )
 

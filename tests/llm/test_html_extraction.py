@@ -119,10 +119,13 @@ def test_odd_rows(spark):
     assert extracted(spark, []) == []
 
 
-def test_the_job_on_the_sample(spark, largest_sample_dir):
+def test_the_job_on_the_sample_parses_and_shuffles_the_pages_once(spark, largest_sample_dir):
     expected = []
     for page_id, url, content in stored_rows(largest_sample_dir, "pages", "page_id", "url", "html"):
         article = re.search("<article>(.*)</article>", content, re.DOTALL)[1]
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         expected.append((page_id, url, text, len(text)))
-    assert in_order(jobs.main_texts(spark, largest_sample_dir).collect()) == in_order(expected)
+    result = jobs.main_texts(spark, largest_sample_dir)
+    assert in_order(result.collect()) == in_order(expected)
+    plan = result._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("ArrowEvalPython") == 1
