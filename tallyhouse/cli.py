@@ -96,7 +96,10 @@ def _drop(warehouse: Warehouse, args: argparse.Namespace) -> bool:
 def _sql(warehouse: Warehouse, args: argparse.Namespace) -> bool:
     """Run a Spark SQL query over the stored models, and store all its rows as `results/NAME`."""
     register_views(warehouse)
-    result = warehouse.store(f"results/{args.name}", warehouse.spark.sql(args.query))
+    rows = warehouse.spark.sql(args.query)
+    # A join may repeat a column name, which a stored table cannot.
+    names = (f"{n}_{i}" if n in rows.columns[:i] else n for i, n in enumerate(rows.columns))
+    result = warehouse.store(f"results/{args.name}", rows.toDF(*names))
     as_written = F.col("_metadata.file_name"), F.col("_metadata.row_index")
     result.orderBy(*as_written).show(_PREVIEW_ROWS, truncate=False)
     return True

@@ -11,6 +11,7 @@ from tallyhouse.loading.lookup import load_lookup, lookup_file
 from tallyhouse.loading.requests import replay_requests
 from tallyhouse.loading.validation import rejected_rows, verdict_counts
 from tallyhouse.models.catalog import LOOKUP, RAW, StarSchema
+from tallyhouse.models.stored import keep_built_history
 from tallyhouse.sources.inputs import read_input
 from tallyhouse.sources.sheets import read_sheets
 from tallyhouse.sources.warehouse import Warehouse
@@ -73,6 +74,7 @@ def load_csv_exports(
 ) -> DataFrame:
     """Load the delivered export lines once each, and return every loaded or rejected line."""
     warehouse = Warehouse(spark, warehouse_dir)
+    keep_built_history(warehouse, data_dir)
     exports.load_exports(warehouse, read_input(spark, data_dir, "export_lines"))
     return exports.line_outcomes(warehouse)
 

@@ -152,6 +152,15 @@ def current_inputs(warehouse: Warehouse, data_dir: str) -> StarSchema:
     return StarSchema(raw, lookup)
 
 
+def keep_built_history(warehouse: Warehouse, data_dir: str) -> None:
+    """Before an append, store the raw table if the fact was built straight from the folder.
+
+    Otherwise the next refresh would take the appended lines for the whole history.
+    """
+    if warehouse.held(RAW, LINES) == [LINES]:
+        warehouse.store(RAW, read_input(warehouse.spark, data_dir, RAW))
+
+
 def store_missing_models(warehouse: Warehouse, data_dir: str, names: Collection[str]) -> StarSchema:
     """Store those of the named tables that are missing, from the `current_inputs`, untested."""
     warehouse.store_missing(current_inputs(warehouse, data_dir), *{RAW, LOOKUP}.intersection(names))

@@ -7,6 +7,7 @@ kept in step with the fact, so no other day of it is read.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Row
@@ -70,50 +71,63 @@ def update_fact(warehouse: Warehouse, staged: DataFrame, lookup: DataFrame) -> N
     have unique keys and the total of the raw lines; if not, this raises and publishes nothing.
     """
     spark, draft, lines = warehouse.spark, Draft(warehouse), fact_lines(staged, lookup)
-    checks, mark = [Unique(LINES, LINE_KEY), LINES_MATCH_RAW], high_water_mark(draft)
+    fact, mark = draft.table(LINES), high_water_mark(draft)
     with passing_scratch(spark):
+        loads, batch = side_by_side(
+            spark,
+            [
+                lambda: materialize(_per_load(lines.withColumn("line_count", F.lit(1)))),
+                lambda: materialize(lines.where(loaded_after(mark))) if mark else lines,
+            ],
+        )
         if mark is None:
-            _rebuild_fact(draft, lines, {"loaded_through": latest_load(lines)})
-            require(checks, {LINES: draft.read(LINES), RAW: staged})
-        elif days := _take_new_loads(draft, lines, mark):
-            source = staged.where(falls_on("invoice_ts", days))
-            require(checks, {LINES: draft.table(LINES).read_days(days), RAW: source})
+            _rebuild_fact(draft, batch, {"loaded_through": latest_load(loads)})
+            _require_sound(fact.read(), loads)
+        elif changes := _changed_loads(loads, current_invoice_parts(draft).read()):
+            if reloaded := [change.day for change in changes if change.first_load <= mark]:
+                earlier = lines.where(falls_on("invoice_ts", reloaded) & ~loaded_after(mark))
+                batch = batch.union(materialize(earlier))
+            progress = {"loaded_through": max(mark, *(change.last_load for change in changes))}
+            days = merge_lines(draft, batch, reloaded, progress)
+            days += [change.day for change in changes]
+            _require_sound(fact.read_days(days), loads.where(falls_on("invoice_date", days)))
     draft.publish()
 
 
-def _take_new_loads(warehouse: Warehouse, lines: DataFrame, mark: datetime) -> list[date]:
-    """Merge the lines loaded after `mark` and those of reloaded days; return the days written."""
-    changes, batch = side_by_side(
-        warehouse.spark,
-        [
-            lambda: _changed_loads(lines, current_invoice_parts(warehouse).read()),
-            lambda: materialize(lines.where(loaded_after(mark))),
-        ],
-    )
-    if not changes:
-        return []
-    if reloaded := [change.day for change in changes if change.first_load <= mark]:
-        earlier = lines.where(falls_on("invoice_ts", reloaded) & ~loaded_after(mark))
-        batch = batch.union(materialize(earlier))
-    progress = {"loaded_through": max(mark, *(change.last_load for change in changes))}
-    return merge_lines(warehouse, batch, reloaded, progress) + [change.day for change in changes]
+def _per_load(lines: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("line_count", "line_amount"))
+    return lines.groupBy("invoice_date", "_loaded_at").agg(*sums)
 
 
-def _changed_loads(lines: DataFrame, parts: DataFrame) -> list[Row]:
+def _changed_loads(loads: DataFrame, parts: DataFrame) -> list[Row]:
     """Each `day` on which a load's count or amount differs, with the first and last such load."""
-    load = F.col("invoice_date").alias("day"), "_loaded_at"
+    taken = parts.select("invoice_date", "_loaded_at", -F.col("line_count"), -F.col("line_amount"))
     return (
-        lines.select(*load, F.lit(1).alias("lines"), "line_amount")
-        .union(parts.select(*load, -F.col("line_count"), -F.col("line_amount")))
-        .groupBy("day", "_loaded_at")
-        .agg(((F.sum("lines") != 0) | (F.sum("line_amount") != 0)).alias("differs"))
-        .where("differs")
-        .groupBy("day")
+        _per_load(loads.union(taken))
+        .where("line_count != 0 or line_amount != 0")
+        .groupBy(F.col("invoice_date").alias("day"))
         .agg(F.min("_loaded_at").alias("first_load"), F.max("_loaded_at").alias("last_load"))
         .collect()
     )
 
 
+def _require_sound(written: DataFrame, source: DataFrame) -> None:
+    """Raise unless the lines have unique keys and the `line_amount` of their raw `source`."""
+    checks = [Unique(LINES, LINE_KEY), replace(LINES_MATCH_RAW, source_amount="line_amount")]
+    require(checks, {LINES: written, RAW: source})
+
+
+def follow_raw_table(warehouse: Warehouse, lookup: DataFrame) -> None:
+    """`sync_fact`, published only if the months that it wrote pass the checks of `update_fact`."""
+    draft, version = Draft(warehouse), warehouse.table(LINES).version()
+    with passing_scratch(warehouse.spark):
+        sync_fact(draft, lookup)
+    months = draft.table(LINES).months_changed_since(version)
+    source = fact_lines(stage(draft.table(RAW).read(months)), lookup)
+    _require_sound(draft.table(LINES).read(months), source)
+    draft.publish()
+
+
 def sync_fact(warehouse: Warehouse, lookup: DataFrame) -> None:
     """Bring the stored fact level with the stored raw table, reading only its changed months.
 
@@ -239,7 +253,10 @@ def update_invoice_fact(warehouse: Warehouse) -> None:
 
 
 def merge_customers(dimension: Table, staged: DataFrame) -> None:
-    """Merge the lines loaded since the last run into the dimension, writing only their buyers."""
+    """Merge the lines loaded since the last run into the dimension, writing only their buyers.
+
+    A merge cannot take back the lines that a reload removed; the nightly refresh does.
+    """
     sightings = staged.select("customer_id", "country", "invoice_ts", "_loaded_at")
     batch, progress = _next_batch(sightings, _noted_mark(dimension))
     if not dimension.exists():

@@ -193,11 +193,18 @@ def fct_invoice_lines_incremental(
     warehouse_dir: str | None = None,
     run_limits: Sequence[datetime] = DEFAULT_RUN_LIMITS,
 ) -> DataFrame:
-    """Catch the line fact up by load time, checking each run against the raw table; return it."""
+    """Catch the line fact up by load time, checking each run against the raw table; return it.
+
+    A stored raw table knows which of its months were loaded into, so only those are read.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    inputs, mark = current_inputs(warehouse, data_dir), incremental.high_water_mark(warehouse)
-    for staged in _visible_per_run(inputs[STAGING], run_limits, mark):
-        incremental.update_fact(warehouse, staged, inputs[LOOKUP])
+    inputs = current_inputs(warehouse, data_dir)
+    if warehouse.held(RAW, LINES) == [RAW, LINES]:
+        incremental.follow_raw_table(warehouse, inputs[LOOKUP])
+    else:
+        mark = incremental.high_water_mark(warehouse)
+        for staged in _visible_per_run(inputs[STAGING], run_limits, mark):
+            incremental.update_fact(warehouse, staged, inputs[LOOKUP])
     return warehouse.read(LINES)
 
 

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.loading.exports import file_outcomes
 from tallyhouse.models.catalog import LINES, LOOKUP, RAW, STAGING, StarSchema
-from tallyhouse.models.stored import current_inputs, model_sizes
+from tallyhouse.models.stored import current_inputs, keep_built_history, model_sizes
 from tallyhouse.plans.build import set_up_warehouse
 from tallyhouse.schemas import INPUT_SCHEMAS
 from tallyhouse.sources.inputs import input_path
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import loads, models, returns, sessions, trending
-from tallyhouse.streaming.sink import drain
+from tallyhouse.streaming.sink import drain, require_same_lookup
 from tallyhouse.streaming.source import Pace, backlog_stream
 
 _SIZES_AT_START = "model_sizes_before_exports"
@@ -25,9 +25,10 @@ def _input_stream(warehouse: Warehouse, data_dir: str, name: str, pace: Pace) ->
     return backlog_stream(warehouse, input_path(data_dir, name), INPUT_SCHEMAS[name], pace)
 
 
-def _arriving(warehouse: Warehouse, data_dir: str, pace: Pace) -> StarSchema:
-    raw = _input_stream(warehouse, data_dir, RAW, pace)
-    return StarSchema(raw, current_inputs(warehouse, data_dir)[LOOKUP])
+def _arriving(warehouse: Warehouse, data_dir: str, pace: Pace, stream: str) -> StarSchema:
+    lookup = current_inputs(warehouse, data_dir)[LOOKUP]
+    require_same_lookup(warehouse, stream, lookup)
+    return StarSchema(_input_stream(warehouse, data_dir, RAW, pace), lookup)
 
 
 def stream_load_exports(
@@ -35,6 +36,7 @@ def stream_load_exports(
 ) -> DataFrame:
     """Load exports as they arrive, each line once; return what became of each file's lines."""
     warehouse = Warehouse(spark, warehouse_dir)
+    keep_built_history(warehouse, data_dir)
     deliveries = _input_stream(warehouse, data_dir, "export_lines", pace)
     drain(models.export_loader(deliveries, warehouse))
     return file_outcomes(warehouse)
@@ -58,7 +60,8 @@ def stream_fact_upsert(
 ) -> DataFrame:
     """The line fact, kept current from a stream of raw lines."""
     warehouse = Warehouse(spark, warehouse_dir)
-    drain(models.fact_writer(_arriving(warehouse, data_dir, pace).lines, warehouse))
+    lines = _arriving(warehouse, data_dir, pace, LINES).lines
+    drain(models.fact_writer(lines, warehouse))
     return warehouse.read(LINES)
 
 
@@ -67,7 +70,8 @@ def stream_revenue_daily(
 ) -> DataFrame:
     """Daily revenue, kept live and corrected when late lines and cancellations land."""
     warehouse = Warehouse(spark, warehouse_dir)
-    drain(models.daily_revenue_writer(_arriving(warehouse, data_dir, pace).lines, warehouse))
+    lines = _arriving(warehouse, data_dir, pace, "mart_revenue_daily").lines
+    drain(models.daily_revenue_writer(lines, warehouse))
     return warehouse.read("mart_revenue_daily")
 
 
@@ -76,7 +80,7 @@ def stream_dim_products(
 ) -> DataFrame:
     """The product dimension, kept current so that late lines never undo newer descriptions."""
     warehouse = Warehouse(spark, warehouse_dir)
-    arriving = _arriving(warehouse, data_dir, pace)
+    arriving = _arriving(warehouse, data_dir, pace, "dim_products")
     drain(models.product_writer(arriving[STAGING], arriving[LOOKUP], warehouse))
     return warehouse.read("dim_products")
 
@@ -86,7 +90,8 @@ def stream_customer_rfm_base(
 ) -> DataFrame:
     """Each customer's recency, frequency and monetary value, kept ready for scoring."""
     warehouse = Warehouse(spark, warehouse_dir)
-    drain(models.customer_totals_writer(_arriving(warehouse, data_dir, pace).lines, warehouse))
+    lines = _arriving(warehouse, data_dir, pace, models.CUSTOMER_TOTALS).lines
+    drain(models.customer_totals_writer(lines, warehouse))
     return models.current_rfm_base(warehouse)
 
 
@@ -95,7 +100,7 @@ def stream_load_monitor(
 ) -> DataFrame:
     """Each load's size and lateness, and whether the source had gone stale before it."""
     warehouse = Warehouse(spark, warehouse_dir)
-    drain(loads.load_log_writer(_arriving(warehouse, data_dir, pace)[RAW], warehouse))
+    drain(loads.load_log_writer(_input_stream(warehouse, data_dir, RAW, pace), warehouse))
     return warehouse.read(loads.LOAD_LOG)
 
 
@@ -104,7 +109,8 @@ def stream_return_cover(
 ) -> DataFrame:
     """Each return against the customer's purchases of that product in the 30 days before."""
     warehouse = Warehouse(spark, warehouse_dir)
-    drain(returns.return_cover_writer(_arriving(warehouse, data_dir, pace).lines, warehouse))
+    lines = _arriving(warehouse, data_dir, pace, returns.RETURN_COVER).lines
+    drain(returns.return_cover_writer(lines, warehouse))
     return warehouse.read(returns.RETURN_COVER)
 
 
@@ -113,7 +119,7 @@ def stream_order_sessions(
 ) -> DataFrame:
     """Each customer's ordering sessions, so that an order split over invoices is one visit."""
     warehouse = Warehouse(spark, warehouse_dir)
-    drain(sessions.session_writer(_arriving(warehouse, data_dir, pace)[RAW], warehouse))
+    drain(sessions.session_writer(_input_stream(warehouse, data_dir, RAW, pace), warehouse))
     return warehouse.read(sessions.ORDER_SESSIONS)
 
 
@@ -122,5 +128,6 @@ def stream_trending_products(
 ) -> DataFrame:
     """The ten products with the most units sold in every sliding week."""
     warehouse = Warehouse(spark, warehouse_dir)
-    drain(trending.trending_writer(_arriving(warehouse, data_dir, pace).lines, warehouse))
+    lines = _arriving(warehouse, data_dir, pace, trending.TRENDING_PRODUCTS).lines
+    drain(trending.trending_writer(lines, warehouse))
     return warehouse.read(trending.TRENDING_PRODUCTS)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.operators.fingerprints import fingerprint
 from tallyhouse.sources.files import ConcurrentWriteError
 from tallyhouse.sources.scratch import passing_scratch
 from tallyhouse.sources.tables import Table
@@ -51,6 +52,20 @@ def start_over(warehouse: Warehouse, name: str) -> None:
     warehouse.record(f"streams/{name}").write({})
 
 
+def _restarts(warehouse: Warehouse, name: str) -> int:
+    return warehouse.record(f"streams/{name}").latest()[0]
+
+
+def require_same_lookup(warehouse: Warehouse, name: str, lookup: DataFrame) -> None:
+    """Refuse to resume a stream with an edited lookup, which would mix old and new classes."""
+    started = warehouse.record(f"stream_lookups/{name}/{_restarts(warehouse, name)}")
+    now = {"lookup": fingerprint(lookup)}
+    if not started.read():
+        started.write(now)
+    elif started.read() != now:
+        raise ValueError(f"the lookup has changed; start the stream {name} over to apply it")
+
+
 def into_warehouse(
     stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[Warehouse, Batch], None]
 ) -> DataStreamWriter:
@@ -59,7 +74,7 @@ def into_warehouse(
     Readers see a batch's changes only when all are made. The checkpoint lies in the warehouse, as
     batch numbers mean nothing without those tables.
     """
-    restarts, _ = warehouse.record(f"streams/{name}").latest()
+    restarts = _restarts(warehouse, name)
 
     def handle(rows: DataFrame, number: int) -> None:
         draft = Draft(warehouse)

@@ -89,7 +89,17 @@ def test_an_increment_reads_and_writes_only_the_days_of_its_invoices(spark, ware
 
 
 @pytest.mark.parametrize("codes", ["ABCD", "C", ""], ids=["more", "fewer", "none"])
-def test_an_increment_after_a_reloaded_day_equals_a_full_build(spark, warehouse, tmp_path, codes):
+@pytest.mark.parametrize("by_load_time", [True, False])
+def test_an_increment_after_a_reloaded_day_equals_a_full_build(
+    spark, warehouse, tmp_path, codes, by_load_time
+):
+    def increment():
+        if by_load_time:
+            incremental.update_fact(warehouse, stage(warehouse.read(RAW)), warehouse.read(LOOKUP))
+        else:
+            jobs.fct_invoice_lines_incremental(spark, inputs, warehouse.root)
+        return versions_of(warehouse)
+
     inputs = write_tables(
         tmp_path / "inputs",
         raw_invoice=[*FIRST_LOADS, line("1", "E", when="2011-02-02")],
@@ -97,11 +107,8 @@ def test_an_increment_after_a_reloaded_day_equals_a_full_build(spark, warehouse,
     )
     warehouse.store_missing(StarSchema.over(spark, inputs), LINES, LOOKUP)
     load_one_date(spark, inputs, warehouse.root, day="2011-02-01")
-    jobs.fct_invoice_lines_incremental(spark, inputs, warehouse.root)
+    assert increment() == increment()
     assert_equals_a_full_build(warehouse, [LINES])
-    versions = versions_of(warehouse)
-    jobs.fct_invoice_lines_incremental(spark, inputs, warehouse.root)
-    assert versions_of(warehouse) == versions
 
 
 def test_a_line_stamped_at_the_high_water_mark_is_taken(spark, warehouse):

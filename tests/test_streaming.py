@@ -13,12 +13,13 @@ from tallyhouse.models.catalog import MODELS, RAW, STAGING
 from tallyhouse.schemas import INPUT_SCHEMAS
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import jobs, models, returns, sessions, trending
-from tallyhouse.streaming.sink import Batch, start_over
+from tallyhouse.streaming.sink import Batch, require_same_lookup, start_over
 from tallyhouse.streaming.source import Pace
 from tests.builders import (
     at,
     files_of,
     line,
+    lookup_of,
     models_of,
     raw_of,
     rows_of,
@@ -134,6 +135,23 @@ def test_exports_reach_every_model_despite_a_stop(spark, warehouse, odd_dir, sto
         assert_same_table(actual.toDF(*expected.column_names).toArrow(), expected)
 
 
+def test_a_stream_goes_on_with_an_edited_lookup_only_from_the_beginning(spark, warehouse):
+    for _ in range(2):
+        require_same_lookup(warehouse, "test", lookup_of(spark))
+    with pytest.raises(ValueError, match="lookup has changed"):
+        require_same_lookup(warehouse, "test", lookup_of(spark, []))
+    start_over(warehouse, "test")
+    require_same_lookup(warehouse, "test", lookup_of(spark, []))
+
+
+@pytest.mark.parametrize("load", ["load_csv_exports", "stream_load_exports"])
+def test_exports_extend_a_fact_that_was_built_from_the_folder(spark, warehouse, odd_dir, load):
+    built = JOBS["fct_invoice_lines"](spark, odd_dir, warehouse.root).count()
+    JOBS[load](spark, odd_dir, warehouse.root)
+    updated = JOBS["fct_invoice_lines_incremental"](spark, odd_dir, warehouse.root)
+    assert updated.count() == built + 6
+
+
 def versions_in(warehouse: Warehouse) -> set[Path]:
     return set(Path(warehouse.root).glob("*/versions/*.json"))
 
