@@ -64,6 +64,8 @@ class Block(NamedTuple):
     mark: Mark
     # A hash of the tags and classes that lead to the block.
     path: int
+    # The first block of the element around the block's own; siblings have the same.
+    parent: int
     is_headline: bool
     is_links: bool
 
@@ -111,15 +113,19 @@ class _Element:
     tag: _Tag
     mark: Mark
     path: int
-    # The nearest block element's name: its own, if it is one.
-    block: str
     first: int
+    # The nearest block element around this one.
+    outer: "_Element | None" = None
     stop: int = 0
 
+    @property
+    def block(self) -> "_Element":
+        return self if self.tag.is_block else self.outer
+
 
 @dataclass
 class Page:
-    """A page's blocks in order, and the elements that hold several of them."""
+    """A page's blocks in order, and the elements that may be its article."""
 
     blocks: list[Block] = field(default_factory=list)
     containers: list[Container] = field(default_factory=list)
@@ -144,7 +150,7 @@ def parse_page(html: str) -> Page:
 class _Parser:
     def __init__(self):
         self._page = Page()
-        self._stack = [_Element("", _describe("body", ""), Mark.NONE, 0, "", 0)]
+        self._stack = [_Element("", _describe("body", ""), Mark.NONE, path=0, first=0)]
         self._open = Counter({"": 1})
         self._named_furniture: list[_Element] = []
         self._pieces: list[str] = []
@@ -163,7 +169,7 @@ class _Parser:
             self._pieces.append(" ")
         elif tag.is_block:
             self._end_block()
-            block = self._stack[-1].block
+            block = self._stack[-1].block.name
             if (block == "p" and name in _BLOCKS) or (block == name and name in _CLOSED_BY_NEXT):
                 self.close(block)
         if name in _VOID or (attributes.endswith("/") and name not in _BLOCKS and name != "a"):
@@ -172,8 +178,7 @@ class _Parser:
         marks = parent.mark, tag.mark
         mark = Mark.FURNITURE if Mark.FURNITURE in marks else max(marks)
         path = zlib.crc32(tag.label, parent.path) if tag.is_block else parent.path
-        block = name if tag.is_block else parent.block
-        self._stack.append(_Element(name, tag, mark, path, block, len(self._page.blocks)))
+        self._stack.append(_Element(name, tag, mark, path, len(self._page.blocks), parent.block))
         self._open[name] += 1
 
     def close(self, name: str) -> None:
@@ -194,15 +199,16 @@ class _Parser:
         if not self._pieces:
             return
         if text := " ".join("".join(self._pieces).split()):
-            element, is_links = self._stack[-1], 2 * self._link_chars > len(text)
-            block = Block(text, element.mark, element.path, element.block == "h1", is_links)
+            element, is_links = self._stack[-1].block, 2 * self._link_chars > len(text)
+            parent = (element.outer or element).first
+            block = Block(text, element.mark, element.path, parent, element.name == "h1", is_links)
             self._page.blocks.append(block)
         self._pieces, self._link_chars = [], 0
 
     def _note(self, element: _Element) -> None:
         element.stop, tag = len(self._page.blocks), element.tag
         is_article, held = tag.mark == Mark.ARTICLE, element.stop - element.first
-        if (is_article and held) or (element.name in _CONTAINERS and held > 1):
+        if held and (is_article or element.name in _CONTAINERS):
             self._page.containers.append(Container(element.first, element.stop, is_article))
         if held and (tag.is_named_furniture or (tag.is_header and element.mark == Mark.NONE)):
             self._named_furniture.append(element)

@@ -8,6 +8,7 @@ A large host is spread over *lanes* of bounded size, with a suffix array each. T
 added up before anything is removed, so all pages of a host are judged by the same runs.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -45,6 +46,7 @@ _BLOCK = pa.struct(
         "text": pa.string(),
         "mark": pa.int8(),
         "path": pa.int64(),
+        "parent": pa.int32(),
         "is_headline": pa.bool_(),
         "is_links": pa.bool_(),
     }
@@ -80,7 +82,7 @@ def extract_main_text(pages: DataFrame, rules: BoilerplateRules = BoilerplateRul
 
     - Comments, teasers and the menus of a host with one page are unique too. So blocks that are
       marked as such go, and so do those outside the article: the element that is marked as one, or
-      else the smallest that holds the headline and enough of the unique text.
+      else what runs from the headline through the weightiest group of unique paragraphs.
     - Articles quote and copy each other. So a shared paragraph of the article stays, unless it is a
       fixed part of the host's pages. Exact copies of a page count as one page.
 
@@ -215,7 +217,7 @@ def _count_runs(lane: pa.Table, width: int) -> pa.Table:
 def _extract(lane: pa.Table, runs: pa.Table, width: int) -> pa.Table:
     streams = _Streams(lane)
     is_shared, is_fixed = streams.covered_blocks(width, *unbundled(runs, "shared", "fixed"))
-    marked = {name: streams.column(name) for name in ("mark", "path", "is_headline", "is_links")}
+    marked = {name: streams.column(name) for name in _BLOCK.names if name != "text"}
     columns = {"words": streams.words, "is_shared": is_shared, "is_fixed": is_fixed, **marked}
 
     is_kept = np.zeros(len(streams.blocks), bool)
@@ -238,41 +240,67 @@ class _PageBlocks:
     is_fixed: np.ndarray
     mark: np.ndarray
     path: np.ndarray
+    parent: np.ndarray
     is_headline: np.ndarray
     is_links: np.ndarray
 
     def main_text(self, containers: list[dict]) -> np.ndarray:
         """Which blocks to keep."""
         best_mark = self.mark.max(initial=Mark.NONE)
-        is_eligible = self.mark == best_mark
-        if best_mark == Mark.ARTICLE:
+        is_kept = self.mark == best_mark
+        is_marked = best_mark == Mark.ARTICLE
+        if is_marked:
             containers = [container for container in containers if container["is_article"]]
-            is_eligible = self._if_most(is_eligible & ~self.is_fixed, is_eligible)
+            is_kept = self._if_most(is_kept & ~self.is_fixed, is_kept)
         else:
-            is_eligible &= ~self.is_fixed & (self.is_headline | ~self.is_links)
+            is_kept &= ~self.is_fixed & (self.is_headline | ~self.is_links)
         # A page that is mostly shared is a near copy of another, whose text is its own as well.
-        is_own = self._if_most(is_eligible & ~self.is_shared, is_eligible)
-        if best_mark != Mark.ARTICLE:
-            is_eligible &= self.is_headline | np.isin(self.path, self.path[is_own])
-        return is_eligible & self._article(is_own, is_eligible & self.is_headline, containers)
+        is_own = self._if_most(is_kept & ~self.is_shared, is_kept) & ~self.is_headline
+        is_headline = is_kept & self.is_headline
+
+        spans = [slice(container["first"], container["stop"]) for container in containers]
+        if is_marked or is_headline.any():
+            is_kept &= self._around_headline(is_own, is_headline, spans)
+        if not is_marked:
+            is_kept &= self._through_body(is_own & is_kept, is_headline & is_kept, spans)
+            is_kept &= is_headline | np.isin(self.path, self.path[is_own])
+        return is_kept
 
     def _if_most(self, some: np.ndarray, of_all: np.ndarray) -> np.ndarray:
         return some if 2 * self.words[some].sum() >= self.words[of_all].sum() else of_all
 
-    def _article(
-        self, is_own: np.ndarray, is_headline: np.ndarray, containers: list[dict]
+    def _around_headline(
+        self, is_own: np.ndarray, is_headline: np.ndarray, spans: list[slice]
     ) -> np.ndarray:
         """The blocks of the smallest container with enough own words, and any headline."""
-        words, headlines = offsets_of(self.words * (is_own & ~is_headline)), offsets_of(is_headline)
+        words, headlines = offsets_of(self.words * is_own), offsets_of(is_headline)
         needed = words[-1] * (_SHARE_WITH_HEADLINE if headlines[-1] else _SHARE_WITHOUT_HEADLINE)
-        spans = (range(container["first"], container["stop"]) for container in containers)
-        fitting = (
+        return self._smallest(
             span
             for span in spans
             if words[span.stop] - words[span.start] >= needed
             and headlines[span.stop] - headlines[span.start] >= min(headlines[-1], 1)
         )
-        span = min(fitting, key=len, default=range(len(is_own)))
-        inside = np.zeros(len(is_own), bool)
-        inside[span.start : span.stop] = True
+
+    def _through_body(
+        self, is_own: np.ndarray, is_headline: np.ndarray, spans: list[slice]
+    ) -> np.ndarray:
+        """The blocks from the headline to the end of the container of the body's paragraphs.
+
+        Those are siblings, whereas each comment or teaser has an element to itself.
+        """
+        siblings = Counter()
+        for block in np.flatnonzero(is_own):
+            siblings[self.path[block], self.parent[block]] += self.words[block]
+        if not siblings:
+            return is_headline
+        path, _ = max(siblings, key=siblings.get)
+        body = np.flatnonzero(is_own & (self.path == path))
+        inside = self._smallest(s for s in spans if s.start <= body[0] and body[-1] < s.stop)
+        inside[(inside | is_headline).argmax() : body[0]] = True
+        return inside
+
+    def _smallest(self, spans: Iterator[slice]) -> np.ndarray:
+        inside = np.zeros(len(self.words), bool)
+        inside[min(spans, key=lambda span: span.stop - span.start, default=slice(None))] = True
         return inside

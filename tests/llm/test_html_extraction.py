@@ -25,6 +25,14 @@ LAYOUTS = {
         "<div><div>{menu}</div><div><h1>{title}</h1>{body}<p>{footer}</p><div>{advert}</div></div>"
         "<div><p>{comment}<p><a href=/>{comment}</a></div></div>"
     ),
+    "split": (
+        "<div class=a>{menu}</div><h1>{title}</h1><div class=b><div class=c>{body}</div>"
+        "<div class=d><div><p>{comment}</div></div></div>{footer}"
+    ),
+    "table": (
+        "<table><tr><td>{menu}<td><h2>{title}</h2>{body}<td>{advert}</table><div>"
+        + "<div><p>{comment}</div>" * 9
+    ),
     "flat": "<p>{menu}<p>{title}</p>{body}<div>{advert}</div><p>{footer}",
 }
 
