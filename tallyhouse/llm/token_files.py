@@ -40,6 +40,8 @@ _INDEX = (
     "plane_offsets array<long>, doc_ids array<long>, doc_lengths array<long>"
 )
 _IDS_READ_AT_ONCE = 1 << 21
+# The index is about a hundredth of the text that it describes.
+_PARTS_PER_INDEX_FILE = 100
 # A document's index entry counts as so many ids, which bounds the entry of a file of empty texts.
 _IDS_PER_ENTRY = 32
 
@@ -117,6 +119,7 @@ def write_token_files(
         docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
         .orderBy(*order)
         .mapInArrow(write_part, entry_fields)
+        .repartition(F.floor(F.col("part") / _PARTS_PER_INDEX_FILE))
     )
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = (
@@ -146,7 +149,9 @@ def read_token_files(
             for row in range(len(batch)):
                 yield from _read_file(uri, batch.slice(row, 1).to_pylist()[0], first, stop)
 
-    return index.repartition(max(index.count(), 1)).mapInArrow(
+    # A task per file, unless the files are small.
+    (tasks,) = index.agg(F.least(F.count("*"), F.ceil(F.sum("n_ids") / _IDS_READ_AT_ONCE))).first()
+    return index.repartition(max(tasks, 1)).mapInArrow(
         read_files, "doc_id long, start long, n_tokens long, ids binary"
     )
 
