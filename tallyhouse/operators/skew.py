@@ -15,6 +15,7 @@ MAX_HOT_GROUPS = 10_000
 _SAMPLES_PER_HOT_GROUP = 100
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 _BYTES_PER_SPREAD_TASK = 2 * 1024 * 1024
+_BYTES_PER_FILE = 128 * 1024 * 1024
 
 
 def hot_group_rows(spark: SparkSession) -> int:
@@ -90,6 +91,12 @@ def spread_width(stored: DataFrame) -> int:
     return min(max(by_size, spark.sparkContext.defaultParallelism), most)
 
 
+def in_full_files(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Merge partitions, without a shuffle, down to one per core or per 128 MB `stored`."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(min(_estimated_bytes(stored) // _BYTES_PER_FILE, 2**31 - 1), cores))
+
+
 def lookup_side(rows: DataFrame, key: str, *values: Column) -> DataFrame:
     """One row per `key` with the aggregates `values`, marked for broadcast if the size allows.
 
