@@ -14,6 +14,7 @@ from tallyhouse.llm.token_counts import count_tokens
 from tallyhouse.llm.token_files import read_token_files, write_token_files
 from tallyhouse.llm.tokenizing import tokenizer_file
 from tallyhouse.llm.url_filter import ALLOW, BLOCK, RULE_SCHEMA, judge_urls
+from tallyhouse.operators.skew import in_full_files
 from tallyhouse.sources.inputs import input_path
 from tallyhouse.sources.scratch import scratch_path
 
@@ -66,7 +67,8 @@ def token_counts(
 
 def repeated_strings(spark: SparkSession, data_dir: str, min_bytes: int = 50) -> DataFrame:
     """How much of each document repeats earlier ones to the byte, and a digest of the rest."""
-    return remove_repeated_strings(read_table(spark, data_dir, "documents"), min_bytes).select(
+    docs = read_table(spark, data_dir, "documents")
+    return in_full_files(remove_repeated_strings(docs, min_bytes), docs).select(
         "doc_id", "n_bytes", *_removal_totals(), F.sha2("kept", 256).alias("kept_sha256")
     )
 
@@ -87,7 +89,8 @@ def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each page, without markup, menus, adverts or comments."""
-    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    pages = read_table(spark, data_dir, "pages")
+    texts = in_full_files(extract_main_text(pages), pages)
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -103,8 +106,9 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the passages of earlier ones, and how many bytes those had."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return remove_repeated_passages(docs).select("doc_id", "text", *_removal_totals())
+    docs = read_table(spark, data_dir, "documents")
+    cut = in_full_files(remove_repeated_passages(docs.select("doc_id", "text")), docs)
+    return cut.select("doc_id", "text", *_removal_totals())
 
 
 def token_file_contents(
