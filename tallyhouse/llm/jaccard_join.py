@@ -7,9 +7,10 @@
    on their shingle sets.
 
 Pairs are never rows. They exist inside tasks, which report link counts and a spanning forest. A
-bucket or family that is too large for one task is cut into slices, and every two slices meet in a
-*tile* of their own. The nodes of a crowded bucket, as a passage in very many texts makes, are put
-into buckets by their rarest shingles instead. So only a family costs the square of its size.
+bucket that is too large for one task is cut into slices, and every two slices meet in a *tile* of
+their own. The nodes of a crowded bucket, as a passage in very many texts makes, are put into
+buckets by their rarest shingles instead. A family that is too large for one task is verified in
+bulk against its `consensus`, and only the pairs which that leaves open meet in tiles.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,12 +20,14 @@ from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import reaches_share
+from tallyhouse.llm import consensus
 from tallyhouse.llm.arrays import (
     bounded_slices,
+    from_lists,
     mix,
     offsets_of,
     ranges,
@@ -41,6 +44,7 @@ from tallyhouse.operators.skew import skewed_join
 from tallyhouse.sources.scratch import materialize, materialize_alone
 
 _PAIRS_AT_ONCE = 1 << 16
+_LINKS = "node long, root long, links long"
 
 
 @dataclass(frozen=True)
@@ -90,16 +94,19 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     rows are copies of each other. Rows with a null id are linked like any other; a class of only
     such rows has a null `class_id`. Other columns are ignored.
     """
-    classified = materialize_alone(docs.sparkSession, partial(_classified, docs, similarity))
+    classify = partial(_classified, docs, similarity, all_links=True)
+    classified = materialize_alone(docs.sparkSession, classify)
     return classified.select("identity.doc_id", F.col("leader.doc_id").alias("class_id"), "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each of the `similarity_classes`, with all its columns: that of the smallest id.
 
-    Ties between rows with one id go by a hash of the text, then by the other columns.
+    Ties between rows with one id go by a hash of the text, then by the other columns. Links need
+    not be counted here, so the near copies of one much-copied text are not compared in pairs.
     """
-    classified = materialize_alone(docs.sparkSession, partial(_classified, docs, similarity))
+    classify = partial(_classified, docs, similarity, all_links=False)
+    classified = materialize_alone(docs.sparkSession, classify)
     leaders = classified.where("identity = leader").select("leader.precedence", "leader.text_hash")
     others = docs.drop("text")
     rows = docs.select(
@@ -126,8 +133,11 @@ def _identity() -> Column:
     ).alias("identity")
 
 
-def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's `identity` and `n_links`, and the identity of its class's `leader`."""
+def _classified(docs: DataFrame, similarity: Similarity, all_links: bool) -> DataFrame:
+    """Each row's `identity` and `n_links`, and the identity of its class's `leader`.
+
+    Without `all_links`, links that cannot change a class may go uncounted.
+    """
     sketch = text_function(
         docs.sparkSession,
         partial(_sketch, similarity=similarity),
@@ -142,7 +152,7 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id())
     )
     families = _families(docs, nodes, similarity)
-    linked = materialize(_verified_links(docs, nodes, families, similarity))
+    linked = materialize(_verified_links(docs, nodes, families, similarity, all_links))
 
     members = materialize(
         linked.groupBy("node")
@@ -186,6 +196,7 @@ def _families(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Data
     candidates = (
         entries.where(~is_crowded)
         .select("node", "group", F.ceil(F.col("count") / similarity.slice_nodes).alias("slices"))
+        .withColumn("slice", _one_of("slices"))
         .join(nodes.select("node", "signature"), "node")
     )
     forest = _by_tile(candidates, partial(_connect, similarity=similarity), "node long, root long")
@@ -199,12 +210,7 @@ def _rarest_shingles(docs: DataFrame, crowd: DataFrame, similarity: Similarity)
     Two linked texts share `threshold` of the shingles of each, so the rarest that they share is
     followed by at least that many, less one, in both. No link within the crowd is lost.
     """
-
-    def shingles_of(column: pa.Array) -> pa.Array:
-        shingles, offsets = shingle_sets(Texts.of(column), similarity.shingle_words)
-        return to_lists(shingles.view(np.int64), offsets)
-
-    shingles = text_function(docs.sparkSession, shingles_of, "array<long>")(F.col("text"))
+    shingles = _shingles(docs.sparkSession, similarity)
     texts = _with_text(materialize(crowd.select("identity", "node", "size")), docs)
     entries = materialize(texts.select("node", "size", F.explode(shingles).alias("group")))
     holders = entries.groupBy("group").agg(F.count("*").alias("count"), F.min("node").alias("root"))
@@ -218,39 +224,93 @@ def _rarest_shingles(docs: DataFrame, crowd: DataFrame, similarity: Similarity)
     )
 
 
+def _shingles(spark: SparkSession, similarity: Similarity) -> Column:
+    """The distinct shingles of the column `text`."""
+
+    def shingles_of(column: pa.Array) -> pa.Array:
+        shingles, offsets = shingle_sets(Texts.of(column), similarity.shingle_words)
+        return to_lists(shingles.view(np.int64), offsets)
+
+    return text_function(spark, shingles_of, "array<long>")(F.col("text"))
+
+
 def _with_text(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """The nodes with the `text` of their `identity` instead, once even if its row is repeated."""
     return nodes.join(docs.select(_identity(), "text"), "identity").drop("identity").distinct()
 
 
 def _verified_links(
-    docs: DataFrame, nodes: DataFrame, families: DataFrame, similarity: Similarity
+    docs: DataFrame, nodes: DataFrame, families: DataFrame, similarity: Similarity, all_links: bool
 ) -> DataFrame:
-    """From each tile, every linked `node`, a `root` that it is connected to, and its `links`."""
+    """Rows of a `node`, a `root` that it is connected to, and a part of its `links`."""
     members = materialize(nodes.join(families.withColumnRenamed("family", "group"), "node"))
-    slices = F.greatest(
-        F.ceil(F.count("*") / similarity.slice_nodes),
-        F.least(F.ceil(F.sum("size") / similarity.slice_shingles), F.count("*")),
-    )
-    sizes = members.groupBy("group").agg(slices.alias("slices"))
+    slices = _slice_count(F.lit(True), similarity).alias("slices")
+    sizes = members.groupBy("group").agg(F.count("*").alias("count"), slices)
     with_text = _with_text(skewed_join(members.drop("digest", "size"), sizes, ["group"]), docs)
-    verify = partial(_verify, similarity=similarity)
-    return _by_tile(with_text, verify, "node long, root long, links long")
+    with_text = with_text.withColumn("slice", _one_of("slices"))
+    is_large, verify = F.col("slices") > 1, partial(_verify_texts, similarity=similarity)
+    if sizes.where(is_large).isEmpty():
+        return _by_tile(with_text, verify, _LINKS)
+    with_text = materialize(with_text)
+    in_bulk = _links_in_bulk(with_text.where(is_large), similarity, all_links)
+    return _by_tile(with_text.where(~is_large), verify, _LINKS).union(in_bulk)
+
+
+def _links_in_bulk(members: DataFrame, similarity: Similarity, all_links: bool) -> DataFrame:
+    """The `_verified_links` of large families.
+
+    Members are settled if they are certainly linked to each other or, without `all_links`, to one
+    root. They fill slices of their own, which come last and meet only those of the other members.
+    """
+    shingles = _shingles(members.sparkSession, similarity)
+    compared = consensus.compare_with_core(members, shingles, similarity.exact_threshold)
+    members = consensus.with_certain_links(materialize(compared))
+    certain = members.where(F.col("links") > 0).select("node", "root", "links")
+
+    is_settled = F.col("excess") <= 0 if all_links else F.col("root").isNotNull()
+    rest = materialize(
+        consensus.undecided(members.withColumn("is_settled", is_settled))
+        .select("node", "group", "copies", "signature", "excess", "is_settled", "deviations")
+        .withColumn("size", F.size("deviations").cast("long"))
+    )
+    is_settled = F.col("is_settled")
+    slices = rest.groupBy("group").agg(
+        _slice_count(~is_settled, similarity).alias("open"),
+        _slice_count(is_settled, similarity).alias("settled"),
+    )
+    own = F.when(is_settled, F.col("open") + _one_of("settled")).otherwise(_one_of("open"))
+    met = F.col("open") + F.when(is_settled, 0).otherwise(F.col("settled"))
+    sliced = skewed_join(rest, slices, ["group"]).withColumns({"slice": own, "slices": met})
+    verify = partial(_verify_deviations, similarity=similarity)
+    return certain.union(_by_tile(sliced.drop("open", "settled", "is_settled"), verify, _LINKS))
+
+
+def _slice_count(is_counted: Column, similarity: Similarity) -> Column:
+    """An aggregate: how many slices some of a group's nodes fill, by their number and `size`."""
+    count, size = F.count_if(is_counted), F.sum(F.when(is_counted, F.col("size")))
+    return F.greatest(
+        F.ceil(count / similarity.slice_nodes),
+        F.least(F.ceil(size / similarity.slice_shingles), count),
+    )
+
+
+def _one_of(slices: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(slices))
 
 
 def _by_tile(
     members: DataFrame, compare: Callable[[pa.Table], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """Cut each `group` into its `slices`, and give `compare` whole tiles, sorted by `side`.
+    """Let each `slice` of a `group` meet its first `slices`; `compare` gets whole tiles.
 
-    The side is 0 where a slice meets itself, and otherwise -1 and 1.
+    They are sorted by `side`, which is 0 where a slice meets itself, and otherwise -1 and 1.
     """
-    own, other = F.pmod(F.xxhash64("node"), F.col("slices")), F.col("other")
+    own, other = F.col("slice"), F.col("other")
     tiles = (
         members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
         .withColumn("tile", F.xxhash64("group", F.least(own, other), F.greatest(own, other)))
         .withColumn("side", F.signum(own - other).cast("byte"))
-        .drop("group", "slices", "other")
+        .drop("group", "slice", "slices", "other")
     )
 
     def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -323,40 +383,64 @@ def _connect(tiles: pa.Table, similarity: Similarity) -> Iterator[pa.RecordBatch
     yield forest.edges()
 
 
-def _verify(tiles: pa.Table, similarity: Similarity) -> Iterator[pa.RecordBatch]:
+def _verify_texts(tiles: pa.Table, similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    """Compare whole shingle sets, which are the deviations from an empty core."""
+    for some in _in_portions(tiles, row_bytes(tiles["text"])):
+        sets = _ShingleSets(*shingle_sets(Texts.of(some["text"]), similarity.shingle_words))
+        excess = consensus.excess(similarity.exact_threshold, added=sets.sizes)
+        yield _links(some, sets, excess, similarity)
+
+
+def _verify_deviations(tiles: pa.Table, similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    for some in _in_portions(tiles, 8 * tiles["size"].to_numpy() + similarity.signature_length):
+        sets = _ShingleSets(*from_lists(some["deviations"]))
+        yield _links(some, sets, some["excess"].to_numpy(), similarity)
+
+
+def _in_portions(tiles: pa.Table, sizes: np.ndarray) -> Iterator[pa.Table]:
+    """Whole tiles, about `BATCH_BYTES` at a time by the `sizes` of their rows."""
     by_tile = run_offsets(tiles["tile"].to_numpy())
-    for portion in bounded_slices(row_sums(row_bytes(tiles["text"]), by_tile), BATCH_BYTES):
-        some = tiles[by_tile[portion.start] : by_tile[portion.stop]]
-        rows, forest, sets = _signature_rows(some), _Forest(some), _ShingleSets(some, similarity)
-        copies, links = some["copies"].to_numpy(), np.zeros(len(some), np.int64)
-        for pairs in _pairs(some):
-            left, right = sets.similar(*similarity.pruner.survivors(rows, *pairs))
-            np.add.at(links, left, copies[right])
-            np.add.at(links, right, copies[left])
-            forest.join(left, right)
-        yield forest.edges().append_column("links", pa.array(links)).filter(links > 0)
+    for portion in bounded_slices(row_sums(sizes, by_tile), BATCH_BYTES):
+        yield tiles[by_tile[portion.start] : by_tile[portion.stop]]
+
+
+def _links(
+    tiles: pa.Table, sets: "_ShingleSets", excess: np.ndarray, similarity: Similarity
+) -> pa.RecordBatch:
+    """Prune and then verify the pairs that their `excess` alone neither links nor rules out."""
+    allowance = partial(consensus.allowance, similarity.exact_threshold)
+    rows, forest = _signature_rows(tiles), _Forest(tiles)
+    copies, links = tiles["copies"].to_numpy(), np.zeros(len(tiles), np.int64)
+    most = allowance(sets.sizes)
+    for left, right in _pairs(tiles):
+        needed = excess[left] + excess[right]
+        is_open = (needed > 0) & (needed <= np.minimum(most[left], most[right]))
+        left, right = similarity.pruner.survivors(rows, left[is_open], right[is_open])
+        is_link = excess[left] + excess[right] <= allowance(sets.common(left, right))
+        left, right = left[is_link], right[is_link]
+        np.add.at(links, left, copies[right])
+        np.add.at(links, right, copies[left])
+        forest.join(left, right)
+    return forest.edges().append_column("links", pa.array(links)).filter(links > 0)
 
 
 class _ShingleSets:
-    """The exact comparison of the texts of some rows."""
+    """The exact intersections of the sets of some rows."""
 
-    def __init__(self, tiles: pa.Table, similarity: Similarity):
-        shingles, self._offsets = shingle_sets(Texts.of(tiles["text"]), similarity.shingle_words)
+    def __init__(self, shingles: np.ndarray, offsets: np.ndarray):
         distinct, self._codes = np.unique(shingles, return_inverse=True)
-        self._sizes, self._marks = np.diff(self._offsets), np.zeros(len(distinct), bool)
-        self._threshold = similarity.exact_threshold
+        self._offsets, self._marks = offsets, np.zeros(len(distinct), bool)
+        self.sizes = np.diff(offsets)
 
-    def similar(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs, sorted by `left`, that reach the threshold."""
+    def common(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """How many shingles each pair shares. The pairs are sorted by `left`."""
         common, by_row = np.empty(len(left), np.int64), run_offsets(left)
         for start, stop in zip(by_row[:-1], by_row[1:], strict=True):
             common[start:stop] = self._in_common(left[start], right[start:stop])
-        either = self._sizes[left] + self._sizes[right] - common
-        is_link = common * self._threshold.denominator >= either * self._threshold.numerator
-        return left[is_link], right[is_link]
+        return common
 
     def _in_common(self, row: int, partners: np.ndarray) -> np.ndarray:
-        own, sizes = self._codes[self._offsets[row] : self._offsets[row + 1]], self._sizes[partners]
+        own, sizes = self._codes[self._offsets[row] : self._offsets[row + 1]], self.sizes[partners]
         self._marks[own] = True
         hits = self._marks[self._codes[ranges(self._offsets[partners], sizes)]]
         self._marks[own] = False

@@ -1,11 +1,12 @@
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyhouse.llm import jaccard_join, jobs
+from tallyhouse.llm import consensus, jaccard_join, jobs
 from tallyhouse.llm.jaccard_join import Similarity, drop_near_duplicates, similarity_classes
 from tallyhouse.llm.minhash import least_agreements, shingle_sets, signatures
 from tallyhouse.llm.texts import Texts
@@ -94,6 +95,57 @@ def test_large_groups_of_exact_and_near_copies(spark_at_scale, slices):
     assert in_order(result.collect()) == brute_force(rows)[0]
 
 
+def test_excess_and_common_deviations_decide_a_link_whatever_the_core():
+    chance = random.Random(0)
+    for _ in range(5000):
+        core, left, right = (set(chance.sample(range(12), chance.randint(1, 12))) for _ in range(3))
+        threshold = Fraction(chance.randint(1, 10), 10)
+        needed = sum(
+            consensus.excess(threshold, len(own - core), len(core - own), len(core))
+            for own in (left, right)
+        )
+        allowed = consensus.allowance(threshold, len((left ^ core) & (right ^ core)))
+        assert (needed <= allowed) == (len(left & right) >= threshold * len(left | right))
+
+
+def test_large_families_with_a_loose_rim_or_without_a_core(spark):
+    original = prose("original", 120)
+    texts = [edited(original, seed, 1 + seed % 5) for seed in range(150)]
+    texts += [edited(text, "again", 1) for text in texts[:40]] + texts[20:50]
+    texts += [words(first, first + 60) for first in range(0, 300, 3)]
+    rows, similarity = list(enumerate(texts)), Similarity(slice_nodes=30)
+    docs, (expected, classes) = documents(spark, rows), brute_force(rows)
+    assert in_order(similarity_classes(docs, similarity).collect()) == expected
+    kept = drop_near_duplicates(docs, similarity).collect()
+    assert sorted(row.doc_id for row in kept) == sorted(map(min, classes))
+
+
+@pytest.fixture
+def tile_inputs(monkeypatch):
+    """How many nodes each round of tiles was given."""
+    by_tile, counts = jaccard_join._by_tile, []
+
+    def counted(rows, *more):
+        counts.append(rows.count())
+        return by_tile(rows, *more)
+
+    monkeypatch.setattr(jaccard_join, "_by_tile", counted)
+    return counts
+
+
+def test_the_links_of_a_tight_family_are_counted_without_pairs(spark, tile_inputs):
+    rows = [(seed, edited(words(0, 200), seed, 1 + seed % 2)) for seed in range(1200)]
+    result = similarity_classes(documents(spark, rows)).collect()
+    assert in_order(result) == in_order((doc_id, 0, len(rows) - 1) for doc_id, _ in rows)
+    assert tile_inputs[1:] == [0, 0]
+
+
+def test_near_copies_of_one_text_are_dropped_without_pairs(spark, tile_inputs):
+    rows = [(seed, edited(words(0, 200), seed, seed % 5)) for seed in range(1200)]
+    assert in_order(drop_near_duplicates(documents(spark, rows)).collect()) == rows[:1]
+    assert tile_inputs[1:] == [0, 0]
+
+
 def test_a_passage_in_every_text_makes_no_candidates_of_a_crowd(spark, monkeypatch):
     by_tile, members = jaccard_join._by_tile, []
 
