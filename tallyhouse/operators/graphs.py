@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import ceil_div
-from tallyhouse.operators.skew import hot_group_rows, skewed_join, spread_width
+from tallyhouse.operators.skew import hot_group_rows, materialize_compact, skewed_join, spread_width
 from tallyhouse.sources.scratch import materialize, materialize_alone
 
 _ITERATIONS_BETWEEN_WRITES = 5
@@ -23,17 +23,17 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _stars(links: DataFrame) -> DataFrame:
     ends = F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")
-    links = materialize(links.select(*ends).where("high != low").distinct())
+    links = materialize_compact(links.select(*ends).where("high != low").distinct(), links)
     steps = cycle((_large_star, _small_star))
     while not _only_stars(links):
-        links = materialize(next(steps)(links).distinct())
+        links = materialize_compact(next(steps)(links).distinct(), links)
     return links.toDF("node", "component")
 
 
 def _with_lowest_neighbour(links: DataFrame, end: str) -> DataFrame:
     # Spark splits a hub's partition only in a join that reads no aggregate directly.
-    lowest = materialize(links.groupBy("high").agg(F.min("low")).toDF(end, "lowest"))
-    return skewed_join(links, lowest, [end], "left")
+    lowest = materialize_compact(links.groupBy("high").agg(F.min("low")), links)
+    return skewed_join(links, lowest.toDF(end, "lowest"), [end], "left")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

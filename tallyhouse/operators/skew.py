@@ -97,6 +97,11 @@ def in_full_files(rows: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.coalesce(max(min(_estimated_bytes(stored) // _BYTES_PER_FILE, 2**31 - 1), cores))
 
 
+def materialize_compact(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """`materialize` a light step over `stored` rows, in no more files than their size calls for."""
+    return materialize(in_full_files(rows, stored))
+
+
 def lookup_side(rows: DataFrame, key: str, *values: Column) -> DataFrame:
     """One row per `key` with the aggregates `values`, marked for broadcast if the size allows.
 
