@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import skewed_join
+from tallyhouse.operators.skew import materialize_compact, skewed_join
 from tallyhouse.sources.scratch import materialize
 
 Counts = TypeVar("Counts", Column, np.ndarray)
@@ -75,16 +75,17 @@ def with_certain_links(members: DataFrame) -> DataFrame:
     )
     limits = levels.select("group", (-F.col("excess")).alias("excess"))
     up_to_limit = Window.partitionBy("group").orderBy("excess")
-    partners = materialize(
+    partners = (
         levels.unionByName(limits, allowMissingColumns=True)
         .withColumn("links", F.sum("copies").over(up_to_limit))
         .withColumn("root", F.first("node", ignorenulls=True).over(up_to_limit))
         .where("node is null and root is not null")
         .select("group", (-F.col("excess")).alias("excess"), "root", "links")
     )
+    partners = materialize_compact(partners, members)
     own_copies = F.when(F.col("excess") <= 0, F.col("copies")).otherwise(0)
     joined = skewed_join(members, partners, ["group", "excess"], "left")
-    return joined.withColumn("links", F.col("links") - own_copies)
+    return materialize(joined.withColumn("links", F.col("links") - own_copies))
 
 
 def undecided(members: DataFrame) -> DataFrame:
@@ -94,14 +95,14 @@ def undecided(members: DataFrame) -> DataFrame:
     matters only if several members have it, and not all of them are settled.
     """
     entries = members.selectExpr("node", "group", "is_settled", "explode(deviations) as shingle")
-    telling = materialize(
+    telling = (
         entries.groupBy("group", "shingle")
         .agg(F.count("*").alias("holders"), F.every("is_settled").alias("all_settled"))
         .where("holders > 1 and not all_settled")
         .select("group", "shingle")
     )
     deviations = (
-        skewed_join(entries, telling, ["group", "shingle"])
+        skewed_join(entries, materialize_compact(telling, members), ["group", "shingle"])
         .groupBy("node")
         .agg(F.collect_list("shingle").alias("deviations"))
     )

@@ -40,7 +40,7 @@ from tallyhouse.llm.minhash import BayesianPruner, shingle_sets, signatures
 from tallyhouse.llm.tasks import BATCH_BYTES, precedence, row_bytes, text_function, whole_groups
 from tallyhouse.llm.texts import Texts
 from tallyhouse.operators.graphs import connected_components
-from tallyhouse.operators.skew import skewed_join
+from tallyhouse.operators.skew import in_full_files, materialize_compact, skewed_join
 from tallyhouse.sources.scratch import materialize, materialize_alone
 
 _PAIRS_AT_ONCE = 1 << 16
@@ -145,12 +145,13 @@ def _classified(docs: DataFrame, similarity: Similarity, all_links: bool) -> Dat
     )
     sketched = docs.select(_identity(), sketch(F.col("text")).alias("sketch"))
     sketches = materialize(sketched.select("identity", "sketch.*"))
-    nodes = materialize(
+    distinct = (
         sketches.where("size > 0")
         .groupBy("digest", "size", "signature")
         .agg(F.count("*").alias("copies"), F.min("identity").alias("identity"))
-        .withColumn("node", F.monotonically_increasing_id())
     )
+    nodes = in_full_files(distinct, sketches).withColumn("node", F.monotonically_increasing_id())
+    nodes = materialize(nodes)
     families = _families(docs, nodes, similarity)
     linked = materialize(_verified_links(docs, nodes, families, similarity, all_links))
 
@@ -183,7 +184,7 @@ def _families(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Data
         for band in range(similarity.bands)
     )
     banded = nodes.select("node", F.explode(F.array(*buckets)).alias("group"))
-    sizes = materialize(banded.groupBy("group").count().where("count > 1"))
+    sizes = materialize_compact(banded.groupBy("group").count().where("count > 1"), nodes)
     entries, edges = skewed_join(banded, sizes, ["group"]), []
     is_crowded = F.col("count") > similarity.crowd_nodes
     if not sizes.where(is_crowded).isEmpty():
@@ -217,7 +218,7 @@ def _rarest_shingles(docs: DataFrame, crowd: DataFrame, similarity: Similarity)
     rarer = F.row_number().over(Window.partitionBy("node").orderBy("count", "group")) - 1
     is_rare = reaches_share(F.col("size") - rarer, F.col("size"), similarity.exact_threshold)
     return materialize(
-        skewed_join(entries, materialize(holders), ["group"])
+        skewed_join(entries, materialize_compact(holders, entries), ["group"])
         .withColumn("is_rare", is_rare)
         .where("is_rare and count > 1")
         .select("group", "node", "count", "root")
@@ -251,7 +252,7 @@ def _verified_links(
     is_large, verify = F.col("slices") > 1, partial(_verify_texts, similarity=similarity)
     if sizes.where(is_large).isEmpty():
         return _by_tile(with_text, verify, _LINKS)
-    with_text = materialize(with_text)
+    with_text = materialize_compact(with_text, docs)
     in_bulk = _links_in_bulk(with_text.where(is_large), similarity, all_links)
     return _by_tile(with_text.where(~is_large), verify, _LINKS).union(in_bulk)
 
@@ -264,14 +265,15 @@ def _links_in_bulk(members: DataFrame, similarity: Similarity, all_links: bool)
     """
     shingles = _shingles(members.sparkSession, similarity)
     compared = consensus.compare_with_core(members, shingles, similarity.exact_threshold)
-    members = consensus.with_certain_links(materialize(compared))
+    members = consensus.with_certain_links(materialize_compact(compared, members))
     certain = members.where(F.col("links") > 0).select("node", "root", "links")
 
     is_settled = F.col("excess") <= 0 if all_links else F.col("root").isNotNull()
-    rest = materialize(
+    rest = materialize_compact(
         consensus.undecided(members.withColumn("is_settled", is_settled))
         .select("node", "group", "copies", "signature", "excess", "is_settled", "deviations")
-        .withColumn("size", F.size("deviations").cast("long"))
+        .withColumn("size", F.size("deviations").cast("long")),
+        members,
     )
     is_settled = F.col("is_settled")
     slices = rest.groupBy("group").agg(
