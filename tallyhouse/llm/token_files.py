@@ -5,12 +5,12 @@ A dataset is a folder:
     data/*.planes   The ids of whole documents, in chunks of `chunk_ids` (a file's last may have
                     fewer). A chunk is transposed into planes, lowest first, each of which holds
                     the same bit or byte of every id and is one zstandard frame.
-    index/          Parquet, one row per file: its `Layout`, the `start` of its ids in the dataset,
-                    the byte offsets of its planes, and the ids and lengths of its documents.
+    index/          A `Table` with one row per file: its `Layout`, the `start` of its ids in the
+                    dataset, the byte offsets of its planes, and its documents' ids and lengths.
 
 The executors write the files themselves, each attempt under names of its own. Only files that the
-index names belong to the dataset, and the index is written last, so a lost executor or a stopped
-job never leaves a damaged one.
+index names belong to the dataset, and the index is published last and all at once. So a lost
+executor never damages a dataset, and a stopped job leaves none and is simply run again.
 """
 
 import uuid
@@ -34,6 +34,7 @@ from tallyhouse.llm.texts import Texts
 from tallyhouse.llm.tokenizing import Encoder
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.tables import Table
 
 _INDEX = (
     "file string, start long, n_ids long, chunk_ids int, plane_bits int, planes int, "
@@ -84,20 +85,20 @@ def write_token_files(
 ) -> None:
     """Encode each document, end it with `end_id`, and write a dataset in order of `doc_id`.
 
-    `path` is a new folder that all executors reach through pyarrow: a shared disk, HDFS or an
-    object store. A file is closed once it has about `file_ids` ids. The texts are shuffled once,
-    into ranges of ids; the token ids are never shuffled.
+    `path` holds no finished dataset, and all executors reach it through pyarrow: a shared disk,
+    HDFS or an object store. A file is closed once it has about `file_ids` ids. The texts are
+    shuffled once, into ranges of ids; the token ids are never shuffled.
 
     A null or empty text is just its end id. Every row is written. Rows with the same id are ordered
     by a hash of their text, null ids come last, and other columns are ignored.
     """
     if plane_bits not in (1, 8) or chunk_ids < 1:
         raise ValueError("plane_bits must be 1 or 8, and chunk_ids positive")
-    spark, folder = docs.sparkSession, Folder(docs.sparkSession, path)
-    if folder.has("index"):
+    spark = docs.sparkSession
+    if _index(spark, path).exists():
         raise FileExistsError(f"{path} already holds a dataset")
     ship_package(spark)
-    uri, encoder = folder.uri(), Encoder(tokenizer_path)
+    uri, encoder = Folder(spark, path).uri(), Encoder(tokenizer_path)
     id_bits = max(encoder.greatest_id, end_id).bit_length()
     layout = Layout(chunk_ids, plane_bits, -(-id_bits // plane_bits))
     shared_encoder = spark.sparkContext.broadcast(encoder)
@@ -128,7 +129,7 @@ def write_token_files(
         .select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("origin"))
     )
     index = entries.join(parts, "part").withColumn("start", F.col("origin") + F.col("start"))
-    index.drop("part", "origin").write.parquet(f"{path}/index")
+    _index(spark, path).overwrite(index.drop("part", "origin"))
 
 
 def read_token_files(
@@ -138,10 +139,11 @@ def read_token_files(
 
     Returns `doc_id`, `start` (the number of ids before it), `n_tokens`, and the `ids` as
     little-endian unsigned 32-bit integers. Only the chunks that hold these documents are read.
+    A dataset whose writing never finished raises `MissingTableError`.
     """
     ship_package(spark)
     uri = Folder(spark, path).uri()
-    index = spark.read.schema(_INDEX).parquet(f"{path}/index")
+    index = _index(spark, path).read()
     index = index.where((F.col("start") < stop) & (F.col("start") + F.col("n_ids") > first))
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,6 +158,10 @@ def read_token_files(
     )
 
 
+def _index(spark: SparkSession, path: str) -> Table:
+    return Table(spark, f"{path}/index")
+
+
 def _locate(uri: str, name: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"{uri.replace('s3a://', 's3://', 1)}/{name}")
 

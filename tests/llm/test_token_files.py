@@ -8,6 +8,8 @@ import zstandard
 from tallyhouse.llm import jobs
 from tallyhouse.llm.token_files import Layout, read_token_files, write_token_files
 from tallyhouse.llm.tokenizing import tokenizer_file
+from tallyhouse.sources.tables import MissingTableError
+from tests.builders import Stopped
 from tests.llm.corpora import (
     documents,
     in_order,
@@ -72,6 +74,17 @@ def test_a_file_left_by_a_lost_executor_is_ignored(spark, tmp_path):
     assert read_back(spark, tmp_path) == [(5, 0, [257, 0])]
 
 
+def test_a_stopped_write_is_no_dataset_and_can_be_repeated(spark, tmp_path, stop_before):
+    docs = documents(spark, [(5, " a")])
+    stop_before("index")
+    with pytest.raises(Stopped):
+        write_token_files(docs, str(tmp_path), tokenizer_file(), 0)
+    with pytest.raises(MissingTableError):
+        read_back(spark, tmp_path)
+    write_token_files(docs, str(tmp_path), tokenizer_file(), 0)
+    assert read_back(spark, tmp_path) == [(5, 0, [257, 0])]
+
+
 def test_the_job_on_the_sample(spark, larger_sample_dir, library_ids):
     expected, start = [], 0
     for doc_id, text in sorted(stored_rows(larger_sample_dir, "documents", "doc_id", "text")):
