@@ -3,8 +3,12 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return the columns that they were given. Null texts go in the first stage;
 for null ids, ties and repeated rows, each stage follows the operator that it calls.
+
+    spark-submit corpus_pipeline.py /data/crawl /data/corpus
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,10 @@ from tallyhouse.llm.jobs import PACKING_END_ID, benchmark_items, read_table
 from tallyhouse.llm.packing import pack_sequences, piece_manifest
 from tallyhouse.llm.repetition import drop_repetitive
 from tallyhouse.llm.tokenizing import tokenizer_file
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.session import start_session
+from tallyhouse.sources.inputs import input_path
+from tallyhouse.sources.scratch import passing_scratch, scratch_path
+from tallyhouse.sources.tables import Table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +63,46 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`. Each is written as Parquet and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the table `documents`. Each is written as Parquet and read back.
+
+    With an `output_dir`, the `stage_tables` outlast the application, and a run that was stopped
+    goes on after the last stage that it finished. A stage is done again if what it was made from
+    has changed: the input files, or the table before it. After a change to a stage's code, drop
+    its table.
+    """
+    tables = stage_tables(spark, output_dir or scratch_path(spark, "corpus"))
+    docs, made_from = read_table(spark, sf_dir, "documents"), _input_fingerprint(spark, sf_dir)
+    for name, stage in STAGES:
+        table = tables[name]
+        if table.notes() != {"made_from": made_from}:
+            with passing_scratch(spark):
+                table.overwrite(stage(spark, docs, sf_dir), {"made_from": made_from})
+        docs, made_from = table.read(), table.version()
     return docs
+
+
+def stage_tables(spark: SparkSession, output_dir: str) -> dict[str, Table]:
+    """What each stage returned, by its name."""
+    return {name: Table(spark, f"{output_dir}/{name}") for name, _ in STAGES}
+
+
+def _input_fingerprint(spark: SparkSession, sf_dir: str) -> int | None:
+    """A hash of the input files' names, sizes and times. Their content is not read."""
+    paths = [input_path(sf_dir, name) for name in ("documents", "benchmark")]
+    files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("input_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="keeps each stage's result; a stopped run resumes here")
+    options, spark = parser.parse_args(), start_session()
+    run(spark, options.input_dir, options.output_dir)
+    for name, table in stage_tables(spark, options.output_dir).items():
+        print(f"{name}: {table.read().count():,} rows")
+
+
+if __name__ == "__main__":
+    main()

@@ -4,6 +4,7 @@ import corpus_pipeline
 from tallyhouse.llm.jobs import SCHEMAS
 from tallyhouse.sources.inputs import input_path, literal_rows
 from tallyhouse.sources.scratch import materialize
+from tests.builders import Stopped
 from tests.llm.corpora import edited, odd_rows, prose, with_clashing_columns
 from tests.llm.test_packing import assert_packed
 
@@ -66,6 +67,47 @@ def test_a_stage_on_odd_rows(spark, folder, name, rows_left):
     assert (result.dtypes, len(result.collect())) == (docs.dtypes, rows_left)
 
 
+@pytest.fixture
+def stages_run(spark, folder, monkeypatch):
+    """Runs three stand-in stages, each of which drops one document, and says which were called."""
+    called = []
+
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            called.append(doc_id)
+            return docs.where(docs.doc_id != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    def run():
+        called.clear()
+        kept = corpus_pipeline.run(spark, folder, f"{folder}/output").collect()
+        return called, sorted(row.doc_id for row in kept)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(doc_id) for doc_id in (1, 2, 3)])
+    full_rows(spark, enumerate("abcd")).write.parquet(input_path(folder, "documents"))
+    return run
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(stages_run, stop_before):
+    stop_before("without_2")
+    with pytest.raises(Stopped):
+        stages_run()
+    assert stages_run() == ([2, 3], [0])
+    assert stages_run() == ([], [0])
+
+
+def test_a_stage_is_done_again_if_what_it_was_made_from_changes(spark, folder, stages_run):
+    assert stages_run() == ([1, 2, 3], [0])
+    corpus_pipeline.stage_tables(spark, f"{folder}/output")["without_2"].drop_if_exists()
+    assert stages_run() == ([2, 3], [0])
+    full_rows(spark, [(9, "late")]).write.parquet(input_path(folder, "documents"), "append")
+    assert stages_run() == ([1, 2, 3], [0, 9])
+    another = literal_rows(spark, [(1, ITEM)], SCHEMAS["benchmark"])
+    another.write.parquet(input_path(folder, "benchmark"), "append")
+    assert stages_run() == ([1, 2, 3], [0, 9])
+
+
 def test_no_documents(spark, folder):
     full_rows(spark, []).write.parquet(input_path(folder, "documents"))
     assert corpus_pipeline.run(spark, folder).isEmpty()
