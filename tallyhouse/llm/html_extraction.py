@@ -4,12 +4,13 @@ A page is a stream of tokens: its words, and a token for each end of each block
 of a host are joined, and a suffix array over them finds the long runs that distinct pages share.
 Blocks that those runs cover are boilerplate, and the unique runs are the page's own text.
 
-A large host is spread over *lanes* of bounded size, with a suffix array each. Their counts are
-added up before anything is removed, so all pages of a host are judged by the same runs.
+A large host is spread over *lanes* of bounded size, with a suffix array each. Each distinct page is
+counted by just one lane. The lanes propose their frequent runs, and all of them then count every
+run that can be frequent in the host. So the counts are exact, however many lanes there are.
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 from tallyhouse.llm.arrays import (
     covered,
@@ -53,6 +55,7 @@ _BLOCK = pa.struct(
 )
 _CONTAINER = pa.struct({"first": pa.int32(), "stop": pa.int32(), "is_article": pa.bool_()})
 _PAGE = pa.struct({"blocks": pa.list_(_BLOCK), "containers": pa.list_(_CONTAINER)})
+_COUNTS = "host string, lanes long, host_pages long, run long, pages long"
 # The share of a page's own words that makes an element its article, with or without the headline.
 _SHARE_WITH_HEADLINE, _SHARE_WITHOUT_HEADLINE = 0.25, 0.6
 
@@ -62,8 +65,7 @@ class BoilerplateRules:
     """Which runs of `run_tokens` tokens are boilerplate, by the distinct pages that have them.
 
     A run is *shared* if it is on two pages and on `shared_from` of the host's. It is *fixed* if it
-    is on `fixed_pages` pages and on `fixed_from` of the host's. A lane reports the runs that two of
-    its pages have, so a count may be low by one page per lane.
+    is on `fixed_pages` pages and on `fixed_from` of the host's.
     """
 
     run_tokens: int = 6
@@ -104,33 +106,69 @@ def extract_main_text(pages: DataFrame, rules: BoilerplateRules = BoilerplateRul
         .withColumn("lane", F.pmod("lane", "lanes"))
     )
 
-    counts = parsed.groupBy("host", "lane").applyInArrow(
-        lambda lane: _count_runs(lane, rules.run_tokens),
-        "host string, lanes long, run long, pages long, share double",
+    def in_lanes(compute: Callable, given: DataFrame, schema: StructType | str) -> DataFrame:
+        both = parsed.groupBy("host", "lane").cogroup(_renewed(given).groupBy("host", "lane"))
+        return both.applyInArrow(lambda lane, told: compute(lane, told, rules), schema)
+
+    digests = parsed.groupBy("host", "lane").applyInArrow(
+        _page_digests, "host string, lanes long, lane long, digest long"
     )
+    assigned = _assign_distinct_pages(digests)
+    candidates = _to_every_lane(_candidates(in_lanes(_propose_runs, assigned, _COUNTS), rules))
+    counts = in_lanes(_count_runs, assigned.join(candidates, ["host", "lanes", "lane"]), _COUNTS)
     boilerplate = _to_every_lane(_boilerplate(counts, rules))
-    return (
-        parsed.groupBy("host", "lane")
-        .cogroup(boilerplate.groupBy("host", "lane"))
-        .applyInArrow(
-            lambda lane, runs: _extract(lane, runs, rules.run_tokens),
-            pages.select("page_id", "url").schema.add("text", "string"),
-        )
-    )
+    schema = pages.select("page_id", "url").schema.add("text", "string")
+    return in_lanes(_extract, boilerplate, schema)
 
 
 def _parse(column: pa.Array) -> pa.Array:
     return pa.array([vars(parse_page(html)) for html in column.to_pylist()], _PAGE)
 
 
+def _renewed(rows: DataFrame) -> DataFrame:
+    """The same columns under new identities, so that Spark tells them from their source's."""
+    return rows.toDF(*rows.columns)
+
+
+def _assign_distinct_pages(digests: DataFrame) -> DataFrame:
+    """The `digests` of the pages that each lane is to count, and its host's distinct pages."""
+    lanes = (
+        digests.where(F.col("host") != "")
+        .groupBy("host", "lanes", "digest")
+        .agg(F.min("lane").alias("lane"))
+        .groupBy("host", "lanes", "lane")
+        .agg(F.collect_list("digest").alias("digests"))
+    )
+    hosts = lanes.groupBy("host", "lanes").agg(F.sum(F.size("digests")).alias("host_pages"))
+    return lanes.join(_to_every_lane(hosts), ["host", "lanes", "lane"])
+
+
+def _host_counts(counts: DataFrame, least_share: float) -> DataFrame:
+    """The lanes' counts added up, for the runs on `least_share` of their host's distinct pages."""
+    return (
+        counts.groupBy("host", "lanes", "host_pages", "run")
+        .agg(F.sum("pages").alias("pages"))
+        .withColumn("share", F.col("pages") / F.col("host_pages"))
+        .where(F.col("share") >= least_share)
+    )
+
+
+def _candidates(proposed: DataFrame, rules: BoilerplateRules) -> DataFrame:
+    """Each host's `runs` that may be shared: at most twice its mean page length over `shared_from`.
+
+    The lanes that did not propose a run have it on under half of `shared_from` of their pages. So
+    a shared run must reach the other half in the lanes that did.
+    """
+    possible = _host_counts(proposed, rules.shared_from / 2)
+    return possible.groupBy("host", "lanes").agg(F.collect_list("run").alias("runs"))
+
+
 def _boilerplate(counts: DataFrame, rules: BoilerplateRules) -> DataFrame:
     """Each host's `shared` and `fixed` runs: at most its mean page length over `shared_from`."""
-    pages, share = F.col("pages"), F.round(F.col("shares") / F.col("lanes"), 9)
-    is_fixed = (pages >= rules.fixed_pages) & (share >= rules.fixed_from)
+    is_fixed = (F.col("pages") >= rules.fixed_pages) & (F.col("share") >= rules.fixed_from)
     return (
-        counts.groupBy("host", "lanes", "run")
-        .agg(F.sum("pages").alias("pages"), F.sum("share").alias("shares"))
-        .where((share >= rules.shared_from) & (F.col("host") != ""))
+        _host_counts(counts, rules.shared_from)
+        .where("pages > 1")
         .groupBy("host", "lanes")
         .agg(
             F.collect_list("run").alias("shared"),
@@ -146,6 +184,7 @@ def _to_every_lane(hosts: DataFrame) -> DataFrame:
         hosts.withColumn("first", F.explode(F.sequence(F.lit(0), step - 1)))
         .repartition("host", "first")
         .withColumn("lane", F.explode(F.sequence("first", last, step)))
+        .drop("first")
     )
 
 
@@ -170,12 +209,18 @@ class _Streams:
     def column(self, name: str) -> np.ndarray:
         return self.blocks.field(name).to_numpy(zero_copy_only=False)
 
-    def of_distinct_pages(self) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens and page offsets, with one page for all that have the same stream."""
+    def digests(self) -> np.ndarray:
+        """A hash of each page's stream."""
         lengths = np.diff(self.by_page)
         placed = mix(self.tokens + mix(ranges(np.zeros_like(lengths), lengths)))
-        _, pages = np.unique(row_sums(placed.view(np.int64), self.by_page), return_index=True)
-        return self.tokens[ranges(self.by_page[pages], lengths[pages])], offsets_of(lengths[pages])
+        return row_sums(placed.view(np.int64), self.by_page)
+
+    def of_pages(self, digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens and page offsets of one page for each of the `digests`."""
+        distinct, firsts = np.unique(self.digests(), return_index=True)
+        pages = firsts[find(distinct, digests)[1]]
+        lengths = np.diff(self.by_page)[pages]
+        return self.tokens[ranges(self.by_page[pages], lengths)], offsets_of(lengths)
 
     def covered_blocks(self, width: int, *run_sets: np.ndarray) -> Iterator[np.ndarray]:
         """For each set of runs, which blocks have most of their words in one of them."""
@@ -188,9 +233,15 @@ class _Streams:
             yield 2 * row_sums(inside, self.by_block) > self.words
 
 
-def _count_runs(lane: pa.Table, width: int) -> pa.Table:
-    """The runs on several of the lane's distinct pages, with the number and share of those."""
-    tokens, by_page = _Streams(lane).of_distinct_pages()
+def _page_digests(lane: pa.Table) -> pa.Table:
+    digests = np.unique(_Streams(lane).digests())
+    return _labelled(lane.select(["host", "lanes", "lane"]), digest=digests)
+
+
+def _propose_runs(lane: pa.Table, told: pa.Table, rules: BoilerplateRules) -> pa.Table:
+    """The runs on half of `shared_from` of the lane's assigned pages, with the number of those."""
+    width = rules.run_tokens
+    tokens, by_page = _Streams(lane).of_pages(*unbundled(told, "digests"))
     suffixes = suffix_array(tokens, 1, width)
     suffixes = suffixes[window_fits(by_page, width)[suffixes]]
     alike = np.arange(1, len(suffixes))
@@ -198,24 +249,41 @@ def _count_runs(lane: pa.Table, width: int) -> pa.Table:
         alike = alike[tokens[suffixes[alike] + depth] == tokens[suffixes[alike - 1] + depth]]
     intervals = np.delete(np.arange(len(suffixes) + 1), alike)
 
+    counts = _pages_per_run(row_numbers(intervals), suffixes, by_page)
+    # Only a host's sole lane knows that a run which it has once is on no other page.
+    least = 2 if lane["lanes"][0].as_py() == 1 else 1
+    is_frequent = (counts >= least) & (counts / (len(by_page) - 1) >= rules.shared_from / 2)
+    frequent = np.flatnonzero(is_frequent)
+    runs = window_hashes(tokens, width)[suffixes[intervals[frequent]]].view(np.int64)
+    return _labelled(told.select(["host", "lanes", "host_pages"]), run=runs, pages=counts[frequent])
+
+
+def _count_runs(lane: pa.Table, told: pa.Table, rules: BoilerplateRules) -> pa.Table:
+    """On how many of the lane's assigned pages each of the host's candidate runs is, if on any."""
+    digests, runs = unbundled(told, "digests", "runs")
+    tokens, by_page = _Streams(lane).of_pages(digests)
+    runs, starts = np.sort(runs), np.flatnonzero(window_fits(by_page, rules.run_tokens))
+    found, numbers = find(runs, window_hashes(tokens, rules.run_tokens)[starts].view(np.int64))
+    counts = _pages_per_run(numbers, starts[found], by_page)
+    met = np.flatnonzero(counts)
+    return _labelled(told.select(["host", "lanes", "host_pages"]), run=runs[met], pages=counts[met])
+
+
+def _pages_per_run(numbers: np.ndarray, starts: np.ndarray, by_page: np.ndarray) -> np.ndarray:
+    """How many pages hold each run, from the run's number and the start of each occurrence."""
     page_count = len(by_page) - 1
-    holders = np.sort(row_numbers(intervals) * page_count + row_numbers(by_page)[suffixes])
-    counts = np.bincount(holders[run_offsets(holders)[:-1]] // page_count)
-    shared = np.flatnonzero(counts > 1)
-    runs = window_hashes(tokens, width)[suffixes[intervals[shared]]].view(np.int64)
-    return pa.table(
-        {
-            "host": pa.repeat(lane["host"][0], len(runs)),
-            "lanes": pa.repeat(lane["lanes"][0], len(runs)),
-            "run": runs,
-            "pages": counts[shared],
-            "share": counts[shared] / page_count,
-        }
-    )
+    holders = np.sort(numbers * page_count + row_numbers(by_page)[starts])
+    return np.bincount(holders[run_offsets(holders)[:-1]] // page_count)
+
+
+def _labelled(labels: pa.Table, **columns: np.ndarray) -> pa.Table:
+    """The `columns`, with the first row of `labels` before each of their rows."""
+    rows = labels.take(np.zeros(len(next(iter(columns.values()))), np.int64))
+    return pa.table({**dict(zip(rows.column_names, rows.columns, strict=True)), **columns})
 
 
-def _extract(lane: pa.Table, runs: pa.Table, width: int) -> pa.Table:
-    streams = _Streams(lane)
+def _extract(lane: pa.Table, runs: pa.Table, rules: BoilerplateRules) -> pa.Table:
+    streams, width = _Streams(lane), rules.run_tokens
     is_shared, is_fixed = streams.covered_blocks(width, *unbundled(runs, "shared", "fixed"))
     marked = {name: streams.column(name) for name in _BLOCK.names if name != "text"}
     columns = {"words": streams.words, "is_shared": is_shared, "is_fixed": is_fixed, **marked}

@@ -111,6 +111,15 @@ def test_copies_of_an_article_keep_it(spark):
     assert_extracts(spark, pages)
 
 
+@pytest.mark.parametrize("lane_pages", [200, 10, 1])
+def test_texts_do_not_depend_on_the_number_of_lanes(spark, lane_pages):
+    text = sentence("article", 200)
+    versions = [f"<p>{text}</p><div class=ad>{sentence(seed, 12)}</div>" for seed in range(2)]
+    pages = [("http://copies.example/", content, text) for content in versions] * 20
+    few = list(site("flat", 6))
+    assert_extracts(spark, pages + few + few[:1] * 40, lane_pages=lane_pages)
+
+
 def test_odd_rows(spark):
     long = sentence("long", 60_000)
     rows = [
