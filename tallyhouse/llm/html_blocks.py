@@ -18,6 +18,7 @@ _BLOCKS = frozenset(
     " ul".split()
 )
 _CLOSED_BY_NEXT = frozenset("dd dt li td th tr".split())
+_PARAGRAPHS = frozenset("blockquote p pre".split())
 _CONTAINERS = frozenset("article body div main td".split())
 # Elements and ARIA roles that never hold the article.
 _FURNITURE_TAGS = frozenset(
@@ -68,6 +69,7 @@ class Block(NamedTuple):
     parent: int
     is_headline: bool
     is_links: bool
+    is_paragraph: bool
 
 
 class Container(NamedTuple):
@@ -201,8 +203,8 @@ class _Parser:
         if text := " ".join("".join(self._pieces).split()):
             element, is_links = self._stack[-1].block, 2 * self._link_chars > len(text)
             parent = (element.outer or element).first
-            block = Block(text, element.mark, element.path, parent, element.name == "h1", is_links)
-            self._page.blocks.append(block)
+            kinds = element.name == "h1", is_links, element.name in _PARAGRAPHS
+            self._page.blocks.append(Block(text, element.mark, element.path, parent, *kinds))
         self._pieces, self._link_chars = [], 0
 
     def _note(self, element: _Element) -> None:

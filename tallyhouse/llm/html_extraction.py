@@ -51,12 +51,13 @@ _BLOCK = pa.struct(
         "parent": pa.int32(),
         "is_headline": pa.bool_(),
         "is_links": pa.bool_(),
+        "is_paragraph": pa.bool_(),
     }
 )
 _CONTAINER = pa.struct({"first": pa.int32(), "stop": pa.int32(), "is_article": pa.bool_()})
 _PAGE = pa.struct({"blocks": pa.list_(_BLOCK), "containers": pa.list_(_CONTAINER)})
 _COUNTS = "host string, lanes long, host_pages long, run long, pages long"
-# The share of a page's own words that makes an element its article, with or without the headline.
+# The share of a page's own words with which an element starts its article, with a headline or not.
 _SHARE_WITH_HEADLINE, _SHARE_WITHOUT_HEADLINE = 0.25, 0.6
 
 
@@ -84,7 +85,7 @@ def extract_main_text(pages: DataFrame, rules: BoilerplateRules = BoilerplateRul
 
     - Comments, teasers and the menus of a host with one page are unique too. So blocks that are
       marked as such go, and so do those outside the article: the element that is marked as one, or
-      else what runs from the headline through the weightiest group of unique paragraphs.
+      else what runs from the headline through the last container of unique body paragraphs.
     - Articles quote and copy each other. So a shared paragraph of the article stays, unless it is a
       fixed part of the host's pages. Exact copies of a page count as one page.
 
@@ -311,6 +312,7 @@ class _PageBlocks:
     parent: np.ndarray
     is_headline: np.ndarray
     is_links: np.ndarray
+    is_paragraph: np.ndarray
 
     def main_text(self, containers: list[dict]) -> np.ndarray:
         """Which blocks to keep."""
@@ -327,12 +329,14 @@ class _PageBlocks:
         is_headline = is_kept & self.is_headline
 
         spans = [slice(container["first"], container["stop"]) for container in containers]
+        article = is_kept.copy()
         if is_marked or is_headline.any():
-            is_kept &= self._around_headline(is_own, is_headline, spans)
+            article &= self._around_headline(is_own, is_headline, spans)
         if not is_marked:
-            is_kept &= self._through_body(is_own & is_kept, is_headline & is_kept, spans)
-            is_kept &= is_headline | np.isin(self.path, self.path[is_own])
-        return is_kept
+            article &= self._through_body(is_own & article, is_headline & article, spans)
+            article |= is_kept & self._further_body(article, is_own, spans)
+            article &= is_headline | np.isin(self.path, self.path[is_own])
+        return article
 
     def _if_most(self, some: np.ndarray, of_all: np.ndarray) -> np.ndarray:
         return some if 2 * self.words[some].sum() >= self.words[of_all].sum() else of_all
@@ -357,9 +361,7 @@ class _PageBlocks:
 
         Those are siblings, whereas each comment or teaser has an element to itself.
         """
-        siblings = Counter()
-        for block in np.flatnonzero(is_own):
-            siblings[self.path[block], self.parent[block]] += self.words[block]
+        siblings = self._sibling_words(np.flatnonzero(is_own))
         if not siblings:
             return is_headline
         path, _ = max(siblings, key=siblings.get)
@@ -368,6 +370,43 @@ class _PageBlocks:
         inside[(inside | is_headline).argmax() : body[0]] = True
         return inside
 
+    def _further_body(
+        self, article: np.ndarray, is_own: np.ndarray, spans: list[slice]
+    ) -> np.ndarray:
+        """The blocks after the start of the `article`, up to the last part that holds more body.
+
+        A part is an outermost container, or the blocks between two. Its own paragraphs are body,
+        except a lone one beside a link or in a further container, as comments and teasers stand.
+        Any own siblings that outweigh the start of the article are body too.
+        """
+        count, further = len(self.words), np.zeros(len(self.words), bool)
+        begin = first = np.flatnonzero(article)[-1] + 1 if article.any() else count
+        stops, nesting = np.zeros((2, count + 1), np.int64)
+        for span in spans:
+            if span.start >= begin:
+                stops[span.start] = max(stops[span.start], span.stop)
+                nesting[[span.start, span.stop]] += 1, -1
+        is_direct, start_words = nesting.cumsum() <= 1, self.words[article].sum()
+        openings = np.append(np.flatnonzero(stops), count)
+        while first < count:
+            stop = stops[first] or openings[np.searchsorted(openings, first)]
+            own = first + np.flatnonzero(is_own[first:stop])
+            paragraphs = own[self.is_paragraph[own]]
+            has_siblings = len(self._sibling_words(paragraphs)) < len(paragraphs)
+            is_plain = is_direct[paragraphs].any() and not self.is_links[first:stop].any()
+            is_weighty = max(self._sibling_words(own).values(), default=0) > start_words
+            if has_siblings or is_plain or is_weighty:
+                further[begin:stop], begin = True, stop
+            first = stop
+        return further
+
+    def _sibling_words(self, blocks: np.ndarray) -> Counter:
+        """The words of each group of siblings among the `blocks`, by its path and parent."""
+        siblings = Counter()
+        for block in blocks:
+            siblings[self.path[block], self.parent[block]] += self.words[block]
+        return siblings
+
     def _smallest(self, spans: Iterator[slice]) -> np.ndarray:
         inside = np.zeros(len(self.words), bool)
         inside[min(spans, key=lambda span: span.stop - span.start, default=slice(None))] = True

@@ -120,6 +120,25 @@ def test_texts_do_not_depend_on_the_number_of_lanes(spark, lane_pages):
     assert_extracts(spark, pages + few + few[:1] * 40, lane_pages=lane_pages)
 
 
+def test_the_body_may_follow_the_container_of_the_headline(spark):
+    title, lead, comment = sentence("title", 6), sentence("lead", 70), sentence("comment", 10)
+    paragraphs = [sentence(part, 35) for part in range(4)]
+    bodies = [
+        "<div><p>{}<p>{}<p>{}<p>{}</div>",
+        "<div class=a><p>{}<p>{}</div><div class=ad>buy</div><div class=b><p>{}<p>{}</div>",
+        "<div><div><p>{}<p>{}<p>{}<p>{}</div></div>",
+        "<div><div><p>{} {} {} {}</div></div>",
+        "<div><p>{}</div>" * 4,
+        "<section><p>{}<p>{}<p>{}<p>{}</section>",
+    ]
+    start, comments = f"<div><h1>{title}</h1><p>{lead}</div>", f"<div><p>{comment}</div>" * 2
+    contents = [f"{start}{body.format(*paragraphs)}<div>{comments}</div>" for body in bodies]
+    contents += [f"<div>{content}</div>" for content in contents]
+    text = " ".join([title, lead, *paragraphs])
+    pages = [(f"http://host{n}.example/", content, text) for n, content in enumerate(contents)]
+    assert_extracts(spark, pages)
+
+
 def test_odd_rows(spark):
     long = sentence("long", 60_000)
     rows = [
