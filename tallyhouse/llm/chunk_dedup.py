@@ -1,6 +1,7 @@
 """Removal of passages that an earlier document also holds, by content-defined chunks."""
 
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -9,12 +10,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tallyhouse.llm.arrays import Groups, covered, find, mix, row_numbers, sliding, true_runs, whole
+from tallyhouse.llm.arrays import (
+    Groups,
+    covered,
+    find,
+    mix,
+    ranges,
+    row_at,
+    sliding,
+    true_runs,
+    whole,
+)
 from tallyhouse.llm.tasks import BLOCK_BYTES, bundled, in_blocks, portions, signed, unbundled
 from tallyhouse.llm.texts import SPANS, Texts
 
 _GEAR_BITS = 16
 _GEAR = mix(np.arange(256)).astype(np.uint16)
+_TALLIES = "bucket long, digests array<long>, owners array<long>, sender long"
+_EDGES = "digests array<long>, sides array<byte>"
+# The sides on which a match may go on beyond a chunk, as bits.
+_LEFT, _RIGHT = np.int8(1), np.int8(2)
 
 
 def remove_repeated_passages(
@@ -22,17 +37,19 @@ def remove_repeated_passages(
     min_passage_bytes: int = 150,
     min_chunk_bytes: int = 13,
     block_bytes: int = BLOCK_BYTES,
+    min_passage_words: int = 51,
 ) -> DataFrame:
     """Cut from each `text` the passages that it shares with documents of smaller `doc_id`.
 
     Texts are cut into chunks of about twice `min_chunk_bytes`, at places that only the bytes around
     them decide, so a passage falls into the same chunks wherever it stands. A chunk is a copy if an
-    earlier document has its digest. Runs of copies of `min_passage_bytes` or more are removed;
-    common phrases and short stock lines stay. So do the few words at each end of a passage that
-    share a chunk with other text. Cuts fall between words, or characters where there are no spaces.
+    earlier document has its digest. Each run of copies is extended to the true ends of its match,
+    and removed if it then has `min_passage_bytes` or `min_passage_words`; common phrases and short
+    stock lines stay. A stretch of that length which holds no whole chunk has a digest of its own.
+    Cuts fall between words, or characters where there are no spaces.
 
-    Each block of documents shuffles a digest once, however often it has it, so a passage that is
-    all over the corpus makes no hot key.
+    Each block of documents shuffles a digest at most twice, however often it has it, so a passage
+    that is all over the corpus makes no hot key.
 
     Every row is kept with all its columns, and `removed_spans`, byte offsets in the former text, is
     added or replaced. A null text stays null. Rows with the same id take nothing from each other,
@@ -42,39 +59,59 @@ def remove_repeated_passages(
     aliases = {name: f"carried_{number}" for number, name in enumerate(names) if name != "text"}
     carried = (F.col(f"`{name.replace('`', '``')}`").alias(aliases[name]) for name in aliases)
     rows, count = in_blocks(docs, block_bytes, *carried)
-    chunks = partial(_chunks, min_bytes=min_chunk_bytes)
 
-    def tally(block: pa.Table) -> pa.Table:
-        _, _, digests, precedence = chunks(block)
-        distinct = Groups(digests)
-        earliest = distinct.reduce(np.minimum, precedence)
-        tallies = bundled("bucket", distinct.keys % count, digests=distinct.keys, owners=earliest)
-        return signed(tallies, block)
+    def chunked(block: pa.Table) -> Iterator[_Chunks]:
+        column, precedence = whole(block["text"]), block["precedence"].to_numpy()
+        for some in portions(column):
+            sizes = min_chunk_bytes, min_passage_bytes, min_passage_words
+            yield _Chunks(Texts.of(column[some]), precedence[some], *sizes)
 
-    def cut(block: pa.Table, held_elsewhere: pa.Table) -> pa.Table:
-        texts, cuts, digests, precedence = chunks(block)
+    def tallied(block: pa.Table, pieces: Iterator[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
+        digests, precedence = map(np.concatenate, zip(*pieces, strict=True))
         distinct = Groups(digests)
-        is_taken = np.zeros(len(distinct.keys), bool)
-        is_taken[find(distinct.keys, *unbundled(held_elsewhere, "digests"))[1]] = True
-        is_copy = distinct.spread(is_taken) | (distinct.least(precedence) < precedence)
-        starts, ends = (cuts[edges] for edges in true_runs(is_copy, texts.by_text(cuts)))
-        is_long = ends - starts >= min_passage_bytes
-        kept, spans = texts.without(covered(starts[is_long], ends[is_long], len(texts.data)))
-        text = pc.if_else(whole(block["text"].is_valid()), kept.to_arrow(pa.string()), None)
-        others = block.select(list(aliases.values()))
-        return others.add_column(0, "text", text).append_column("removed_spans", spans)
-
-    held_elsewhere = (
-        rows.groupBy("block")
-        .applyInArrow(tally, "bucket long, digests array<long>, owners array<long>, sender long")
-        .groupBy("bucket")
-        .applyInArrow(_held_by_earlier, "block long, digests array<long>")
-    )
+        earliest, latest = (distinct.reduce(end, precedence) for end in (np.minimum, np.maximum))
+        # A second entry makes the bucket answer for copies within the block as well.
+        digests = np.append(distinct.keys, distinct.keys[earliest < latest])
+        owners = np.append(earliest, latest[earliest < latest])
+        return signed(bundled("bucket", digests % count, digests=digests, owners=owners), block)
+
+    def tally(block: pa.Table) -> pa.Table:
+        return tallied(block, (chunks.held(*chunks.pieces()) for chunks in chunked(block)))
+
+    def ask(block: pa.Table, replies: pa.Table) -> pa.Table:
+        earlier = _Earlier(replies)
+        found = (chunks.edges(earlier) for chunks in chunked(block))
+        digests, sides = _distinct_edges(*map(np.concatenate, zip(*found, strict=True)))
+        return bundled("bucket", digests % count, digests=digests, sides=sides)
+
+    def tally_extensions(block: pa.Table, asked: pa.Table) -> pa.Table:
+        edges = _distinct_edges(*unbundled(asked, "digests", "sides"))
+        return tallied(block, (chunks.held_around(*edges) for chunks in chunked(block)))
+
+    def cut(block: pa.Table, replies: pa.Table) -> pa.Table:
+        earlier = _Earlier(replies)
+        kept, spans = zip(*(chunks.cut(earlier) for chunks in chunked(block)), strict=True)
+        text = pa.concat_arrays([texts.to_arrow(pa.string()) for texts in kept])
+        text = pc.if_else(whole(block["text"].is_valid()), text, None)
+        others = block.select(list(aliases.values())).add_column(0, "text", text)
+        return others.append_column("removed_spans", pa.concat_arrays(spans))
+
+    def with_blocks(compute: Callable, replies: DataFrame, schema: DataType | str) -> DataFrame:
+        return rows.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(compute, schema)
+
+    def answered(tallies: DataFrame) -> DataFrame:
+        schema = "block long, digests array<long>, owners array<long>"
+        return tallies.groupBy("bucket").applyInArrow(_held_by_earlier, schema)
+
+    tallies = rows.groupBy("block").applyInArrow(tally, _TALLIES)
+    copies = answered(tallies)
+    edges = with_blocks(ask, copies, f"bucket long, {_EDGES}").groupBy("bucket")
+    holders = tallies.groupBy("bucket")
+    asked = holders.cogroup(edges).applyInArrow(_to_holders, f"block long, {_EDGES}")
+    extensions = answered(with_blocks(tally_extensions, asked, _TALLIES))
     schema = rows.drop("block", "precedence").schema.add("removed_spans", DataType.fromDDL(SPANS))
     return (
-        rows.groupBy("block")
-        .cogroup(held_elsewhere.groupBy("block"))
-        .applyInArrow(cut, schema)
+        with_blocks(cut, copies.union(extensions), schema)
         .select(*(aliases.get(name, name) for name in names), "removed_spans")
         .toDF(*names, "removed_spans")
     )
@@ -113,22 +150,168 @@ def chunk_offsets(texts: Texts, min_bytes: int) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
-def _chunks(block: pa.Table, min_bytes: int) -> tuple[Texts, np.ndarray, np.ndarray, np.ndarray]:
-    """A block's texts, its chunk offsets, and each chunk's digest and precedence."""
-    column = whole(block["text"])
-    texts, cuts, digests = Texts.of(column), [[0]], []
-    for portion in portions(column):
-        some = Texts.of(column[portion])
-        offsets = chunk_offsets(some, min_bytes)
-        cuts.append(texts.offsets[portion.start] + offsets[1:])
-        digests.append(some.hashes(offsets[:-1], offsets[1:]).view(np.int64))
-    cuts = np.concatenate(cuts)
-    precedence = block["precedence"].to_numpy()[row_numbers(texts.by_text(cuts))]
-    return texts, cuts, np.concatenate(digests), precedence
+class _Earlier:
+    """The first holder of each digest that a block has in a later document."""
+
+    def __init__(self, replies: pa.Table):
+        digests, owners = unbundled(replies, "digests", "owners")
+        order = np.lexsort((owners, digests))
+        self._digests, self._owners = digests[order], owners[order]
+
+    def holds(self, digests: np.ndarray, precedence: np.ndarray) -> np.ndarray:
+        """Which of the digests a document before their `precedence` has."""
+        found, places = find(self._digests, digests)
+        is_held = np.zeros(len(digests), bool)
+        is_held[found] = self._owners[places] < precedence[found]
+        return is_held
+
+
+class _Chunks:
+    """Some texts and their chunks. A span is given by its start and end in the joined bytes."""
+
+    def __init__(
+        self, texts: Texts, precedence: np.ndarray, chunk_bytes: int, min_bytes: int, min_words: int
+    ):
+        self._texts, self._precedence = texts, precedence
+        self._chunk_bytes, self._min_bytes, self._min_words = chunk_bytes, min_bytes, min_words
+        self._cuts = chunk_offsets(texts, chunk_bytes)
+        self._word_starts, self._word_ends = texts.words()
+        # The bytes before and after a place that decide whether it is a cut.
+        self._before, self._after = max(_GEAR_BITS, chunk_bytes) + chunk_bytes, chunk_bytes
+
+    def held(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The digest of each span, and the precedence of its text."""
+        digests = self._texts.hashes(starts, ends).view(np.int64)
+        return digests, self._precedence[row_at(self._texts.offsets, starts)]
+
+    def pieces(self) -> tuple[np.ndarray, np.ndarray]:
+        """The spans of which two texts share one at least, if they share a passage."""
+        starts, ends = self._chunkless_passages()
+        return np.append(self._cuts[:-1], starts), np.append(self._cuts[1:], ends)
+
+    def edges(self, earlier: _Earlier) -> tuple[np.ndarray, np.ndarray]:
+        """The digests and sides of the chunks from which a match may go on beyond its run."""
+        *_, chunks, sides = self._runs(earlier)
+        return self._held_chunks[0][chunks], sides
+
+    def held_around(self, digests: np.ndarray, sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """`held` for the extensions of the chunks that have one of the sorted digests."""
+        chunks, places = find(digests, self._held_chunks[0])
+        _, starts, ends = self._extensions(chunks, sides[places])
+        return self.held(starts, ends)
+
+    def cut(self, earlier: _Earlier) -> tuple[Texts, pa.ListArray]:
+        """The texts less their repeated passages, and the spans of those."""
+        starts, ends, *edges = self._runs(earlier)
+        chunks, lefts, rights = self._extensions(*edges)
+        matches = earlier.holds(*self.held(lefts, rights))
+        runs = row_at(starts, self._cuts[chunks[matches]])
+        np.minimum.at(starts, runs, lefts[matches])
+        np.maximum.at(ends, runs, rights[matches])
+        is_long = self._is_long(starts, ends)
+
+        lefts, rights = self._chunkless_passages()
+        matches = earlier.holds(*self.held(lefts, rights))
+        starts = np.append(starts[is_long], lefts[matches])
+        ends = np.append(ends[is_long], rights[matches])
+        return self._texts.without(covered(starts, ends, len(self._texts.data)))
+
+    @cached_property
+    def _held_chunks(self) -> tuple[np.ndarray, np.ndarray]:
+        return self.held(self._cuts[:-1], self._cuts[1:])
+
+    def _is_long(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        words = np.searchsorted(self._word_starts, ends) - row_at(self._word_ends, starts) - 1
+        return (ends - starts >= self._min_bytes) | (words >= self._min_words)
+
+    def _reach(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How far a match of each chunk can go without the chunk beside it matching as well."""
+        cuts, offsets = self._cuts, self._texts.offsets
+        texts = row_at(offsets, cuts[chunks])
+        return (
+            np.maximum(cuts.take(chunks - 1, mode="clip") - self._before, offsets[texts]),
+            np.minimum(cuts.take(chunks + 2, mode="clip") + self._after, offsets[texts + 1]),
+        )
+
+    def _runs(self, earlier: _Earlier) -> tuple[np.ndarray, ...]:
+        """The spans of runs of copies that may prove long; the chunks and sides that reach out."""
+        is_copy = earlier.holds(*self._held_chunks)
+        firsts, stops = true_runs(is_copy, self._texts.by_text(self._cuts))
+        may_be_long = self._is_long(self._reach(firsts)[0], self._reach(stops - 1)[1])
+        firsts, sizes = firsts[may_be_long], (stops - firsts)[may_be_long]
+        starts, ends, chunks = self._cuts[firsts], self._cuts[firsts + sizes], ranges(firsts, sizes)
+        lefts, rights = self._reach(chunks)
+        sides = _LEFT * (lefts < starts.repeat(sizes)) | _RIGHT * (rights > ends.repeat(sizes))
+        return starts, ends, chunks[sides > 0], sides[sides > 0]
+
+    def _extensions(self, chunks: np.ndarray, sides: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each chunk, and its span, with one of its `sides` moved to each border within reach."""
+        (openings, closings), (lefts, rights) = self._borders(), self._reach(chunks)
+        starts, ends = self._cuts[chunks], self._cuts[chunks + 1]
+        back, earlier_starts = _within(openings, np.where(sides & _LEFT, lefts, starts), starts)
+        on, later_ends = _within(closings, ends + 1, np.where(sides & _RIGHT, rights, ends) + 1)
+        return (
+            chunks[np.append(back, on)],
+            np.append(earlier_starts, starts[on]),
+            np.append(ends[back], later_ends),
+        )
+
+    def _borders(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where a passage may start, and where it may end. It leaves the white space before it."""
+        texts, starts, ends = self._texts, self._word_starts, self._word_ends
+        is_unspaced = ends - starts >= 2 * self._chunk_bytes
+        opens = covered(starts[is_unspaced], ends[is_unspaced], len(texts.data) + 1)
+        opens[:-1] &= texts.starts_character()
+        opens[starts] = True
+        closes = opens.copy()
+        closes[1:] |= texts.is_space()
+        closes[ends] = True
+        return np.flatnonzero(opens), np.flatnonzero(closes)
+
+    def _chunkless_passages(self) -> tuple[np.ndarray, np.ndarray]:
+        """The shortest passages from and up to each word, if their own bytes settle no chunk."""
+        starts, ends, offsets = self._word_starts, self._word_ends, self._texts.offsets
+        words, further = np.arange(len(starts)), self._min_words - 1
+        lasts = np.minimum(np.searchsorted(ends, starts + self._min_bytes), words + further)
+        # A word at which no such passage ends takes the last one that ended before it.
+        endings = np.bincount(lasts, minlength=len(words))[: len(words)]
+        skipped = np.flatnonzero(endings == 0)
+        firsts, lasts = np.append(words, endings.cumsum()[skipped] - 1), np.append(lasts, skipped)
+        fits = (firsts >= 0) & (lasts < len(words))
+        starts, ends = starts[firsts[fits]], ends[lasts[fits]]
+        second_cuts = np.searchsorted(self._cuts, starts + self._before) + 1
+        is_bare = self._cuts.take(second_cuts, mode="clip") > ends - self._after
+        starts, ends = starts[is_bare], ends[is_bare]
+        in_one_text = ends <= offsets[row_at(offsets, starts) + 1]
+        return starts[in_one_text], ends[in_one_text]
+
+
+def _within(
+    places: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a span's number and one of the sorted `places` in that span."""
+    firsts = np.searchsorted(places, starts)
+    counts = np.searchsorted(places, ends) - firsts
+    return np.repeat(np.arange(len(starts)), counts), places[ranges(firsts, counts)]
+
+
+def _distinct_edges(digests: np.ndarray, sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct digests in order, each with all of its sides."""
+    distinct = Groups(digests)
+    return distinct.keys, distinct.reduce(np.bitwise_or, sides)
 
 
 def _held_by_earlier(bucket: pa.Table) -> pa.Table:
-    """Tell each block which of its digests another block has in an earlier document."""
+    """Tell each block which of its digests an earlier document has, and which is the first."""
     digests, owners, blocks = unbundled(bucket, "digests", "owners", "sender")
-    is_late = Groups(digests).least(owners) < owners
-    return bundled("block", blocks[is_late], digests=digests[is_late])
+    earliest = Groups(digests).least(owners)
+    is_late = earliest < owners
+    return bundled("block", blocks[is_late], digests=digests[is_late], owners=earliest[is_late])
+
+
+def _to_holders(bucket: pa.Table, edges: pa.Table) -> pa.Table:
+    """Tell each block which of its chunks are at the edge of a run of copies somewhere."""
+    digests, blocks = unbundled(bucket, "digests", "sender")
+    asked, sides = _distinct_edges(*unbundled(edges, "digests", "sides"))
+    found, places = find(asked, digests)
+    return bundled("block", blocks[found], digests=digests[found], sides=sides[places])

@@ -1,4 +1,8 @@
-from itertools import groupby, pairwise
+import random
+import re
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +29,71 @@ def chunks(text):
     return [data[start:end] for start, end in pairwise(offsets)]
 
 
+def borders(data):
+    """Where a passage may start, and where it may end."""
+    opens, closes = set(), {space.end() for space in re.finditer(rb"\s", data)}
+    for word in re.finditer(rb"\S+", data):
+        places = range(*word.span()) if len(word[0]) >= 26 else [word.start()]
+        opens.update(at for at in places if data[at] & 0xC0 != 0x80)
+        closes.add(word.end())
+    return opens, closes | opens
+
+
+def shortest_passages(data):
+    """Every shortest stretch of 51 words or 150 bytes, from and up to each word."""
+    words = list(re.finditer(rb"\S+", data))
+    starts, ends = [word.start() for word in words], [word.end() for word in words]
+    for word, (start, end) in enumerate(zip(starts, ends)):
+        if (last := min(bisect_left(ends, start + 150), word + 50)) < len(words):
+            yield start, ends[last]
+        if (first := max(bisect_right(starts, end - 150) - 1, word - 50)) >= 0:
+            yield starts[first], end
+
+
+def extended(data, run, sources, places):
+    """A run of chunks, widened byte by byte along each earlier occurrence of its outer ones."""
+    start, end = first, last = run[0][0], run[-1][1]
+    for other, shift, left, right in sources:
+        if first + shift >= 0 and other.startswith(data[first:right], first + shift):
+            at = first - 1
+            while min(at, at + shift) >= 0 and data[at] == other[at + shift]:
+                if at in places[data][0] and at + shift in places[other][0]:
+                    start = min(start, at)
+                at -= 1
+        if other.startswith(data[left:last], left + shift):
+            at = last
+            while at < min(len(data), len(other) - shift) and data[at] == other[at + shift]:
+                at += 1
+                if at in places[data][1] and at + shift in places[other][1]:
+                    end = max(end, at)
+    return start, end
+
+
 def brute_force(rows):
-    earliest = {}
+    earliest, occurrences, places = {}, defaultdict(list), {}
     for doc_id, text in sorted(rows, key=lambda row: rank(row[0])):
-        own = rank(doc_id)
-        runs = groupby(chunks(text or ""), lambda chunk: earliest.setdefault(chunk, own) < own)
-        runs = [(is_copy, b"".join(run)) for is_copy, run in runs]
-        kept = b"".join(run for is_copy, run in runs if not is_copy or len(run) < 150)
+        own, data, removed = rank(doc_id), (text or "").encode(), set()
+        places[data] = borders(data)
+
+        def is_copy(span, own=own, data=data):
+            return earliest.setdefault(data[slice(*span)], own) < own
+
+        spans = list(pairwise(accumulate(map(len, chunks(text or "")), initial=0)))
+        for run in (list(run) for copied, run in groupby(spans, is_copy) if copied):
+            sources = [
+                (other, at - left, left, right)
+                for left, right in {*run[:20], *run[-20:]}
+                for owner, other, at in occurrences[data[left:right]]
+                if owner < own and len(run) < len(spans)
+            ]
+            start, end = extended(data, run, sources, places)
+            if end - start >= 150 or len(data[start:end].split()) > 50:
+                removed.update(range(start, end))
+        for span in filter(is_copy, shortest_passages(data)):
+            removed.update(range(*span))
+        for left, right in spans:
+            occurrences[data[left:right]].append((own, data, left))
+        kept = bytes(byte for at, byte in enumerate(data) if at not in removed)
         yield doc_id, text and kept.decode()
 
 
@@ -70,6 +132,25 @@ def test_passages_of_fifty_words_go_and_clean_text_stays(spark):
         assert result[doc_id].startswith(prose(doc_id, 56))
 
 
+@pytest.mark.parametrize("block_bytes", [5000, 10**7])
+def test_a_passage_goes_to_its_ends_from_51_words_or_150_bytes(spark, block_bytes):
+    def cells(seed, count, digits):
+        chance = random.Random(f"{seed}/{count}/{digits}")
+        return " ".join(f"{chance.randrange(10**digits):0{digits}}" for _ in range(count))
+
+    shapes = [(51, 1, True), (52, 2, True), (19, 7, True), (50, 1, False), (18, 7, False)]
+    rows, expected = [], {}
+    for seed, (count, digits, goes) in enumerate(shapes * 40):
+        passage = cells(seed, count, digits)
+        before, after = f"{prose(seed, seed % 7)} {seed}x", f"y{seed} {prose(seed + 0.5, seed % 9)}"
+        rows += [(seed, f"first {passage} last"), (1000 + seed, f"{before} {passage} {after}")]
+        expected |= dict(rows[-2:]) | ({1000 + seed: f"{before} {after}"} if goes else {})
+    result = cut(documents(spark, rows), block_bytes=block_bytes)
+    assert {doc_id: text.split() for doc_id, text in result} == {
+        doc_id: text.split() for doc_id, text in expected.items()
+    }
+
+
 @pytest.mark.parametrize("block_bytes", [5000, 10**7])
 def test_against_brute_force_with_a_passage_in_most_documents(spark_at_scale, block_bytes):
     passage, original = prose("passage", 70), prose("original", 500)
