@@ -33,7 +33,9 @@ from tallyhouse.quality.audits import drift_by_day
 from tallyhouse.quality.checks import (
     Check,
     DataQualityError,
+    Relationship,
     TotalsAgree,
+    Unique,
     Verdicts,
     evaluate,
     failures,
@@ -69,7 +71,8 @@ def release(
     """Carry `lookup` and the stored raw table through to the marts, and publish if all tests pass.
 
     The lookup is tested before anything is written. The other `checks` run on the updated models
-    before readers see them, and take of the lines only the months that have not passed as they are.
+    before readers see them. Tests of single lines take the months that have not passed as they are,
+    the lines' key is tested on all lines of those months' invoices, and relationships on all lines.
     Only changed months are summed again: a model that spans all history is made from summaries
     kept by month. What a held or stopped run left undone, the next one catches up on.
     """
@@ -123,12 +126,34 @@ def _test_changes(warehouse: Warehouse, checks: Sequence[Check]) -> Verdicts:
     # Invoices span months, so they are held against all lines. Their parts stand for the rest.
     rest = parts.read([] if months is None else parts.folders().keys() - set(months))
     all_lines = lines.select("line_amount").union(rest.select("line_amount"))
-    changed = {RAW: raw, STAGING: stage(raw), LINES: lines, "all_lines": all_lines}
-    runs = [replace(c, source="all_lines") if c == INVOICES_MATCH_LINES else c for c in checks]
-    found = evaluate(runs, stored_models(warehouse) | changed)
+    stored = stored_models(warehouse)
+    changed = {RAW: raw, STAGING: stage(raw), LINES: lines}
+    tables = stored | changed | {f"whole_{name}": stored[name] for name in changed}
+    touched = stored[LINES] if months is None else _lines_of_invoices(warehouse, lines)
+
+    def widened(check: Check) -> Check:
+        if check == INVOICES_MATCH_LINES:
+            return replace(check, source="all_lines")
+        if isinstance(check, Unique) and check.table == LINES and "invoice_id" in check.key:
+            return replace(check, table="touched_lines")
+        if isinstance(check, Unique | Relationship) and check.table in changed:
+            check = replace(check, table=f"whole_{check.table}")
+        if isinstance(check, Relationship) and check.parent in changed:
+            check = replace(check, parent=f"whole_{check.parent}")
+        return check
+
+    runs = [widened(check) for check in checks]
+    found = evaluate(runs, tables | {"all_lines": all_lines, "touched_lines": touched})
     return {check: found[run] for check, run in zip(checks, runs, strict=True)}
 
 
+def _lines_of_invoices(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """All stored lines of the invoices in `lines`, read from just the months that have any."""
+    invoices, parts = lines.select("invoice_id").distinct(), warehouse.table(INVOICE_PARTS)
+    months = parts.months_of(parts.read().join(invoices, "invoice_id", "left_semi"))
+    return warehouse.table(LINES).read(months).join(invoices, "invoice_id", "left_semi")
+
+
 def refresh_dated_marts(warehouse: Warehouse, run: int | None = None) -> None:
     """Replace, in the three dated marts, the months in which a line entered or left the fact.
 

@@ -9,7 +9,7 @@ from tallyhouse.loading.jobs import load_one_date
 from tallyhouse.loading.raw import reload_days
 from tallyhouse.models.catalog import LINES, LOOKUP, MODELS, RAW, STAGING, StarSchema
 from tallyhouse.models.staging import stage
-from tallyhouse.models.stored import DATED_MARTS, INVOICE_PARTS
+from tallyhouse.models.stored import DATED_MARTS, INVOICE_PARTS, fact_sources
 from tallyhouse.plans import incremental, jobs, refresh
 from tallyhouse.plans.build import build_warehouse
 from tallyhouse.quality.checks import DataQualityError
@@ -188,6 +188,29 @@ def test_a_refresh_that_fails_a_standard_test_publishes_nothing(spark, warehouse
     assert versions_of(warehouse) == versions
 
 
+def test_a_line_number_repeated_in_an_unchanged_month_holds_the_refresh(spark, warehouse):
+    warehouse.store(RAW, raw_of(spark, FIRST_LOADS))
+    refresh.refresh_models(warehouse, lookup_of(spark))
+    # Numbered alone, the late line of January gets a number that its invoice has in February.
+    late = models_of(spark, [LATE_LINE])
+    warehouse.table(RAW).append(late[RAW])
+    warehouse.table(LINES).append(late[LINES], fact_sources(warehouse, warehouse.read(LOOKUP)))
+    versions = versions_of(warehouse)
+    with pytest.raises(DataQualityError, match=rf"^{LINES}: unique \(invoice_id, line_number\)$"):
+        refresh.refresh_models(warehouse)
+    assert versions_of(warehouse) == versions
+
+
+def test_unchanged_lines_are_tested_against_the_rebuilt_dimensions(spark, warehouse, monkeypatch):
+    warehouse.store(RAW, raw_of(spark, FIRST_LOADS))
+    refresh.refresh_models(warehouse, lookup_of(spark))
+    versions, dimension = versions_of(warehouse), refresh.current_dimension
+    monkeypatch.setattr(refresh, "current_dimension", lambda *given: dimension(*given).limit(0))
+    with pytest.raises(DataQualityError, match="found in dim_customers.*found in dim_products"):
+        refresh.refresh_models(warehouse)
+    assert versions_of(warehouse) == versions
+
+
 def test_a_lookup_that_failed_its_tests_reaches_no_model(spark, warehouse):
     bogus = lookup_of(spark, [("B", "bogus")])
     build_warehouse(warehouse, warehouse.store(RAW, raw_of(spark, FIRST_LOADS)), bogus)
