@@ -4,6 +4,7 @@ Items are cut into parts, which are the entries of an inverted index. Documents
 passages that overlap by the length of a part, so every leaked part lies wholly in one. Each passage
 is a query, and every part that it scores high enough on is retrieved. BM25 ignores word order, so
 the item's question and answer are then looked for, n-gram by n-gram, in the retrieved passages.
+Verbatim excerpts may be too small a share of any part to score, so they are also looked up by hash.
 """
 
 from collections import defaultdict
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyhouse.llm.arrays import (
+    bounded_slices,
     covered,
+    find,
     from_lists,
     offsets_of,
     ranges,
@@ -26,6 +29,7 @@ from tallyhouse.llm.arrays import (
     row_numbers,
     to_lists,
     true_runs,
+    window_fits,
     window_hashes,
 )
 from tallyhouse.llm.block_max_wand import InvertedIndex
@@ -35,6 +39,7 @@ from tallyhouse.sources.scratch import materialize
 
 # BM25's usual saturation of term frequency, and weight of length.
 _K1, _B = 1.2, 0.75
+_QUOTATIONS_AT_ONCE = 1 << 18
 _LEAKS = pa.list_(
     pa.struct(
         {
@@ -54,7 +59,9 @@ class LeakRules:
 
     A passage retrieves a part if it scores `min_score` of what the part's own words would. The item
     has leaked if n-grams of `ngram_words` from the retrieved passages cover `min_overlap` of its
-    question or of its answer, and at least `min_words` words, or all of a shorter item.
+    question or of its answer, and at least `min_words` words, or all of a shorter item. It has
+    also leaked if the document has `excerpt_words` of its words in a row, whatever their share of
+    the item and their score.
 
     An index holds about `index_words` words at most, which bounds what is collected and broadcast.
     A larger benchmark takes several passes over the corpus, with the same result.
@@ -67,6 +74,7 @@ class LeakRules:
     part_words: int = 32
     passage_words: int = 128
     index_words: int = 1_000_000
+    excerpt_words: int = 13
 
     def __post_init__(self):
         if self.passage_words < 2 * self.part_words or self.min_score < 0.01:
@@ -156,10 +164,10 @@ def _leak_columns(items: DataFrame, rules: LeakRules) -> Iterator[Column]:
         if len(own_items):
             finder = _LeakFinder(own_items, postings.where(is_own).toArrow(), rules)
             shared = spark.sparkContext.broadcast(finder)
-            find = text_function(
+            leaks_in = text_function(
                 spark, lambda texts, shared=shared: shared.value.leaks(texts), _LEAKS_IN_SPARK
             )
-            yield find(readable("text"))
+            yield leaks_in(readable("text"))
 
 
 def _bm25_postings(items: DataFrame, word_count: int, part_count: int) -> DataFrame:
@@ -193,11 +201,15 @@ class _LeakFinder:
         self._words, self._by_item = from_lists(items["words"])
         self._first_parts = offsets_of(items["parts"].to_numpy())
         rows = np.searchsorted(items["item"].to_numpy(), postings["item"].to_numpy())
-        self._index = InvertedIndex(
-            postings["term"].to_numpy(),
-            self._first_parts[rows] + postings["part"].to_numpy(),
-            postings["share"].to_numpy(),
-        )
+        parts = self._first_parts[rows] + postings["part"].to_numpy()
+        terms, shares = postings["term"].to_numpy(), postings["share"].to_numpy()
+        self._index = InvertedIndex(terms, parts, shares)
+        order = np.argsort(parts, kind="stable")
+        self._parts, self._terms, self._shares = parts[order], terms[order], shares[order]
+
+        starts, excerpts = self._excerpts_of(self._words, self._by_item)
+        pairs = np.unique(np.column_stack((excerpts, row_at(self._by_item, starts))), axis=0)
+        self._excerpts, self._excerpt_items = pairs.T.copy()
 
     def leaks(self, column: pa.Array) -> pa.Array:
         rules = self._rules
@@ -214,10 +226,17 @@ class _LeakFinder:
                 best = retrieved[text, item]
                 best[start] = max(score, best.get(start, 0))
 
+        quoted = set()
+        for text, item, start in self._quotations(words, by_text, passage_counts):
+            quoted.add((text, item))
+            if start not in (best := retrieved[text, item]):
+                own = words[by_text[text] : by_text[text + 1]]
+                best[start] = self._score(item, own[start : start + rules.passage_words])
+
         leaks = [[] for _ in range(len(column))]
         for (text, item), best in retrieved.items():
             own = words[by_text[text] : by_text[text + 1]]
-            if overlaps := self._verified(item, own, list(best)):
+            if overlaps := self._verified(item, own, list(best), (text, item) in quoted):
                 leaks[text].append((self._item_ids[item], round(max(best.values()), 6), *overlaps))
         return pa.array(leaks, _LEAKS)
 
@@ -237,8 +256,36 @@ class _LeakFinder:
             np.append(numbers[in_own], numbers[in_previous]),
         )
 
-    def _verified(self, item: int, text: np.ndarray, passages: list[int]) -> list[float | None]:
-        """The overlaps of question and answer, or nothing if they are too small.
+    def _excerpts_of(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and hash of every `excerpt_words` words in a row."""
+        width = self._rules.excerpt_words
+        starts = np.flatnonzero(window_fits(offsets, width))
+        return starts, window_hashes(words.view(np.uint64), width)[starts].view(np.int64)
+
+    def _quotations(
+        self, words: np.ndarray, by_text: np.ndarray, passage_counts: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """The text, the item and the start of each passage in which an excerpt of it begins."""
+        starts, excerpts = self._excerpts_of(words, by_text)
+        found, firsts = find(self._excerpts, excerpts)
+        holders = np.searchsorted(self._excerpts, excerpts[found], side="right") - firsts
+        texts, stride = row_at(by_text, starts[found]), self._rules.stride
+        passages = np.minimum((starts[found] - by_text[texts]) // stride, passage_counts[texts] - 1)
+        for some in bounded_slices(holders, _QUOTATIONS_AT_ONCE):
+            items = self._excerpt_items[ranges(firsts[some], holders[some])]
+            text, passage = np.repeat([texts[some], passages[some]], holders[some], axis=1)
+            yield from np.unique(np.column_stack((text, items, passage * stride)), axis=0)
+
+    def _score(self, item: int, passage: np.ndarray) -> float:
+        """The passage's best score on a part of the item, however low."""
+        own = slice(*np.searchsorted(self._parts, self._first_parts[item : item + 2]))
+        shares = self._shares[own] * np.isin(self._terms[own], passage)
+        return np.bincount(self._parts[own] - self._first_parts[item], shares).max()
+
+    def _verified(
+        self, item: int, text: np.ndarray, passages: list[int], is_quoted: bool
+    ) -> list[float | None]:
+        """The overlaps of question and answer, or nothing if they are too small and none is quoted.
 
         The rest of an item may stand just outside a passage, so that much is searched around it.
         """
@@ -254,7 +301,7 @@ class _LeakFinder:
         overlaps = [side.mean() if len(side) else None for side in sides]
         is_enough = is_covered.sum() >= min(rules.min_words, len(words))
         is_leak = is_enough and max(overlap or 0 for overlap in overlaps) >= rules.min_overlap
-        return overlaps if is_leak else []
+        return overlaps if is_leak or is_quoted else []
 
     def _ngrams(self, words: np.ndarray) -> np.ndarray:
         size = self._rules.ngram_words

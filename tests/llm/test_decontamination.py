@@ -76,6 +76,22 @@ def test_disguised_items_leak_but_their_words_out_of_order_do_not(spark):
     assert (leaks[4].question_overlap, leaks[4].answer_overlap) == (1.0, 0.0)
 
 
+def test_a_verbatim_excerpt_leaks_whatever_its_share_of_the_item(spark):
+    words = prose("long question", 200).split()
+    excerpts = [words[40:130], *(words[at : at + 13] for at in range(188)), words[50:62]]
+    rows = [
+        (at, f"{prose(at, at)} start {' '.join(excerpt)} end {prose(at + 0.5, at % 3 * 70)}")
+        for at, excerpt in enumerate(excerpts)
+    ]
+    docs = documents(spark, rows)
+    twins = items(spark, [(item, " ".join(words), prose(f"a{item}", 6)) for item in (1, 2)])
+    leaks = {row[:2]: row for row in find_leaks(docs, twins).collect()}
+    assert sorted(leaks) == [(at, item) for at, _ in rows[:-1] for item in (1, 2)]
+    assert (leaks[0, 1].score, leaks[0, 1].question_overlap) == (1.0, 0.45)
+    assert all(0 < row.score <= 1 and row.question_overlap >= 13 / 200 for row in leaks.values())
+    assert in_order(drop_contaminated(docs, twins).collect()) == rows[-1:]
+
+
 def test_the_last_sentence_is_the_answer(spark):
     rows = [(1, "One. Two?\nThree. "), (2, "Only 3.5 here."), (3, None)]
     split = split_off_answers(literal_rows(spark, rows, "item_id long, text string"))
