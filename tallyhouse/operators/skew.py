@@ -1,5 +1,6 @@
 """Finding the groups that are too large for one task, and joining around them."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -91,6 +92,12 @@ def spread_width(stored: DataFrame) -> int:
     return min(max(by_size, spark.sparkContext.defaultParallelism), most)
 
 
+def width_for_rows(stored: DataFrame, rows_per_task: int) -> int:
+    """Task count that uses every core, and keeps tasks at one size however many rows there are."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(stored.count() / rows_per_task), cores)
+
+
 def in_full_files(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Merge partitions, without a shuffle, down to one per core or per 128 MB `stored`."""
     cores = stored.sparkSession.sparkContext.defaultParallelism

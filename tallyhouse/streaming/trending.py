@@ -10,6 +10,7 @@ from tallyhouse.functions.dates import days_from, falls_on, months_from
 from tallyhouse.functions.lines import is_purchase
 from tallyhouse.functions.measures import money_sum, whole_sum
 from tallyhouse.operators.ranking import top_per_group
+from tallyhouse.operators.skew import width_for_rows
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.sink import Batch, into_warehouse
@@ -17,6 +18,7 @@ from tallyhouse.streaming.sink import Batch, into_warehouse
 TRENDING_PRODUCTS = "trending_products"
 WINDOW_DAYS = 7
 LIST_LENGTH = 10
+_PRODUCT_DAYS_PER_TASK = 150_000
 
 
 def trending_writer(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -28,7 +30,8 @@ def trending_writer(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 def apply_to_trending(warehouse: Warehouse, batch: Batch) -> None:
     """Log the batch's sales per product and day, and rank anew the windows that hold those days.
 
-    Keeping days and not windows makes the state seven times smaller.
+    Keeping days and not windows makes the state seven times smaller. Products are dealt to tasks
+    before their days become windows, so a task sums few windows and passes on only its top lists.
     """
     lists = warehouse.table(TRENDING_PRODUCTS)
     sales = warehouse.table("product_day_sales", month_of="invoice_date")
@@ -45,8 +48,9 @@ def apply_to_trending(warehouse: Warehouse, batch: Batch) -> None:
     months = {month for day in days for month in months_from(day - reach, day + reach)}
     changed = {start for day in days for start in days_from(day - reach, day)}
     starts = F.array(*(F.date_sub("invoice_date", back) for back in range(WINDOW_DAYS)))
+    nearby = sales.read(months)
     totals = (
-        sales.read(months)
+        nearby.repartition(width_for_rows(nearby, _PRODUCT_DAYS_PER_TASK), "stock_code")
         .withColumn("window_start", F.explode(starts))
         .where(falls_on("window_start", changed))
         .groupBy("window_start", "stock_code")

@@ -1,6 +1,7 @@
 """Small input rows for tests. Every value has a default, so a test names only what matters."""
 
 import io
+import re
 from contextlib import redirect_stdout
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -114,3 +115,10 @@ def plan_of(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         frame.explain("formatted")
     return text.getvalue()
+
+
+def shuffles_of(column: str, plans: list[str]) -> list[str]:
+    """How each shuffle that carries `column` deals its rows."""
+    shuffle = r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)\nArguments: (.*)"
+    found = re.findall(shuffle, re.sub(r"#\d+L?", "", "\n".join(plans)), re.MULTILINE)
+    return [dealing for columns, dealing in found if column in re.findall(r"\w+", columns)]

@@ -1,14 +1,18 @@
 import os
+from collections import defaultdict
+from contextvars import ContextVar
 from pathlib import Path
+from threading import Lock
 
 import pytest
 from hypothesis import HealthCheck, settings
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.operators.skew import HOT_GROUP_SETTING
 from tallyhouse.session import start_session
 from tallyhouse.sources.files import Record
 from tallyhouse.sources.warehouse import Warehouse
-from tests.builders import Stopped, write_tables
+from tests.builders import Stopped, plan_of, write_tables
 from tests.odd_tables import odd_tables
 
 # Each example is a Spark query, so there are few of them, and the same ones on every run.
@@ -96,6 +100,25 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans that this test writes, by table or under "scratch"; not those of jobs beside it."""
+    plans, write, is_ours = defaultdict(list), DataFrameWriter.parquet, ContextVar("is_ours")
+    explaining = Lock()
+
+    def note_and_write(writer, path, *args, **kwargs):
+        if is_ours.get(False):
+            folder = Path(path).parent
+            name = folder.parent.name if folder.name == "data" else "scratch"
+            with explaining:
+                plans[name].append(plan_of(writer._df))
+        write(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    is_ours.set(True)
+    return plans
+
+
 @pytest.fixture
 def stop_before(monkeypatch, tmp_path):
     """Arrange one stop, just before the `nth` publication of the table or record `name`."""
