@@ -17,6 +17,9 @@ _SAMPLES_PER_HOT_GROUP = 100
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 _BYTES_PER_SPREAD_TASK = 2 * 1024 * 1024
 _BYTES_PER_FILE = 128 * 1024 * 1024
+# Eight keys in a word of 64 bits let about one row in 20 through by chance.
+_KEYS_PER_SIEVE_WORD = 8
+_MAX_SIEVE_WORDS = 1 << 20
 
 
 def hot_group_rows(spark: SparkSession) -> int:
@@ -84,6 +87,10 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _fits_broadcast(rows: DataFrame) -> bool:
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def spread_width(stored: DataFrame) -> int:
     """Task count for a step that multiplies the `stored` rows, which Spark would set too low."""
     spark = stored.sparkSession
@@ -126,11 +133,30 @@ def skewed_join(
 
     Hot keys are only looked for if `per_group` is too large for Spark to broadcast whole.
     """
-    if _estimated_bytes(per_group) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+    if _fits_broadcast(per_group):
         return rows.join(per_group, list(keys), how)
     return HotGroups.find(rows, keys).join(rows, per_group, how)
 
 
+def rows_with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The `rows` that hold one of the distinct `wanted` keys, whose column types are the same.
+
+    If the keys are too many to broadcast, a Bloom filter of bounded size drops most other rows
+    before the exact join shuffles them.
+    """
+    wanted, keys = materialize(wanted), wanted.columns
+    if not _fits_broadcast(wanted):
+        words = min(wanted.count() // _KEYS_PER_SIEVE_WORD + 1, _MAX_SIEVE_WORDS)
+        digest, one = F.xxhash64(*keys), F.lit(1).cast("bigint")
+        places = (F.shiftright(digest, skipped).bitwiseAND(63).cast("int") for skipped in (0, 6))
+        first, second = (F.call_function("shiftleft", one, place) for place in places)
+        word, bits = F.pmod(F.shiftright(digest, 12), F.lit(words)), first.bitwiseOR(second)
+        sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+        rows = rows.join(F.broadcast(sieve), passes, "left_semi")
+    return skewed_join(rows, wanted, keys, "left_semi")
+
+
 def join_in_lanes(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> DataFrame:
     """An inner join of materialized frames that may both have many rows for one `key`.
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import MONEY, money_sum, whole_sum, within_a_cent
-from tallyhouse.operators.skew import skewed_join
+from tallyhouse.operators.skew import rows_with_keys
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.inputs import literal_rows
 
@@ -62,8 +62,8 @@ class Check(ABC):
 
     def offending_rows(self, tables: Tables) -> DataFrame:
         """The rows of the table, whole, that make the test fail."""
-        found = self.failing_rows(tables)
-        return skewed_join(tables[self.table], found, self.tested_columns, "left_semi")
+        found = self.failing_rows(tables).select(*self.tested_columns)
+        return rows_with_keys(tables[self.table], found)
 
     @abstractmethod
     def report(self, tables: Tables) -> DataFrame:

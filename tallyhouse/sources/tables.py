@@ -247,7 +247,7 @@ class Table:
             rows = rows.hint("rebalance", MONTH_COLUMN, "_stretch").drop("_stretch")
         if self.order_by:
             rows = _sorted_within_tasks(rows, [*partitions, *self.order_by])
-        rows.write.partitionBy(*partitions).parquet(f"{self.path}/{folder}")
+        rows.write.partitionBy(*partitions).parquet(f"{self.path}/{folder}", compression="zstd")
         return self._folders_under(folder)
 
     def _folders_under(self, folder: str) -> dict[int, dict[str, list[str]]]:

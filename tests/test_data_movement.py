@@ -2,6 +2,8 @@
 
 from datetime import date
 
+from tallyhouse.operators import skew
+from tallyhouse.quality.checks import Unique
 from tallyhouse.streaming import trending
 from tallyhouse.streaming.sink import Batch
 from tests.builders import (
@@ -21,3 +23,18 @@ def test_more_products_make_more_trending_tasks(spark, warehouse, written_plans,
     assert by_product.startswith("hashpartitioning(stock_code, 5)")
     found = rows_of(warehouse.read(trending.TRENDING_PRODUCTS), "window_start", "units")
     assert found == [(date(2011, 1, day), n) for day in range(4, 11) for n in range(51, 61)]
+
+
+def test_few_sound_rows_reach_the_join_that_finds_offenders(spark_at_scale, monkeypatch):
+    rows = spark_at_scale.range(2000).selectExpr("id % 1950 as ticket", "id")
+    joined, join = [], skew.skewed_join
+
+    def watched_join(left, *others):
+        joined.extend([left] if "ticket" in left.columns else [])
+        return join(left, *others)
+
+    monkeypatch.setattr(skew, "skewed_join", watched_join)
+    offenders = Unique("tickets", ("ticket",)).offending_rows({"tickets": rows})
+    assert rows_of(offenders) == [(n, n + later) for n in range(50) for later in (0, 1950)]
+    (shuffled,) = joined
+    assert shuffled.count() < 300
