@@ -17,6 +17,7 @@ LOOKUP = "stock_code_type"
 CALENDAR = "dim_date"
 STAGING = "stg_invoices"
 LINES = "fct_invoice_lines"
+DETAIL = "mart_daily_transaction_detail"
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import MONEY, money_sum
-from tallyhouse.models.catalog import LAYERS, LINES, LOOKUP, MODELS, RAW, STAGING, Model
+from tallyhouse.models.catalog import DETAIL, LAYERS, LINES, LOOKUP, MODELS, RAW, STAGING, Model
 from tallyhouse.models.dimensions import STANDARD_CALENDAR
 from tallyhouse.models.stored import StoredSchema, current_inputs, store_missing_models
 from tallyhouse.quality.checks import RowCheck, Tables, failed_checks, require
@@ -24,6 +24,7 @@ from tallyhouse.sources.warehouse import Draft, Warehouse
 logger = logging.getLogger(__name__)
 
 OK, KEPT, FAILED, SKIPPED = "ok", "kept", "failed", "skipped"
+_TESTED_BY_MONTH = (RAW, LINES, DETAIL)
 
 
 class Outcome(NamedTuple):
@@ -72,7 +73,7 @@ def build_warehouse(
             if outcomes[LOOKUP].is_usable:
                 draft.publish()
             record.write(outcomes)
-    if tables.has_stored_raw and outcomes[STAGING].status == outcomes[LINES].status == OK:
+    if tables.has_stored_raw and all(outcomes[n].status == OK for n in (STAGING, LINES, DETAIL)):
         note_tests_passed(warehouse)
     return [outcomes[name] for name in MODELS]
 
@@ -86,14 +87,15 @@ def set_up_warehouse(
 
 
 def note_tests_passed(warehouse: Warehouse) -> None:
-    """Record that the raw table and the line fact, as they are stored now, passed their tests."""
-    versions = {name: warehouse.table(name).version() for name in (RAW, LINES)}
+    """Record that raw table, line fact and detail mart, as stored now, passed their tests."""
+    versions = {name: warehouse.table(name).version() for name in _TESTED_BY_MONTH}
     warehouse.record("tested").write(versions)
 
 
 def untested_months(warehouse: Warehouse) -> set[int] | None:
-    """The months in which either has changed since; None if they never passed."""
-    if not (passed := warehouse.record("tested").read()):
+    """The months in which any of them has changed since; None if they never all passed."""
+    passed = warehouse.record("tested").read()
+    if not passed.keys() >= set(_TESTED_BY_MONTH):
         return None
     changed = (warehouse.table(name).months_changed_since(then) for name, then in passed.items())
     return set().union(*changed)

@@ -12,7 +12,7 @@ from tallyhouse.functions.dates import falls_on, month_start, year_month
 from tallyhouse.functions.measures import money_sum
 from tallyhouse.loading.lookup import clean_draft
 from tallyhouse.loading.raw import reload_days
-from tallyhouse.models.catalog import CALENDAR, LINES, LOOKUP, MODELS, RAW, STAGING
+from tallyhouse.models.catalog import CALENDAR, DETAIL, LINES, LOOKUP, MODELS, RAW, STAGING
 from tallyhouse.models.dimensions import classify_products, date_dimension
 from tallyhouse.models.facts import classify
 from tallyhouse.models.staging import stage
@@ -129,6 +129,7 @@ def _test_changes(warehouse: Warehouse, checks: Sequence[Check]) -> Verdicts:
     stored = stored_models(warehouse)
     changed = {RAW: raw, STAGING: stage(raw), LINES: lines}
     tables = stored | changed | {f"whole_{name}": stored[name] for name in changed}
+    tables["untested_detail"] = warehouse.table(DETAIL).read(months)
     touched = stored[LINES] if months is None else _lines_of_invoices(warehouse, lines)
 
     def widened(check: Check) -> Check:
@@ -136,6 +137,9 @@ def _test_changes(warehouse: Warehouse, checks: Sequence[Check]) -> Verdicts:
             return replace(check, source="all_lines")
         if isinstance(check, Unique) and check.table == LINES and "invoice_id" in check.key:
             return replace(check, table="touched_lines")
+        # Rows with the same day share a month, so such a key cannot repeat across months.
+        if isinstance(check, Unique) and check.table == DETAIL and "report_date" in check.key:
+            return replace(check, table="untested_detail")
         if isinstance(check, Unique | Relationship) and check.table in changed:
             check = replace(check, table=f"whole_{check.table}")
         if isinstance(check, Relationship) and check.parent in changed:

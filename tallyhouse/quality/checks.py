@@ -60,6 +60,10 @@ class Check(ABC):
     def failing_rows(self, tables: Tables) -> DataFrame:
         """What to look at when the test fails; no rows if it passes."""
 
+    def failure_count(self, tables: Tables) -> int:
+        """The number of `failing_rows`."""
+        return self.failing_rows(tables).count()
+
     def offending_rows(self, tables: Tables) -> DataFrame:
         """The rows of the table, whole, that make the test fail."""
         found = self.failing_rows(tables).select(*self.tested_columns)
@@ -211,6 +215,27 @@ class Unique(Check):
     def failing_rows(self, tables: Tables) -> DataFrame:
         return self._key_counts(tables).where("row_count > 1")
 
+    def failure_count(self, tables: Tables) -> int:
+        return super().failure_count(tables) if self._may_repeat(tables) else 0
+
+    def _may_repeat(self, tables: Tables) -> bool:
+        """Exact for a key with an integer or date in it, and true for any other.
+
+        Keys that differ only within 64 successive values of that column are shuffled as one row
+        with a bit for each. One of them is repeated just if there are more rows than bits.
+        """
+        keyed = tables[self.table].dropna(subset=self.key)
+        kinds = dict(keyed.dtypes)
+        counter = next((c for c in self.key if kinds.get(c) in ("int", "bigint", "date")), None)
+        if counter is None:
+            return True
+        number = F.unix_date(counter) if kinds[counter] == "date" else F.col(counter)
+        place = number.bitwiseAND(63).cast("int")
+        bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+        blocks = keyed.groupBy(*(c for c in self.key if c != counter), F.shiftright(number, 6))
+        surplus = blocks.agg((F.count("*") - F.bit_count(bits)).alias("_surplus"))
+        return surplus.where("_surplus > 0").count() > 0
+
     def report(self, tables: Tables) -> DataFrame:
         return self._key_counts(tables).agg(
             F.lit(self.table).alias("table_name"),
@@ -344,7 +369,7 @@ def evaluate(checks: Sequence[Check], tables: Tables) -> Verdicts:
         return dict(zip(together, counts.first(), strict=True))
 
     def count_failing(check: Check) -> Verdicts:
-        return {check: check.failing_rows(tables).count()}
+        return {check: check.failure_count(tables)}
 
     actions, by_table = [], defaultdict(list)
     for check in checks:

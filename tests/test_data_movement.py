@@ -2,13 +2,20 @@
 
 from datetime import date
 
+import pytest
+
+from tallyhouse.models.catalog import DETAIL, RAW
 from tallyhouse.operators import skew
-from tallyhouse.quality.checks import Unique
+from tallyhouse.plans import refresh
+from tallyhouse.plans.build import untested_months
+from tallyhouse.quality.checks import DataQualityError, Unique, evaluate
 from tallyhouse.streaming import trending
 from tallyhouse.streaming.sink import Batch
 from tests.builders import (
     line,
+    lookup_of,
     models_of,
+    raw_of,
     rows_of,
     shuffles_of,
 )
@@ -38,3 +45,26 @@ def test_few_sound_rows_reach_the_join_that_finds_offenders(spark_at_scale, monk
     assert rows_of(offenders) == [(n, n + later) for n in range(50) for later in (0, 1950)]
     (shuffled,) = joined
     assert shuffled.count() < 300
+
+
+@pytest.mark.parametrize("counter", ["id", "int(id)", "date_from_unix_date(int(id))"])
+def test_sound_keys_are_not_counted_one_by_one(spark, counter):
+    class NeverListed(Unique):
+        def failing_rows(self, tables):
+            raise AssertionError("every key was counted")
+
+    rows = spark.range(-70, 70).selectExpr("explode(array('a', 'b', null, null))", counter)
+    rows, key = rows.toDF("kind", "place"), ("kind", "place")
+    assert [*evaluate([NeverListed("keys", key)], {"keys": rows}).values()] == [0]
+    again = spark.range(-1, 0).selectExpr("'a'", counter)
+    assert [*evaluate([Unique("keys", key)], {"keys": rows.union(again)}).values()] == [1]
+
+
+def test_the_detail_key_is_tested_in_every_month_written_since_it_passed(spark, warehouse):
+    warehouse.store(RAW, raw_of(spark, [line(when="2011-02-01"), line("2", when="2011-03-01")]))
+    refresh.refresh_models(warehouse, lookup_of(spark))
+    detail = warehouse.table(DETAIL)
+    detail.append(detail.read([201102]), detail.fresh_notes())
+    assert untested_months(warehouse) == {201102}
+    with pytest.raises(DataQualityError, match=f"^{DETAIL}: unique"):
+        refresh.refresh_models(warehouse)
