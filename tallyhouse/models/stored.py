@@ -18,7 +18,7 @@ from tallyhouse.models.facts import invoice_parts
 from tallyhouse.models.staging import stage
 from tallyhouse.operators.fingerprints import fingerprint
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.inputs import read_input, with_small_splits
 from tallyhouse.sources.scratch import passing_scratch
 from tallyhouse.sources.tables import NO_MONTH, Table
 from tallyhouse.sources.warehouse import Warehouse
@@ -152,18 +152,28 @@ def current_inputs(warehouse: Warehouse, data_dir: str) -> StarSchema:
     return StarSchema(raw, lookup)
 
 
+def store_missing_raw(warehouse: Warehouse, data_dir: str) -> None:
+    """Copy the folder's raw table, without a shuffle, unless the warehouse holds one."""
+    if not warehouse.held(RAW):
+        rows = read_input(with_small_splits(warehouse.spark), data_dir, RAW)
+        warehouse.table(RAW).overwrite(rows, arranged=True)
+
+
 def keep_built_history(warehouse: Warehouse, data_dir: str) -> None:
     """Before an append, store the raw table if the fact was built straight from the folder.
 
     Otherwise the next refresh would take the appended lines for the whole history.
     """
     if warehouse.held(RAW, LINES) == [LINES]:
-        warehouse.store(RAW, read_input(warehouse.spark, data_dir, RAW))
+        store_missing_raw(warehouse, data_dir)
 
 
 def store_missing_models(warehouse: Warehouse, data_dir: str, names: Collection[str]) -> StarSchema:
     """Store those of the named tables that are missing, from the `current_inputs`, untested."""
-    warehouse.store_missing(current_inputs(warehouse, data_dir), *{RAW, LOOKUP}.intersection(names))
+    if RAW in names:
+        store_missing_raw(warehouse, data_dir)
+    if LOOKUP in names:
+        warehouse.store_missing(current_inputs(warehouse, data_dir), LOOKUP)
     inputs = current_inputs(warehouse, data_dir)
     tables = StoredSchema(warehouse, inputs[RAW], inputs[LOOKUP], kept=warehouse.held(*MODELS))
     with passing_scratch(warehouse.spark):

@@ -14,7 +14,7 @@ from tallyhouse.loading.lookup import lookup_file, read_lookup_csv
 from tallyhouse.loading.raw import backfill, reload_days
 from tallyhouse.models.catalog import CALENDAR, LINES, LOOKUP, RAW, STAGING, StarSchema
 from tallyhouse.models.dimensions import calendar_covering, date_dimension
-from tallyhouse.models.stored import current_inputs, model_sizes
+from tallyhouse.models.stored import current_inputs, model_sizes, store_missing_raw
 from tallyhouse.plans import incremental, refresh
 from tallyhouse.plans.build import SKIPPED, build_warehouse, outcome_report, set_up_warehouse
 from tallyhouse.quality.checks import failures, verdict_report
@@ -156,9 +156,8 @@ def mart_refresh_by_month(
     progress = warehouse.record("dated_marts")
     for run in range(min(progress.read().get("finished", 0), len(limits)), len(limits) + 1):
         if run == len(limits):
-            source = StarSchema.over(spark, data_dir)
-            warehouse.store_missing(source, RAW)
-            run_time = refresh.next_run_time(source[RAW])
+            store_missing_raw(warehouse, data_dir)
+            run_time = refresh.next_run_time(read_input(spark, data_dir, RAW))
             reload_days(warehouse, read_sheets(spark, data_dir), days, run_time)
         inputs, mark = current_inputs(warehouse, data_dir), incremental.high_water_mark(warehouse)
         staged = next(_visible_per_run(inputs[STAGING], limits[run:-1], mark))
@@ -173,7 +172,7 @@ def source_drift_repair(
 ) -> DataFrame:
     """Reload just the days that no longer mirror the sheets, and return the repaired raw table."""
     warehouse = Warehouse(spark, warehouse_dir)
-    warehouse.store_missing(StarSchema.over(spark, data_dir), RAW)
+    store_missing_raw(warehouse, data_dir)
     refresh.repair_drift(warehouse, read_sheets(spark, data_dir))
     return warehouse.read(RAW)
 

@@ -39,6 +39,15 @@ def start_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def with_setting(spark: SparkSession, name: str, value: int) -> SparkSession:
+    """A session like `spark` but for one setting, so that the caller's stay as they are."""
+    session = spark.newSession()
+    for inherited in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(*inherited)
+    session.conf.set(name, value)
+    return session
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent actions together, so that one's idle cores serve the others.
 

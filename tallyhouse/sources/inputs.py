@@ -8,6 +8,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.schemas import INPUT_SCHEMAS
+from tallyhouse.session import with_setting
+
+# Rows take some 20 times as much room in memory as in Parquet.
+_SORTABLE_SPLIT_BYTES = 16 * 1024 * 1024
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -18,6 +22,12 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
+def with_small_splits(spark: SparkSession) -> SparkSession:
+    """A session whose scans give a task no more rows than it can sort in memory."""
+    size = min(spark._jconf.filesMaxPartitionBytes(), _SORTABLE_SPLIT_BYTES)
+    return with_setting(spark, "spark.sql.files.maxPartitionBytes", size)
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of rows as a frame of known size that needs no Python workers to read."""
     fields = StructType.fromDDL(schema)

@@ -59,6 +59,9 @@ class Table:
 
     Every write accepts `notes`: small facts, such as the last batch applied, that are published
     in the same step as the rows and stay until they are set again. Use one writer at a time.
+
+    A write shuffles its rows by day, unless they are `arranged`: already in tasks of a modest size,
+    each of which may write a file for every month that it holds.
     """
 
     def __init__(
@@ -143,9 +146,11 @@ class Table:
         old = self._current()
         self._publish(old, old.schema, old.folders, notes)
 
-    def overwrite(self, rows: DataFrame, notes: Mapping | None = None) -> None:
+    def overwrite(
+        self, rows: DataFrame, notes: Mapping | None = None, *, arranged: bool = False
+    ) -> None:
         """Replace all rows and columns."""
-        self._publish(self._current(), rows.schema, self._write(rows), notes)
+        self._publish(self._current(), rows.schema, self._write(rows, arranged), notes)
 
     def replace(
         self,
@@ -238,10 +243,12 @@ class Table:
         days = math.ceil(_CORES_FOR_DAILY_FILES / self.spark.sparkContext.defaultParallelism)
         return F.expr(f"(day({self.month_of}) - 1) div {days}")
 
-    def _write(self, rows: DataFrame) -> dict[int, dict[str, list[str]]]:
+    def _write(self, rows: DataFrame, arranged: bool = False) -> dict[int, dict[str, list[str]]]:
         folder = f"data/{uuid.uuid4().hex}"
         partitions = [MONTH_COLUMN] if self.month_of else []
-        if self.month_of:
+        if self.month_of and arranged:
+            rows = rows.withColumn(MONTH_COLUMN, self._month())
+        elif self.month_of:
             # Unlike repartition, rebalance splits a busy stretch over as many tasks as it needs.
             rows = rows.withColumns({MONTH_COLUMN: self._month(), "_stretch": self._stretch()})
             rows = rows.hint("rebalance", MONTH_COLUMN, "_stretch").drop("_stretch")

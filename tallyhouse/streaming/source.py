@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import with_setting
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -41,19 +42,10 @@ def backlog_stream(warehouse: Warehouse, path: str, schema: str, pace: Pace) ->
         path = _split_once(warehouse, path, schema, pace.least_batches)
     share = math.ceil(Folder(spark, path).size() / pace.least_batches) or pace.bytes_per_batch
     if pace.state_partitions:
-        spark = _with_shuffle_partitions(spark, pace.state_partitions)
+        spark = with_setting(spark, "spark.sql.shuffle.partitions", pace.state_partitions)
     return landing_stream(spark, path, schema, min(share, pace.bytes_per_batch))
 
 
-def _with_shuffle_partitions(spark: SparkSession, count: int) -> SparkSession:
-    """A session for one stream, so that the caller's settings stay as they are."""
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
-    session.conf.set("spark.sql.shuffle.partitions", count)
-    return session
-
-
 def _split_once(warehouse: Warehouse, path: str, schema: str, batches: int) -> str:
     spark, name = warehouse.spark, f"landing/{path.rsplit('/', 1)[-1]}"
     record = warehouse.record(name)

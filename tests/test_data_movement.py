@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from tallyhouse.models.catalog import DETAIL, RAW
+from tallyhouse.models.stored import store_missing_models
 from tallyhouse.operators import skew
 from tallyhouse.plans import refresh
 from tallyhouse.plans.build import untested_months
@@ -18,6 +19,7 @@ from tests.builders import (
     raw_of,
     rows_of,
     shuffles_of,
+    write_tables,
 )
 
 
@@ -68,3 +70,13 @@ def test_the_detail_key_is_tested_in_every_month_written_since_it_passed(spark,
     assert untested_months(warehouse) == {201102}
     with pytest.raises(DataQualityError, match=f"^{DETAIL}: unique"):
         refresh.refresh_models(warehouse)
+
+
+def test_the_raw_table_is_copied_without_a_shuffle(spark, warehouse, written_plans, tmp_path):
+    lines = [line(str(n), when=f"2011-0{1 + n % 3}-10") for n in range(9)]
+    settings = spark.conf.getAll
+    store_missing_models(warehouse, write_tables(tmp_path / "inputs", raw_invoice=lines), [RAW])
+    assert written_plans[RAW] and not shuffles_of("description", written_plans[RAW])
+    assert rows_of(warehouse.read(RAW)) == lines
+    assert rows_of(warehouse.table(RAW).read([201102])) == lines[1::3]
+    assert spark.conf.getAll == settings
