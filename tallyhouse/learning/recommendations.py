@@ -12,7 +12,7 @@ from tallyhouse.functions.measures import ceil_div
 from tallyhouse.learning.holdout import Backtest, days_before
 from tallyhouse.operators.ordered import accumulate, accumulate_in_slices, next_value, position
 from tallyhouse.operators.ranking import top_per_group
-from tallyhouse.operators.skew import HotGroups, skewed_join, spread_width
+from tallyhouse.operators.skew import HotGroups, skewed_join, width_for_rows
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.scratch import materialize
 
@@ -24,6 +24,7 @@ _MIN_CONFIDENCE = Fraction(1, 10)
 # Added to a product's baskets, so that a rare product cannot make a confident rule by chance.
 _DOUBT_BASKETS = 10
 _PAIR = ["customer_id", "stock_code"]
+_OWNED_PER_TASK = 200_000
 
 
 def recommend(lines: DataFrame, cutoff: date, length: int = LIST_LENGTH) -> Backtest:
@@ -42,21 +43,22 @@ def recommend(lines: DataFrame, cutoff: date, length: int = LIST_LENGTH) -> Back
             lambda: materialize(_most_popular_unowned(owned, length)),
         ],
     )
-    spread = owned.repartitionByRange(spread_width(owned), *_PAIR)
-    votes = HotGroups.find(owned, ["stock_code"]).join(spread, rules)
     tie_break = float(_MIN_CONFIDENCE) / 100 / F.col("popularity_rank")
-    scores = (
-        votes.select("customer_id", F.inline("leads_to"))
-        .union(popular.select(*_PAIR, tie_break))
-        .groupBy(*_PAIR)
-        .agg(F.round(F.sum("confidence"), 10).alias("score"))
-        .join(owned, _PAIR, "left_anti")
+    ballots = HotGroups.find(owned, ["stock_code"]).join(owned, rules, "left")
+    ballots = ballots.unionByName(
+        popular.select(*_PAIR, tie_break.alias("confidence")), allowMissingColumns=True
     )
-    best_first = [F.desc("score"), "stock_code"]
+    # One shuffle of the unopened ballots serves the sums and the top lists. Only the votes of a
+    # customer who owns very many products are spread over several tasks.
+    large_buyers = HotGroups.find(owned, ["customer_id"])
+    ordinary, large = large_buyers.split(ballots)
+    width = width_for_rows(owned, _OWNED_PER_TASK)
+    best = _best_unowned(ordinary.repartition(width, "customer_id"), length)
+    if large_buyers:
+        best = best.unionByName(_best_unowned(large, length))
     later = bought.where(~F.col("is_owned")).select(*_PAIR, F.lit(True).alias("was_bought"))
     predictions = materialize(
-        top_per_group(scores, ["customer_id"], best_first, length, "recommendation_rank")
-        .join(later, _PAIR, "left")
+        best.join(later, _PAIR, "left")
         .fillna({"was_bought": False})
         .select("customer_id", "recommendation_rank", "stock_code", "score", "was_bought")
     )
@@ -72,6 +74,26 @@ def recommend(lines: DataFrame, cutoff: date, length: int = LIST_LENGTH) -> Back
     return Backtest(predictions, quality)
 
 
+def _best_unowned(ballots: DataFrame, length: int) -> DataFrame:
+    """Each customer's top list. A ballot votes for its own product and for those it `leads_to`.
+
+    A ballot without a `confidence` of its own stands for an owned product, and so rules it out.
+    """
+    own = F.array(F.struct("stock_code", "confidence"))
+    scores = (
+        ballots.select("customer_id", F.inline(F.coalesce(F.concat("leads_to", own), own)))
+        .groupBy(*_PAIR)
+        .agg(
+            F.round(F.sum("confidence"), 10).alias("score"),
+            F.bool_or(F.isnull("confidence")).alias("is_owned"),
+        )
+        .where("not is_owned")
+        .drop("is_owned")
+    )
+    best_first = [F.desc("score"), "stock_code"]
+    return top_per_group(scores, ["customer_id"], best_first, length, "recommendation_rank")
+
+
 def _rules(purchases: DataFrame) -> DataFrame:
     """Per product, those that it `leads_to`: no more than its mean basket over the confidence."""
     directions = [

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from tallyhouse.learning.recommendations import recommend
 from tallyhouse.models.catalog import DETAIL, RAW
 from tallyhouse.models.stored import store_missing_models
 from tallyhouse.operators import skew
@@ -80,3 +81,17 @@ def test_the_raw_table_is_copied_without_a_shuffle(spark, warehouse, written_pla
     assert rows_of(warehouse.read(RAW)) == lines
     assert rows_of(warehouse.table(RAW).read([201102])) == lines[1::3]
     assert spark.conf.getAll == settings
+
+
+def test_only_the_votes_of_large_buyers_are_shuffled_singly(spark, spark_at_scale, written_plans):
+    lines = [line(str(n), code, customer=n) for n in range(4) for code in "AB"]
+    lines += [line(f"9{n}", f"P{n}", customer=9) for n in range(45)]
+    lines += [line("8", "A", customer=8), line("9", "A", customer=9)]
+
+    def lists_in(session):
+        return rows_of(recommend(models_of(session, lines).lines, date(2011, 2, 1), 1).predictions)
+
+    lists = lists_in(spark)
+    assert not shuffles_of("sum", written_plans["scratch"][-1:])
+    assert [code for _, _, code, _, _ in lists] == ["P0"] * 4 + ["B", "B"]
+    assert lists_in(spark_at_scale) == lists
