@@ -1,14 +1,14 @@
 """The atomic line fact and its roll-up to invoices."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.lines import GUEST_ID, RETURN_PREFIX, is_cancelled_invoice, signed_amount
 from tallyhouse.functions.measures import MONEY, money_sum
 from tallyhouse.models.dimensions import with_product_type
-from tallyhouse.operators.ordered import accumulate, position
-from tallyhouse.operators.skew import HotGroups
+from tallyhouse.operators.ordered import accumulate, position, running_sum
+from tallyhouse.operators.skew import HotGroups, width_for_rows
 
 LINE_KEY = ("invoice_id", "line_number")
 FACT_COLUMNS = (
@@ -36,6 +36,7 @@ LINE_ORDER = (
     "customer_id",
     "country",
 )
+_LINES_PER_TASK = 750_000
 
 
 def _line_amount() -> Column:
@@ -86,6 +87,33 @@ def number_lines(lines: DataFrame, hot_invoices: HotGroups | None = None) -> Dat
     return numbered.withColumn("line_number", F.col("place").cast("int")).select(*FACT_COLUMNS)
 
 
+def number_lines_by_day(lines: DataFrame) -> DataFrame:
+    """`number_lines`, by one shuffle that also arranges them for a table stored by month.
+
+    Lines are numbered in order of time, so each day of an invoice can be numbered alone. A later
+    day starts from the number of earlier lines, brought by a row without a time, which sorts first.
+    """
+    keys = ["invoice_date", "invoice_id"]
+    days = Window.partitionBy("invoice_id").orderBy("invoice_date")
+    earlier = F.sum("count").over(days.rowsBetween(Window.unboundedPreceding, -1))
+    starts = lines.groupBy(*keys).count().select(*keys, earlier.alias("earlier_lines"))
+    # The amount is cheaper to compute again than to shuffle.
+    rows = lines.drop("line_amount").unionByName(
+        starts.where("earlier_lines > 0"), allowMissingColumns=True
+    )
+    numbered = accumulate(
+        rows.repartitionByRange(width_for_rows(lines, _LINES_PER_TASK), *keys),
+        HotGroups.find(lines, keys),
+        LINE_ORDER,
+        place=running_sum(F.coalesce("earlier_lines", F.lit(1))),
+    )
+    return (
+        numbered.where("earlier_lines is null")
+        .withColumns({"line_number": F.col("place").cast("int"), "line_amount": _line_amount()})
+        .select(*FACT_COLUMNS)
+    )
+
+
 def line_fact(staged: DataFrame, lookup: DataFrame) -> DataFrame:
     """One row per physical invoice line: classified, with a signed amount and a line number."""
     return number_lines(fact_lines(staged, lookup))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import MONEY, money_sum
 from tallyhouse.models.catalog import LINES, LOOKUP, MODELS, RAW, STAGING, StarSchema
 from tallyhouse.models.dimensions import STANDARD_CALENDAR, monthly_sightings
-from tallyhouse.models.facts import invoice_parts
+from tallyhouse.models.facts import fact_lines, invoice_parts, number_lines_by_day
 from tallyhouse.models.staging import stage
 from tallyhouse.operators.fingerprints import fingerprint
 from tallyhouse.session import side_by_side
@@ -121,13 +121,21 @@ class StoredSchema(StarSchema):
             self.store([LINES])
             return current_invoice_parts(warehouse).read()
         if name not in self._kept:
-            is_sighted = name in SIGHTED and self.has_stored_raw
-            derive = partial(current_dimension, warehouse, lookup=self[LOOKUP])
-            warehouse.table(name).overwrite(derive(name) if is_sighted else super()._make(name))
+            self._write(name)
             if sources := self._sources_of(name):
                 warehouse.table(name).note(sources)
         return warehouse.read(name)
 
+    def _write(self, name: str) -> None:
+        table = self._warehouse.table(name)
+        if name == LINES:
+            lines = fact_lines(self[STAGING], self[LOOKUP])
+            table.overwrite(number_lines_by_day(lines), arranged=True)
+        elif name in SIGHTED and self.has_stored_raw:
+            table.overwrite(current_dimension(self._warehouse, name, self[LOOKUP]))
+        else:
+            table.overwrite(super()._make(name))
+
     def _sources_of(self, name: str) -> dict:
         if name == LINES and self.has_stored_raw:
             return fact_sources(self._warehouse, self[LOOKUP])

@@ -17,7 +17,14 @@ from tallyhouse.functions.dates import falls_on
 from tallyhouse.functions.lines import loaded_after
 from tallyhouse.models.catalog import LINES, RAW
 from tallyhouse.models.dimensions import customer_dimension
-from tallyhouse.models.facts import LINE_KEY, fact_lines, invoice_fact, invoice_parts, number_lines
+from tallyhouse.models.facts import (
+    LINE_KEY,
+    fact_lines,
+    invoice_fact,
+    invoice_parts,
+    number_lines,
+    number_lines_by_day,
+)
 from tallyhouse.models.staging import stage
 from tallyhouse.models.stored import (
     INVOICE_PARTS,
@@ -217,7 +224,7 @@ def _rebuild_fact(warehouse: Warehouse, lines: DataFrame, notes: Mapping | None)
     side_by_side(
         warehouse.spark,
         [
-            lambda: fact.overwrite(number_lines(lines), notes),
+            lambda: fact.overwrite(number_lines_by_day(lines), notes, arranged=True),
             lambda: parts.overwrite(invoice_parts(lines)),
         ],
     )

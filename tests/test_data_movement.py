@@ -5,10 +5,11 @@ from datetime import date
 import pytest
 
 from tallyhouse.learning.recommendations import recommend
-from tallyhouse.models.catalog import DETAIL, RAW
-from tallyhouse.models.stored import store_missing_models
+from tallyhouse.models.catalog import DETAIL, LINES, LOOKUP, RAW
+from tallyhouse.models.facts import number_lines, number_lines_by_day
+from tallyhouse.models.stored import StoredSchema, store_missing_models
 from tallyhouse.operators import skew
-from tallyhouse.plans import refresh
+from tallyhouse.plans import incremental, refresh
 from tallyhouse.plans.build import untested_months
 from tallyhouse.quality.checks import DataQualityError, Unique, evaluate
 from tallyhouse.streaming import trending
@@ -95,3 +96,21 @@ def test_only_the_votes_of_large_buyers_are_shuffled_singly(spark, spark_at_scal
     assert not shuffles_of("sum", written_plans["scratch"][-1:])
     assert [code for _, _, code, _, _ in lists] == ["P0"] * 4 + ["B", "B"]
     assert lists_in(spark_at_scale) == lists
+
+
+def test_the_stored_fact_is_numbered_and_laid_out_by_one_shuffle(spark, warehouse, written_plans):
+    models = models_of(spark, [line(when="2011-02-01"), line(code="B", when="2011-01-31")])
+    StoredSchema(warehouse, warehouse.store(RAW, models[RAW]), models[LOOKUP]).store([LINES])
+    warehouse.table(LINES).drop_if_exists()
+    incremental.sync_fact(warehouse, models[LOOKUP])
+    assert [len(shuffles_of("unit_price", [plan])) for plan in written_plans[LINES]] == [1, 1]
+    assert rows_of(warehouse.read(LINES)) == rows_of(models[LINES])
+
+
+def test_numbering_by_day_equals_numbering_whole_invoices(spark, spark_at_scale):
+    days = ["2011-01-31 23:59", "2011-02-01", "2011-02-01 08:00", "2011-05-05"]
+    rows = [line(invoice, code, when=day) for invoice in "12" for code in "BAA" for day in days]
+    rows += [line("1", when=days[1])] * 50 + [line(None, when=day) for day in days]
+    rows += [(*row[:4], None, *row[5:]) for row in rows[10:14]]
+    found = number_lines_by_day(models_of(spark_at_scale, rows).lines)
+    assert rows_of(found) == rows_of(number_lines(models_of(spark, rows).lines))
