@@ -44,14 +44,22 @@ def load(
 
 
 def backfill(
-    warehouse: Warehouse, sheets: DataFrame, run_time: datetime, strict: bool = False
+    warehouse: Warehouse,
+    sheets: DataFrame,
+    run_time: datetime,
+    strict: bool = False,
+    *,
+    arranged: bool = False,
 ) -> None:
-    """Replace the raw table with the sheets. Bad rows are set aside, or stop a `strict` load."""
+    """Replace the raw table with the sheets. Bad rows are set aside, or stop a `strict` load.
+
+    Sheets that are read `with_small_splits` are `arranged`, and need no shuffle.
+    """
     lines, rejected = _sort_out(sheets, run_time, strict)
     side_by_side(
         warehouse.spark,
         [
-            lambda: warehouse.store(RAW, lines),
+            lambda: warehouse.table(RAW).overwrite(lines, arranged=arranged),
             lambda: warehouse.store(REJECTED_SHEET_ROWS, rejected),
         ],
     )

@@ -19,7 +19,7 @@ from tallyhouse.plans import incremental, refresh
 from tallyhouse.plans.build import SKIPPED, build_warehouse, outcome_report, set_up_warehouse
 from tallyhouse.quality.checks import failures, verdict_report
 from tallyhouse.quality.suite import LINES_MATCH_RAW
-from tallyhouse.sources.inputs import read_input
+from tallyhouse.sources.inputs import read_input, with_small_splits
 from tallyhouse.sources.sheets import read_sheets
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -77,7 +77,7 @@ def warehouse_from_sheets(
 ) -> DataFrame:
     """Go from the sheets to a tested warehouse; return monthly revenue unless a test held it up."""
     warehouse, mart = Warehouse(spark, warehouse_dir), "mart_revenue_monthly"
-    backfill(warehouse, read_sheets(spark, data_dir), run_time)
+    backfill(warehouse, read_sheets(with_small_splits(spark), data_dir), run_time, arranged=True)
     raw, lookup = warehouse.read(RAW), read_input(spark, data_dir, LOOKUP)
     statuses = {o.model: o.status for o in build_warehouse(warehouse, raw, lookup)}
     if statuses[mart] == SKIPPED:

@@ -9,17 +9,19 @@ from tallyhouse.models.catalog import DETAIL, LINES, LOOKUP, RAW
 from tallyhouse.models.facts import number_lines, number_lines_by_day
 from tallyhouse.models.stored import StoredSchema, store_missing_models
 from tallyhouse.operators import skew
-from tallyhouse.plans import incremental, refresh
+from tallyhouse.plans import incremental, jobs, refresh
 from tallyhouse.plans.build import untested_months
 from tallyhouse.quality.checks import DataQualityError, Unique, evaluate
 from tallyhouse.streaming import trending
 from tallyhouse.streaming.sink import Batch
 from tests.builders import (
+    Stopped,
     line,
     lookup_of,
     models_of,
     raw_of,
     rows_of,
+    sheet_row,
     shuffles_of,
     write_tables,
 )
@@ -114,3 +116,13 @@ def test_numbering_by_day_equals_numbering_whole_invoices(spark, spark_at_scale)
     rows += [(*row[:4], None, *row[5:]) for row in rows[10:14]]
     found = number_lines_by_day(models_of(spark_at_scale, rows).lines)
     assert rows_of(found) == rows_of(number_lines(models_of(spark, rows).lines))
+
+
+def test_sheets_are_loaded_unshuffled(spark, warehouse, written_plans, stop_before, tmp_path):
+    rows = [sheet_row("1", when="2011-02-01"), sheet_row("2"), sheet_row("3", price=None)]
+    inputs = write_tables(tmp_path / "inputs", sheet_year_one=rows, sheet_year_two=rows[:1])
+    stop_before("build")
+    with pytest.raises(Stopped):
+        jobs.warehouse_from_sheets(spark, inputs, warehouse.root)
+    assert written_plans[RAW] and not shuffles_of("description", written_plans[RAW])
+    assert rows_of(warehouse.read(RAW), "invoice_id") == [("1",), ("1",), ("2",)]
