@@ -1,15 +1,16 @@
 """Connected components and PageRank, as joins and aggregations that tolerate hubs."""
 
-from itertools import cycle
+import math
+from itertools import cycle, permutations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import ceil_div
-from tallyhouse.operators.skew import hot_group_rows, materialize_compact, skewed_join, spread_width
+from tallyhouse.operators.skew import materialize_compact, skewed_join, spread_width
 from tallyhouse.sources.scratch import materialize, materialize_alone
 
 _ITERATIONS_BETWEEN_WRITES = 5
+_NODES_PER_BLOCK = 500_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -58,43 +59,63 @@ def _only_stars(links: DataFrame) -> bool:
 def pagerank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Weighted PageRank over materialized, undirected `links`: two ends and a weight.
 
-    Returns each `node` with its `link_count`, `link_weight` and `score`. The links are partitioned
-    once, those of a hub into several lanes, and only the scores move in each iteration.
+    Returns each `node` with its `link_count`, `link_weight` and `score`. The nodes are dealt to
+    blocks, and the links once to a tile per pair of blocks, which spreads those of a hub. Only
+    scores move in an iteration: one to and one from each block per node, however many links it has.
     """
     return materialize_alone(links.sparkSession, lambda: _iterate(links, iterations, damping))
 
 
 def _iterate(links: DataFrame, iterations: int, damping: float) -> DataFrame:
-    spark, links = links.sparkSession, links.toDF("node", "target", "weight")
-    arcs = links.union(links.select("target", "node", "weight"))
+    links = links.toDF("node", "target", "weight").dropna(subset=["node", "target"])
+    ends = links.select(F.explode(F.array("node", "target")).alias("node"), "weight")
     link_count = F.count("*").alias("link_count")
-    nodes = materialize(arcs.groupBy("node").agg(link_count, F.sum("weight").alias("link_weight")))
-    lanes = ceil_div(F.col("link_count"), hot_group_rows(spark))
-    node_count, has_hubs = nodes.agg(F.count("*"), F.max(lanes) > 1).first()
-    even_share = 1 / max(node_count, 1)
-
-    # Without lanes, the shuffle that sums one iteration's scores also places them for the next.
-    keys = ["node", "lane"] if has_hubs else ["node"]
-    arcs = (
-        skewed_join(arcs, nodes, ["node"])
-        .withColumn("lane", F.pmod(F.xxhash64("target"), lanes))
-        .select(*keys, "target", (F.col("weight") / F.col("link_weight")).alias("share"))
-        .repartition(spread_width(links), *keys)
-        .persist()
-    )
-    score = (1 - damping) * even_share + damping * F.sum(F.col("score") * F.col("share"))
+    nodes = materialize(ends.groupBy("node").agg(link_count, F.sum("weight").alias("link_weight")))
+    node_count = max(nodes.count(), 1)
+    even_share = 1 / node_count
+    blocks = math.ceil(max(math.sqrt(spread_width(links)), node_count / _NODES_PER_BLOCK))
+    slot = F.row_number().over(Window.partitionBy("block").orderBy("node"))
+    block = F.pmod(F.xxhash64("node"), F.lit(blocks))
+    nodes = materialize(nodes.withColumn("block", block).withColumn("slot", slot))
+
+    arcs = _arcs_in_tiles(links, nodes, blocks).repartition(blocks**2, "tile").persist()
+    in_slot_order = F.sort_array(F.collect_list(F.struct("slot", "score")))["score"]
+    first_tile = F.col("block") * blocks
+    tile = F.explode(F.sequence(first_tile, first_tile + blocks - 1)).alias("tile")
+    received = F.sum(F.element_at("scores", F.col("source_slot")) * F.col("share"))
     scores = nodes.withColumn("score", F.lit(even_share))
     try:
+        # Spark only knows how cached rows are partitioned once they have been computed.
+        arcs.count()
         for iteration in range(1, iterations + 1):
-            if has_hubs:
-                scores = scores.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+            lists = scores.groupBy("block").agg(in_slot_order.alias("scores"))
+            copies = lists.select(tile, "scores").repartition(blocks**2, "tile")
             scores = (
-                arcs.join(scores.hint("shuffle_hash"), keys)
-                .groupBy(F.col("target").alias("node"))
-                .agg(link_count, score.alias("score"))
+                arcs.join(copies.hint("shuffle_hash"), "tile")
+                .groupBy("block", "slot")
+                .agg(((1 - damping) * even_share + damping * received).alias("score"))
             )
             if iteration % _ITERATIONS_BETWEEN_WRITES == 0 or iteration == iterations:
                 scores = materialize(scores)
     finally:
         arcs.unpersist()
-    return nodes.join(scores.select("node", "score"), "node")
+    place = ["block", "slot"]
+    return nodes.join(scores.select(*place, "score"), place).drop(*place)
+
+
+def _arcs_in_tiles(links: DataFrame, nodes: DataFrame, blocks: int) -> DataFrame:
+    """Each link both ways: its `tile`, `source_slot` and `share`, and the place of its target."""
+    places = nodes.select("node", F.struct("block", "slot", "link_weight"))
+    for end in ("node", "target"):
+        links = skewed_join(links, places.toDF(end, f"{end}_place"), [end]).drop(end)
+    both_ways = (
+        F.struct(
+            (source["block"] * blocks + target["block"]).alias("tile"),
+            source["slot"].alias("source_slot"),
+            (F.col("weight") / source["link_weight"]).alias("share"),
+            target["block"].alias("block"),
+            target["slot"].alias("slot"),
+        )
+        for source, target in permutations((F.col("node_place"), F.col("target_place")))
+    )
+    return links.select(F.inline(F.array(*both_ways)))

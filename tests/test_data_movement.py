@@ -9,9 +9,12 @@ from tallyhouse.models.catalog import DETAIL, LINES, LOOKUP, RAW
 from tallyhouse.models.facts import number_lines, number_lines_by_day
 from tallyhouse.models.stored import StoredSchema, store_missing_models
 from tallyhouse.operators import skew
+from tallyhouse.operators.graphs import pagerank
 from tallyhouse.plans import incremental, jobs, refresh
 from tallyhouse.plans.build import untested_months
 from tallyhouse.quality.checks import DataQualityError, Unique, evaluate
+from tallyhouse.session import with_setting
+from tallyhouse.sources.inputs import literal_rows
 from tallyhouse.streaming import trending
 from tallyhouse.streaming.sink import Batch
 from tests.builders import (
@@ -126,3 +129,12 @@ def test_sheets_are_loaded_unshuffled(spark, warehouse, written_plans, stop_befo
         jobs.warehouse_from_sheets(spark, inputs, warehouse.root)
     assert written_plans[RAW] and not shuffles_of("description", written_plans[RAW])
     assert rows_of(warehouse.read(RAW), "invoice_id") == [("1",), ("1",), ("2",)]
+
+
+def test_pagerank_leaves_the_links_in_place_between_iterations(spark_at_scale, written_plans):
+    session = with_setting(spark_at_scale, "spark.sql.shuffle.partitions", 7)
+    ring = literal_rows(session, [(n, (n + 1) % 20, 1) for n in range(20)], "a int, b int, w int")
+    scores = dict(rows_of(pagerank(ring, 3, 0.85), "node", "score"))
+    assert scores == pytest.approx(dict.fromkeys(range(20), 1 / 20))
+    moves = shuffles_of("share", written_plans["scratch"])
+    assert moves and all("REPARTITION_BY_NUM" in move for move in moves)
