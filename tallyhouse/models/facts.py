@@ -87,6 +87,12 @@ def number_lines(lines: DataFrame, hot_invoices: HotGroups | None = None) -> Dat
     return numbered.withColumn("line_number", F.col("place").cast("int")).select(*FACT_COLUMNS)
 
 
+def in_day_ranges(lines: DataFrame, then_by: str) -> DataFrame:
+    """The lines in tasks of successive days, a busy day being cut between values of `then_by`."""
+    width = width_for_rows(lines, _LINES_PER_TASK)
+    return lines.repartitionByRange(width, "invoice_date", then_by)
+
+
 def number_lines_by_day(lines: DataFrame) -> DataFrame:
     """`number_lines`, by one shuffle that also arranges them for a table stored by month.
 

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import MONEY, money_sum
-from tallyhouse.models.catalog import LINES, LOOKUP, MODELS, RAW, STAGING, StarSchema
+from tallyhouse.models.catalog import DETAIL, LINES, LOOKUP, MODELS, RAW, STAGING, StarSchema
 from tallyhouse.models.dimensions import STANDARD_CALENDAR, monthly_sightings
-from tallyhouse.models.facts import fact_lines, invoice_parts, number_lines_by_day
+from tallyhouse.models.facts import fact_lines, in_day_ranges, invoice_parts, number_lines_by_day
 from tallyhouse.models.staging import stage
 from tallyhouse.operators.fingerprints import fingerprint
 from tallyhouse.session import side_by_side
@@ -50,13 +50,19 @@ def update_by_month(
     source: Table,
     rows_of: Callable[[list[int] | None], DataFrame],
     notes: dict | None = None,
+    arranged: bool = False,
 ) -> None:
     """Replace the outdated months of `target` with the `rows_of` just those months."""
     months, notes = outdated_months(target, source), made_from(source) | (notes or {})
     if months is None:
-        target.overwrite(rows_of(None), notes)
+        target.overwrite(rows_of(None), notes, arranged=arranged)
     elif months:
-        target.replace_months(months, rows_of(months), notes)
+        target.replace(rows_of(months), months=months, notes=notes, arranged=arranged)
+
+
+def arranged_detail(lines: DataFrame) -> DataFrame:
+    """The detail mart, summed by one shuffle that also arranges it for its table."""
+    return MODELS[DETAIL].derive(in_day_ranges(lines, "stock_code"))
 
 
 def current_invoice_parts(warehouse: Warehouse) -> Table:
@@ -131,6 +137,8 @@ class StoredSchema(StarSchema):
         if name == LINES:
             lines = fact_lines(self[STAGING], self[LOOKUP])
             table.overwrite(number_lines_by_day(lines), arranged=True)
+        elif name == DETAIL:
+            table.overwrite(arranged_detail(self.lines), arranged=True)
         elif name in SIGHTED and self.has_stored_raw:
             table.overwrite(current_dimension(self._warehouse, name, self[LOOKUP]))
         else:

@@ -20,6 +20,7 @@ from tallyhouse.models.stored import (
     DATED_MARTS,
     INVOICE_PARTS,
     SIGHTED,
+    arranged_detail,
     current_dimension,
     current_invoice_parts,
     outdated_months,
@@ -166,12 +167,12 @@ def refresh_dated_marts(warehouse: Warehouse, run: int | None = None) -> None:
     fact, parts = warehouse.table(LINES), current_invoice_parts(warehouse)
 
     def update(name: str) -> None:
-        mart, derive = warehouse.table(name), MODELS[name].derive
-        lines = fact if name == "mart_daily_transaction_detail" else parts
+        mart, arranged = warehouse.table(name), name == DETAIL
+        lines, derive = (fact, arranged_detail) if arranged else (parts, MODELS[name].derive)
         months = outdated_months(mart, parts)
         runs = {str(month): run for month in (parts.folders() if months is None else months)}
         notes = {} if run is None else {"last_runs": mart.notes().get("last_runs", {}) | runs}
-        update_by_month(mart, parts, lambda months: derive(lines.read(months)), notes)
+        update_by_month(mart, parts, lambda months: derive(lines.read(months)), notes, arranged)
 
     side_by_side(warehouse.spark, [partial(update, name) for name in DATED_MARTS])
 

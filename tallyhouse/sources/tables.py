@@ -159,6 +159,7 @@ class Table:
         months: Iterable[int] = (),
         days: Iterable[date] = (),
         notes: Mapping | None = None,
+        arranged: bool = False,
     ) -> None:
         """Empty `months` and `days`, then add `rows`, which may also lie in other ones."""
         old, months, days = self._current(), set(months), set(days)
@@ -176,7 +177,7 @@ class Table:
         rows = _in_column_order(rows, schema)
         if crowded := [month for month in folders if len(folders[month]) >= MAX_FOLDERS_PER_MONTH]:
             rows = self._combined([self._scan(schema, map(folders.pop, crowded)), rows])
-        for month, written in self._write(rows).items():
+        for month, written in self._write(rows, arranged and not crowded).items():
             folders[month] = folders.get(month, {}) | written
         self._publish(old, schema, folders, notes)
 
@@ -243,7 +244,7 @@ class Table:
         days = math.ceil(_CORES_FOR_DAILY_FILES / self.spark.sparkContext.defaultParallelism)
         return F.expr(f"(day({self.month_of}) - 1) div {days}")
 
-    def _write(self, rows: DataFrame, arranged: bool = False) -> dict[int, dict[str, list[str]]]:
+    def _write(self, rows: DataFrame, arranged: bool) -> dict[int, dict[str, list[str]]]:
         folder = f"data/{uuid.uuid4().hex}"
         partitions = [MONTH_COLUMN] if self.month_of else []
         if self.month_of and arranged:

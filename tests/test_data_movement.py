@@ -138,3 +138,12 @@ def test_pagerank_leaves_the_links_in_place_between_iterations(spark_at_scale, w
     assert scores == pytest.approx(dict.fromkeys(range(20), 1 / 20))
     moves = shuffles_of("share", written_plans["scratch"])
     assert moves and all("REPARTITION_BY_NUM" in move for move in moves)
+
+
+def test_the_detail_mart_is_summed_and_laid_out_by_one_shuffle(spark, warehouse, written_plans):
+    lines = [line(), line(), line("2", when="2011-02-01"), line("C3", when="2011-02-01")]
+    for arrived in (lines[:2], lines[2:]):
+        warehouse.table(LINES).append(models_of(spark, arrived)[LINES])
+        refresh.refresh_dated_marts(warehouse)
+    assert [len(shuffles_of("stock_code", [plan])) for plan in written_plans[DETAIL]] == [1, 1]
+    assert rows_of(warehouse.read(DETAIL)) == rows_of(models_of(spark, lines)[DETAIL])
